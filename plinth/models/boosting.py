@@ -117,6 +117,5 @@ def best_tree_count(losses: Sequence[float], patience: int) -> int:
 
 def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """A model of the first `count` trees, through a public constructor that PySpark does not wrap."""
-    jvm, whole = spark._jvm, model._java_obj
-    trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
-    return GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights))
+    whole, constructor = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    return GBTRegressionModel(constructor(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]))

@@ -21,6 +21,14 @@ _SHORTHANDS = {
     ),
     "first_int": r"try_cast(regexp_extract({0}, '\d+') AS INTEGER)",
     "clip": "least(greatest({0}, {1}), {2})",
+    "tidy": "nullif(strip(replace({0}, chr(160), ' ')), 'nan')",
+    "place_key": "regexp_replace(lower(strip(coalesce({0}, {1}, 'unknown_' || {2}))), '<space>+', '_', 'g')",
+    "json_text": "if(json_type({0}) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'), ({0})->>'$', NULL)",
+    "stated": """if(({0})::VARCHAR IN ('null', 'false', '0', '0.0', '""', '[]', '{{}}'), NULL, ({0}))""",
+    "great_circle_km": (
+        "(2 * 6371 * asin(sqrt(sin((radians({2}) - radians({0})) / 2) ** 2"
+        " + cos(radians({0})) * cos(radians({2})) * sin((radians({3}) - radians({1})) / 2) ** 2)))"
+    ),
     # Shifting the decimal text of a double makes a half an exact half.
     "half_even": (
         "(round_even(coalesce(try_cast(({0})::DOUBLE::VARCHAR || 'e{1}' AS DOUBLE), ({0}) * 1e{1}), 0) / 1e{1})"

@@ -1,14 +1,16 @@
-"""Reading schemaless JSON records held as VARIANT values.
+"""Reading schemaless JSON held as VARIANT values.
 
 A variant keeps two differences that matter in adverts: a number is not the text of that number,
 and a key that holds null is not an absent key.
 """
 
+from collections.abc import Iterable
+
 from plinth.functions.numbers import plain_number, to_double
-from plinth.functions.sql import Sql, case, lit, one_of
+from plinth.functions.sql import Sql, case, ident, lit, one_of
 
-# How Spark writes the JSON values that say nothing: null, false, zero and empty ones.
-_BLANKS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+# How Spark writes the values that say nothing, besides null and empty text.
+_BLANKS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def parse_document(text: Sql) -> Sql:
@@ -16,19 +18,17 @@ def parse_document(text: Sql) -> Sql:
 
     Spark stops reading at the end of the first value. Wrapping the text makes it read on.
     """
-    wrapped = f"""try_parse_json(concat('{{"document":', {text}, '}}'))"""
-    return first_present(wrapped, "document")
-
+    wrapped = f"""try_parse_json(concat('[{{"document":', {text}, '}}]'))"""
+    return f"try_variant_get({wrapped}, {lit('$[0].document')})"
 
-def first_present(record: Sql, *keys: str) -> Sql:
-    """The value of the first key that the record has, even if that value is JSON null."""
-    return f"coalesce({', '.join(f'try_variant_get({record}, {lit(f"$.{key}")})' for key in keys)})"
 
+def members(value: Sql, keys: Iterable[str]) -> Sql:
+    """An object as a struct with a variant per key, null for absent keys; null for anything else.
 
-def first_stated(record: Sql, *keys: str) -> Sql:
-    """The first value among the keys that is not null, false, zero or empty."""
-    values = (first_present(record, key) for key in keys)
-    return case((f"NOT {one_of(f'to_json({value})', _BLANKS)}", value) for value in values)
+    This walks the object once, where looking the keys up one by one would walk it for each.
+    """
+    fields = ", ".join(f"{ident(key)}: variant" for key in keys)
+    return f"try_variant_get({value}, {lit('$')}, {lit(f'struct<{fields}>')})"
 
 
 def items(value: Sql, path: str = "$") -> Sql:
@@ -36,26 +36,35 @@ def items(value: Sql, path: str = "$") -> Sql:
     return f"try_variant_get({value}, {lit(path)}, 'array<variant>')"
 
 
+def first_stated(values: Iterable[Sql]) -> Sql:
+    """The first of the values that is not absent, null, false, zero or empty."""
+    return case(
+        (f"string({value}) != '' AND (NOT {one_of(f'string({value})', _BLANKS)} OR {is_text(value)})", value)
+        for value in values
+    )
+
+
 def is_object(value: Sql) -> Sql:
-    return f"(try_variant_get({value}, '$', 'struct<probe: variant>') IS NOT NULL)"
+    return f"({members(value, ['probe'])} IS NOT NULL)"
 
 
 def is_text(value: Sql) -> Sql:
     return f"(schema_of_variant({value}) = 'STRING')"
 
 
-def is_number(value: Sql) -> Sql:
-    type_name = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return one_of(type_name, ("BIGINT", "DECIMAL", "DOUBLE"))
+def only_text(value: Sql) -> Sql:
+    """Text as it is; null for other values."""
+    return f"if({is_text(value)}, string({value}), NULL)"
 
 
 def as_text(value: Sql) -> Sql:
     """Text as it is and a number in plain decimal notation; null for other values."""
-    decimal = f"try_cast(try_cast({value} AS DECIMAL(38, 18)) AS VARIANT)"
+    type_name = f"substring_index(schema_of_variant({value}), '(', 1)"
+    without_exponent = f"try_cast(try_cast({value} AS DECIMAL(38, 18)) AS VARIANT)"
     return case(
         [
-            (is_text(value), f"string({value})"),
-            (is_number(value), f"string(coalesce({decimal}, {value}))"),
+            (one_of(type_name, ("STRING", "BIGINT", "DECIMAL")), f"string({value})"),
+            (f"{type_name} = 'DOUBLE'", f"string(coalesce({without_exponent}, {value}))"),
         ]
     )
 

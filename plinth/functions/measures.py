@@ -162,10 +162,10 @@ def area_steps(text: Sql, style: AreaStyle, default_factor: Sql = "1") -> dict[s
         "area_text_": f"replace(lower({text}), ',', '')",
         "area_span_end_": extract("area_text_", span, 2),
         "area_from_": case(
-            [("area_span_end_ = ''", extract("area_text_", UNSIGNED))],
+            [("area_span_end_ IS NULL", extract("area_text_", UNSIGNED))],
             extract("area_text_", span, 1),
         ),
-        "area_to_": "if(area_span_end_ = '', area_from_, area_span_end_)",
+        "area_to_": "coalesce(area_span_end_, area_from_)",
         "area_factor_": case(factors, default_factor),
         "area_rough_": square_feet("DOUBLE"),
         "area": f"if(area_rough_ > 0, coalesce({exact}, {finite('area_rough_')}), NULL)",

@@ -40,8 +40,11 @@ def matches(text: Sql, pattern: str) -> Sql:
 
 
 def extract(text: Sql, pattern: str, group: int = 0) -> Sql:
-    """A group of the first match, or '' without a match."""
-    return f"regexp_extract({text}, {lit(pattern)}, {group})"
+    """A group of the first match; null without a match.
+
+    `regexp_extract` would give '' instead, and casting that to a number costs a Java exception per row.
+    """
+    return f"get(regexp_extract_all({text}, {lit(pattern)}, {group}), 0)"
 
 
 def substitute(text: Sql, pattern: str, replacement: str = "") -> Sql:

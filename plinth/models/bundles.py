@@ -87,13 +87,13 @@ class BundleStore:
         names = (name.removesuffix(".json") for name in self._manifests.names())
         return sorted(names, key=lambda version: [int(part) for part in version.split(".")])
 
-    def save(self, ensemble: Ensemble, encodings: Encodings, gate: str | None = None) -> str:
+    def save(self, ensemble: Ensemble, encodings: DataFrame, gate: str | None = None) -> str:
         """Store a bundle under the next version and return that version."""
         name = f"files-{uuid.uuid4().hex[:8]}"
         files = self.folder / name
         side_by_side(
             self.folder.spark,
-            lambda: encodings.table.write.parquet((files / "encodings").path),
+            lambda: encodings.write.parquet((files / "encodings").path),
             *(
                 partial(model.trees.save, _model_folder(files, family, fold).path)
                 for family, models in ensemble.models.items()

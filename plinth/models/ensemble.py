@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from plinth.functions.sql import derive, lit, summarize, unnest
+from plinth.functions.sql import derive, lit, summarize
 from plinth.models.boosting import BoostedModel
 from plinth.models.validation import TrainingSet, feature_values, predict_held_out, with_vector
 from plinth.operators.metrics import best_blend, weighted_mean
@@ -40,11 +40,11 @@ class Ensemble:
         return derive(rows, **means).drop(*members)
 
 
-def prediction_gaps(first: Ensemble, second: Ensemble, rows: DataFrame) -> DataFrame:
-    """Per family, the greatest `gap` between two ensembles' predictions for rows with feature `values`."""
-    both = second.family_means(first.family_means(with_vector(rows), "first"), "second")
-    gaps = ({"family": lit(family), "gap": f"abs(first_{family} - second_{family})"} for family in first.models)
-    return summarize(unnest(both, [], gaps), ["family"], gap="max(gap)")
+def prediction_gaps(first: Ensemble, second: Ensemble, rows: DataFrame) -> dict[str, float]:
+    """Per family, the greatest gap between two ensembles' predictions for rows with feature `values`."""
+    both = second.family_means(first.family_means(with_vector(rows.select("values")), "first"), "second")
+    gaps = {family: f"max(abs(first_{family} - second_{family}))" for family in first.models}
+    return summarize(both, [], **gaps).first().asDict()
 
 
 def blend_families(data: TrainingSet, models: Mapping[str, Sequence[BoostedModel]]) -> tuple[Ensemble, DataFrame]:

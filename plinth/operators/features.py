@@ -1,6 +1,8 @@
 """The feature table: 51 numbers per cleaned listing, with its id, target and labels."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -60,43 +62,50 @@ def fill_with_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def featurize(
-    cleaned: DataFrame, amenity_rules: Sequence[AmenityRule], smoothing: float = SMOOTHING
-) -> tuple[DataFrame, Encodings]:
-    """The feature table of cleaned listings, and the encodings that were fitted for it.
-
-    Fitting reads a few narrow columns. The table itself is then a projection of one scan, joined
-    to the encodings. Distances that the listings do not bring along are -1.
-    """
-    keyed = with_locality_key(cleaned)
-    rating = valid_rating(cleaned)
-    # Every feature has a default except those made from the area. The greatest value of a flag
-    # tells, in the pass that finds the usual rating, whether any area is missing.
-    wanted = {"rating": (rating, 0.5), "gaps": (flag(f"{homes.room_ratios()['log_area']} IS NULL"), 1.0)}
-    encodings, found = side_by_side(
-        cleaned.sparkSession, lambda: Encodings.fit(keyed, smoothing), lambda: overall_quantiles(cleaned, wanted)
-    )
-
-    distances = {
-        name: f"coalesce({number_in(cleaned, name) if name in cleaned.columns else 'NULL'}, {lit(UNKNOWN_DISTANCE)})"
-        for name in DISTANCE_FEATURES.values()
-    }
-    described = derive(
-        fill_room_counts(encodings.apply(keyed)),
-        city_tier_num=translate("city_tier", TIER_NUMBERS, TIER_NUMBERS[MIDDLE]),
-        **homes.layout(),
-        **homes.condition(rating, found["rating"]),
-        **homes.amenities(amenity_rules),
-        **homes.nearby_flags(cleaned.columns),
-        **distances,
-    )
-    formulas = homes.nearby_score() | homes.PRODUCTS
-    table = project(
-        described,
-        *(name for name in ID_COLUMNS if name in cleaned.columns),
-        **{name: f"double({formulas.get(name, name)})" for name in FEATURES},
-        **{name: name for name in (*LABEL_COLUMNS, "locality_key")},
-    )
-    if found["gaps"]:
-        table = fill_with_medians(table, FEATURES).drop("n_imputed")
-    return table, encodings
+@dataclass(frozen=True)
+class Featurizer:
+    """What the features of a listing depend on besides the listing itself."""
+
+    amenity_rules: Sequence[AmenityRule]
+    encodings: Encodings
+    usual_rating: float | None
+    has_gaps: bool
+    """Whether a listing lacks its area. Only the features made from the area have no default."""
+
+    @classmethod
+    def fit(cls, cleaned: DataFrame, amenity_rules: Sequence[AmenityRule], smoothing: float = SMOOTHING) -> Self:
+        """Fitting reads only a few narrow columns."""
+        # The greatest value of a flag tells whether it is ever set, in the pass that finds the median.
+        lacks_area = flag(f"{homes.room_ratios()['log_area']} IS NULL")
+        encodings, found = side_by_side(
+            cleaned.sparkSession,
+            lambda: Encodings.fit(with_locality_key(cleaned), smoothing),
+            lambda: overall_quantiles(cleaned, {"rating": (valid_rating(cleaned), 0.5), "gaps": (lacks_area, 1.0)}),
+        )
+        return cls(amenity_rules, encodings, found["rating"], bool(found["gaps"]))
+
+    def apply(self, cleaned: DataFrame) -> DataFrame:
+        """The feature table: a projection of one scan, joined to the encodings.
+
+        Distances that the listings do not bring along are -1.
+        """
+        distances = dict.fromkeys(DISTANCE_FEATURES.values(), lit(UNKNOWN_DISTANCE))
+        for name in distances.keys() & cleaned.columns:
+            distances[name] = f"coalesce({number_in(cleaned, name)}, {lit(UNKNOWN_DISTANCE)})"
+        described = derive(
+            fill_room_counts(self.encodings.apply(with_locality_key(cleaned))),
+            city_tier_num=translate("city_tier", TIER_NUMBERS, TIER_NUMBERS[MIDDLE]),
+            **homes.layout(),
+            **homes.condition(valid_rating(cleaned), self.usual_rating),
+            **homes.amenities(self.amenity_rules),
+            **homes.nearby_flags(cleaned.columns),
+            **distances,
+        )
+        formulas = homes.nearby_score() | homes.PRODUCTS
+        table = project(
+            described,
+            *(name for name in ID_COLUMNS if name in cleaned.columns),
+            **{name: f"double({formulas.get(name, name)})" for name in FEATURES},
+            **{name: name for name in (*LABEL_COLUMNS, "locality_key")},
+        )
+        return fill_with_medians(table, FEATURES).drop("n_imputed") if self.has_gaps else table

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from plinth.functions import json_values as js
 from plinth.functions.numbers import to_int
-from plinth.functions.sql import Sql, case, derive, lit, project, struct
+from plinth.functions.sql import Sql, case, derive, filter_computed, lit, project, struct
 from plinth.functions.text import SPACE, WHITE_SPACE, WORD_CHARACTER, extract, label_by_keywords, strip
 from plinth.operators.cards import CARD_CLASS, CARD_FIELDS, parse_cards
+from plinth.operators.records import unpack
 
 # The two scripts that may hold records, each matched up to where its JSON starts.
 _SCRIPTS = {
@@ -48,6 +49,8 @@ _RECORD_KEYS = {
     "locality": "lmtDName",
 }
 
+_MENTIONS_CARDS = f"contains(html, {lit(CARD_CLASS)})"
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each fetch once. Rows with one page_id are exact copies, so a hash aggregate removes them."""
@@ -65,7 +68,8 @@ def embedded_records(pages: DataFrame) -> DataFrame:
 
 def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per card of the pages without embedded records. `pos` counts banners too."""
-    cards = _with_cards(pages).selectExpr(*_page_columns(pages), "posexplode_outer(cards) AS (pos, card)")
+    marked = pages.where(_MENTIONS_CARDS)
+    cards = _with_cards(marked).selectExpr(*_page_columns(pages), "posexplode_outer(cards) AS (pos, card)")
     return project(cards.where("card IS NOT NULL"), *_page_columns(pages), "pos", **_card_columns("card"))
 
 
@@ -79,9 +83,9 @@ def page_records(pages: DataFrame) -> DataFrame:
     as_variant = f"parse_json(to_json({as_record}, map('ignoreNullFields', 'true')))"
     from_cards = f"transform(cards, card -> if(card IS NULL, NULL, {as_variant}))"
     elements = _with_cards(pages).selectExpr(
-        *_page_columns(pages), f"posexplode(coalesce({from_cards}, embedded.records)) AS (pos, record)"
+        *_page_columns(pages), f"posexplode(coalesce({from_cards}, embedded.records)) AS (pos, advert)"
     )
-    return elements.where(js.is_object("record"))
+    return filter_computed(derive(elements, record=unpack("advert")).drop("advert"), "record IS NOT NULL")
 
 
 def _page_columns(pages: DataFrame) -> list[str]:
@@ -108,7 +112,7 @@ def _script_json(opening: str) -> Sql:
 def _with_cards(pages: DataFrame) -> DataFrame:
     """Add `embedded` and `cards`. Only pages that need their cards read are sent to Python."""
     has_records = f"coalesce(exists(embedded.records, record -> {js.is_object('record')}), false)"
-    html = f"if(NOT {has_records} AND contains(html, {lit(CARD_CLASS)}), html, NULL)"
+    html = f"if(NOT {has_records} AND {_MENTIONS_CARDS}, html, NULL)"
     return _with_embedded(pages).withColumn("cards", parse_cards(F.expr(html)))
 
 
@@ -121,5 +125,5 @@ def _card_columns(card: Sql) -> dict[str, Sql]:
     return fields | {
         "bedrooms": to_int(extract(title, f"(?i)([0-9]){SPACE}*+bhk", 1)),
         "type_code": f"if({title} IS NULL, NULL, {type_code})",
-        "locality": f"if({sector} = '', NULL, concat('Sector ', {sector}))",
+        "locality": f"concat('Sector ', {sector})",
     }

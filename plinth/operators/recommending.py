@@ -8,7 +8,7 @@ from plinth.domain import FEATURES
 from plinth.functions.sql import Sql, array, derive, ident, lit, project, summarize
 from plinth.operators.encoding import Encodings
 from plinth.operators.requests import MAX_TOP_N, describe_wishes
-from plinth.operators.similarity import LISTINGS_PER_BLOCK, most_similar
+from plinth.operators.similarity import most_similar
 from plinth.sources.rules import CityRules
 
 # The prices worth showing, as multiples of the budget.
@@ -25,7 +25,6 @@ def recommend(
     rules: CityRules,
     encodings: Encodings,
     features: Sequence[str] = FEATURES,
-    listings_per_block: int = LISTINGS_PER_BLOCK,
 ) -> DataFrame:
     """For each accepted search, the rows of the feature table most like the buyer's ideal home.
 
@@ -52,7 +51,7 @@ def recommend(
         vector=vector,
     )
     offers = project(listings, "row_id", "price", "area", market="concat_ws(':', int(bhk), city)", vector=vector)
-    matches = most_similar(searches, offers, MAX_TOP_N, MIN_SIMILARITY, listings_per_block).drop("top_n")
+    matches = most_similar(searches, offers, MAX_TOP_N, MIN_SIMILARITY).drop("top_n")
 
     details = ("price", "area", "bhk", "city", "property_type", "amenity_score", "nearby_score")
     answers = matches.join(derive(listings, bhk="int(bhk)").select("row_id", "property_id", *details), "row_id")

@@ -1,9 +1,11 @@
 """From the portal's schemaless records to typed listings.
 
-Every function takes rows with a `city` and a variant column `record`, and adds columns. All are
-projections: nothing is shuffled, and no record, however odd, raises an error.
+Every function takes rows with a `city` and a column `record`, as made by `unpack`, and adds columns.
+All are projections: nothing is shuffled, and no record, however odd, raises an error.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from plinth.domain import RUPEES_PER_CRORE, SOURCE
@@ -11,9 +13,36 @@ from plinth.functions import json_values as js
 from plinth.functions import measures
 from plinth.functions.numbers import clip, first_integer, plain_number, to_double, to_int
 from plinth.functions.sql import Sql, case, derive, filter_computed, flag, lit, translate
-from plinth.functions.text import SPACE, contains_any, label_by_keywords, matches, strip, substitute
+from plinth.functions.text import SPACE, contains_any, extract, label_by_keywords, matches, strip, substitute
 from plinth.functions.times import utc_text
 
+# The record keys that may hold each fact, in order of preference.
+KEYS = {
+    "id": ("id", "encId"),
+    "type_code": ("ty",),
+    "type_name": ("propTypeD",),
+    "title": ("title",),
+    "price": ("priceD", "price"),
+    "home_area": ("caSqFt", "ca", "carpetArea"),
+    "plot_area": ("la", "caSqFt", "ca"),
+    "level": ("floorNum", "floor"),
+    "height": ("totalFloor", "totalFloors"),
+    "bedrooms": ("bedroomD", "bedrooms", "bedroom"),
+    "bathrooms": ("bathD", "bathroom", "bathrooms"),
+    "balconies": ("balconiesD", "balcony", "balconies"),
+    "amenities": ("psmAmenDesc", "amenities", "features"),
+    "landmarks": ("landmarkDetails", "nearbyLocations", "nearby"),
+    "coordinates": ("ltcoordGeo",),
+    "age": ("acD", "possessionStatus"),
+    "furnish": ("furnishedD", "furnishStatus", "furnishing"),
+    "locality": ("lmtDName", "localityName"),
+    "sector": ("prjname", "societyName"),
+    "facing": ("facing",),
+    "parking": ("parking",),
+    "rating": ("rating", "projectRating"),
+    "approval": ("reraApproved", "isReraApproved"),
+}
+
 # The portal's codes for property types.
 TYPE_CODES = {
     "10000": "plot",
@@ -36,13 +65,13 @@ TYPE_TITLE_WORDS = {"house": ("villa", "bungalow", "kothi"), "independent_floor"
 COACHING_CITY = "kota"
 COACHING_WORDS = ("allen", "resonance", "vedanta", "aakash", "coaching")
 
-# Descriptive columns: the record keys that hold them, newest spelling first, and their defaults.
-DESCRIPTIONS = {
-    "age": (("acD", "possessionStatus"), "1-5 years"),
-    "furnish": (("furnishedD", "furnishStatus", "furnishing"), "unfurnished"),
-    "locality": (("lmtDName", "localityName"), "Unknown"),
-    "sector": (("prjname", "societyName"), "Unknown"),
-    "facing": (("facing",), ""),
+# What a listing says where its record has no key for it.
+DEFAULT_LABELS = {
+    "age": "1-5 years",
+    "furnish": "unfurnished",
+    "locality": "Unknown",
+    "sector": "Unknown",
+    "facing": "",
 }
 DEFAULT_BEDROOMS = 2
 DEFAULT_RATING = 4.0
@@ -50,10 +79,15 @@ DEFAULT_RATING = 4.0
 _IS_PLOT = "property_type = 'plot'"
 
 
+def unpack(advert: Sql) -> Sql:
+    """The record of a JSON value: a struct of all known keys, or null if the value is not an object."""
+    return js.members(advert, dict.fromkeys(chain(*KEYS.values())))
+
+
 def parse_bodies(adverts: DataFrame) -> DataFrame:
     """Turn the JSON text in `body` into `record`, dropping rows where it is not an object."""
-    parsed = derive(adverts, record=js.parse_document("body")).drop("body")
-    return filter_computed(parsed, js.is_object("record"))
+    parsed = derive(adverts, record=unpack(js.parse_document("body"))).drop("body")
+    return filter_computed(parsed, "record IS NOT NULL")
 
 
 def identify(records: DataFrame) -> DataFrame:
@@ -65,16 +99,15 @@ def identify(records: DataFrame) -> DataFrame:
 
     pieces = (
         "city",
-        piece(_field("priceD"), "0", "[^0-9.]", 8),
-        piece(_field("caSqFt", "la"), "0", "[^0-9.]", 6),
-        piece(_field("lmtDName"), "x", "[^A-Za-z0-9]", 10),
+        piece("record.priceD", "0", "[^0-9.]", 8),
+        piece("coalesce(record.caSqFt, record.la)", "0", "[^0-9.]", 6),
+        piece("record.lmtDName", "x", "[^A-Za-z0-9]", 10),
     )
     return derive(
         records,
-        id_value_=_field("id", "encId"),
-        id_text_=js.as_text("id_value_"),
-        built="coalesce(id_text_, '') = ''",
-        property_id=f"if(built, concat_ws('_', {', '.join(pieces)}), id_text_)",
+        id_=js.as_text(_present("id")),
+        built="coalesce(id_, '') = ''",
+        property_id=f"if(id_ != '', id_, concat_ws('_', {', '.join(pieces)}))",
     )
 
 
@@ -82,10 +115,9 @@ def classify(records: DataFrame) -> DataFrame:
     """Add `property_type`, and `decided_by`: the type code, the display name or the title."""
     return derive(
         records,
-        code_value_=_field("ty"),
-        name_=f"lower({_text_field('propTypeD')})",
-        title_=f"lower({_text_field('title')})",
-        by_code_=translate(strip(js.as_text("code_value_")), TYPE_CODES),
+        name_=f"lower({js.only_text(_present('type_name'))})",
+        title_=f"lower({js.only_text(_present('title'))})",
+        by_code_=translate(strip(js.as_text(_present("type_code"))), TYPE_CODES),
         by_name_=label_by_keywords("name_", TYPE_NAME_WORDS),
         # A title that also counts bedrooms describes a home on a plot, not a plot.
         by_title_=case(
@@ -93,9 +125,7 @@ def classify(records: DataFrame) -> DataFrame:
             label_by_keywords("title_", TYPE_TITLE_WORDS),
         ),
         property_type="coalesce(by_code_, by_name_, by_title_, 'flat')",
-        decided_by=case(
-            ((f"by_{rule}_ IS NOT NULL", lit(rule)) for rule in ("code", "name", "title")), "'default'"
-        ),
+        decided_by=case(((f"by_{rule}_ IS NOT NULL", lit(rule)) for rule in ("code", "name", "title")), "'default'"),
     )
 
 
@@ -104,8 +134,8 @@ def read_price(records: DataFrame) -> DataFrame:
     style = measures.PORTAL_PRICES
     return derive(
         records,
-        value_=js.first_stated("record", "priceD", "price"),
-        text_=_text_of("value_"),
+        value_=_stated("price"),
+        text_=js.only_text("value_"),
         rupees_=f"if(text_ IS NULL, {to_double('string(value_)')}, NULL)",
         **measures.price_steps("text_", style, into="from_text_"),
         price=f"if(rupees_ > 0, bround(rupees_ / {lit(RUPEES_PER_CRORE)}, {style.decimals}), from_text_)",
@@ -114,14 +144,12 @@ def read_price(records: DataFrame) -> DataFrame:
 
 def read_area(classified: DataFrame) -> DataFrame:
     """Add `area` in square feet. A plot's area is in square yards unless it names a unit."""
-    of_plot = js.first_stated("record", "la", "caSqFt", "ca")
-    of_home = js.first_stated("record", "caSqFt", "ca", "carpetArea")
-    negative = f"{js.is_number('value_')} AND startswith(string(value_), '-')"
+    is_negative = f"startswith(string(value_), '-') AND NOT {js.is_text('value_')}"
     return derive(
         classified,
-        value_=f"if({_IS_PLOT}, {of_plot}, {of_home})",
+        value_=f"if({_IS_PLOT}, {_stated('plot_area')}, {_stated('home_area')})",
         **measures.area_steps(
-            f"if({negative}, NULL, {js.as_text('value_')})",
+            f"if({is_negative}, NULL, {js.as_text('value_')})",
             measures.PORTAL_AREAS,
             default_factor=f"if({_IS_PLOT}, {measures.SQUARE_FEET['yard']}, 1)",
         ),
@@ -132,10 +160,8 @@ def read_floors(classified: DataFrame) -> DataFrame:
     """Add the text `floor`, and `floor_pos` and `total_floors` as read from it."""
     return derive(
         classified,
-        level_value_=_field("floorNum", "floor"),
-        height_value_=_field("totalFloor", "totalFloors"),
-        level_=f"coalesce({js.as_text('level_value_')}, '')",
-        height_=js.as_text("height_value_"),
+        level_=f"coalesce({js.as_text(_present('level'))}, '')",
+        height_=js.as_text(_present("height")),
         floor=case(
             [
                 (_IS_PLOT, "'Ground'"),
@@ -151,23 +177,18 @@ def read_floors(classified: DataFrame) -> DataFrame:
 def read_rooms(classified: DataFrame) -> DataFrame:
     """Add `bhk`, `bathroom` and `balcony`. A home has a bathroom per bedroom unless it says otherwise."""
 
-    def count(value: Sql) -> Sql:
-        text = f"string({value})"
-        is_whole = matches(text, rf"\A{SPACE}*+[+-]?[0-9]++{SPACE}*+\z")
-        return case(
-            [(f"NOT {js.is_text(value)}", to_int(to_double(text))), (is_whole, to_int(strip(text)))],
-            first_integer(text),
-        )
+    def count(fact: str) -> Sql:
+        text = f"string({_present(fact)})"
+        whole = extract(text, rf"\A{SPACE}*+([+-]?[0-9]++){SPACE}*+\z", 1)
+        from_text = f"coalesce({to_int(whole)}, {first_integer(text)})"
+        return f"if({js.is_text(_present(fact))}, {from_text}, {to_int(to_double(text))})"
 
     return derive(
         classified,
-        bedrooms_value_=_field("bedroomD", "bedrooms", "bedroom"),
-        bathrooms_value_=_field("bathD", "bathroom", "bathrooms"),
-        balconies_value_=_field("balconiesD", "balcony", "balconies"),
-        bedrooms_=f"if({_IS_PLOT}, 0, coalesce({count('bedrooms_value_')}, {DEFAULT_BEDROOMS}))",
+        bedrooms_=f"if({_IS_PLOT}, 0, coalesce({count('bedrooms')}, {DEFAULT_BEDROOMS}))",
         bhk=clip("bedrooms_", 0, 10),
-        bathroom=f"coalesce({count('bathrooms_value_')}, greatest(bedrooms_, 1))",
-        balcony=f"coalesce({count('balconies_value_')}, 0)",
+        bathroom=f"coalesce({count('bathrooms')}, greatest(bedrooms_, 1))",
+        balcony=f"coalesce({count('balconies')}, 0)",
     )
 
 
@@ -178,28 +199,22 @@ def read_lists(records: DataFrame) -> DataFrame:
     landmark is coded 'code|name'.
     """
 
-    def names(value: Sql, *places: int) -> Sql:
-        fields = [strip(f"get(fields, {place})") for place in places]
-        texts = f"filter({js.items(value)}, item -> {js.is_text('item')})"
-        split = f"transform({texts}, item -> split(string(item), {lit(r'\|')}))"
-        found = f"transform({split}, fields -> {case((f"{field} != ''", field) for field in fields)})"
-        return f"coalesce({_text_of(value)}, array_join({found}, ','), '')"
+    def names(fact: str, *places: int) -> Sql:
+        fields = (strip(f"get(fields, {place})") for place in places)
+        name = case((f"{field} != ''", field) for field in fields)
+        split = f"transform({js.items(_present(fact))}, item -> split({js.only_text('item')}, {lit(r'\|')}))"
+        joined = f"array_join(transform({split}, fields -> {name}), ',')"
+        return f"coalesce({joined}, {js.only_text(_present(fact))}, '')"
 
-    return derive(
-        records,
-        amenities_value_=_field("psmAmenDesc", "amenities", "features"),
-        landmarks_value_=_field("landmarkDetails", "nearbyLocations", "nearby"),
-        amenities=names("amenities_value_", 2, 1),
-        nearbylocations=names("landmarks_value_", 1),
-    )
+    return derive(records, amenities=names("amenities", 2, 1), nearbylocations=names("landmarks", 1))
 
 
 def locate(listed: DataFrame) -> DataFrame:
     """Add `lat` and `lng`, 0.0 when unknown, and `is_near_coaching`. Needs `nearbylocations`."""
-    places = f"lower(concat_ws(',', nearbylocations, {_text_field('lmtDName')}))"
+    places = f"lower(concat_ws(',', nearbylocations, {js.only_text('record.lmtDName')}))"
     return derive(
         listed,
-        pieces_=f"split({_text_field('ltcoordGeo')}, ',')",
+        pieces_=f"split({js.only_text(_present('coordinates'))}, ',')",
         first_=f"if(size(pieces_) > 1, {plain_number('get(pieces_, 0)')}, NULL)",
         places_=f"if(city = {lit(COACHING_CITY)}, {places}, NULL)",
         lat="coalesce(first_, 0D)",
@@ -210,19 +225,15 @@ def locate(listed: DataFrame) -> DataFrame:
 
 def describe(records: DataFrame) -> DataFrame:
     """Add the remaining listing columns: labels, parking, rating, approval and provenance."""
-    values = {f"{name}_value_": _field(*keys) for name, (keys, _) in DESCRIPTIONS.items()}
-    texts = {name: js.text_or_default(f"{name}_value_", text) for name, (_, text) in DESCRIPTIONS.items()}
-    texts["furnish"] = f"lower({texts['furnish']})"
+    labels = {name: js.text_or_default(_present(name), label) for name, label in DEFAULT_LABELS.items()}
+    labels["furnish"] = f"lower({labels['furnish']})"
     return derive(
         records,
-        **values,
-        parking_value_=_field("parking"),
-        rating_value_=_field("rating", "projectRating"),
-        rating_=js.as_number("rating_value_"),
-        **texts,
-        parking=f"coalesce({to_int(js.as_number('parking_value_'))}, 0)",
+        rating_=js.as_number(_present("rating")),
+        **labels,
+        parking=f"coalesce({to_int(js.as_number(_present('parking')))}, 0)",
         rating=f"if(rating_ != 0, rating_, {lit(DEFAULT_RATING)})",
-        rera_approved=flag(f"{js.first_stated('record', 'reraApproved', 'isReraApproved')} IS NOT NULL"),
+        rera_approved=flag(f"{_stated('approval')} IS NOT NULL"),
         source=lit(SOURCE),
         scraped_at=utc_text("fetched_at"),
     )
@@ -240,13 +251,11 @@ def usable(listings: DataFrame) -> DataFrame:
     return filter_computed(listings, "price IS NOT NULL AND area IS NOT NULL")
 
 
-def _field(*keys: str) -> Sql:
-    return js.first_present("record", *keys)
-
-
-def _text_of(value: Sql) -> Sql:
-    return f"if({js.is_text(value)}, string({value}), NULL)"
+def _present(fact: str) -> Sql:
+    """The value of the first of the fact's keys that the record has, even if that is JSON null."""
+    return f"coalesce({', '.join(f'record.{key}' for key in KEYS[fact])})"
 
 
-def _text_field(key: str) -> Sql:
-    return _text_of(_field(key))
+def _stated(fact: str) -> Sql:
+    """The first value among the fact's keys that says anything."""
+    return js.first_stated(f"record.{key}" for key in KEYS[fact])

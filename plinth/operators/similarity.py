@@ -3,7 +3,8 @@
 Joining searches to the listings that they could match would make a row for nearly every pair in a
 city. Here no pair becomes a row. Listings are split into blocks of bounded size, by market and price
 band. A search is sent to the blocks that it needs, each block scores its visitors with one matrix
-product, and only its best few listings per search come out.
+product, and only its best few listings per search come out. A block with many visitors is copied,
+and each copy takes a bounded shard of them.
 
 Where a price band needs several blocks, most of them are never visited. The searches of a market
 point in nearly the same direction, so its listings are laid out in rings around that direction.
@@ -23,6 +24,7 @@ from plinth.functions.sql import Sql, derive, lit, project, summarize
 from plinth.sources.scratch import settle, stash
 
 LISTINGS_PER_BLOCK = 32_768
+SEARCHES_PER_SHARD = 8_192
 
 _CELL = ["market", "band"]
 _BLOCK = [*_CELL, "block"]
@@ -43,6 +45,7 @@ def most_similar(
     max_top_n: int,
     min_similarity: float,
     listings_per_block: int = LISTINGS_PER_BLOCK,
+    searches_per_shard: int = SEARCHES_PER_SHARD,
 ) -> DataFrame:
     """For each search, its `top_n` most similar listings of the same market within its ranges.
 
@@ -50,10 +53,10 @@ def most_similar(
     `listings` has row_id, market, price, area and vector. Prices are above zero. The result has
     search_id, top_n, row_id, similarity and a `rank` from 1, with ties going to the lower row_id.
     """
-    possible = searches.where("price_from <= price_to AND area_from <= area_to")
+    possible = stash(searches.where("price_from <= price_to AND area_from <= area_to"))
     visits = derive(possible, band=f"explode(sequence({_band('price_from')}, {_band('price_to')}))")
     banded = derive(listings, band=_band("price"))
-    best_of = partial(_best_of_blocks, max_top_n=max_top_n, min_similarity=min_similarity)
+    best_of = partial(_best_of_blocks, max_top_n=max_top_n, min_similarity=min_similarity, per_shard=searches_per_shard)
 
     if summarize(banded, _CELL, n="count(*)").where(f"n > {listings_per_block}").isEmpty():
         return best_of(derive(visits, block="0L"), derive(banded, block="0L"))
@@ -70,8 +73,7 @@ def most_similar(
         .join(blocks.where("block > 0"), _CELL)
         .where(f"inner_edge - offset <= {reach} AND area_from <= largest AND area_to >= smallest")
     )
-    visited = laid_out.join(settle(further.select(*_BLOCK).distinct()), _BLOCK, "left_semi")
-    return _rank(first.unionByName(best_of(further, visited)), max_top_n)
+    return _rank(first.unionByName(best_of(further, laid_out)), max_top_n)
 
 
 def _band(price: Sql) -> Sql:
@@ -117,11 +119,18 @@ def _lay_out_in_rings(listings: DataFrame, per_block: int) -> tuple[DataFrame, D
     return derive(placed, block=f"(before + pmod(xxhash64(row_id), n)) DIV {per_block}"), settle(blocks)
 
 
-def _best_of_blocks(visits: DataFrame, listings: DataFrame, max_top_n: int, min_similarity: float) -> DataFrame:
-    searches = project(visits, *_BLOCK, "search_id", "price_from", "price_to", "area_from", "area_to", "top_n", "vector")
+def _best_of_blocks(
+    visits: DataFrame, listings: DataFrame, max_top_n: int, min_similarity: float, per_shard: int
+) -> DataFrame:
+    """Each search's best matches in the blocks that it visits. Blocks without visitors are not shuffled."""
+    demand = settle(summarize(visits, _BLOCK, shards=f"ceil(count(*) / {per_shard})"))
+    wishes = ("search_id", "price_from", "price_to", "area_from", "area_to", "top_n", "vector")
+    searches = project(visits.join(demand, _BLOCK), *_BLOCK, *wishes, shard="pmod(xxhash64(search_id), shards)")
+    offers = ("row_id", "price", "area", "vector")
+    copies = project(listings.join(demand, _BLOCK), *_BLOCK, *offers, shard="explode(sequence(0L, shards - 1))")
     matches = (
-        searches.groupBy(*_BLOCK)
-        .cogroup(project(listings, *_BLOCK, "row_id", "price", "area", "vector").groupBy(*_BLOCK))
+        searches.groupBy(*_BLOCK, "shard")
+        .cogroup(copies.groupBy(*_BLOCK, "shard"))
         .applyInArrow(
             lambda searches, listings: _search_block(searches, listings, max_top_n, min_similarity),
             "search_id bigint, top_n int, row_id bigint, similarity double",

@@ -11,6 +11,7 @@ from plinth.operators.quantiles import approx_quantiles, exact_quantiles
 from plinth.operators.segments import IQR_MULTIPLIER
 from plinth.plans.workspace import Workspace
 from plinth.session import side_by_side
+from plinth.sources.files import spread
 from plinth.sources.snapshots import scan_latest
 
 log = logging.getLogger(__name__)
@@ -24,8 +25,9 @@ def plan_cleaning(
 ) -> Cleaning:
     """Fit tiers and fences to the newest snapshots without writing anything."""
     rules = workspace.inputs.city_rules
-    listings = scan_latest(workspace.snapshots.read(), rules.choose(cities))
-    return Cleaning.fit(pool(listings), rules, iqr_multiplier, approx_quantiles if estimate_quantiles else exact_quantiles)
+    listings = spread(scan_latest(workspace.snapshots.read(), rules.choose(cities)), "row_id")
+    quantiles = approx_quantiles if estimate_quantiles else exact_quantiles
+    return Cleaning.fit(pool(listings), rules, iqr_multiplier, quantiles)
 
 
 def run_cleaning(

@@ -8,7 +8,7 @@ from plinth.domain import FEATURES
 from plinth.functions.sql import derive, lit
 from plinth.operators.encoding import SMOOTHING
 from plinth.operators.facilities import city_extents, facilities_in, with_distances
-from plinth.operators.features import featurize
+from plinth.operators.features import Featurizer
 from plinth.operators.profiling import count_categories
 from plinth.operators.screening import describe_features, feature_faults
 from plinth.plans.workspace import Workspace
@@ -18,29 +18,30 @@ log = logging.getLogger(__name__)
 
 
 def run_featurizing(workspace: Workspace, enrich: bool = False, smoothing: float = SMOOTHING) -> StoredFeatures:
-    """Replace the stored features. With `enrich`, distances to facilities are measured on the map.
+    """Replace the stored features, and report the rows per city and type and the statistics of each feature.
 
-    Reports give the rows per city and type and the statistics of each feature. Faulty features are
-    logged but do not stop the job.
+    Faulty features are logged but do not stop the job.
     """
-    cleaned = workspace.cleaned.read()
-    if enrich:
-        cleaned = with_distances(cleaned, stored_facilities(workspace, cleaned))
-    table, encodings = featurize(cleaned, workspace.inputs.amenity_rules, smoothing)
-    workspace.features.write(table, FEATURES, encodings.table, enrich)
-
-    stored = workspace.features.read()
+    stored = write_features(workspace, enrich, smoothing)
+    row_counts = derive(count_categories(stored.table, ["city", "property_type"]), enriched=lit(enrich))
     reports = workspace.reports.publish_all(
-        {
-            "feature_rows": lambda: derive(count_categories(stored.table, ["city", "property_type"]), enriched=lit(enrich)),
-            "feature_stats": lambda: describe_features(stored.table, stored.names),
-        }
+        {"feature_rows": lambda: row_counts, "feature_stats": lambda: describe_features(stored.table, stored.names)}
     )
-    for finding in feature_faults(stored.table, FEATURES, reports["feature_stats"]).where("fault IS NOT NULL").collect():
+    for finding in feature_faults(stored.table, FEATURES, reports["feature_stats"]).dropna().collect():
         log.warning("feature %s: %s", finding.feature, finding.fault)
     return stored
 
 
+def write_features(workspace: Workspace, enrich: bool = False, smoothing: float = SMOOTHING) -> StoredFeatures:
+    """Turn the cleaned table into the stored features. With `enrich`, distances are measured on the map."""
+    cleaned = workspace.cleaned.read()
+    featurizer = Featurizer.fit(cleaned, workspace.inputs.amenity_rules, smoothing)
+    if enrich:
+        cleaned = with_distances(cleaned, stored_facilities(workspace, cleaned))
+    workspace.features.write(featurizer.apply(cleaned), FEATURES, featurizer.encodings.table, enrich)
+    return workspace.features.read()
+
+
 def stored_facilities(workspace: Workspace, listings: DataFrame) -> DataFrame:
     """The facilities around the listings, by city and kind.
 

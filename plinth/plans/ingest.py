@@ -34,7 +34,7 @@ class Ingestion:
 
 def adverts_of(pages: DataFrame) -> DataFrame:
     """Every advert on the pages as a listing, with its snapshot date and its place in the crawl."""
-    listings = to_listings(page_records(spread(pages)))
+    listings = to_listings(page_records(pages))
     return project(listings, *CRAWL_ORDER, *LISTING_COLUMNS, snapshot_date=utc_date("fetched_at"))
 
 
@@ -54,7 +54,7 @@ def run_ingestion(workspace: Workspace, cities: Iterable[str] | None = None) ->
     crawl = crawled_snapshots(workspace, cities)
     known = known_listings(workspace, ignoring=crawl)
 
-    adverts = adverts_of(workspace.inputs.read("result_pages").where(one_of("city", cities)))
+    adverts = adverts_of(spread(workspace.inputs.read("result_pages").where(one_of("city", cities)), "page_id"))
     firsts = first_per_key(adverts, LISTING_KEY, CRAWL_ORDER).where("price IS NOT NULL AND area IS NOT NULL")
     new = without_keys(firsts, known, LISTING_KEY)
     last_id = summarize(known, [], last="coalesce(max(row_id), 0)").first().last
@@ -80,7 +80,8 @@ def known_listings(workspace: Workspace, ignoring: Iterable[Snapshot] = ()) -> D
     if store.table.exists():
         parts.append(store.table.read().where(f"NOT {in_snapshots(ignoring)}"))
     nothing = small_table(workspace.spark, [], "row_id bigint, property_id string, city string")
-    return reduce(DataFrame.union, (project(part, "row_id", "property_id", city="folder_city") for part in parts), nothing)
+    ids = (project(part, "row_id", "property_id", city="folder_city") for part in parts)
+    return reduce(DataFrame.union, ids, nothing)
 
 
 def _publish_summary(workspace: Workspace, snapshots: DataFrame, cities: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from plinth.models.leak_free import prepare_leak_free
 from plinth.models.tuning import Tuning, tune
 from plinth.models.validation import Learner, TrainingSet, fit_folds, predict_held_out
 from plinth.operators.checks import PASS
-from plinth.operators.encoding import SMOOTHING, Encodings
+from plinth.operators.encoding import SMOOTHING
 from plinth.operators.metrics import city_errors, compare_models, cv_metrics, fold_metrics
 from plinth.plans.gate import METRICS_REPORT
 from plinth.plans.workspace import Workspace
@@ -33,6 +33,12 @@ class Training:
         return self.gate == PASS
 
 
+def training_set(workspace: Workspace, settings: TrainingSettings) -> TrainingSet:
+    """The stored feature table, split into folds."""
+    stored = workspace.features.read()
+    return TrainingSet.prepare(stored.table, stored.names, settings.splitting)
+
+
 def run_training(workspace: Workspace, settings: TrainingSettings = TrainingSettings()) -> Training:
     """Train on the stored feature table and save a new bundle version.
 
@@ -61,7 +67,7 @@ def run_training(workspace: Workspace, settings: TrainingSettings = TrainingSett
     ).select("model", "n_rows", "n_features", "cv_mape", "cv_r2", "gain", "gate")
 
     outcome = comparison.where("model = 'ensemble'").first()
-    version = workspace.bundles.save(ensemble, Encodings(stored.encodings), outcome.gate)
+    version = workspace.bundles.save(ensemble, stored.encodings, outcome.gate)
     facts = {"run_id": version, **outcome.asDict(), "baseline_mape": baseline, "folds": data.splitting.folds}
     summary = summarize(
         city_errors(held_out),

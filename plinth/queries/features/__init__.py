@@ -9,13 +9,11 @@ from plinth.operators import features, screening
 from plinth.operators.columns import standardize
 from plinth.operators.encoding import Encodings, FoldEncoder, with_locality_key, with_plausible_target
 from plinth.plans import explore
-from plinth.plans.clean import plan_cleaning
 from plinth.plans.featurize import run_featurizing
 from plinth.plans.workspace import Workspace
-from plinth.queries.upstream import feature_table, with_stored_features
+from plinth.queries.upstream import after_cleaning, after_featurizing
 from plinth.sources.files import spread
 from plinth.sources.inputs import Inputs
-from plinth.sources.scratch import stash
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +46,7 @@ def normalize_text_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def amenity_features(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue's amenities that each listing mentions, with their count, score and class."""
     inputs = Inputs(spark, folder)
-    matched = derive(spread(inputs.read("raw_listings")), **homes.amenities(inputs.amenity_rules))
+    matched = derive(spread(inputs.read("raw_listings"), "row_id"), **homes.amenities(inputs.amenity_rules))
     return project(matched, "row_id", "flags", "amenity_count", "amenity_score", "amenity_tier", *homes.KEY_AMENITIES)
 
 
@@ -89,36 +87,39 @@ def out_of_fold_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread and range of every feature, and whether it is constant."""
-    return screening.describe_features(feature_table(Workspace.scratch(spark, folder))[0], FEATURES)
+    return screening.describe_features(_feature_table(spark, folder), FEATURES)
 
 
 def check_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature with its fault, if it is absent, not numeric, or not finite in every row."""
-    return screening.feature_faults(feature_table(Workspace.scratch(spark, folder))[0], FEATURES)
+    return screening.feature_faults(_feature_table(spark, folder), FEATURES)
 
 
 def target_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by their correlation with the target, with likely leakage flagged."""
-    return screening.correlate_with_target(feature_table(Workspace.scratch(spark, folder))[0], FEATURES)
+    return screening.correlate_with_target(_feature_table(spark, folder), FEATURES)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """How the 15 features most related to the target correlate with each other."""
-    table = stash(feature_table(Workspace.scratch(spark, folder))[0])
-    return screening.correlate_pairs(table, screening.strongest_features(screening.correlate_with_target(table, FEATURES)))
+    table = _feature_table(spark, folder)
+    strongest = screening.strongest_features(screening.correlate_with_target(table, FEATURES))
+    return screening.correlate_pairs(table, strongest)
 
 
 def analyze_features(spark: SparkSession, folder: str) -> DataFrame:
     """A one-row summary of the reports on leakage, constant features and redundancy."""
-    return explore.analyze_features(with_stored_features(Workspace.scratch(spark, folder)))
+    return explore.analyze_features(after_featurizing(spark, folder))
 
 
 def _run_feature_job(spark: SparkSession, folder: str, enrich: bool) -> DataFrame:
-    workspace = Workspace.scratch(spark, folder)
-    workspace.cleaned.replace(plan_cleaning(workspace).cleaned())
-    stored = run_featurizing(workspace, enrich)
+    stored = run_featurizing(after_cleaning(spark, folder), enrich)
     return project(stored.table, *features.ID_COLUMNS, *stored.names, *features.LABEL_COLUMNS)
 
 
+def _feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    return after_featurizing(spark, folder).features.table.read()
+
+
 def _keyed_targets(inputs: Inputs) -> DataFrame:
     return with_locality_key(with_plausible_target(inputs.listings()))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.domain import LISTING_KEY
 from plinth.functions import json_values as js
-from plinth.functions.sql import project
+from plinth.functions.sql import derive, project
 from plinth.operators import pages, records
 from plinth.operators.cards import CARD_FIELDS
 from plinth.operators.ordering import first_per_key, without_keys
@@ -35,13 +35,13 @@ def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def extract_embedded_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The records embedded as JSON in the stored pages."""
     return project(
-        pages.embedded_records(_pages(spark, folder)),
+        derive(pages.embedded_records(_pages(spark, folder)), facts=js.members("record", ["id", "priceD"])),
         "page_id",
         "pos",
         "city",
         "origin",
-        listing_id=js.as_text(js.first_present("record", "id")),
-        price_text=js.as_text(js.first_present("record", "priceD")),
+        listing_id=js.as_text("facts.id"),
+        price_text=js.as_text("facts.priceD"),
         record="to_json(record)",
     )
 
@@ -113,11 +113,11 @@ def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(pages.distinct_pages(Inputs(spark, folder).read("result_pages")))
+    return pages.distinct_pages(spread(Inputs(spark, folder).read("result_pages"), "page_id"))
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return records.parse_bodies(spread(Inputs(spark, folder).read("portal_records")))
+    return records.parse_bodies(spread(Inputs(spark, folder).read("portal_records"), "record_id"))
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ from plinth.functions.sql import lit, project
 from plinth.operators import profiling
 from plinth.operators.encoding import with_plausible_target
 from plinth.operators.segments import with_price_tiers
-from plinth.plans.clean import plan_cleaning
 from plinth.plans.explore import explore_cleaned, publish_snapshot_reports
 from plinth.plans.workspace import Workspace
+from plinth.queries.upstream import after_cleaning
 from plinth.sources.inputs import Inputs
 
 # What names a row of each snapshot report, and its main count.
@@ -69,9 +69,7 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def explore_cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
     """A one-row summary of the cleaned listings, after writing the tables behind their charts."""
-    workspace = Workspace.scratch(spark, folder)
-    workspace.cleaned.replace(plan_cleaning(workspace).cleaned())
-    return explore_cleaned(workspace)
+    return explore_cleaned(after_cleaning(spark, folder))
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,9 @@ from plinth.models import shapley
 from plinth.models.ensemble import Ensemble
 from plinth.models.validation import TrainingSet
 from plinth.operators import requests, service
-from plinth.operators.encoding import Encodings
 from plinth.plans import serve
 from plinth.plans.workspace import Workspace
-from plinth.queries.upstream import stored_bundle, stored_encodings, with_stored_features
+from plinth.queries.upstream import after_featurizing, stored_bundle, stored_encodings
 from plinth.settings import QUICK_TRAINING, TrainingSettings
 from plinth.sources.inputs import Inputs
 
@@ -44,12 +43,12 @@ def preference_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_listings(spark: SparkSession, folder: str) -> DataFrame:
     """For every valid search, the most similar listings that fit its city, bedrooms, budget and area."""
-    return serve.run_recommending(with_stored_features(Workspace.scratch(spark, folder)))
+    return serve.run_recommending(after_featurizing(spark, folder))
 
 
 def score_requests(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Every price request with its verdict and, if valid, a price and band from a stored ensemble."""
-    workspace = Workspace.scratch(spark, folder)
+    workspace = after_featurizing(spark, folder)
     return serve.run_scoring(workspace, stored_bundle(workspace, settings)).drop("model_version")
 
 
@@ -82,8 +81,8 @@ def _verdict_first(checked: DataFrame) -> DataFrame:
 
 def _attributions(spark: SparkSession, folder: str, settings: TrainingSettings) -> tuple[DataFrame, tuple[str, ...]]:
     """Only one model of the ensemble is explained, so the bundle made here holds just that one."""
-    workspace = with_stored_features(Workspace.scratch(spark, folder))
+    workspace = after_featurizing(spark, folder)
     stored, (family, fold) = workspace.features.read(), shapley.EXPLAINED_MODEL
     model = settings.families[family].fit(TrainingSet.prepare(stored.table, stored.names, settings.splitting), fold)
-    workspace.bundles.save(Ensemble(stored.names, {family: [model]}, {family: 1.0}), Encodings(stored.encodings))
+    workspace.bundles.save(Ensemble(stored.names, {family: [model]}, {family: 1.0}), stored.encodings)
     return serve.explain_requests(workspace, workspace.bundles.load()), stored.names

@@ -4,14 +4,13 @@ These queries default to the quick settings: few, small trees. Pass `TrainingSet
 full-size models, which is also what the `train` command uses.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.domain import FEATURES, TARGET
-from plinth.functions.sql import derive, lit, project
-from plinth.models.ensemble import prediction_gaps, rank_features
-from plinth.models.leak_free import prepare_leak_free
+from plinth.functions.sql import derive, lit, project, translate
+from plinth.models.ensemble import blend_families, prediction_gaps, rank_features
 from plinth.models.validation import fit_folds
 from plinth.operators.encoding import with_plausible_target
 from plinth.operators.folds import stratify, with_weights
@@ -19,7 +18,8 @@ from plinth.operators.segments import with_price_tiers
 from plinth.plans import train
 from plinth.plans.refresh import run_refresh
 from plinth.plans.workspace import Workspace
-from plinth.queries.upstream import feature_table, training_set, with_stored_features
+from plinth.queries.upstream import after_featurizing
+from plinth.session import side_by_side
 from plinth.settings import QUICK_TRAINING, Settings, TrainingSettings
 from plinth.sources.inputs import Inputs
 
@@ -56,54 +56,52 @@ def boost_percentage_loss(spark: SparkSession, folder: str, settings: TrainingSe
 
 def tune_hyperparameters(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """The settings tried for the first family, with their cross-validated errors."""
-    workspace = Workspace.scratch(spark, folder)
-    return train.run_tuning(workspace, training_set(workspace, settings)[0], settings).trials
+    workspace = after_featurizing(spark, folder)
+    return train.run_tuning(workspace, train.training_set(workspace, settings), settings).trials
 
 
 def train_ensemble(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Held-out predictions of the three families, and their blend with searched weights."""
-    workspace = Workspace.scratch(spark, folder)
-    data, encodings = training_set(workspace, settings)
-    ensemble, held_out = train.fit_ensemble(workspace, data, settings)
-    workspace.bundles.save(ensemble, encodings)
+    workspace = after_featurizing(spark, folder)
+    ensemble, held_out = train.fit_ensemble(workspace, train.training_set(workspace, settings), settings)
+    workspace.bundles.save(ensemble, workspace.features.read().encodings)
     members = (f"{kind}_{family}" for kind in ("pred", "weight") for family in "abc")
     return project(held_out, "row_id", "fold", TARGET, *members, "prediction")
 
 
 def feature_importance(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """The features ranked by how much the first family relies on them."""
-    workspace = Workspace.scratch(spark, folder)
-    models = fit_folds(training_set(workspace, settings)[0], {"a": settings.log_loss})["a"]
+    workspace = after_featurizing(spark, folder)
+    models = fit_folds(train.training_set(workspace, settings), {"a": settings.log_loss})["a"]
     return workspace.reports.publish("feature_importance", rank_features(spark, models, FEATURES))
 
 
 def leak_free_evaluation(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Held-out predictions from features that know nothing of the held-out prices."""
-    workspace = Workspace.scratch(spark, folder)
-    data = prepare_leak_free(feature_table(workspace)[0], FEATURES, workspace.inputs.city_rules, settings.splitting)
-    held_out = train.cross_validate(workspace, data, "leak_free", settings.squared_loss)
-    return project(held_out, "row_id", "fold", "city_tier_num", "city_encoded", "locality_encoded", TARGET, "prediction")
+    held_out = train.run_leak_free_evaluation(after_featurizing(spark, folder), settings)
+    rebuilt = ("city_tier_num", "city_encoded", "locality_encoded")
+    return project(held_out, "row_id", "fold", *rebuilt, TARGET, "prediction")
 
 
 def model_bundle(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """Two saved versions of one ensemble, described as loaded, with how far their predictions moved."""
-    workspace = Workspace.scratch(spark, folder)
-    data, encodings = training_set(workspace, settings)
-    ensemble, _ = train.fit_ensemble(workspace, data, settings)
-    versions = [workspace.bundles.save(ensemble, encodings) for _ in range(2)]
+    workspace = after_featurizing(spark, folder)
+    data = train.training_set(workspace, settings)
+    ensemble, _ = blend_families(data, fit_folds(data, settings.families))
+    versions = [workspace.bundles.save(ensemble, workspace.features.read().encodings) for _ in range(2)]
 
     def describe(version: str) -> DataFrame:
         bundle = workspace.bundles.load(version)
-        described = derive(bundle.describe(), is_newest=lit(version == workspace.bundles.versions()[-1]))
         gaps = prediction_gaps(ensemble, bundle.ensemble, data.rows)
-        return project(described.join(gaps, "family"), *described.columns, reload_gap="gap")
+        is_newest = version == workspace.bundles.versions()[-1]
+        return derive(bundle.describe(), is_newest=lit(is_newest), reload_gap=translate("family", gaps))
 
-    return reduce(DataFrame.union, map(describe, versions))
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(describe, version) for version in versions)))
 
 
 def train_and_gate(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
     """All models compared on shared folds. The ensemble's gate decides the release."""
-    return train.run_training(with_stored_features(Workspace.scratch(spark, folder)), settings).comparison
+    return train.run_training(after_featurizing(spark, folder), settings).comparison
 
 
 def refresh_all_stages(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
@@ -112,6 +110,7 @@ def refresh_all_stages(spark: SparkSession, folder: str, settings: TrainingSetti
 
 
 def _held_out(spark: SparkSession, folder: str, settings: TrainingSettings, learner: str) -> DataFrame:
-    workspace = Workspace.scratch(spark, folder)
-    held_out = train.cross_validate(workspace, training_set(workspace, settings)[0], learner, getattr(settings, learner))
+    workspace = after_featurizing(spark, folder)
+    data = train.training_set(workspace, settings)
+    held_out = train.cross_validate(workspace, data, learner, getattr(settings, learner))
     return project(held_out, "row_id", "fold", TARGET, "prediction")

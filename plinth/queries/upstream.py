@@ -1,43 +1,43 @@
 """The earlier stages that a query has to run when it starts from the input tables, less their reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from plinth.domain import FEATURES
 from plinth.models.bundles import Bundle
 from plinth.models.ensemble import blend_families
-from plinth.models.validation import TrainingSet, fit_folds
+from plinth.models.validation import fit_folds
 from plinth.operators.encoding import Encodings, with_locality_key
-from plinth.operators.features import featurize
 from plinth.plans.clean import plan_cleaning
+from plinth.plans.featurize import write_features
+from plinth.plans.train import training_set
 from plinth.plans.workspace import Workspace
 from plinth.settings import TrainingSettings
 
 
-def feature_table(workspace: Workspace) -> tuple[DataFrame, Encodings]:
-    """The features of the cleaned listings and their encodings. Nothing is written."""
-    return featurize(plan_cleaning(workspace).cleaned(), workspace.inputs.amenity_rules)
+def after_cleaning(spark: SparkSession, folder: str) -> Workspace:
+    """A scratch workspace that holds the cleaned table."""
+    workspace = Workspace.scratch(spark, folder)
+    workspace.cleaned.replace(plan_cleaning(workspace).cleaned())
+    return workspace
 
 
-def with_stored_features(workspace: Workspace) -> Workspace:
-    table, encodings = feature_table(workspace)
-    workspace.features.write(table, FEATURES, encodings.table)
+def after_featurizing(spark: SparkSession, folder: str) -> Workspace:
+    """A scratch workspace that holds the cleaned table and its features."""
+    workspace = after_cleaning(spark, folder)
+    write_features(workspace)
     return workspace
 
 
 def stored_encodings(workspace: Workspace) -> tuple[Encodings, list[str]]:
     """Store and read back the encodings and the feature order, which is all that a request needs."""
+    encodings = Encodings.fit(with_locality_key(plan_cleaning(workspace).cleaned()))
     store = workspace.features.encodings
-    store.replace(Encodings.fit(with_locality_key(plan_cleaning(workspace).cleaned())).table, {"feature_list": FEATURES})
+    store.replace(encodings.table, {"feature_list": FEATURES})
     return Encodings(store.read()), store.notes()["feature_list"]
 
 
-def training_set(workspace: Workspace, settings: TrainingSettings) -> tuple[TrainingSet, Encodings]:
-    table, encodings = feature_table(workspace)
-    return TrainingSet.prepare(table, FEATURES, settings.splitting), encodings
-
-
 def stored_bundle(workspace: Workspace, settings: TrainingSettings) -> Bundle:
-    """Train the ensemble, save it and load it back."""
-    data, encodings = training_set(workspace, settings)
+    """Train the ensemble on the stored features, save it and load it back."""
+    data = training_set(workspace, settings)
     ensemble, _ = blend_families(data, fit_folds(data, settings.families))
-    return workspace.bundles.load(workspace.bundles.save(ensemble, encodings))
+    return workspace.bundles.load(workspace.bundles.save(ensemble, workspace.features.read().encodings))

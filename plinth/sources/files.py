@@ -2,14 +2,15 @@
 
 import json
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.errors import ConflictError
 
-# Parquet's usual row-group size. One task reads a whole row group.
-_ROW_GROUP_BYTES = 128 * 2**20
+# Up to this many files, their footers are read to see how far they can be split.
+_FEW_FILES = 16
 
 
 class Folder:
@@ -37,36 +38,46 @@ class Folder:
 
     def read_json(self, name: str) -> dict:
         system, path = (self / name)._locate()
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def create_json(self, name: str, document: dict) -> None:
         """Add a file that appears whole or not at all. An existing file is never replaced."""
         system, path = (self / name)._locate()
         _, draft = (self / f"_{uuid.uuid4().hex}")._locate()
-        stream = system.create(draft, False)
-        try:
+        with closing(system.create(draft, False)) as stream:
             stream.write(json.dumps(document, indent=2).encode())
-        finally:
-            stream.close()
         if system.exists(path) or not system.rename(draft, path):
             raise ConflictError(f"{self.path}/{name} was written by another job")
 
+    def new_temporary_folder(self, prefix: str) -> "Folder":
+        """Make a subfolder with a new random name, which goes away when the application ends."""
+        folder = self / f"{prefix}{uuid.uuid4().hex}"
+        system, path = folder._locate()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return folder
+
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before CPU-heavy work, if their files are too few and small to.
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a Parquet scan out to all cores, if its files cannot be split that far.
 
-    A large table is returned as it is and pays for no shuffle.
+    One task reads a whole row group, so CPU-heavy work on a few of them would leave most cores idle.
+    A large table has row groups enough and pays for no shuffle. `key` must have many values.
     """
     spark = frame.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, frame.inputFiles()
-    if 0 < len(paths) < cores and sum(Folder(spark, unquote(path)).size() for path in paths) < cores * _ROW_GROUP_BYTES:
-        return frame.repartition(cores)
+    cores, paths = spark.sparkContext.defaultParallelism, frame._jdf.inputFiles()
+    if 0 < len(paths) <= _FEW_FILES and 2 * sum(_row_groups(spark, path) for path in paths) <= cores:
+        return frame.repartition(cores, key)
     return frame
+
+
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    system, path = Folder(spark, unquote(uri))._locate()
+    with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, system.getConf()))) as file:
+        return file.getRowGroups().size()

@@ -23,6 +23,9 @@ BROADCAST_ROWS_OPTION = "spark.plinth.broadcast.maxRows"
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
 
+# Shared folder -> the folder that this process has made in it.
+_own_folders: dict[str, str] = {}
+
 
 @functools.cache
 def _own_local_folder() -> tempfile.TemporaryDirectory:
@@ -40,8 +43,11 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A folder that nothing has used before."""
-    return shared_folder(spark) / f"plinth-{spark.sparkContext.applicationId}" / uuid.uuid4().hex
+    """A folder that nothing has used before. It lasts until the application ends."""
+    shared = shared_folder(spark)
+    if shared.path not in _own_folders:
+        _own_folders[shared.path] = shared.new_temporary_folder("plinth-").path
+    return Folder(spark, _own_folders[shared.path]) / uuid.uuid4().hex
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -75,8 +75,10 @@ class Table:
         """Make `frame` the whole table."""
         self._write(frame, notes, keeps=lambda values, written: False)
 
-    def append(self, frame: DataFrame) -> None:
-        self._write(frame, None, keeps=lambda values, written: True)
+    def append(self, frame: DataFrame, vacated: Iterable[Sequence] = ()) -> None:
+        """Add rows. The partitions listed in `vacated` lose their earlier rows in the same commit."""
+        gone = _as_text(vacated)
+        self._write(frame, None, keeps=lambda values, written: values not in gone)
 
     def replace_partitions(
         self, frame: DataFrame, vacated: Iterable[Sequence] = (), notes: dict | None = None
@@ -85,7 +87,7 @@ class Table:
 
         Partitions listed in `vacated` are replaced even if `frame` has no rows for them.
         """
-        gone = {tuple(map(str, partition)) for partition in vacated}
+        gone = _as_text(vacated)
         self._write(frame, notes, keeps=lambda values, written: not (values in written or values in gone))
 
     def unused_folders(self) -> list[str]:
@@ -126,6 +128,10 @@ def _commit_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _as_text(partitions: Iterable[Sequence]) -> set[tuple[str, ...]]:
+    return {tuple(map(str, values)) for values in partitions}
+
+
 def _partition_of(part: str) -> tuple[str, ...]:
     values = (unquote(level.partition("=")[2]) for level in part.split("/")[1:])
     return tuple("" if value == _BLANK_PARTITION else value for value in values)

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plinth.domain import LISTING_KEY
-from plinth.functions.sql import project
-from plinth.operators.ordering import first_per_key, without_keys
+from plinth.functions.sql import one_of, project
+from plinth.operators.ordering import first_per_key
 from plinth.operators.records import usable
 from plinth.plans.ingest import CRAWL_ORDER, adverts_of, known_listings
 from plinth.plans.workspace import Workspace
-from plinth.sources.snapshots import in_snapshots
+from plinth.sources.scratch import settle
 from plinth.sources.tables import Table
 from plinth.streaming.landing import Landing
 
-_PARTITION = ["city", "snapshot_date"]
+_KEY = list(LISTING_KEY)
 _PLACE_IN_CRAWL = f"struct({', '.join(CRAWL_ORDER)})"
 
 
 def streamed_listings(workspace: Workspace) -> Table:
-    return workspace.table("streamed_listings", _PARTITION)
+    return workspace.table("streamed_listings", partition_by=["snapshot_date"])
 
 
 def start_ingestion(workspace: Workspace, pages: Landing) -> StreamingQuery:
@@ -28,32 +28,34 @@ def start_ingestion(workspace: Workspace, pages: Landing) -> StreamingQuery:
     """
     table, known = streamed_listings(workspace), known_listings(workspace)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        earliest = first_per_key(usable(adverts_of(batch)), LISTING_KEY, CRAWL_ORDER)
-        keep_earliest(table, without_keys(earliest, known, LISTING_KEY))
+    def merge(adverts: DataFrame, _batch_id: int) -> None:
+        arrivals = first_per_key(adverts, _KEY, CRAWL_ORDER).persist()
+        try:
+            keep_earliest(table, arrivals, known)
+        finally:
+            arrivals.unpersist()
 
     supported = pages.read(workspace, "result_pages").where(workspace.inputs.city_rules.supports("city"))
-    return pages.writer(supported, workspace, "ingest").foreachBatch(merge).start()
+    return pages.writer(usable(adverts_of(supported)), workspace, "ingest").foreachBatch(merge).start()
 
 
-def keep_earliest(table: Table, arrivals: DataFrame) -> None:
-    """Merge listings with distinct keys into the table. Of two with one key, the earlier advert wins.
+def keep_earliest(table: Table, arrivals: DataFrame, known: DataFrame) -> None:
+    """Merge listings with distinct keys into the table, unless `known` or an earlier advert has the key.
 
-    Only the partitions that gain or lose a row are rewritten. Merging the same rows again changes
-    nothing, so a batch may safely be replayed.
+    A batch is small next to all that is stored, so its keys are brought to the stored rows, which
+    are scanned but not shuffled. New rows are appended; only a day that loses a row to an earlier
+    advert is rewritten. Merging the same rows again changes nothing, so a batch may be replayed.
     """
+    keys = settle(arrivals.select(_KEY))
+    new = arrivals.join(known.join(keys, _KEY, "left_semi").select(_KEY).distinct(), _KEY, "left_anti")
     if not table.exists():
-        table.replace(arrivals)
+        table.replace(new)
         return
 
     stored = table.read()
-    rivals = project(stored, *LISTING_KEY, rival_place=_PLACE_IN_CRAWL, rival_date="snapshot_date")
-    contested = arrivals.join(rivals, list(LISTING_KEY), "left")
-    winners = contested.where(f"rival_place IS NULL OR {_PLACE_IN_CRAWL} < rival_place").persist()
-    try:
-        days = project(winners, "city", day="explode(array(snapshot_date, rival_date))").where("day IS NOT NULL")
-        if touched := days.distinct().collect():
-            staying = stored.where(in_snapshots(touched, "city")).join(winners, list(LISTING_KEY), "left_anti")
-            table.replace_partitions(staying.unionByName(winners.drop("rival_place", "rival_date")), vacated=touched)
-    finally:
-        winners.unpersist()
+    rivals = project(stored.join(keys, _KEY, "left_semi"), *_KEY, place=_PLACE_IN_CRAWL, day="snapshot_date")
+    winners = new.join(rivals, _KEY, "left").where(f"place IS NULL OR {_PLACE_IN_CRAWL} < place")
+    displaced = settle(arrivals.join(rivals, _KEY).where(f"{_PLACE_IN_CRAWL} < place").select(*_KEY, "day"))
+    days = [row.day for row in displaced.select("day").distinct().collect()]
+    staying = stored.where(one_of("snapshot_date", days)).join(displaced, _KEY, "left_anti")
+    table.append(winners.drop("place", "day").unionByName(staying), vacated=[(day,) for day in days])

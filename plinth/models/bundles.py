@@ -45,9 +45,10 @@ class Bundle:
     @cached_property
     def ensemble(self) -> Ensemble:
         families = self.manifest["families"]
-        loads = [partial(self.model, name, fold) for name, family in families.items() for fold in range(family["models"])]
+        folds = {name: range(family["models"]) for name, family in families.items()}
+        loads = [partial(self.model, name, fold) for name in folds for fold in folds[name]]
         loaded = iter(side_by_side(self.files.spark, *loads))
-        models = {name: [next(loaded) for _ in range(family["models"])] for name, family in families.items()}
+        models = {name: [next(loaded) for _ in folds[name]] for name in folds}
         return Ensemble(self.features, models, {name: family["weight"] for name, family in families.items()})
 
     def model(self, family: str, fold: int) -> BoostedModel:
@@ -61,7 +62,10 @@ class Bundle:
     def describe(self) -> DataFrame:
         """One row per family, with its models and weight and the bundle's features and places."""
         places = summarize(
-            self.encodings.table, [], n_cities="count_if(feature = 'city')", n_localities="count_if(feature = 'locality')"
+            self.encodings.table,
+            [],
+            n_cities="count_if(feature = 'city')",
+            n_localities="count_if(feature = 'locality')",
         )
         rows = (
             {
@@ -105,7 +109,7 @@ class BundleStore:
             for family, models in ensemble.models.items()
         }
         version = self._next_version()
-        manifest = {"version": version, "gate": gate, "files": name, "families": families, "features": ensemble.features}
+        manifest = {"gate": gate, "files": name, "families": families, "features": ensemble.features}
         self._manifests.create_json(f"{version}.json", manifest)
         return version
 

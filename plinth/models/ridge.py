@@ -32,5 +32,6 @@ class Ridge:
         # Centring makes a constant feature exactly zero, which keeps the normal equations stable.
         centre = StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False)
         # MLlib penalizes the mean squared error of a standardized label, hence the conversion.
-        regress = LinearRegression(featuresCol="centred", labelCol=TARGET, solver="normal", regParam=self.penalty * spread / n)
+        strength = self.penalty * spread / n
+        regress = LinearRegression(featuresCol="centred", labelCol=TARGET, solver="normal", regParam=strength)
         return RidgeModel(Pipeline(stages=[centre, regress]).fit(rows))

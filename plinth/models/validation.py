@@ -85,7 +85,8 @@ def lay_out(folded: DataFrame, features: Sequence[str], n_rows: int, also: Seque
     """
     enable_checkpoints(folded.sparkSession)
     rows = project(folded, "row_id", "city", "fold", "weight", TARGET, *also, values=feature_values(features))
-    return rows.repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), "row_id").sortWithinPartitions("row_id").checkpoint()
+    partitions = math.ceil(n_rows / _ROWS_PER_PARTITION)
+    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id").checkpoint()
 
 
 def feature_values(features: Sequence[str]) -> Sql:

@@ -113,8 +113,8 @@ class FoldEncoder:
         totals, counts = ([*map(lit, values)] for values in self._overall)
         prior = f"try_divide({over_others(totals)}, {over_others(counts)})"
         return {
-            f"{feature}_encoded": _smoothed(of_place(f"{feature}_total"), of_place(f"{feature}_n"), prior, self.smoothing)
-            for feature in PLACES
+            f"{place}_encoded": _smoothed(of_place(f"{place}_total"), of_place(f"{place}_n"), prior, self.smoothing)
+            for place in PLACES
         }
 
     def apply(self, keyed: DataFrame) -> DataFrame:

@@ -81,8 +81,9 @@ def compare_models(scores: DataFrame, models: Mapping[str, Sql], keys: Sequence[
 
 def city_errors(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per city, the mean of its errors in the folds where it has enough rows."""
-    per_fold = fold_metrics(scored.where("city IS NOT NULL"), [*keys, "city"]).where(f"n_rows >= {MIN_CITY_ROWS}")
-    return summarize(per_fold, [*keys, "city"], n_folds="int(count(*))", n_rows="sum(n_rows)", mape="avg(bround(mape, 2))")
+    by_city = [*keys, "city"]
+    per_fold = fold_metrics(scored.where("city IS NOT NULL"), by_city).where(f"n_rows >= {MIN_CITY_ROWS}")
+    return summarize(per_fold, by_city, n_folds="int(count(*))", n_rows="sum(n_rows)", mape="avg(bround(mape, 2))")
 
 
 def blend(weights: Mapping[str, float | Sql] = USUAL_WEIGHTS) -> Sql:

@@ -20,6 +20,7 @@ from plinth.sources.scratch import small_table
 HISTOGRAM_BINS = 60
 SAMPLE_ROWS = 2_000
 PRICE_MEASURES = ("price", TARGET)
+CATEGORIES = ("city", "property_type", "city_tier", "bhk")
 
 # Distinct counts use sketches of 2^14 buckets, whose standard error is 0.8%.
 _SKETCH_BITS = 14
@@ -94,7 +95,7 @@ def sketch_profile(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def count_categories(listings: DataFrame, dimensions: Sequence[str] = ("city", "property_type", "city_tier", "bhk")) -> DataFrame:
+def count_categories(listings: DataFrame, dimensions: Sequence[str] = CATEGORIES) -> DataFrame:
     """How often each non-null value of each dimension occurs."""
     rows = ({"dimension": lit(name), "category": f"string({ident(name)})"} for name in dimensions)
     return summarize(unnest(listings, [], rows).where("category IS NOT NULL"), ["dimension", "category"], n="count(*)")
@@ -108,7 +109,7 @@ def crosstabs(tiered: DataFrame) -> DataFrame:
 def median_prices(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the number of `listings` and their median price and price per square foot."""
     wanted = {"median_price": ("price", 0.5), "median_price_per_sqft": (finite(rupees_per_sqft()), 0.5)}
-    return project(exact_quantiles(listings, keys, wanted), *keys, listings="n_values", **{name: name for name in wanted})
+    return exact_quantiles(listings, keys, wanted).withColumnRenamed("n_values", "listings")
 
 
 def city_price_index(encodings: Encodings) -> DataFrame:
@@ -182,7 +183,8 @@ def skewness(listings: DataFrame, measures: Sequence[str] = PRICE_MEASURES) -> D
     totals = summarize(
         listings, [], **{name: f"struct(count({name}) AS n, {sample_skewness(name)} AS value)" for name in measures}
     )
-    return unnest(totals, [], ({"measure": lit(name), "n": f"{name}.n", "skewness": f"{name}.value"} for name in measures))
+    rows = ({"measure": lit(name), "n": f"{name}.n", "skewness": f"{name}.value"} for name in measures)
+    return unnest(totals, [], rows)
 
 
 def missing_values(frame: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def feature_faults(table: DataFrame, features: Sequence[str], described: DataFra
     Passing the result of `describe_features` saves a scan.
     """
     numeric = {field.name for field in table.schema if isinstance(field.dataType, NumericType)}
-    unusable = [(name, "not_numeric" if name in table.columns else "absent") for name in features if name not in numeric]
+    others = (name for name in features if name not in numeric)
+    unusable = [(name, "not_numeric" if name in table.columns else "absent") for name in others]
     if described is None:
         described = describe_features(table, [name for name in features if name in numeric])
     measured = project(described, "feature", fault="if(n_invalid > 0, 'invalid_values', NULL)")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from plinth.domain import AREA_RANGES, BUDGET, LUXURY, MIDDLE
 from plinth.functions.numbers import is_positive
-from plinth.functions.sql import case, derive, lit, summarize, translate
+from plinth.functions.sql import case, derive, lit, project, summarize, translate
 from plinth.operators.quantiles import QuantileMethod, exact_quantiles
 
 SEGMENT = ["city", "property_type", "city_tier"]
@@ -88,11 +88,11 @@ class OutlierScreen:
 
     def apply(self, listings: DataFrame) -> DataFrame:
         """Add `city_tier` and a `verdict`: inside, outlier, or unfenced for a segment without fences."""
-        return self._judge(listings, self.fences.select(*SEGMENT, *FENCES)).drop("cut_low", "cut_high", *FENCES)
+        return project(self._judge(listings), *listings.columns, "city_tier", "verdict")
 
     def audit(self, listings: DataFrame) -> DataFrame:
         """Each fenced segment with its cut points, quartiles and fences, and the rows kept and removed."""
-        fenced = self._judge(listings, self.fences).where(f"verdict != {lit(UNFENCED)}")
+        fenced = self._judge(listings).where(f"verdict != {lit(UNFENCED)}")
         return summarize(
             fenced,
             [*self.fences.columns, "cut_low", "cut_high"],
@@ -100,10 +100,10 @@ class OutlierScreen:
             removed=f"count_if(verdict = {lit(OUTLIER)})",
         )
 
-    def _judge(self, listings: DataFrame, fences: DataFrame) -> DataFrame:
+    def _judge(self, listings: DataFrame) -> DataFrame:
         slack = lit(FENCE_SLACK)
         inside = " AND ".join(
             f"{name} >= {name}_low - {slack} AND {name} <= {name}_high + {slack}" for name in ("price", "area")
         )
         verdict = case([("price_low IS NULL", lit(UNFENCED)), (inside, lit(INSIDE))], lit(OUTLIER))
-        return derive(assign_tiers(listings, self.cuts).join(fences, SEGMENT, "left"), verdict=verdict)
+        return derive(assign_tiers(listings, self.cuts).join(self.fences, SEGMENT, "left"), verdict=verdict)

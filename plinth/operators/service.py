@@ -21,13 +21,14 @@ def distinct_lines(log: DataFrame) -> DataFrame:
 def served_and_recent_latency(lines: DataFrame, recent: int = RECENT_PREDICTIONS) -> DataFrame:
     """Per model version and in total: predictions served, and the mean latency of the latest ones."""
     scope = ["is_total", "model_version"]
-    scopes = [{"is_total": "false", "model_version": "model_version"}, {"is_total": "true", "model_version": lit(TOTAL)}]
-    scoped = unnest(lines, ["log_id", "served_at", "latency_ms"], scopes)
+    of_version = {"is_total": "false", "model_version": "model_version"}
+    of_all = {"is_total": "true", "model_version": lit(TOTAL)}
+    scoped = unnest(lines, ["log_id", "served_at", "latency_ms"], [of_version, of_all])
     totals = summarize(scoped, scope, served="count(*)", last_served_at="max(served_at)")
     # With a constant limit, every task passes on only its own latest lines of a scope.
     age = f"row_number() OVER (PARTITION BY {', '.join(scope)} ORDER BY served_at DESC, log_id DESC)"
     latest = derive(scoped, age=age).where(f"age <= {recent}")
-    empty_total = project(lines.sparkSession.range(1), is_total="true", model_version=lit(TOTAL), served="0L")
+    empty_total = project(lines.sparkSession.range(1), **of_all, served="0L")
     parts = totals.unionByName(latest, allowMissingColumns=True).unionByName(empty_total, allowMissingColumns=True)
     return summarize(
         parts,

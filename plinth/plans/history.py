@@ -3,10 +3,12 @@
 A snapshot holds only what was new on its day, so the newest one alone hides earlier listings.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 
 from plinth.domain import LISTING_KEY
-from plinth.functions.sql import one_of, project
+from plinth.functions.sql import lit, one_of, project
 from plinth.operators.ordering import first_per_key
 from plinth.plans.workspace import Workspace
 from plinth.sources.snapshots import as_listings
@@ -14,6 +16,12 @@ from plinth.sources.snapshots import as_listings
 _DETAILS = ("row_id", "property_type", "locality", "price", "area")
 
 
+def run_history_merge(workspace: Workspace, since: datetime.date | None = None) -> DataFrame:
+    """Merge the workspace's snapshots, or those from a date on, into its history."""
+    snapshots = workspace.snapshots.read()
+    return merge_into_history(workspace, snapshots.where(f"snapshot_date >= {lit(since)}") if since else snapshots)
+
+
 def merge_into_history(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
     """Insert the snapshots' new listings into the stored history, update known ones, and return it.
 

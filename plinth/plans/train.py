@@ -77,13 +77,13 @@ def run_training(workspace: Workspace, settings: TrainingSettings = TrainingSett
         weights=struct(**{family: lit(ensemble.weights.get(family, 0.0)) for family in "abc"}),
         city_mapes="map_from_entries(collect_list(struct(city, mape)))",
     )
-    reports = workspace.reports
+    reports, importances = workspace.reports, rank_features(workspace.spark, tuning.best_models, data.features)
     side_by_side(
         workspace.spark,
         lambda: reports.publish(METRICS_REPORT, summary, split_by=["run_id"]),
         lambda: reports.publish("model_comparison", comparison),
         lambda: reports.publish("ensemble_by_fold", fold_metrics(held_out)),
-        lambda: reports.publish("feature_importance", rank_features(workspace.spark, tuning.best_models, data.features)),
+        lambda: reports.publish("feature_importance", importances),
     )
     return Training(comparison, version, data.n_rows, outcome.gate)
 

@@ -76,7 +76,8 @@ def _checked_searches(inputs: Inputs) -> DataFrame:
 
 
 def _verdict_first(checked: DataFrame) -> DataFrame:
-    return checked.selectExpr("request_id", "accepted", "errors", "* EXCEPT (request_id, accepted, errors, received_at)")
+    verdict = ["request_id", "accepted", "errors"]
+    return project(checked, *verdict, *checked.drop(*verdict, "received_at").columns)
 
 
 def _attributions(spark: SparkSession, folder: str, settings: TrainingSettings) -> tuple[DataFrame, tuple[str, ...]]:

@@ -6,14 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Options that the jobs rely on. They can still be set in a running session.
+JOB_OPTIONS = {
+    # Joins to tables too large to broadcast leave hot keys to adaptive execution, even at the cost of a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise one repeated key would make all the JSON of its page unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins to tables too large to broadcast rely on adaptive execution to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **JOB_OPTIONS,
 }
 
 CONCURRENT_ACTIONS = 16
@@ -27,6 +32,14 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def adopt(spark: SparkSession) -> SparkSession:
+    """Give a session that was made elsewhere those job options that its owner has left unset."""
+    for option, value in JOB_OPTIONS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+    return spark
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, so that one job's idle cores serve the others.
 

@@ -77,6 +77,8 @@ def _override[T](settings: T, changes: Mapping[str, object]) -> T:
     values = {}
     for name, value in changes.items():
         if is_dataclass(section := getattr(settings, name)):
+            if not isinstance(value, Mapping):
+                raise SettingsError(f"{name} must be a table of settings")
             value = _override(section, value)
         values[name] = tuple(value) if isinstance(value, list) else value
     return replace(settings, **values)

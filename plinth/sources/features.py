@@ -31,7 +31,9 @@ class FeatureStore:
         self.table = Table(folder / "table")
         self.encodings = Table(folder / "encodings")
 
-    def write(self, table: DataFrame, names: Sequence[str] | None, encodings: DataFrame, enriched: bool = False) -> None:
+    def write(
+        self, table: DataFrame, names: Sequence[str] | None, encodings: DataFrame, enriched: bool = False
+    ) -> None:
         """Replace all three parts. The table's commit names the other two, so they change as one."""
         self.encodings.replace(encodings)
         notes = {"feature_list": names, "encodings_version": self.encodings.version(), "enriched": enriched}

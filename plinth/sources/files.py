@@ -23,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        system, path = self._locate()
+        return system.exists(path)
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder is absent."""
         system, path = self._locate()

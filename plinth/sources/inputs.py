@@ -4,7 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plinth.errors import MissingDataError
 from plinth.functions.sql import summarize
+from plinth.session import adopt
 from plinth.sources.files import Folder
 from plinth.sources.rules import AmenityRule, CityRules, read_amenity_rules
 from plinth.sources.schemas import SCHEMAS
@@ -13,7 +15,7 @@ from plinth.sources.snapshots import as_listings
 
 class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = adopt(spark)
         self.folder = Folder(spark, folder)
 
     def read(self, name: str) -> DataFrame:
@@ -29,7 +31,7 @@ class Inputs:
         return as_listings(self.read("raw_listings"))
 
     def has(self, name: str) -> bool:
-        return f"{name}.parquet" in self.folder.names()
+        return (self.folder / f"{name}.parquet").exists()
 
     def fingerprint(self, name: str) -> str:
         """A text that changes when a table's files do. Only their listing is read."""
@@ -47,4 +49,6 @@ class Inputs:
         return read_amenity_rules(self.read("amenity_rules"))
 
     def _location(self, name: str) -> Folder:
+        if not self.has(name):
+            raise MissingDataError(f"there is no input table {name}.parquet in {self.folder.path}")
         return self.folder / f"{name}.parquet"

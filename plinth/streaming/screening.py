@@ -21,9 +21,9 @@ def fit_screen(workspace: Workspace, multiplier: float = IQR_MULTIPLIER) -> None
     starts = settle(summarize(listings, ["city"], screen_from="max(snapshot_date)"))
     earlier = priced_and_sized(listings).join(starts, "city").where("snapshot_date < screen_from")
     screen = OutlierScreen.fit(earlier, multiplier)
-    fences = workspace.table("screen_fences")
+    fences, per_city = workspace.table("screen_fences"), workspace.table("screen_cuts")
     fences.replace(screen.fences)
-    workspace.table("screen_cuts").replace(starts.join(screen.cuts, "city", "left"), {"fences_version": fences.version()})
+    per_city.replace(starts.join(screen.cuts, "city", "left"), {"fences_version": fences.version()})
 
 
 def has_screen(workspace: Workspace) -> bool:
@@ -43,7 +43,9 @@ def start_screening(workspace: Workspace, listings: Landing) -> StreamingQuery:
         lambda: settle(workspace.table("screen_fences").read(per_city.notes()["fences_version"])),
     )
     arriving = priced_and_sized(as_listings(listings.read(workspace, "raw_listings")))
-    judged = OutlierScreen(cuts, fences).apply(arriving).where("screen_from IS NULL OR snapshot_date >= screen_from")
+    dated = arriving.join(cuts.select("city", "screen_from"), "city", "left")
+    unseen = dated.where("screen_from IS NULL OR snapshot_date >= screen_from").drop("screen_from")
+    judged = OutlierScreen(cuts, fences).apply(unseen)
     writer = listings.writer(judged.select(*_COLUMNS), workspace, "screen")
     return writer.partitionBy("verdict").format("parquet").start((workspace.folder / _FOLDER).path)
 

@@ -110,7 +110,7 @@ class BundleStore:
         }
         version = self._next_version()
         manifest = {"gate": gate, "files": name, "families": families, "features": ensemble.features}
-        self._manifests.create_json(f"{version}.json", manifest)
+        self._manifests.create_json(f"{version}.json", {"version": version, **manifest})
         return version
 
     def load(self, version: str | None = None) -> Bundle:

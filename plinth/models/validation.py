@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ class TrainingSet:
     splitting: Splitting
 
     @classmethod
-    def prepare(cls, table: DataFrame, features: Sequence[str], splitting: Splitting = Splitting()) -> "TrainingSet":
+    def prepare(cls, table: DataFrame, features: Sequence[str], splitting: Splitting = Splitting()) -> Self:
         """Split a feature table into folds and materialize it once for all the fits to come."""
         folded, n_rows = with_folds_and_weights(table, splitting)
         return cls(lay_out(folded, features, n_rows), tuple(features), n_rows, splitting)
@@ -85,8 +85,7 @@ def lay_out(folded: DataFrame, features: Sequence[str], n_rows: int, also: Seque
     """
     enable_checkpoints(folded.sparkSession)
     rows = project(folded, "row_id", "city", "fold", "weight", TARGET, *also, values=feature_values(features))
-    partitions = math.ceil(n_rows / _ROWS_PER_PARTITION)
-    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id").checkpoint()
+    return rows.repartition(_partitions(n_rows), "row_id").sortWithinPartitions("row_id").checkpoint()
 
 
 def feature_values(features: Sequence[str]) -> Sql:
@@ -99,10 +98,14 @@ def with_vector(rows: DataFrame) -> DataFrame:
 
 
 def fit_folds(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, list[Model]]:
-    """One model per learner and fold. The fits share the cluster, as each is a chain of short jobs."""
-    folds = range(data.splitting.folds)
+    """One model per learner and fold.
+
+    Every running fit caches its own copy of the rows, so only as many run at once as keep the cores busy.
+    """
+    spark, folds = data.rows.sparkSession, range(data.splitting.folds)
+    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / _partitions(data.n_rows))
     fits = [partial(learner.fit, data, fold) for learner in learners.values() for fold in folds]
-    models = iter(side_by_side(data.rows.sparkSession, *fits))
+    models = iter(side_by_side(spark, *fits, at_once=at_once))
     return {name: [next(models) for _ in folds] for name in learners}
 
 
@@ -116,3 +119,7 @@ def predict_held_out(data: TrainingSet, models: Mapping[str, Sequence[Model]]) -
         return rows.drop("features", "values")
 
     return reduce(DataFrame.unionByName, map(of_fold, range(data.splitting.folds)))
+
+
+def _partitions(n_rows: int) -> int:
+    return math.ceil(n_rows / _ROWS_PER_PARTITION)

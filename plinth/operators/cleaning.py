@@ -6,13 +6,14 @@ unit cannot move its city's tiers and fences.
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from plinth.domain import AREA_RANGES, RUPEE_AMOUNT_FROM, RUPEES_PER_CRORE, TARGET
 from plinth.functions import measures
 from plinth.functions.numbers import clip, first_integer, holds_text, number_in, rupees_per_sqft, to_int, within
-from plinth.functions.sql import Sql, case, derive, filter_computed, lit, one_of, summarize
+from plinth.functions.sql import Sql, case, derive, filter_computed, ident, lit, one_of, summarize
 from plinth.functions.text import plain_spaces, strip
 from plinth.operators.columns import standardize
 from plinth.operators.quantiles import QuantileMethod, exact_quantiles
@@ -69,7 +70,9 @@ def parse_columns(listings: DataFrame) -> DataFrame:
             "sqft_": f"double({number_in(listings, 'area')})",
             "area": _rounded("sqft_", measures.EXPORT_AREAS.decimals),
         }
-    bedrooms = first_integer("bhk") if holds_text(listings, "bhk") else to_int("abs(double(bhk))")
+    # The least integer has no absolute value of its type, so it takes its neighbour's.
+    magnitude = f"abs(double(if(bhk = {-(2**31)}, bhk + 1, bhk)))"
+    bedrooms = first_integer("bhk") if holds_text(listings, "bhk") else to_int(magnitude)
     known_height = to_int(number_in(listings, "total_floors"))
     return derive(
         listings,
@@ -89,7 +92,7 @@ def pool(*files: DataFrame) -> DataFrame:
     texts = {name for frame in parsed for name, kind in frame.dtypes if kind == "string"}
 
     def agree_on_types(frame: DataFrame) -> DataFrame:
-        casts = {name: f"string(`{name}`)" for name, kind in frame.dtypes if name in texts and kind != "string"}
+        casts = {name: f"string({ident(name)})" for name, kind in frame.dtypes if name in texts and kind != "string"}
         return derive(frame, **casts) if casts else frame
 
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(agree_on_types, parsed))
@@ -150,7 +153,7 @@ class Cleaning:
         rules: CityRules,
         multiplier: float = IQR_MULTIPLIER,
         quantiles: QuantileMethod = exact_quantiles,
-    ) -> "Cleaning":
+    ) -> Self:
         """Takes the result of `pool`. Fitting reads only the five columns that the rules look at."""
         judged = derive(parsed, reject_reason=f"if({HAS_PRICE_AND_AREA}, {broken_rule(rules)}, 'unparseable')")
         return cls(judged, OutlierScreen.fit(_accepted(judged), multiplier, quantiles))

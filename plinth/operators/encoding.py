@@ -1,13 +1,13 @@
 """Target encoding: a place is described by the smoothed mean log price of its listings.
 
 Smoothing pulls a place with few listings toward the overall mean, the prior. Sums are taken in
-decimal, so the same rows give bit-identical encodings in any order, and models trained on them
-repeat. Localities grow with the data, so their table is broadcast only while it is small.
+decimal, so the same rows give bit-identical encodings in any order, and models trained on them repeat.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,8 @@ from plinth.domain import FOLDS, PLAUSIBLE_PRICES, TARGET
 from plinth.functions.numbers import within
 from plinth.functions.sql import Sql, array, derive, lit, project, summarize, unnest
 from plinth.functions.text import SPACE, normal_form, substitute
-from plinth.sources.scratch import settle
+from plinth.sources.files import reads_little
+from plinth.sources.scratch import as_broadcast, settle, stash
 
 SMOOTHING = 10.0
 
@@ -25,6 +26,9 @@ LOCALITY_KEY = substitute(normal_form("coalesce(locality, sector, concat('unknow
 # Each encoded feature and the column that holds its category.
 PLACES = {"city": "city", "locality": "locality_key"}
 
+# A locality is common if it holds at least one listing in this many. So at most this many are common.
+COMMON_ONE_IN = 50_000
+
 # A feature whose only category holds every row, so that the prior comes from the same pass.
 _OVERALL = ""
 
@@ -38,6 +42,38 @@ def with_locality_key(listings: DataFrame) -> DataFrame:
     return derive(listings, locality_key=LOCALITY_KEY)
 
 
+@dataclass(frozen=True)
+class PlaceLookup:
+    """Joins rows to a table by feature and category, however large the table and however hot a place.
+
+    A small table is broadcast whole. Localities grow with the data, so of a large table only the
+    cities and the common localities are broadcast, and the rare ones are joined through a shuffle.
+    """
+
+    common: DataFrame
+    rare: DataFrame | None
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Self:
+        """`table` is stored, and has the number `n` of listings of each category."""
+        if reads_little(table) and (whole := as_broadcast(table)) is not None:
+            return cls(whole, None)
+        listings = summarize(table.where("feature = 'locality'"), [], n="coalesce(sum(n), 0)").first().n
+        is_rare = f"feature = 'locality' AND n < {lit(listings / COMMON_ONE_IN)}"
+        return cls(settle(table.where(f"NOT ({is_rare})")), table.where(is_rare))
+
+    def join(self, frame: DataFrame, feature: str, column: str, value: Sql, into: str) -> DataFrame:
+        """Add `into`: the `value` of the category in `column`, or null if the table lacks it."""
+        common = self.common.where(f"feature = {lit(feature)}")
+        joined = frame.join(project(common, **{column: "category", into: value}), column, "left")
+        if self.rare is None or feature != "locality":
+            return joined
+        # Rows that have their value pass the shuffle under scattered keys, so a hot locality fills no task.
+        probing = derive(joined, probe=f"if({into} IS NULL, {column}, string(spark_partition_id()))")
+        matched = probing.join(project(self.rare, probe="category", rare_value=value), "probe", "left")
+        return derive(matched, **{into: f"coalesce({into}, rare_value)"}).drop("probe", "rare_value")
+
+
 @dataclass(frozen=True)
 class Encodings:
     """Fitted encodings. `table` has the columns feature, category, n, encoded and prior."""
@@ -45,9 +81,9 @@ class Encodings:
     table: DataFrame
 
     @classmethod
-    def fit(cls, keyed: DataFrame, smoothing: float = SMOOTHING) -> "Encodings":
+    def fit(cls, keyed: DataFrame, smoothing: float = SMOOTHING) -> Self:
         """Fit on rows that have `city`, `locality_key` and the target."""
-        totals = settle(_totals(keyed, []))
+        totals = stash(_totals(keyed, []))
         overall = totals.where(f"feature = {lit(_OVERALL)}").first()
         prior = lit(overall.total / overall.n) if overall else "double(NULL)"
         places = totals.where(f"feature != {lit(_OVERALL)}")
@@ -56,20 +92,21 @@ class Encodings:
 
     @cached_property
     def prior(self) -> float | None:
-        row = self.table.first()
+        row = self._lookup.common.first()
         return row.prior if row else None
 
     def apply(self, frame: DataFrame, places: Mapping[str, str] = PLACES) -> DataFrame:
         """Add X_encoded and X_seen for each place X. Unseen categories get the prior."""
+        joined, columns = frame, {}
         for feature, column in places.items():
-            frame = _look_up(frame, column, self._lookups[feature], **{f"{feature}_found": "encoded"})
-        columns = {f"{feature}_encoded": f"coalesce({feature}_found, {lit(self.prior)})" for feature in places}
-        columns |= {f"{feature}_seen": f"{feature}_found IS NOT NULL" for feature in places}
-        return derive(frame, **columns).drop(*(f"{feature}_found" for feature in places))
+            joined = self._lookup.join(joined, feature, column, "encoded", into=f"{feature}_found")
+            columns[f"{feature}_encoded"] = f"coalesce({feature}_found, {lit(self.prior)})"
+            columns[f"{feature}_seen"] = f"{feature}_found IS NOT NULL"
+        return project(joined, *frame.columns, **columns)
 
     @cached_property
-    def _lookups(self) -> dict[str, DataFrame]:
-        return _split_by_feature(self.table)
+    def _lookup(self) -> PlaceLookup:
+        return PlaceLookup.of(self.table)
 
 
 @dataclass(frozen=True)
@@ -80,24 +117,25 @@ class FoldEncoder:
     then arithmetic, which serves every split of a nested cross-validation.
     """
 
-    totals: DataFrame
+    lookup: PlaceLookup
     folds: int
     smoothing: float
 
     @classmethod
-    def fit(cls, keyed: DataFrame, folds: int = FOLDS, smoothing: float = SMOOTHING) -> "FoldEncoder":
+    def fit(cls, keyed: DataFrame, folds: int = FOLDS, smoothing: float = SMOOTHING) -> Self:
         """Fit on rows that have `city`, `locality_key`, the target and a `fold` from 0."""
 
         def by_fold(column: str) -> Sql:
             return array(f"sum(if(fold = {fold}, {column}, 0))" for fold in range(folds))
 
-        totals = summarize(_totals(keyed, ["fold"]), ["feature", "category"], n=by_fold("n"), total=by_fold("total"))
-        return cls(settle(totals), folds, smoothing)
+        figures = {"counts": by_fold("n"), "totals": by_fold("total"), "n": "sum(n)"}
+        table = stash(summarize(_totals(keyed, ["fold"]), ["feature", "category"], **figures))
+        return cls(PlaceLookup.of(table), folds, smoothing)
 
     def attach(self, keyed: DataFrame) -> DataFrame:
-        """Add the per-fold counts and sums of each row's places, which `encodings` refers to."""
-        for feature, table in _split_by_feature(self.totals).items():
-            keyed = _look_up(keyed, PLACES[feature], table, **{f"{feature}_n": "n", f"{feature}_total": "total"})
+        """Add X_folds for each place X: its counts and sums per fold, which `encodings` refers to."""
+        for feature, column in PLACES.items():
+            keyed = self.lookup.join(keyed, feature, column, "struct(counts, totals)", into=f"{feature}_folds")
         return keyed
 
     def encodings(self, left_out: Sequence[Sql] = ("fold",)) -> dict[str, Sql]:
@@ -107,13 +145,13 @@ class FoldEncoder:
             terms = (f"if({fold} IN ({', '.join(left_out)}), 0, {term})" for fold, term in enumerate(per_fold))
             return f"({' + '.join(terms)})"
 
-        def of_place(column: str) -> Sql:
-            return f"coalesce({over_others([f'{column}[{fold}]' for fold in range(self.folds)])}, 0)"
+        def of_place(place: str, figure: str) -> Sql:
+            return f"coalesce({over_others([f'{place}_folds.{figure}[{fold}]' for fold in range(self.folds)])}, 0)"
 
         totals, counts = ([*map(lit, values)] for values in self._overall)
         prior = f"try_divide({over_others(totals)}, {over_others(counts)})"
         return {
-            f"{place}_encoded": _smoothed(of_place(f"{place}_total"), of_place(f"{place}_n"), prior, self.smoothing)
+            f"{place}_encoded": _smoothed(of_place(place, "totals"), of_place(place, "counts"), prior, self.smoothing)
             for place in PLACES
         }
 
@@ -123,8 +161,8 @@ class FoldEncoder:
 
     @cached_property
     def _overall(self) -> tuple[list[float], list[float]]:
-        row = self.totals.where(f"feature = {lit(_OVERALL)}").first()
-        return (row.total, [float(n) for n in row.n]) if row else ([0.0], [0.0])
+        row = self.lookup.common.where(f"feature = {lit(_OVERALL)}").first()
+        return (row.totals, [float(n) for n in row.counts]) if row else ([0.0], [0.0])
 
 
 def _totals(keyed: DataFrame, also_by: Sequence[str]) -> DataFrame:
@@ -139,13 +177,3 @@ def _totals(keyed: DataFrame, also_by: Sequence[str]) -> DataFrame:
 def _smoothed(total: Sql, n: Sql, prior: Sql, smoothing: float) -> Sql:
     weight = lit(float(smoothing))
     return f"coalesce(try_divide({total} + {weight} * {prior}, {n} + {weight}), {prior})"
-
-
-def _split_by_feature(table: DataFrame) -> dict[str, DataFrame]:
-    """One lookup table per feature. Of a table on disk, the parts that are small are still broadcast."""
-    parts = {feature: table.where(f"feature = {lit(feature)}") for feature in PLACES}
-    return {feature: settle(part) for feature, part in parts.items()} if table.inputFiles() else parts
-
-
-def _look_up(frame: DataFrame, column: str, table: DataFrame, /, **values: Sql) -> DataFrame:
-    return frame.join(project(table, **{column: "category"}, **values), column, "left")

@@ -12,6 +12,7 @@ Places are unit vectors (x, y, z), of which the nearest is the one with the grea
 """
 
 import sys
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,8 +27,11 @@ from plinth.sources.scratch import settle, stash
 
 EARTH_RADIUS_KM = 6371.0
 
-POINTS_PER_TILE = 16_384
-SITES_PER_BLOCK = 8_192
+POINTS_PER_TILE = 131_072
+SITES_PER_BLOCK = 32_768
+
+# Few enough dot products to stay in a core's cache.
+_COMPARISONS_AT_ONCE = 65_536
 
 # Tile widths in degrees: the whole world, then 4 degrees, and by eighths down to 20 cm.
 _TILE_DEGREES = (512.0, *(4.0 / 8**level for level in range(8)))
@@ -146,26 +150,43 @@ def _nearest(sites: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndar
     Dot products make a shortlist quickly. The haversine formula, which stays precise at short
     distances, decides among the points that they cannot tell apart.
     """
-    site_vectors, point_vectors = _unit_vectors(sites), _unit_vectors(points).T.copy()
-    step = max(1, 2**17 // len(points))
-    shortlist = [np.empty(0, np.int64)]
-    for start in range(0, len(sites), step):
-        dots = site_vectors[start : start + step] @ point_vectors
-        close = dots >= dots.max(axis=1, keepdims=True) - _ROUNDING
-        shortlist.append(np.flatnonzero(close) + start * len(points))
-    site, point = np.divmod(np.concatenate(shortlist), len(points))
+    pairs = _shortlist(_unit_vectors(sites), _unit_vectors(points), np.arange(len(sites)), np.arange(len(points)))
+    site, point = map(np.concatenate, zip(*pairs))
 
     half_lat, half_lon = (np.sin((points[point] - sites[site]) / 2) ** 2).T
     haversine = half_lat + np.cos(sites[site, 0]) * np.cos(points[point, 0]) * half_lon
     distance = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(haversine.clip(0, 1)))
-    best = np.lexsort((point, distance, site))[np.searchsorted(site, np.arange(len(sites)))]
+    order = np.lexsort((point, distance, site))
+    best = order[np.searchsorted(site[order], np.arange(len(sites)))]
     return point[best], distance[best]
 
 
+def _shortlist(
+    sites: np.ndarray, points: np.ndarray, site_numbers: np.ndarray, point_numbers: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of the sites and of their nearest points, with all that tie within rounding.
+
+    The sites are halved, and the points filtered as for a tile, until few enough are left to compare.
+    """
+    low, high = sites.min(axis=1), sites.max(axis=1)
+    lead = points - points[:, [((low + high) @ points).argmax()]]
+    contested = np.flatnonzero(high @ lead.clip(min=0) + low @ lead.clip(max=0) >= -_ROUNDING)
+    points, point_numbers = points.take(contested, axis=1), point_numbers[contested]
+    if len(site_numbers) == 1 or len(site_numbers) * len(point_numbers) <= _COMPARISONS_AT_ONCE:
+        dots = points.T @ sites
+        point, site = np.divmod(np.flatnonzero(dots >= dots.max(axis=0) - _ROUNDING), len(site_numbers))
+        yield site_numbers[site], point_numbers[point]
+        return
+    middle = len(site_numbers) // 2
+    for half in np.split(np.argpartition(sites[(high - low).argmax()], middle), [middle]):
+        yield from _shortlist(sites.take(half, axis=1), points, site_numbers[half], point_numbers)
+
+
 def _angles(places: pa.Table) -> np.ndarray:
     return np.radians(np.column_stack([places["lat"].to_numpy(), places["lon"].to_numpy()]))
 
 
 def _unit_vectors(angles: np.ndarray) -> np.ndarray:
+    """One column per place."""
     lat, lon = angles.T
-    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])

@@ -1,18 +1,19 @@
 """Quantiles per group, for groups of any size.
 
 Spark's exact `percentile` gathers all distinct values of a group in the memory of one task.
-`exact_quantiles` selects by counting instead. One pass counts the values in narrow cells, with
-map-side aggregation, and a running total over a group's cells finds the cell that holds each wanted
-rank. If that cell has a single distinct value, as is usual for prices and areas, the work is done.
-Otherwise only that cell is split again, 32,768 ways per pass. A task sees a group's cells, whose
-number is bounded, and never its values.
+`exact_quantiles` selects by counting instead. One pass counts the values in cells, with map-side
+aggregation, and a running total over a group's cells finds the cell that holds each wanted rank.
+Unless that cell has a single distinct value, it alone is split again, 32,768 ways per pass. A task
+sees a group's cells, whose number is bounded, and never its values.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from plinth.functions.sql import Sql, array, derive, ident, lit, project, struct, summarize
+from plinth.sources.files import reads_little
 from plinth.sources.scratch import settle
 
 # Output column -> (expression that is finite or null, probability).
@@ -21,6 +22,12 @@ type QuantileMethod = Callable[[DataFrame, Sequence[str], Wanted], DataFrame]
 
 _CELLS = 2**15
 
+# Cells per factor of e in the first pass. Narrow ones usually spare a small table the second pass. A
+# large table needs that anyway, and wide cells leave its tasks next to nothing to shuffle.
+_NARROW_CELLS, _WIDE_CELLS = 2**15, 2**7
+
+_MAX_DENOMINATOR = 100_000
+
 # Estimates are off by at most one rank in this many.
 _SKETCH_ACCURACY = 5_000
 
@@ -38,7 +45,8 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> Da
         f"posexplode({listed}) AS (measure, value)",
     ).where("value IS NOT NULL")
 
-    found = settle(_first_pass(values, [(measures.index(value), p) for value, p in wanted.values()]))
+    targets = [(measures.index(value), p) for value, p in wanted.values()]
+    found = settle(_first_pass(values, targets, _NARROW_CELLS if reads_little(values) else _WIDE_CELLS))
     while not found.where("exists(ranks, rank -> rank.low < rank.high)").isEmpty():
         found = settle(_next_pass(values, found))
 
@@ -79,14 +87,16 @@ def medians(frame: DataFrame, /, **values: Sql) -> dict[str, float | None]:
     return overall_quantiles(frame, {name: (value, 0.5) for name, value in values.items()})
 
 
-def _first_pass(values: DataFrame, targets: Sequence[tuple[int, float]]) -> DataFrame:
+def _first_pass(values: DataFrame, targets: Sequence[tuple[int, float]], resolution: int) -> DataFrame:
     """Count values in cells of equal relative width, which takes no knowledge of their range."""
-    celled = derive(values, cell=f"floor(signum(value) * log1p(abs(value)) * {_CELLS})")
+    celled = derive(values, cell=f"floor(signum(value) * log1p(abs(value)) * {resolution})")
     cells = _count_cells(celled, ["measure"])
-    # Each quantile needs the values at the ranks just below and just above its position.
+    # Each quantile needs the values at the ranks just below and just above its position. With p as a
+    # ratio of integers, a position that falls on a rank is never missed by rounding.
+    ratios = [(measure, Fraction(p).limit_denominator(_MAX_DENOMINATOR)) for measure, p in targets]
     slots = array(
-        struct(slot=lit(2 * index + above), of=lit(measure), p=f"cast({p} AS DECIMAL(13, 12))")
-        for index, (measure, p) in enumerate(targets)
+        struct(slot=lit(2 * index + above), of=lit(measure), part=lit(p.numerator), whole=lit(p.denominator))
+        for index, (measure, p) in enumerate(ratios)
         for above in (0, 1)
     )
     ranks = cells.selectExpr("*", f"inline({slots})").where("of = measure")
@@ -94,9 +104,8 @@ def _first_pass(values: DataFrame, targets: Sequence[tuple[int, float]]) -> Data
         derive(
             ranks,
             total="in_range",
-            position_="p * cast(in_range - 1 AS DECIMAL(19, 0))",
-            fraction="double(position_ - floor(position_))",
-            rank="bigint(if(slot % 2 = 0, floor(position_), ceil(position_)))",
+            fraction="part * (in_range - 1) % whole / whole",
+            rank="(part * (in_range - 1) + slot % 2 * (whole - 1)) DIV whole",
         )
     )
 

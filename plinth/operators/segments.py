@@ -6,6 +6,7 @@ tables that can be stored and applied to a stream. Applying them shuffles no lis
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -67,7 +68,7 @@ class OutlierScreen:
         listings: DataFrame,
         multiplier: float = IQR_MULTIPLIER,
         quantiles: QuantileMethod = exact_quantiles,
-    ) -> "OutlierScreen":
+    ) -> Self:
         """Fit on listings that all have a price and an area."""
         cuts = fit_tier_cuts(listings, quantiles)
         typed = assign_tiers(listings, cuts).where("property_type IS NOT NULL")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from plinth.operators.checks import cleaned_output_violations
 from plinth.operators.cleaning import Cleaning, pool
 from plinth.operators.quantiles import approx_quantiles, exact_quantiles
-from plinth.operators.segments import IQR_MULTIPLIER
+from plinth.plans.history import scan_current
 from plinth.plans.workspace import Workspace
 from plinth.session import side_by_side
+from plinth.settings import CleaningSettings
 from plinth.sources.files import spread
 from plinth.sources.snapshots import scan_latest
 
@@ -18,30 +19,25 @@ log = logging.getLogger(__name__)
 
 
 def plan_cleaning(
-    workspace: Workspace,
-    cities: Iterable[str] | None = None,
-    iqr_multiplier: float = IQR_MULTIPLIER,
-    estimate_quantiles: bool = False,
+    workspace: Workspace, cities: Iterable[str] | None = None, settings: CleaningSettings = CleaningSettings()
 ) -> Cleaning:
-    """Fit tiers and fences to the newest snapshots without writing anything."""
+    """Fit tiers and fences to the snapshots without writing anything."""
     rules = workspace.inputs.city_rules
-    listings = spread(scan_latest(workspace.snapshots.read(), rules.choose(cities)), "row_id")
-    quantiles = approx_quantiles if estimate_quantiles else exact_quantiles
-    return Cleaning.fit(pool(listings), rules, iqr_multiplier, quantiles)
+    scan = scan_current if settings.all_snapshots else scan_latest
+    listings = spread(scan(workspace.snapshots.read(), rules.choose(cities)), "row_id")
+    quantiles = approx_quantiles if settings.estimate_quantiles else exact_quantiles
+    return Cleaning.fit(pool(listings), rules, settings.iqr_multiplier, quantiles)
 
 
 def run_cleaning(
-    workspace: Workspace,
-    cities: Iterable[str] | None = None,
-    iqr_multiplier: float = IQR_MULTIPLIER,
-    estimate_quantiles: bool = False,
+    workspace: Workspace, cities: Iterable[str] | None = None, settings: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
     """Replace the cleaned table and return it.
 
     Two reports go with it: the rows that each stage removed, and the rules that the result breaks.
     Broken rules are logged but do not stop the job.
     """
-    cleaning = plan_cleaning(workspace, cities, iqr_multiplier, estimate_quantiles)
+    cleaning = plan_cleaning(workspace, cities, settings)
     side_by_side(
         workspace.spark,
         lambda: workspace.cleaned.replace(cleaning.cleaned()),

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from plinth.domain import TARGET
-from plinth.functions.sql import derive, ident, lit, summarize
+from plinth.functions.sql import derive, ident, lit, project, summarize
 from plinth.operators import profiling, screening
 from plinth.operators.cleaning import Cleaning, pool
 from plinth.operators.encoding import Encodings
@@ -15,13 +15,16 @@ from plinth.plans.workspace import Workspace
 from plinth.session import side_by_side
 from plinth.sources.reports import ReportStore
 from plinth.sources.rules import CityRules
+from plinth.sources.scratch import stash
 from plinth.sources.snapshots import as_listings
 
 
 def summarize_market(snapshots: DataFrame, exports: DataFrame, rules: CityRules) -> DataFrame:
     """Clean typed snapshots and text exports together, and give counts and medians by city and tier."""
     pooled = pool(derive(snapshots, is_text="false"), derive(exports, is_text="true"))
-    survivors = Cleaning.fit(pooled, rules).survivors()
+    # Tiers, fences, medians and counts each take a pass, so the text is parsed once beforehand.
+    parsed = stash(project(pooled, "city", "property_type", "price", "area", "bhk", "is_text"))
+    survivors = Cleaning.fit(parsed, rules).survivors()
     market = ["city", "city_tier"]
     counts = summarize(survivors, market, listings="count(*)", from_text="count_if(is_text)")
     return counts.join(profiling.median_prices(survivors, market).drop("listings"), market)

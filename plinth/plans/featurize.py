@@ -1,29 +1,30 @@
 """Feature building: the cleaned table becomes the feature table, with its order and encodings."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from plinth.domain import FEATURES
 from plinth.functions.sql import derive, lit
-from plinth.operators.encoding import SMOOTHING
 from plinth.operators.facilities import city_extents, facilities_in, with_distances
 from plinth.operators.features import Featurizer
 from plinth.operators.profiling import count_categories
 from plinth.operators.screening import describe_features, feature_faults
 from plinth.plans.workspace import Workspace
+from plinth.settings import FeatureSettings
 from plinth.sources.features import StoredFeatures
 
 log = logging.getLogger(__name__)
 
 
-def run_featurizing(workspace: Workspace, enrich: bool = False, smoothing: float = SMOOTHING) -> StoredFeatures:
+def run_featurizing(workspace: Workspace, settings: FeatureSettings = FeatureSettings()) -> StoredFeatures:
     """Replace the stored features, and report the rows per city and type and the statistics of each feature.
 
     Faulty features are logged but do not stop the job.
     """
-    stored = write_features(workspace, enrich, smoothing)
-    row_counts = derive(count_categories(stored.table, ["city", "property_type"]), enriched=lit(enrich))
+    stored = write_features(workspace, settings)
+    row_counts = derive(count_categories(stored.table, ["city", "property_type"]), enriched=lit(settings.enrich))
     reports = workspace.reports.publish_all(
         {"feature_rows": lambda: row_counts, "feature_stats": lambda: describe_features(stored.table, stored.names)}
     )
@@ -32,13 +33,14 @@ def run_featurizing(workspace: Workspace, enrich: bool = False, smoothing: float
     return stored
 
 
-def write_features(workspace: Workspace, enrich: bool = False, smoothing: float = SMOOTHING) -> StoredFeatures:
-    """Turn the cleaned table into the stored features. With `enrich`, distances are measured on the map."""
+def write_features(workspace: Workspace, settings: FeatureSettings = FeatureSettings()) -> StoredFeatures:
+    """Turn the cleaned table into the stored features."""
     cleaned = workspace.cleaned.read()
-    featurizer = Featurizer.fit(cleaned, workspace.inputs.amenity_rules, smoothing)
-    if enrich:
+    featurizer = Featurizer.fit(cleaned, workspace.inputs.amenity_rules, settings.smoothing)
+    if settings.enrich:
         cleaned = with_distances(cleaned, stored_facilities(workspace, cleaned))
-    workspace.features.write(featurizer.apply(cleaned), FEATURES, featurizer.encodings.table, enrich)
+    table = featurizer.apply(cleaned)
+    workspace.features.write(table, FEATURES, featurizer.encodings.table, **asdict(settings))
     return workspace.features.read()
 
 

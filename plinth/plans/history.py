@@ -4,18 +4,32 @@ A snapshot holds only what was new on its day, so the newest one alone hides ear
 """
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from plinth.domain import LISTING_KEY
-from plinth.functions.sql import lit, one_of, project
+from plinth.errors import MissingDataError
+from plinth.functions.sql import derive, lit, one_of, project
 from plinth.operators.ordering import first_per_key
 from plinth.plans.workspace import Workspace
+from plinth.sources.scratch import stash
 from plinth.sources.snapshots import as_listings
 
 _DETAILS = ("row_id", "property_type", "locality", "price", "area")
 
 
+def scan_current(snapshots: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """Every listing of the cities once, whole, as its latest snapshot has it. Rows without an id all stay."""
+    listings = as_listings(snapshots.where(one_of("folder_city", cities)))
+    keyed = derive(listings, nameless="if(property_id IS NULL, row_id, NULL)")
+    latest = first_per_key(keyed, [*LISTING_KEY, "nameless"], ["-unix_date(snapshot_date)", "row_id"])
+    current = stash(project(latest, *listings.columns))
+    if current.isEmpty():
+        raise MissingDataError(f"there is no snapshot of any of {list(cities)}")
+    return current
+
+
 def run_history_merge(workspace: Workspace, since: datetime.date | None = None) -> DataFrame:
     """Merge the workspace's snapshots, or those from a date on, into its history."""
     snapshots = workspace.snapshots.read()

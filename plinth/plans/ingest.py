@@ -54,7 +54,7 @@ def run_ingestion(workspace: Workspace, cities: Iterable[str] | None = None) ->
     crawl = crawled_snapshots(workspace, cities)
     known = known_listings(workspace, ignoring=crawl)
 
-    adverts = adverts_of(spread(workspace.inputs.read("result_pages").where(one_of("city", cities)), "page_id"))
+    adverts = adverts_of(spread(workspace.inputs.read("result_pages").where(one_of("city", cities))))
     firsts = first_per_key(adverts, LISTING_KEY, CRAWL_ORDER).where("price IS NOT NULL AND area IS NOT NULL")
     new = without_keys(firsts, known, LISTING_KEY)
     last_id = summarize(known, [], last="coalesce(max(row_id), 0)").first().last

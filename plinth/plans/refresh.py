@@ -83,9 +83,6 @@ def _stages(workspace: Workspace, settings: Settings) -> list[Stage]:
     fingerprint = cache(lambda name: workspace.inputs.fingerprint(name) if workspace.inputs.has(name) else None)
     snapshots = workspace.snapshots.table
 
-    def listing_inputs() -> list:
-        return [settings.cities, fingerprint("city_rules"), fingerprint("raw_listings")]
-
     def ingest() -> Outcome:
         crawl = crawled_snapshots(workspace, workspace.inputs.city_rules.choose(settings.cities))
         ingestion = run_ingestion(workspace, [city for city, _ in crawl])
@@ -96,30 +93,32 @@ def _stages(workspace: Workspace, settings: Settings) -> list[Stage]:
         return Outcome(FAILED if validation.failed_cities else DONE, validation.n_rows)
 
     def clean() -> Outcome:
-        cleaned = run_cleaning(workspace, settings.cities, settings.iqr_multiplier, settings.estimate_quantiles)
-        return Outcome(DONE, cleaned.count())
+        return Outcome(DONE, run_cleaning(workspace, settings.cities, settings.cleaning).count())
 
     def featurize() -> Outcome:
-        return Outcome(DONE, run_featurizing(workspace, settings.enrich, settings.smoothing).table.count())
-
-    def feature_inputs() -> list:
-        map_points = settings.enrich and fingerprint("map_points")
-        return [workspace.cleaned.version(), fingerprint("amenity_rules"), settings.smoothing, map_points]
+        return Outcome(DONE, run_featurizing(workspace, settings.features).table.count())
 
     def train() -> Outcome:
         training = run_training(workspace, settings.training)
         return Outcome(DONE, training.n_rows, training.gate)
 
-    fences = [settings.iqr_multiplier, settings.estimate_quantiles]
+    def listing_inputs() -> list:
+        return [settings.cities, fingerprint("city_rules"), fingerprint("raw_listings")]
+
+    def cleaning_inputs() -> list:
+        return [*listing_inputs(), snapshots.version(), asdict(settings.cleaning)]
+
+    def feature_inputs() -> list:
+        map_points = settings.features.enrich and fingerprint("map_points")
+        return [workspace.cleaned.version(), fingerprint("amenity_rules"), map_points, asdict(settings.features)]
+
+    def training_inputs() -> list:
+        return [workspace.features.table.version(), asdict(settings.training)]
+
     return [
         Stage("ingest", ingest, lambda: [*listing_inputs(), fingerprint("result_pages")], snapshots.version),
         Stage("validate", validate, lambda: [*listing_inputs(), snapshots.version()]),
-        Stage("clean", clean, lambda: [*listing_inputs(), snapshots.version(), *fences], workspace.cleaned.version),
+        Stage("clean", clean, cleaning_inputs, workspace.cleaned.version),
         Stage("featurize", featurize, feature_inputs, workspace.features.table.version),
-        Stage(
-            "train",
-            train,
-            lambda: [workspace.features.table.version(), asdict(settings.training)],
-            lambda: workspace.bundles.versions()[-1:],
-        ),
+        Stage("train", train, training_inputs, lambda: workspace.bundles.versions()[-1:]),
     ]

@@ -1,6 +1,6 @@
 """Training: compare all models on shared folds, blend the best, and store a gated bundle."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,6 @@ from plinth.models.leak_free import prepare_leak_free
 from plinth.models.tuning import Tuning, tune
 from plinth.models.validation import Learner, TrainingSet, fit_folds, predict_held_out
 from plinth.operators.checks import PASS
-from plinth.operators.encoding import SMOOTHING
 from plinth.operators.metrics import city_errors, compare_models, cv_metrics, fold_metrics
 from plinth.plans.gate import METRICS_REPORT
 from plinth.plans.workspace import Workspace
@@ -36,6 +35,9 @@ class Training:
 def training_set(workspace: Workspace, settings: TrainingSettings) -> TrainingSet:
     """The stored feature table, split into folds."""
     stored = workspace.features.read()
+    if settings.leak_free:
+        rules, smoothing = workspace.inputs.city_rules, stored.notes["smoothing"]
+        return prepare_leak_free(stored.table, stored.names, rules, settings.splitting, smoothing)
     return TrainingSet.prepare(stored.table, stored.names, settings.splitting)
 
 
@@ -44,8 +46,7 @@ def run_training(workspace: Workspace, settings: TrainingSettings = TrainingSett
 
     A bundle that fails the gate is saved for inspection, but scoring will not pick it.
     """
-    stored = workspace.features.read()
-    data = TrainingSet.prepare(stored.table, stored.names, settings.splitting)
+    encodings, data = workspace.features.read().encodings, training_set(workspace, settings)
     tuning, models = side_by_side(
         workspace.spark,
         lambda: run_tuning(workspace, data, settings),
@@ -67,7 +68,7 @@ def run_training(workspace: Workspace, settings: TrainingSettings = TrainingSett
     ).select("model", "n_rows", "n_features", "cv_mape", "cv_r2", "gain", "gate")
 
     outcome = comparison.where("model = 'ensemble'").first()
-    version = workspace.bundles.save(ensemble, stored.encodings, outcome.gate)
+    version = workspace.bundles.save(ensemble, encodings, outcome.gate)
     facts = {"run_id": version, **outcome.asDict(), "baseline_mape": baseline, "folds": data.splitting.folds}
     summary = summarize(
         city_errors(held_out),
@@ -113,10 +114,7 @@ def fit_ensemble(workspace: Workspace, data: TrainingSet, settings: TrainingSett
     return ensemble, held_out
 
 
-def run_leak_free_evaluation(
-    workspace: Workspace, settings: TrainingSettings = TrainingSettings(), smoothing: float = SMOOTHING
-) -> DataFrame:
+def run_leak_free_evaluation(workspace: Workspace, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Cross-validate the second family with features that know no held-out price."""
-    stored = workspace.features.read()
-    data = prepare_leak_free(stored.table, stored.names, workspace.inputs.city_rules, settings.splitting, smoothing)
+    data = training_set(workspace, replace(settings, leak_free=True))
     return cross_validate(workspace, data, "leak_free", settings.squared_loss)

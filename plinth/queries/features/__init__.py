@@ -12,6 +12,7 @@ from plinth.plans import explore
 from plinth.plans.featurize import run_featurizing
 from plinth.plans.workspace import Workspace
 from plinth.queries.upstream import after_cleaning, after_featurizing
+from plinth.settings import FeatureSettings
 from plinth.sources.files import spread
 from plinth.sources.inputs import Inputs
 
@@ -113,7 +114,7 @@ def analyze_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_feature_job(spark: SparkSession, folder: str, enrich: bool) -> DataFrame:
-    stored = run_featurizing(after_cleaning(spark, folder), enrich)
+    stored = run_featurizing(after_cleaning(spark, folder), FeatureSettings(enrich=enrich))
     return project(stored.table, *features.ID_COLUMNS, *stored.names, *features.LABEL_COLUMNS)
 
 

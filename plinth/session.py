@@ -18,6 +18,7 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     **JOB_OPTIONS,
 }
 
@@ -40,11 +41,15 @@ def adopt(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def side_by_side(spark: SparkSession, *actions: Callable[[], object], at_once: int = CONCURRENT_ACTIONS) -> list:
     """Run independent actions at once, so that one job's idle cores serve the others.
 
     Returns their results in order. The jobs stay in the caller's job group and scheduler pool.
+    After a failure, the actions that have not started are dropped.
     """
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once, CONCURRENT_ACTIONS)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [run.result() for run in runs]
+        try:
+            return [run.result() for run in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -3,6 +3,7 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
+from typing import Self
 
 from plinth.errors import SettingsError
 from plinth.models.boosting import Boosting, Loss
@@ -14,6 +15,22 @@ from plinth.operators.metrics import Gate
 from plinth.operators.segments import IQR_MULTIPLIER
 
 
+@dataclass(frozen=True)
+class CleaningSettings:
+    iqr_multiplier: float = IQR_MULTIPLIER
+    estimate_quantiles: bool = False
+    """Take tier cut points and fences from sketches instead of exact quantiles."""
+    all_snapshots: bool = False
+    """Take every listing ever crawled, from its latest snapshot, instead of each city's newest snapshot."""
+
+
+@dataclass(frozen=True)
+class FeatureSettings:
+    smoothing: float = SMOOTHING
+    enrich: bool = False
+    """Measure distances to facilities on the map."""
+
+
 @dataclass(frozen=True)
 class TrainingSettings:
     log_loss: Boosting = Boosting(Loss.LOG, trees=500, depth=7, learning_rate=0.05)
@@ -26,6 +43,8 @@ class TrainingSettings:
     search: Search = Search()
     splitting: Splitting = field(default_factory=Splitting)
     gate: Gate = Gate()
+    leak_free: bool = False
+    """Train on features that know no listing's own price, as those of a request do not."""
 
     @property
     def families(self) -> dict[str, Boosting]:
@@ -33,7 +52,7 @@ class TrainingSettings:
         third = {"c": self.percentage_loss} if self.use_percentage_loss else {}
         return {"a": self.log_loss, "b": self.squared_loss, **third}
 
-    def quick(self) -> "TrainingSettings":
+    def quick(self) -> Self:
         """The same models with a few small trees and a high learning rate, for a fast first look."""
         small = {"trees": 8, "depth": 5, "learning_rate": 0.7, "bins": 32}
         return replace(
@@ -49,12 +68,8 @@ class TrainingSettings:
 class Settings:
     cities: tuple[str, ...] | None = None
     """The cities to work on; None for all that have rules."""
-    iqr_multiplier: float = IQR_MULTIPLIER
-    estimate_quantiles: bool = False
-    """Take tier cut points and fences from sketches instead of exact quantiles."""
-    smoothing: float = SMOOTHING
-    enrich: bool = False
-    """Measure distances to facilities on the map."""
+    cleaning: CleaningSettings = CleaningSettings()
+    features: FeatureSettings = FeatureSettings()
     training: TrainingSettings = field(default_factory=TrainingSettings)
 
 

@@ -22,8 +22,8 @@ class StoredFeatures:
     names: tuple[str, ...]
     """The features in the order of the feature vector."""
     encodings: DataFrame
-    enriched: bool
-    """Whether the distances were measured on the map."""
+    notes: dict
+    """How the features were made."""
 
 
 class FeatureStore:
@@ -31,19 +31,16 @@ class FeatureStore:
         self.table = Table(folder / "table")
         self.encodings = Table(folder / "encodings")
 
-    def write(
-        self, table: DataFrame, names: Sequence[str] | None, encodings: DataFrame, enriched: bool = False
-    ) -> None:
+    def write(self, table: DataFrame, names: Sequence[str] | None, encodings: DataFrame, **notes: object) -> None:
         """Replace all three parts. The table's commit names the other two, so they change as one."""
         self.encodings.replace(encodings)
-        notes = {"feature_list": names, "encodings_version": self.encodings.version(), "enriched": enriched}
-        self.table.replace(table, notes)
+        self.table.replace(table, {**notes, "feature_list": names, "encodings_version": self.encodings.version()})
 
     def read(self) -> StoredFeatures:
         version = self.table.version()
         table, notes = self.table.read(version), self.table.notes(version)
         names = usable_features(table, notes["feature_list"])
-        return StoredFeatures(table, names, self.encodings.read(notes["encodings_version"]), notes["enriched"])
+        return StoredFeatures(table, names, self.encodings.read(notes["encodings_version"]), notes)
 
 
 def usable_features(table: DataFrame, listed: Sequence[str] | None) -> tuple[str, ...]:

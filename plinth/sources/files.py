@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.errors import ConflictError
 
-# Up to this many files, their footers are read to see how far they can be split.
+# Up to this many files are looked at one by one.
 _FEW_FILES = 16
+_LITTLE_BYTES = 256 * 2**20
 
 
 class Folder:
@@ -67,21 +68,33 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows of a Parquet scan out to all cores, if its files cannot be split that far.
 
     One task reads a whole row group, so CPU-heavy work on a few of them would leave most cores idle.
-    A large table has row groups enough and pays for no shuffle. `key` must have many values.
+    A large table has row groups enough and pays for no shuffle. Dealing by unique `keys` saves a sort.
     """
-    spark = frame.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, frame._jdf.inputFiles()
-    if 0 < len(paths) <= _FEW_FILES and 2 * sum(_row_groups(spark, path) for path in paths) <= cores:
-        return frame.repartition(cores, key)
+    cores, files = frame.sparkSession.sparkContext.defaultParallelism, _few_files(frame)
+    if files and 2 * sum(map(_row_groups, files)) <= cores:
+        return frame.repartition(cores, *keys)
     return frame
 
 
-def _row_groups(spark: SparkSession, uri: str) -> int:
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    system, path = Folder(spark, unquote(uri))._locate()
-    with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, system.getConf()))) as file:
-        return file.getRowGroups().size()
+def reads_little(frame: DataFrame) -> bool:
+    """Whether the frame's files hold so little that the number of Spark jobs matters more than their work."""
+    files = _few_files(frame)
+    return files is not None and sum(file.size() for file in files) <= _LITTLE_BYTES
+
+
+def _few_files(frame: DataFrame) -> list[Folder] | None:
+    """The files that a frame reads; None if they are many, whose names then stay in the JVM."""
+    uris = frame._jdf.inputFiles()
+    return [Folder(frame.sparkSession, unquote(uri)) for uri in uris] if len(uris) <= _FEW_FILES else None
+
+
+def _row_groups(file: Folder) -> int:
+    parquet = file.spark._jvm.org.apache.parquet.hadoop
+    system, path = file._locate()
+    source = parquet.util.HadoopInputFile.fromPath(path, system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()

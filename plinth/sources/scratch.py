@@ -63,20 +63,26 @@ def stash(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute a lookup table now, and choose by its measured size how joins will reach it.
-
-    A small table is broadcast, so the rows joined to it are not shuffled at all. A large one is
-    stashed; a join to it is then a plain shuffle join, whose hot keys adaptive execution splits.
-    """
+def as_broadcast(frame: DataFrame) -> DataFrame | None:
+    """The rows of a frame, computed now and marked for broadcast; None if they prove too many or too large."""
     spark = frame.sparkSession
     max_rows = int(spark.conf.get(BROADCAST_ROWS_OPTION, str(BROADCAST_ROWS)))
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return stash(frame)
+        return None
     return F.broadcast(spark.createDataFrame(head, frame.schema))
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Compute a table that is most likely small, and choose by its measured size how joins will reach it.
+
+    A small table is broadcast, so the rows joined to it are not shuffled at all. A large one is
+    stashed; a join to it is then a plain shuffle join, whose hot keys adaptive execution splits.
+    """
+    small = as_broadcast(frame)
+    return stash(frame) if small is None else small
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few Python rows. Going through Arrow spares it a Python worker on each use."""
     fields = StructType.fromDDL(schema)

@@ -86,6 +86,12 @@ def listing(row_id: int, **changes) -> dict:
     return sound | changes
 
 
+def log_line(log_id: int, minutes: int, latency: float | None, version: str | None = "1.0.0") -> dict:
+    """A row of prediction_log, served some minutes after a fixed noon."""
+    served_at = NOON + datetime.timedelta(minutes=minutes)
+    return {"log_id": log_id, "served_at": served_at, "model_version": version, "latency_ms": latency}
+
+
 def rows_of(result: DataFrame, *columns: str) -> list:
     """The given columns, in the order of the result's first column. One column gives plain values."""
     records = sorted(result.toArrow().to_pylist(), key=lambda record: record[result.columns[0]])

@@ -30,7 +30,7 @@ DAMAGE = {
     "unreal dates": (3, {"scraped_at": "2025-02-30"}, {"scraped_at_parseable": "WARNING"}),
     "swapped coordinates": (11, {"lat": 77.05, "lng": 28.45}, {"lat_lng_in_city_bbox": "WARNING"}),
     "no coordinates": (50, {"lat": 0.0}, {"lat_lng_fill_rate": "WARNING"}),
-    "blank amenities": (46, {"amenities": " "}, {"amenity_fill_rate": "WARNING"}),
+    "blank amenities": (46, {"amenities": "\u00a0"}, {"amenity_fill_rate": "WARNING"}),
 }
 
 
@@ -92,7 +92,8 @@ def test_validation_judges_the_newest_snapshots_and_replaces_only_its_own_report
 
 def test_the_rules_of_the_cleaned_table_count_offending_rows(spark):
     schema = "property_type string, price double, area double, bhk int, rera_approved int"
-    cleaned = frame(spark, schema, [("plot", 151.0, None, 2, 0), (None, 0.009, 900.0, 2, 2), ("flat", 150.0, 1.0, 0, 1)])
+    rows = [("plot", 151.0, None, 2, 0), (None, 0.009, 900.0, 2, 2), ("flat", 150.0, 1.0, 0, 1)]
+    cleaned = frame(spark, schema, rows)
     assert dict(rows_of(checks.cleaned_output_violations(cleaned), "rule_name", "violations")) == {
         "missing_columns": 5,
         "null_area": 1,

@@ -87,7 +87,7 @@ def test_fences_spare_small_segments_and_values_that_lie_on_them(spark, any_tabl
 
 def test_coercion_tidies_fills_and_clips_once_and_for_all(spark):
     dirty = [
-        listing(1, locality="\tSector 9 ", facing=" nan", bhk=None, bathroom=None, total_floors=0, lat=51.5),
+        listing(1, locality="\tSector\u00a09 ", facing=" nan", bhk=None, bathroom=None, total_floors=0, lat=51.5),
         listing(2, locality="", facing=None, bhk=12, bathroom=None, total_floors=None, rera_approved=2, lng=NAN),
         listing(3, property_type="plot", bathroom=-1, facing="NaN", rera_approved=None),
     ]
@@ -149,12 +149,13 @@ def test_estimated_tiers_come_with_exact_counts(spark, data, priced):
 
 def test_estimated_fences_come_with_exact_counts(spark, data, priced):
     sized = priced[(priced.price > 0) & (priced.area > 0) & np.isfinite(priced.area)]
+    least_areas = {"house": 500, "independent_floor": 300, "plot": 50}
     kinds = sized.groupby(["folder_city", "property_type"])
     found = approx_outlier_fences(spark, str(data / "sf0.1")).collect()
     assert sum(row.n_rows for row in found) > 0.95 * len(sized)
     for row in found:
         segment = inside = in_tier(kinds.get_group((row.city, row.property_type)), int(row.city_tier[-1]), row)
-        least = {"price": 0.01, "area": {"house": 500, "independent_floor": 300, "plot": 50}.get(row.property_type, 200)}
+        least = {"price": 0.01, "area": least_areas.get(row.property_type, 200)}
         for name in least:
             q1, q3 = row[f"{name}_q1"], row[f"{name}_q3"]
             assert_near_quantile(q1, segment[name], 0.25)

@@ -71,7 +71,7 @@ def test_a_changed_parameter_reruns_its_stage_and_the_later_ones(spark, refreshe
     with pytest.raises(InterruptedError):
         run(copy, "refresh", "--settings", tiny, "--enrich", "--cities", "gurgaon", "mumbai")
     assert versions(copy) == [1, 1, 2, 1]
-    assert copy.features.read().enriched
+    assert not copy.features.read().table.where("dist_school_km > 0").isEmpty()
 
 
 def test_a_failed_stage_stops_the_later_ones(spark, data, tmp_path):

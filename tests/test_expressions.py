@@ -37,12 +37,12 @@ def test_names_are_listed_in_order(spark):
 
 
 def test_white_space_includes_tabs_and_no_break_spaces(spark):
-    expected = {"\t a b 　": ("a b", True), " \n": ("", False), "​": ("​", True)}
+    expected = {"\t a b\u00a0\u3000": ("a b", True), "\u2003\n": ("", False), "\u200b": ("\u200b", True)}
     assert read(spark, expected, {"bare": strip("text"), "filled": is_filled("text")}, "bare", "filled") == expected
 
 
 def test_only_whole_finite_decimals_are_plain_numbers(spark):
-    expected = {"2.0": 2.0, " -3 ": -3.0, "+.5": 0.5, "7.": 7.0, "1e3": 1000.0}
+    expected = {"2.0": 2.0, " -3\u00a0": -3.0, "+.5": 0.5, "7.": 7.0, "1e3": 1000.0}
     expected |= dict.fromkeys(["", "nan", "Infinity", "1,200", "1d", "3 BHK", "1e999", "0x10", "٣", None])
     assert read(spark, expected, {"number": plain_number("text")}, "number") == expected
 
@@ -100,7 +100,7 @@ def test_areas_are_read_as_square_feet(spark, style, own):
 
 COMMON_FLOORS = {
     "5 out of 12": (5, 12),
-    "5 out of 12": (5, 12),
+    "5\u00a0out\u00a0of 12": (5, 12),
     "Ground out of 8": (0, 8),
     "3/10": (3, 10),
     "12 of 12": (12, 13),

@@ -7,10 +7,10 @@ import pytest
 from plinth.domain import FEATURES
 from plinth.functions import homes
 from plinth.functions.sql import derive
-from plinth.operators import screening
+from plinth.operators import encoding, screening
 from plinth.operators.encoding import Encodings, FoldEncoder, with_locality_key
 from plinth.operators.features import Featurizer, with_filled_rating
-from tests.support import INF, NAN, frame, listing, rows_of
+from tests.support import INF, NAN, frame, listing, plan_of, rows_of
 
 # How a listing differs from a sound one, and the features that it must get.
 HOMES = [
@@ -59,23 +59,28 @@ def test_the_table_has_all_features_in_order_and_without_gaps(feature_rows):
 def test_amenity_classes_go_by_the_exact_score(spark, amenity_rules):
     everything = " ,".join(rule.keywords[0] for rule in amenity_rules)
     texts = ["", "lift", "lift, security, wifi, solar, vastu", "pool gym clubhouse lift cctv generator maid room solar"]
-    matched = derive(frame(spark, "n int, amenities string", enumerate([*texts, everything])), **homes.amenities(amenity_rules))
+    listings = frame(spark, "n int, amenities string", enumerate([*texts, everything]))
+    matched = derive(listings, **homes.amenities(amenity_rules))
     assert rows_of(matched, "amenity_tier") == ["none", "basic", "standard", "premium", "luxury"]
 
 
 def test_flags_from_a_map_win_over_the_text(spark):
-    mapped = frame(spark, "nearbylocations string, has_park_nearby int, has_police_nearby int", [("park, school", 0, 1)])
+    schema = "nearbylocations string, has_park_nearby int, has_police_nearby int"
+    mapped = frame(spark, schema, [("park, school", 0, 1)])
     row = derive(mapped, **homes.nearby_flags(mapped.columns)).first()
     assert (row.has_park_nearby, row.has_police_nearby, row.has_school_nearby) == (0, 1, 1)
 
 
 def test_ratings_are_read_from_text_and_gaps_take_the_median(spark):
-    rated = with_filled_rating(frame(spark, "n int, rating string", enumerate(["42", "4.5 out of 5", "87%", "87", None])))
-    assert rows_of(rated, "avg_rating", "imputed") == [(4.2, False), (4.5, False), (8.7, False), (4.5, True), (4.5, True)]
+    texts = ["42", "4.5 out of 5", "87%", "87", None]
+    rated = with_filled_rating(frame(spark, "n int, rating string", enumerate(texts)))
+    assert rows_of(rated, "avg_rating") == [4.2, 4.5, 8.7, 4.5, 4.5]
+    assert rows_of(rated, "imputed") == [False, False, False, True, True]
 
 
 def test_locality_keys_ignore_case_and_spacing(spark):
-    rows = [(0, " Sector \t 45 ", "x", "pune"), (1, None, "Oak Court", "pune"), (2, None, None, "pune"), (3, " ", "x", "")]
+    places = [(" Sector \t\u00a045 ", "x"), (None, "Oak Court"), (None, None), (" ", "x")]
+    rows = ((n, *place, "pune") for n, place in enumerate(places))
     keyed = with_locality_key(frame(spark, "n int, locality string, sector string, city string", rows))
     assert rows_of(keyed, "locality_key") == ["sector_45", "oak_court", "unknown_pune", ""]
 
@@ -87,8 +92,9 @@ KEYED = "row_id bigint, city string, locality_key string, log_price double, fold
 def keyed() -> pd.DataFrame:
     random = np.random.default_rng(3)
     localities = np.where(random.random(200) < 1 / 3, "pune", random.integers(0, 60, 200).astype(str))
-    columns = (range(200), random.choice(["pune", "kota"], 200), localities, random.random(200), random.integers(0, 5, 200))
-    return pd.DataFrame(dict(zip(["row_id", "city", "locality_key", "log_price", "fold"], columns)))
+    places = {"city": random.choice(["pune", "kota"], 200), "locality_key": localities}
+    targets = {"log_price": random.random(200), "fold": random.integers(0, 5, 200)}
+    return pd.DataFrame({"row_id": range(200), **places, **targets})
 
 
 def smoothed_mean(rows: pd.DataFrame, column: str, category: str) -> float:
@@ -115,6 +121,22 @@ def test_out_of_fold_encodings_use_only_the_other_folds(spark, keyed, any_table_
     np.testing.assert_allclose(rows_of(FoldEncoder.fit(rows).apply(rows), "city_encoded", "locality_encoded"), expected)
 
 
+def test_a_hot_locality_is_kept_out_of_the_shuffle_join_of_a_large_table(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.plinth.broadcast.maxRows", "20")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(encoding, "COMMON_ONE_IN", 10)
+    rows = session.range(0, 3000, 1, 24).selectExpr(
+        "'pune' AS city", "if(id % 3 = 0, 'hot', string(id)) AS locality_key", "if(id % 3 = 0, 4D, 1D) AS log_price"
+    )
+    encoded = derive(Encodings.fit(rows).apply(rows), task="spark_partition_id()")
+    assert "SortMergeJoin" in plan_of(encoded)
+    found = encoded.toPandas()
+    np.testing.assert_allclose(found.locality_encoded, np.where(found.locality_key == "hot", 4020 / 1010, 21 / 11))
+    assert (len(found), found.task.value_counts().max() < 1000) == (3000, True)
+
+
 def test_nothing_to_fit_on_gives_null_encodings(spark):
     lone = frame(spark, KEYED, [(1, "pune", "a", 1.0, 3)])
     assert rows_of(FoldEncoder.fit(lone).apply(lone), "city_encoded", "locality_encoded") == [(None, None)]

@@ -45,7 +45,8 @@ def test_the_nearest_point_is_the_one_that_comparing_all_would_find(spark, limit
 
 
 def node(point_id: int, lat: float | None, lon: float | None, center: dict | None = None, **tags: str) -> dict:
-    return {"point_id": point_id, "element_type": "node", "lat": lat, "lon": lon, "center": center, "tags": tags or None}
+    place = {"lat": lat, "lon": lon, "center": center}
+    return {"point_id": point_id, "element_type": "node", **place, "tags": tags or None}
 
 
 MAP = [

@@ -112,7 +112,7 @@ def test_cards_are_read_only_where_nothing_is_embedded(spark):
     cards = pages.listing_cards(frame(spark, "result_pages", stored))
     columns = "pos page_id title price_text society super_area bedrooms type_code locality".split()
     assert rows_of(cards.select(columns)) == [
-        (1, 1, "3 bhk Villa in SECTOR-45A", "₹ 2 Cr", "Oak & Elm Court", None, 3, "10001", "Sector 45A"),
+        (1, 1, "3 bhk Villa in SECTOR-45A", "₹ 2\u00a0Cr", "Oak & Elm Court", None, 3, "10001", "Sector 45A"),
         (2, 1, "Land near the ring road", "90 Lac", None, "200 sqyd", None, "10000", None),
     ]
 

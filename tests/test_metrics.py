@@ -13,7 +13,8 @@ from tests.support import NAN, frame, rows_of
 def scores() -> pd.DataFrame:
     random = np.random.default_rng(7)
     target = random.uniform(0.3, 2, 400)
-    guesses = {f"pred_{family}": target + random.normal(0, noise, 400) for family, noise in zip("abc", (0.05, 0.1, 0.06))}
+    noises = {"pred_a": 0.05, "pred_b": 0.1, "pred_c": 0.06}
+    guesses = {name: target + random.normal(0, noise, 400) for name, noise in noises.items()}
     return pd.DataFrame({"fold": random.choice(3, 400, p=[0.7, 0.2, 0.1]), "log_price": target, **guesses})
 
 
@@ -44,7 +45,8 @@ def test_no_allowed_blend_beats_the_one_found(spark, scores):
 
 def test_the_gate_includes_its_limits(spark):
     cases = {(22.0, 0.82): True, (22.01, 0.9): False, (20.0, 0.819): False, (None, 0.9): False, (20.0, NAN): False}
-    gate, runs = metrics.Gate(), frame(spark, "n int, cv_mape double, cv_r2 double", ((n, *c) for n, c in enumerate(cases)))
+    gate = metrics.Gate()
+    runs = frame(spark, "n int, cv_mape double, cv_r2 double", ((n, *c) for n, c in enumerate(cases)))
     assert [gate.passes(*figures) for figures in cases] == list(cases.values())
     assert [verdict == "PASS" for verdict in rows_of(derive(runs, gate=gate.verdict()), "gate")] == list(cases.values())
 
@@ -73,7 +75,8 @@ def test_stored_metrics_are_checked_again_before_a_release(spark, folder):
     ]
     reports = ReportStore(folder)
     assert objections_to_release(reports, "1") == ["there is no metrics report of run 1"]
-    assert rows_of(publish_run_metrics(frame(spark, "holdout_scores", rows), reports), "gate") == ["PASS", "FAIL", "FAIL"]
+    runs = publish_run_metrics(frame(spark, "holdout_scores", rows), reports)
+    assert rows_of(runs, "gate") == ["PASS", "FAIL", "FAIL"]
 
     assert objections_to_release(reports, "1") == []
     assert "miss the limits" in objections_to_release(reports, "1", metrics.Gate(max_mape=0.1))[0]

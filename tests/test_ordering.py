@@ -54,7 +54,9 @@ def test_folds_depend_on_the_seed_and_not_on_the_layout(listings):
     assert rows_of(stratify(listings, seed=7), "fold") != rows_of(folds, "fold")
 
 
-@pytest.mark.parametrize(("targets", "bins"), [([0.0, 1.0, 1.5, 3.0, 4.0], [1, 1, 2, 3, 4]), ([2.0, 2.0], [2, 2]), ([], [])])
+@pytest.mark.parametrize(
+    ("targets", "bins"), [([0.0, 1.0, 1.5, 3.0, 4.0], [1, 1, 2, 3, 4]), ([2.0, 2.0], [2, 2]), ([], [])]
+)
 def test_price_bins_are_equally_wide_and_hold_their_upper_edge(spark, targets, bins):
     rows = ((n, "pune", "flat", target) for n, target in enumerate(targets))
     table = frame(spark, "row_id bigint, city string, property_type string, log_price double", rows)

@@ -1,12 +1,10 @@
-import datetime
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from plinth.operators import profiling, service
 from plinth.queries.profiling import approx_listing_profile, sample_rows
-from tests.support import NAN, NOON, assert_same_rows, frame, rows_of
+from tests.support import NAN, assert_same_rows, frame, log_line, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -56,11 +54,8 @@ def test_sketched_profiles_are_close_to_the_truth(spark, data, stored):
 
 
 def test_recent_latency_covers_the_latest_distinct_lines(spark):
-    latencies = [(1, 0, "1.0.0", 900.0), (2, 1, "1.0.0", 700.0), (3, 1, "1.0.0", 10.0), (4, 2, "1.0.0", NAN), (5, 3, None, None)]
-    log = [
-        {"log_id": n, "served_at": NOON + datetime.timedelta(minutes=minute), "model_version": version, "latency_ms": ms}
-        for n, minute, version, ms in latencies
-    ]
+    log = [log_line(1, 0, 900.0), log_line(2, 1, 700.0), log_line(3, 1, 10.0), log_line(4, 2, NAN)]
+    log.append(log_line(5, 3, None, version=None))
     lines = service.distinct_lines(frame(spark, "prediction_log", log * 2))
     figures = ("model_version", "served", "recent_latency_ms")
     found = service.served_and_recent_latency(lines, recent=2)

@@ -34,7 +34,8 @@ def test_the_best_matches_are_those_that_scoring_all_would_find(spark, limits):
 
     listings = [(n, "ab"[n % 2], random.lognormal(), random.uniform(500, 2000), vector(2)) for n in range(600)]
     listings += [(n, "a", 1.0, 1000.0, [5.0, 1.0, 1.0, 0.0]) for n in range(900, 600, -1)]
-    listings += [(901, "odd", 0.5, 1.0, [0.0] * 4), (902, "odd", 1.5, 1.0, [-5.0, 0, 0, 0]), (903, "odd", 1.5, 1.0, vector(1))]
+    listings += [(901, "odd", 0.5, 1.0, [0.0] * 4), (902, "odd", 1.5, 1.0, [-5.0, 0, 0, 0])]
+    listings.append((903, "odd", 1.5, 1.0, vector(1)))
 
     searches = []
     for n in range(60):
@@ -42,6 +43,7 @@ def test_the_best_matches_are_those_that_scoring_all_would_find(spark, limits):
         searches.append((n, "aab"[n % 3], budget / 2, budget * 1.5, *areas, int(random.integers(1, 21)), vector(0.5)))
     searches += [(n, market, 0.5, 1.5, -INF, INF, 5, vector(0.1)) for n, market in [(60, "odd"), (61, "empty")]]
 
-    found = most_similar(frame(spark, SEARCHES, searches), frame(spark, LISTINGS, listings), 20, MIN_SIMILARITY, **limits)
+    tables = frame(spark, SEARCHES, searches), frame(spark, LISTINGS, listings)
+    found = most_similar(*tables, 20, MIN_SIMILARITY, **limits)
     expected = [match for search in searches for match in by_scoring_all(search, listings)]
     assert sorted(map(tuple, found.select("search_id", "rank", "row_id", "similarity").collect())) == expected

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plinth.errors import ConflictError, MissingDataError, SettingsError
-from plinth.plans.history import merge_into_history
+from plinth.plans.history import merge_into_history, scan_current
 from plinth.plans.workspace import Workspace
 from plinth.sources.features import FeatureStore
 from plinth.sources.files import spread
@@ -97,6 +97,12 @@ def test_the_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path)
         ]
 
 
+def test_scanning_all_snapshots_takes_each_listing_from_its_latest(spark):
+    old = [listing(1, property_id="a"), listing(2), listing(3, property_id=None), listing(4, folder_city="kota")]
+    new = [listing(5, property_id="a", snapshot_date=LATER), listing(6, property_id=None, snapshot_date=LATER)]
+    assert rows_of(scan_current(frame(spark, "raw_listings", old + new), ["gurgaon"]), "row_id") == [2, 3, 5, 6]
+
+
 def test_republishing_replaces_only_that_report_and_date(spark, folder):
     report = frame(spark, "entry string, at timestamp, share double", [(" नगर\t\n", NOON, 1 / 3), ("", None, None)])
     ReportStore(folder, DAY).publish("profile", report)

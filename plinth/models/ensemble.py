@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.functions.sql import derive, lit, summarize
 from plinth.models.boosting import BoostedModel
-from plinth.models.validation import TrainingSet, feature_values, predict_held_out, with_vector
+from plinth.models.validation import TrainingSet, predict_held_out, with_vector
 from plinth.operators.metrics import best_blend, weighted_mean
 from plinth.sources.scratch import small_table, stash
 
@@ -25,8 +25,8 @@ class Ensemble:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each family's mean pred_X, and their blend `prediction`, to rows with the feature columns."""
-        means = self.family_means(with_vector(derive(rows, values=feature_values(self.features))), "pred")
-        return derive(means, prediction=weighted_mean(self.weights)).drop("values", "features")
+        means = self.family_means(with_vector(rows, self.features), "pred")
+        return derive(means, prediction=weighted_mean(self.weights)).drop("features")
 
     def family_means(self, rows: DataFrame, prefix: str) -> DataFrame:
         """Add PREFIX_X, the mean of family X's fold models, to rows with a `features` vector."""
@@ -41,8 +41,8 @@ class Ensemble:
 
 
 def prediction_gaps(first: Ensemble, second: Ensemble, rows: DataFrame) -> dict[str, float]:
-    """Per family, the greatest gap between two ensembles' predictions for rows with feature `values`."""
-    both = second.family_means(first.family_means(with_vector(rows.select("values")), "first"), "second")
+    """Per family, the greatest gap between two ensembles' predictions for rows with a `features` vector."""
+    both = second.family_means(first.family_means(rows, "first"), "second")
     gaps = {family: f"max(abs(first_{family} - second_{family}))" for family in first.models}
     return summarize(both, [], **gaps).first().asDict()
 

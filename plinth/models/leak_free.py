@@ -12,27 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from plinth.functions.homes import PRODUCTS
-from plinth.functions.sql import array, derive
-from plinth.models.validation import Splitting, TrainingSet, lay_out, with_folds_and_weights
+from plinth.functions.sql import derive
+from plinth.models.validation import Splitting, TrainingSet, lay_out, with_folds_and_weights, with_vector
 from plinth.operators.encoding import SMOOTHING, FoldEncoder
 from plinth.sources.rules import CityRules
 
-# The other factors of the product features.
-_FACTORS = ("area", "bhk", "amenity_score")
+_PRICE_DERIVED = ("city_tier_num", "city_encoded", "locality_encoded", *PRODUCTS)
 
 
 @dataclass(frozen=True)
 class LeakFreeSet(TrainingSet):
+    """Its rows hold the features as columns, because their vector differs from fold to fold."""
+
     encoder: FoldEncoder
 
     def _as_seen_in(self, fold: int) -> DataFrame:
         encodings = self.encoder.encodings(left_out=["fold", str(fold)])
-        rebuilt = {name: name for name in encodings} | PRODUCTS
-        values = (
-            f"coalesce({rebuilt[name]}, 0D)" if name in rebuilt else f"`values`[{place}]"
-            for place, name in enumerate(self.features)
-        )
-        return derive(self.rows, **encodings, values=array(values))
+        return with_vector(derive(self.rows, **encodings, **PRODUCTS), self.features)
 
 
 def prepare_leak_free(
@@ -43,9 +39,7 @@ def prepare_leak_free(
     smoothing: float = SMOOTHING,
 ) -> LeakFreeSet:
     """One materialized table serves every fold: the encodings are arithmetic on per-fold sums."""
-    folded, n_rows = with_folds_and_weights(table, splitting)
+    folded, n_rows = with_folds_and_weights(table.drop(*_PRICE_DERIVED), splitting)
     encoder = FoldEncoder.fit(folded, splitting.folds, smoothing)
-    attached = derive(encoder.attach(folded), city_tier_num=f"double({rules.setting('static_tier')})")
-    sums = [name for name in attached.columns if name not in folded.columns]
-    rows = lay_out(attached, features, n_rows, also=[*sums, *_FACTORS, "city_tier_num"])
-    return LeakFreeSet(rows, tuple(features), n_rows, splitting, encoder)
+    rows = derive(encoder.attach(folded), city_tier_num=f"double({rules.setting('static_tier')})")
+    return LeakFreeSet(lay_out(rows, n_rows), tuple(features), n_rows, splitting, encoder)

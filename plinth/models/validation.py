@@ -30,7 +30,7 @@ class Splitting:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with row_id, city, fold, weight, the target, and the feature `values` as an array."""
+    """Rows with row_id, city, fold, weight, the target, and the vector `features`."""
 
     rows: DataFrame
     features: tuple[str, ...]
@@ -41,13 +41,14 @@ class TrainingSet:
     def prepare(cls, table: DataFrame, features: Sequence[str], splitting: Splitting = Splitting()) -> Self:
         """Split a feature table into folds and materialize it once for all the fits to come."""
         folded, n_rows = with_folds_and_weights(table, splitting)
-        return cls(lay_out(folded, features, n_rows), tuple(features), n_rows, splitting)
+        rows = project(with_vector(folded, features), "row_id", "city", "fold", "weight", TARGET, "features")
+        return cls(lay_out(rows, n_rows), tuple(features), n_rows, splitting)
 
     def training_rows(self, fold: int) -> DataFrame:
-        return with_vector(self._as_seen_in(fold).where(f"fold != {fold}"))
+        return self._as_seen_in(fold).where(f"fold != {fold}")
 
     def held_out_rows(self, fold: int) -> DataFrame:
-        return with_vector(self._as_seen_in(fold).where(f"fold = {fold}"))
+        return self._as_seen_in(fold).where(f"fold = {fold}")
 
     def _as_seen_in(self, fold: int) -> DataFrame:
         """All rows, with the feature values that they have while `fold` is held out."""
@@ -77,14 +78,13 @@ def with_folds_and_weights(table: DataFrame, splitting: Splitting) -> tuple[Data
     return weighted.join(folds, "row_id"), n_rows
 
 
-def lay_out(folded: DataFrame, features: Sequence[str], n_rows: int, also: Sequence[str] = ()) -> DataFrame:
+def lay_out(rows: DataFrame, n_rows: int) -> DataFrame:
     """Checkpoint the rows in an order that depends on nothing but their ids.
 
     MLlib samples by partition and position, so this is what makes a seeded fit repeat on another
     cluster, or after an executor is lost.
     """
-    enable_checkpoints(folded.sparkSession)
-    rows = project(folded, "row_id", "city", "fold", "weight", TARGET, *also, values=feature_values(features))
+    enable_checkpoints(rows.sparkSession)
     return rows.repartition(_partitions(n_rows), "row_id").sortWithinPartitions("row_id").checkpoint()
 
 
@@ -93,8 +93,9 @@ def feature_values(features: Sequence[str]) -> Sql:
     return array(f"coalesce(double({ident(name)}), 0D)" for name in features)
 
 
-def with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr("`values`")))
+def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector `features` that MLlib takes."""
+    return rows.withColumn("features", array_to_vector(F.expr(feature_values(features))))
 
 
 def fit_folds(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, list[Model]]:
@@ -116,7 +117,7 @@ def predict_held_out(data: TrainingSet, models: Mapping[str, Sequence[Model]]) -
         rows = data.held_out_rows(fold)
         for name, by_fold in models.items():
             rows = by_fold[fold].predict(rows, f"pred_{name}")
-        return rows.drop("features", "values")
+        return rows.drop("features")
 
     return reduce(DataFrame.unionByName, map(of_fold, range(data.splitting.folds)))
 

@@ -12,11 +12,12 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from plinth.functions.numbers import finite, is_finite
 from plinth.functions.sql import Sql, array, derive, ident, lit, project, struct, summarize
-from plinth.sources.files import reads_little
+from plinth.sources.files import reads_at_most
 from plinth.sources.scratch import settle
 
-# Output column -> (expression that is finite or null, probability).
+# Output column -> (numeric expression, probability).
 type Wanted = Mapping[str, tuple[Sql, float]]
 type QuantileMethod = Callable[[DataFrame, Sequence[str], Wanted], DataFrame]
 
@@ -25,6 +26,7 @@ _CELLS = 2**15
 # Cells per factor of e in the first pass. Narrow ones usually spare a small table the second pass. A
 # large table needs that anyway, and wide cells leave its tasks next to nothing to shuffle.
 _NARROW_CELLS, _WIDE_CELLS = 2**15, 2**7
+SMALL_TABLE_BYTES = 256 * 2**20
 
 _MAX_DENOMINATOR = 100_000
 
@@ -35,7 +37,7 @@ _SKETCH_ACCURACY = 5_000
 def exact_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
     """Quantiles interpolated linearly at position p(n - 1), computed now and ready to be joined.
 
-    Nulls are ignored. There is one row per group that has any value, with the keys, the wanted
+    Only finite values count. There is one row per group that has any, with the keys, the wanted
     columns and `n_values`, the number of values of its best-filled expression.
     """
     measures = list(dict.fromkeys(value for value, _ in wanted.values()))
@@ -43,10 +45,11 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> Da
     values = frame.selectExpr(
         f"{struct(**{key: ident(key) for key in keys}) if keys else '0'} AS grp",
         f"posexplode({listed}) AS (measure, value)",
-    ).where("value IS NOT NULL")
+    ).where(is_finite("value"))
 
     targets = [(measures.index(value), p) for value, p in wanted.values()]
-    found = settle(_first_pass(values, targets, _NARROW_CELLS if reads_little(values) else _WIDE_CELLS))
+    resolution = _NARROW_CELLS if reads_at_most(values, SMALL_TABLE_BYTES) else _WIDE_CELLS
+    found = settle(_first_pass(values, targets, resolution))
     while not found.where("exists(ranks, rank -> rank.low < rank.high)").isEmpty():
         found = settle(_next_pass(values, found))
 
@@ -69,12 +72,12 @@ def approx_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> D
         return f"{approx_quantile(value, array(map(lit, together)))}[{together.index(p)}]"
 
     estimates = {name: estimate(*quantile) for name, quantile in wanted.items()}
-    counts = array(f"count({value})" for value in probabilities)
+    counts = array(f"count({finite(f'double({value})')})" for value in probabilities)
     return settle(summarize(frame, keys, **estimates, n_values=f"array_max({counts})").where("n_values > 0"))
 
 
 def approx_quantile(value: Sql, probability: Sql) -> Sql:
-    return f"percentile_approx(double({value}), {probability}, {_SKETCH_ACCURACY})"
+    return f"percentile_approx({finite(f'double({value})')}, {probability}, {_SKETCH_ACCURACY})"
 
 
 def overall_quantiles(frame: DataFrame, wanted: Wanted) -> dict[str, float | None]:

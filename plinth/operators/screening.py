@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from plinth.domain import TARGET
-from plinth.functions.numbers import finite
+from plinth.functions.numbers import finite, is_positive
 from plinth.functions.sql import Sql, array, derive, ident, lit, project, summarize
 from plinth.sources.scratch import small_table
 
@@ -21,10 +21,11 @@ LEAKAGE_FROM = 0.99
 
 TOP_FEATURES = 15
 
-# Pearson's r of x and y. Spark's own `corr` raises an error on a constant column.
-_PEARSON = """
-    if(min(x) < max(x) AND min(y) < max(y),
-       greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)))),
+# Pearson's r of x and y; null if either is constant, where Spark's own `corr` raises an error, or if
+# its squares overflow.
+_PEARSON = f"""
+    if(min(x) < max(x) AND min(y) < max(y) AND {is_positive("stddev_pop(x) * stddev_pop(y)")},
+       greatest(-1D, least(1D, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)))),
        NULL)
 """
 

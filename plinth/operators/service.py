@@ -9,6 +9,8 @@ from plinth.functions.times import utc_hour
 
 RECENT_PREDICTIONS = 100
 
+_HOUR = ("hour_start", "model_version")
+
 
 def distinct_lines(log: DataFrame) -> DataFrame:
     """Each prediction once. Lines with one log_id are exact copies."""
@@ -39,12 +41,23 @@ def served_and_recent_latency(lines: DataFrame, recent: int = RECENT_PREDICTIONS
     ).drop("is_total")
 
 
-def hourly_figures(lines: DataFrame) -> DataFrame:
-    """Predictions served and their latency, per UTC hour and model version."""
+def hourly_sums(lines: DataFrame) -> DataFrame:
+    """Per UTC hour and model version, the counts and sums to which later lines can be added."""
     return summarize(
         derive(lines, hour_start=utc_hour("served_at")),
-        ["hour_start", "model_version"],
+        _HOUR,
         served="count(*)",
-        mean_latency_ms="avg(latency_ms)",
+        timed="count(latency_ms)",
+        total_latency_ms="sum(latency_ms)",
         max_latency_ms="max(latency_ms)",
     )
+
+
+def add_hourly_sums(first: DataFrame, second: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("served", "timed", "total_latency_ms")}
+    return summarize(first.unionByName(second), _HOUR, **sums, max_latency_ms="max(max_latency_ms)")
+
+
+def hourly_figures(sums: DataFrame) -> DataFrame:
+    mean = "try_divide(total_latency_ms, timed)"
+    return project(sums, *_HOUR, "served", mean_latency_ms=mean, max_latency_ms="max_latency_ms")

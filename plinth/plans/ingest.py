@@ -17,7 +17,7 @@ from plinth.plans.workspace import Workspace
 from plinth.sources.files import spread
 from plinth.sources.schemas import LISTING_COLUMNS
 from plinth.sources.scratch import small_table
-from plinth.sources.snapshots import Snapshot, as_listings, in_snapshots, newest_snapshots
+from plinth.sources.snapshots import SNAPSHOT_KEY, Snapshot, as_listings, in_snapshots, newest_snapshots
 
 # The order in which the crawler met the adverts.
 CRAWL_ORDER = ("fetched_at", "page_num", "page_id", "pos")
@@ -60,7 +60,7 @@ def run_ingestion(workspace: Workspace, cities: Iterable[str] | None = None) ->
     last_id = summarize(known, [], last="coalesce(max(row_id), 0)").first().last
     numbered = number_rows(new, ["city", "snapshot_date", "property_id"], into="place")
     rows = derive(numbered, row_id=f"{last_id}L + 1 + place", folder_city="city")
-    workspace.snapshots.write(project(rows, "row_id", "folder_city", "snapshot_date", *LISTING_COLUMNS), vacated=crawl)
+    workspace.snapshots.write(project(rows, "row_id", *SNAPSHOT_KEY, *LISTING_COLUMNS), vacated=crawl, is_sorted=True)
 
     written = workspace.snapshots.table.read().where(in_snapshots(crawl))
     records = dict(_publish_summary(workspace, written, cities).select("city", "records").collect())

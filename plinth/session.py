@@ -19,6 +19,8 @@ SESSION_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds, and a recompiled class starts cold again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **JOB_OPTIONS,
 }
 

@@ -11,7 +11,6 @@ from plinth.errors import ConflictError
 
 # Up to this many files are looked at one by one.
 _FEW_FILES = 16
-_LITTLE_BYTES = 256 * 2**20
 
 
 class Folder:
@@ -80,10 +79,10 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame
 
 
-def reads_little(frame: DataFrame) -> bool:
-    """Whether the frame's files hold so little that the number of Spark jobs matters more than their work."""
+def reads_at_most(frame: DataFrame, size: int) -> bool:
+    """Whether the frame reads only a few files, of at most `size` bytes together."""
     files = _few_files(frame)
-    return files is not None and sum(file.size() for file in files) <= _LITTLE_BYTES
+    return files is not None and sum(file.size() for file in files) <= size
 
 
 def _few_files(frame: DataFrame) -> list[Folder] | None:

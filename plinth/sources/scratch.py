@@ -7,7 +7,8 @@ without that setting gets a temporary folder instead.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,10 @@ from pyspark.sql.types import StructType
 from plinth.errors import SettingsError
 from plinth.sources.files import Folder
 
-# The largest table that is broadcast. The row limit can be changed per session.
-BROADCAST_ROWS_OPTION = "spark.plinth.broadcast.maxRows"
-BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 32 * 2**20
+# The largest table that is broadcast. The limit on bytes can be changed per session.
+BROADCAST_BYTES_OPTION = "spark.plinth.broadcast.maxBytes"
+BROADCAST_BYTES = 10 * 2**20
+BROADCAST_ROWS = 100_000
 
 # Shared folder -> the folder that this process has made in it.
 _own_folders: dict[str, str] = {}
@@ -63,24 +64,31 @@ def stash(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def as_broadcast(frame: DataFrame) -> DataFrame | None:
-    """The rows of a frame, computed now and marked for broadcast; None if they prove too many or too large."""
-    spark = frame.sparkSession
-    max_rows = int(spark.conf.get(BROADCAST_ROWS_OPTION, str(BROADCAST_ROWS)))
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(spark.createDataFrame(head, frame.schema))
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame now and keep it for a block. Spark then knows its size when it plans a join."""
+    try:
+        frame.persist().count()
+        yield frame
+    finally:
+        frame.unpersist()
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute a table that is most likely small, and choose by its measured size how joins will reach it.
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_OPTION, str(BROADCAST_BYTES)))
+
+
+def settle(summary: DataFrame) -> DataFrame:
+    """Compute a table of a few rows per group now, and choose by its measured size how joins will reach it.
 
     A small table is broadcast, so the rows joined to it are not shuffled at all. A large one is
     stashed; a join to it is then a plain shuffle join, whose hot keys adaptive execution splits.
     """
-    small = as_broadcast(frame)
-    return stash(frame) if small is None else small
+    spark = summary.sparkSession
+    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS or head.nbytes > broadcast_limit(spark):
+        return stash(summary)
+    return F.broadcast(spark.createDataFrame(head, summary.schema))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

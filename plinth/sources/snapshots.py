@@ -30,10 +30,13 @@ class SnapshotStore:
         self.table = Table(folder, SNAPSHOT_KEY)
         self.archive = archive
 
-    def write(self, listings: DataFrame, vacated: Iterable[Snapshot] = ()) -> None:
-        """Replace the snapshots that `listings` has rows for, and the `vacated` ones."""
-        # Rebalancing gives small snapshots one file each and splits a large one over many tasks.
-        self.table.replace_partitions(listings.hint("rebalance", *SNAPSHOT_KEY), vacated)
+    def write(self, listings: DataFrame, vacated: Iterable[Snapshot] = (), is_sorted: bool = False) -> None:
+        """Replace the snapshots that `listings` has rows for, and the `vacated` ones.
+
+        Rows that are not sorted by snapshot yet are rebalanced, which gives a small snapshot one file
+        and splits a large one over many tasks.
+        """
+        self.table.replace_partitions(listings if is_sorted else listings.hint("rebalance", *SNAPSHOT_KEY), vacated)
 
     def read(self) -> DataFrame:
         if self.archive is None:

@@ -13,6 +13,7 @@ Readers follow the newest commit and never see half-written output. Nothing is e
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
@@ -29,6 +30,9 @@ _FORMAT_OPTIONS = {
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
 }
 
+# A partition that lies in this many folders is rewritten as one by the next append.
+MAX_PIECES = 64
+
 # The folder name that Spark gives to a null or empty partition value. It is read back as ''.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,18 +57,22 @@ class Table:
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The stored combinations of partition values, as text."""
-        parts = self._commit()["parts"] if self.exists() else []
-        return sorted(set(map(_partition_of, parts)))
+        return sorted(self._pieces())
+
+    def read(self, version: int | None = None, partitions: Iterable[Sequence] | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. Later writes do not affect the frame.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not affect the frame."""
+        With `partitions`, the files of all others are not even listed.
+        """
         commit = self._commit(version)
+        wanted = None if partitions is None else _as_text(partitions)
+        parts = [part for part in commit["parts"] if wanted is None or _partition_of(part) in wanted]
         schema = StructType.fromJson(commit["schema"])
         reader = self.folder.spark.read.schema(schema).format(self.file_format)
         reader = reader.options(**_FORMAT_OPTIONS[self.file_format])
-        if not commit["parts"]:
+        if not parts:
             return reader.load([])
-        paths = [(self.folder / part).path for part in commit["parts"]]
+        paths = [(self.folder / part).path for part in parts]
         columns = {name: ident(name) for name in schema.names}
         for name in self.partition_by:
             if schema[name].dataType == StringType():
@@ -78,7 +86,9 @@ class Table:
     def append(self, frame: DataFrame, vacated: Iterable[Sequence] = ()) -> None:
         """Add rows. The partitions listed in `vacated` lose their earlier rows in the same commit."""
         gone = _as_text(vacated)
-        self._write(frame, None, keeps=lambda values, written: values not in gone)
+        if scattered := {values for values, pieces in self._pieces().items() if pieces >= MAX_PIECES} - gone:
+            frame = frame.unionByName(self.read(partitions=scattered), allowMissingColumns=True)
+        self._write(frame, None, keeps=lambda values, written: not (values in gone or values in scattered))
 
     def replace_partitions(
         self, frame: DataFrame, vacated: Iterable[Sequence] = (), notes: dict | None = None
@@ -117,6 +127,10 @@ class Table:
             parts = [f"{part}/{child}" for part in parts for child in (self.folder / part).names()]
         return parts
 
+    def _pieces(self) -> Counter[tuple[str, ...]]:
+        """In how many folders each partition lies."""
+        return Counter(map(_partition_of, self._commit()["parts"] if self.exists() else []))
+
     def _commit(self, version: int | None = None) -> dict:
         version = version or self.version()
         if not version:

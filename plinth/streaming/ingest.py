@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plinth.domain import LISTING_KEY
-from plinth.functions.sql import one_of, project
-from plinth.operators.ordering import first_per_key
+from plinth.functions.sql import project
+from plinth.operators.ordering import first_per_key, without_keys
 from plinth.operators.records import usable
 from plinth.plans.ingest import CRAWL_ORDER, adverts_of, known_listings
 from plinth.plans.workspace import Workspace
-from plinth.sources.scratch import settle
+from plinth.sources.scratch import cached
 from plinth.sources.tables import Table
 from plinth.streaming.landing import Landing
 
@@ -29,11 +29,8 @@ def start_ingestion(workspace: Workspace, pages: Landing) -> StreamingQuery:
     table, known = streamed_listings(workspace), known_listings(workspace)
 
     def merge(adverts: DataFrame, _batch_id: int) -> None:
-        arrivals = first_per_key(adverts, _KEY, CRAWL_ORDER).persist()
-        try:
+        with cached(first_per_key(adverts, _KEY, CRAWL_ORDER)) as arrivals:
             keep_earliest(table, arrivals, known)
-        finally:
-            arrivals.unpersist()
 
     supported = pages.read(workspace, "result_pages").where(workspace.inputs.city_rules.supports("city"))
     return pages.writer(usable(adverts_of(supported)), workspace, "ingest").foreachBatch(merge).start()
@@ -42,20 +39,19 @@ def start_ingestion(workspace: Workspace, pages: Landing) -> StreamingQuery:
 def keep_earliest(table: Table, arrivals: DataFrame, known: DataFrame) -> None:
     """Merge listings with distinct keys into the table, unless `known` or an earlier advert has the key.
 
-    A batch is small next to all that is stored, so its keys are brought to the stored rows, which
-    are scanned but not shuffled. New rows are appended; only a day that loses a row to an earlier
-    advert is rewritten. Merging the same rows again changes nothing, so a batch may be replayed.
+    The stored rows are first cut down to the batch's keys. While a batch is small enough to broadcast,
+    they are thus scanned but not shuffled. New rows are appended; only a day that loses a row to an
+    earlier advert is rewritten. Merging the same rows again changes nothing, so a batch may be replayed.
     """
-    keys = settle(arrivals.select(_KEY))
-    new = arrivals.join(known.join(keys, _KEY, "left_semi").select(_KEY).distinct(), _KEY, "left_anti")
+    new = without_keys(arrivals, known.join(arrivals, _KEY, "left_semi"), _KEY)
     if not table.exists():
         table.replace(new)
         return
 
-    stored = table.read()
-    rivals = project(stored.join(keys, _KEY, "left_semi"), *_KEY, place=_PLACE_IN_CRAWL, day="snapshot_date")
-    winners = new.join(rivals, _KEY, "left").where(f"place IS NULL OR {_PLACE_IN_CRAWL} < place")
-    displaced = settle(arrivals.join(rivals, _KEY).where(f"{_PLACE_IN_CRAWL} < place").select(*_KEY, "day"))
-    days = [row.day for row in displaced.select("day").distinct().collect()]
-    staying = stored.where(one_of("snapshot_date", days)).join(displaced, _KEY, "left_anti")
-    table.append(winners.drop("place", "day").unionByName(staying), vacated=[(day,) for day in days])
+    contested = table.read().join(arrivals, _KEY, "left_semi")
+    rivals = project(contested, *_KEY, rival_place=_PLACE_IN_CRAWL, rival_day="snapshot_date")
+    is_earliest = f"rival_place IS NULL OR {_PLACE_IN_CRAWL} < rival_place"
+    with cached(new.join(rivals, _KEY, "left").where(is_earliest)) as winners:
+        days = winners.select("rival_day").dropna().distinct().collect()
+        staying = table.read(partitions=days).join(winners, _KEY, "left_anti")
+        table.append(winners.drop("rival_place", "rival_day").unionByName(staying), vacated=days)

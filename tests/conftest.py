@@ -39,9 +39,9 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture(params=["broadcast", "shuffled"])
 def any_table_size(request, spark, monkeypatch):
     """Runs a test twice: as it is, and as if all tables were large and none could be broadcast."""
-    limits = {"spark.plinth.broadcast.maxRows": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {"spark.plinth.broadcast.maxBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     if request.param == "shuffled":
-        monkeypatch.setattr("plinth.operators.quantiles.reads_little", lambda frame: False)
+        monkeypatch.setattr("plinth.operators.quantiles.SMALL_TABLE_BYTES", -1)
         for option, value in limits.items():
             spark.conf.set(option, value)
     yield request.param

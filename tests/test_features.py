@@ -123,7 +123,7 @@ def test_out_of_fold_encodings_use_only_the_other_folds(spark, keyed, any_table_
 
 def test_a_hot_locality_is_kept_out_of_the_shuffle_join_of_a_large_table(spark, monkeypatch):
     session = spark.newSession()
-    session.conf.set("spark.plinth.broadcast.maxRows", "20")
+    session.conf.set("spark.plinth.broadcast.maxBytes", "1000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr(encoding, "COMMON_ONE_IN", 10)
@@ -173,6 +173,11 @@ def test_feature_statistics_and_correlations_agree_with_pandas(spark, measured):
     assert sorted(found) == [(a, b, pytest.approx(r[a][b])) for a, b in pairs]
 
 
+def test_a_value_too_large_to_square_is_not_taken_for_leakage(spark):
+    table = frame(spark, "area double, log_price double", [(1e300, 1.0), (900.0, 2.0), (1.7e308, 1.5), (800.0, 0.5)])
+    assert rows_of(screening.correlate_with_target(table, ["area"]), "r", "leakage") == [(None, False)]
+
+
 def test_faulty_features_are_named(spark):
     table = frame(spark, "sound int, gappy double, text string", [(1, NAN, "2"), (2, 1.0, "3")])
     faults = dict(rows_of(screening.feature_faults(table, ["sound", "gappy", "text", "gone"])))

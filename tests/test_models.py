@@ -162,7 +162,7 @@ def test_tuning_keeps_the_models_of_the_best_trial(training):
 
 def test_leak_free_features_use_neither_the_held_out_fold_nor_the_own(table, market, rules):
     data = prepare_leak_free(derive(table, city_tier_num="log_price"), FEATURES, rules, SPLITTING)
-    rows = by_row(data.training_rows(0).unionByName(data.held_out_rows(0)).select("row_id", "fold", "values"))
+    rows = by_row(data.training_rows(0).unionByName(data.held_out_rows(0)).select("row_id", "fold", "features"))
 
     def expected(row) -> list[float]:
         others = market[~rows.fold.isin([0, rows.fold[row.row_id]])]
@@ -170,7 +170,8 @@ def test_leak_free_features_use_neither_the_held_out_fold_nor_the_own(table, mar
         encoded = (targets.sum() + 10 * others.log_price.mean()) / (len(targets) + 10)
         return [row.area, row.city_tier_num, encoded, row.area_x_city_tier, row.bhk, 4.3]
 
-    np.testing.assert_allclose(np.stack(rows["values"]), [expected(row) for row in market.itertuples()])
+    vectors = [vector.toArray() for vector in rows.features]
+    np.testing.assert_allclose(vectors, [expected(row) for row in market.itertuples()])
 
 
 def test_a_bundle_predicts_the_same_in_a_new_session(spark, store, blended, training):
@@ -193,8 +194,9 @@ def by_all_coalitions(spark, model, request: np.ndarray, background: np.ndarray)
     """Shapley values by their definition, from the model's output on every mixture of the rows."""
     n = len(request)
     coalitions = list(itertools.product([False, True], repeat=n))
-    mixtures = [np.where(chosen, request, other).tolist() for chosen in coalitions for other in background]
-    scored = model.predict(with_vector(frame(spark, "n int, values array<double>", enumerate(mixtures))), "output")
+    mixtures = [np.where(chosen, request, other) for chosen in coalitions for other in background]
+    rows = spark.createDataFrame(pd.DataFrame(mixtures, columns=FEATURES).reset_index(names="n"))
+    scored = model.predict(with_vector(rows, FEATURES), "output")
     outputs = np.reshape(rows_of(scored.select("n", "output"), "output"), (len(coalitions), -1))
     worth = dict(zip(coalitions, outputs.mean(axis=1)))
     values = np.zeros(n)

@@ -63,6 +63,15 @@ def test_appended_rows_may_add_columns_but_not_change_types(spark, folder):
     assert rows_of(table.read()) == [(1, None), (2, "new")]
 
 
+def test_many_appends_do_not_leave_many_folders_to_read(spark, folder, monkeypatch):
+    monkeypatch.setattr("plinth.sources.tables.MAX_PIECES", 2)
+    table = Table(folder, ["city"])
+    for n, city in enumerate(["kota", "pune", "pune", "pune"]):
+        table.append(frame(spark, "n int, city string", [(n, city)]))
+    assert (rows_of(table.read(), "n"), rows_of(table.read(partitions=[["pune"]]), "n")) == ([0, 1, 2, 3], [1, 2, 3])
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_commit_file_is_never_overwritten(folder):
     folder.create_json("1.json", {"by": "first"})
     with pytest.raises(ConflictError):

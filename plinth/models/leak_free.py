@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from plinth.errors import SettingsError
 from plinth.functions.homes import PRODUCTS
 from plinth.functions.sql import derive
 from plinth.models.validation import Splitting, TrainingSet, lay_out, with_folds_and_weights, with_vector
@@ -39,6 +40,8 @@ def prepare_leak_free(
     smoothing: float = SMOOTHING,
 ) -> LeakFreeSet:
     """One materialized table serves every fold: the encodings are arithmetic on per-fold sums."""
+    if splitting.folds < 3:
+        raise SettingsError("leak-free encodings leave two folds out, so they need at least three")
     folded, n_rows = with_folds_and_weights(table.drop(*_PRICE_DERIVED), splitting)
     encoder = FoldEncoder.fit(folded, splitting.folds, smoothing)
     rows = derive(encoder.attach(folded), city_tier_num=f"double({rules.setting('static_tier')})")

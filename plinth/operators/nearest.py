@@ -87,8 +87,8 @@ def _tile(level: int) -> Sql:
 
 def _cut_tiles(sites: DataFrame, points: DataFrame, points_per_tile: int) -> tuple[DataFrame, DataFrame, int]:
     """The final tiles with their `n_sites`, the candidate points by tile, and the deepest level used."""
-    candidates = project(derive(points, tile="0L"), *_POINT_COLUMNS)
-    boxes = summarize(derive(sites, tile="0L"), ["scope", "tile"], n_sites="count(*)")
+    candidates = stash(project(derive(points, tile="0L"), *_POINT_COLUMNS))
+    boxes = summarize(derive(sites, tile=_tile(0)), ["scope", "tile"], n_sites="count(*)")
     all_tiles, all_candidates = [], []
     for level in range(len(_TILE_DEGREES)):
         counts = summarize(candidates, ["scope", "tile"], n_points="count(*)")

@@ -13,6 +13,7 @@ from plinth.operators.quantiles import approx_quantiles
 from plinth.plans.clean import plan_cleaning, run_cleaning
 from plinth.plans.explore import summarize_market
 from plinth.plans.workspace import Workspace
+from plinth.sources.files import spread
 from plinth.sources.inputs import Inputs
 from plinth.sources.schemas import LISTING_COLUMNS
 
@@ -36,7 +37,8 @@ def check_cleaned_output(spark: SparkSession, folder: str) -> DataFrame:
 def market_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, median price and median rate of all cleaned typed and text listings, by city and tier."""
     inputs = Inputs(spark, folder)
-    return summarize_market(inputs.read("raw_listings"), inputs.read_as_stored("text_listings"), inputs.city_rules)
+    snapshots, exports = inputs.read("raw_listings"), inputs.read_as_stored("text_listings")
+    return summarize_market(spread(snapshots, "row_id"), spread(exports, "row_id"), inputs.city_rules)
 
 
 def standardize_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from plinth.functions.sql import derive, project
 from plinth.operators import metrics
 from plinth.plans.gate import publish_run_metrics
 from plinth.plans.workspace import Workspace
+from plinth.sources.files import spread
 from plinth.sources.inputs import Inputs
 
 
@@ -22,7 +23,7 @@ def error_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
     """For each run, the blend of the three families with the lowest held-out percentage error."""
-    return metrics.best_blend(_scores(spark, folder), ["run_id"])
+    return metrics.best_blend(spread(_scores(spark, folder), "score_id"), ["run_id"])
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plinth.errors import ConflictError
 
 # Up to this many files are looked at one by one.
-_FEW_FILES = 16
+_FEW_FILES = 64
 
 
 class Folder:
@@ -74,7 +74,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     A large table has row groups enough and pays for no shuffle. Dealing by unique `keys` saves a sort.
     """
     cores, files = frame.sparkSession.sparkContext.defaultParallelism, _few_files(frame)
-    if files and 2 * sum(map(_row_groups, files)) <= cores:
+    if files and 2 * len(files) <= cores and 2 * sum(map(_row_groups, files)) <= cores:
         return frame.repartition(cores, *keys)
     return frame
 

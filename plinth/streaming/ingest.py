@@ -45,7 +45,7 @@ def keep_earliest(table: Table, arrivals: DataFrame, known: DataFrame) -> None:
     """
     new = without_keys(arrivals, known.join(arrivals, _KEY, "left_semi"), _KEY)
     if not table.exists():
-        table.replace(new)
+        table.replace(new.hint("rebalance", "snapshot_date"))
         return
 
     contested = table.read().join(arrivals, _KEY, "left_semi")
@@ -54,4 +54,5 @@ def keep_earliest(table: Table, arrivals: DataFrame, known: DataFrame) -> None:
     with cached(new.join(rivals, _KEY, "left").where(is_earliest)) as winners:
         days = winners.select("rival_day").dropna().distinct().collect()
         staying = table.read(partitions=days).join(winners, _KEY, "left_anti")
-        table.append(winners.drop("rival_place", "rival_day").unionByName(staying), vacated=days)
+        rows = winners.drop("rival_place", "rival_day").unionByName(staying)
+        table.append(rows.hint("rebalance", "snapshot_date"), vacated=days)

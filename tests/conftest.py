@@ -10,7 +10,14 @@ from plinth.sources.inputs import Inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    """A session for tiny tables, on which many tasks and the JVM's optimizing compiler only cost time."""
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -21,7 +21,7 @@ from plinth.models.validation import Splitting, TrainingSet, fit_folds, predict_
 from plinth.operators.encoding import Encodings
 from plinth.settings import QUICK_TRAINING
 from plinth.sources.files import Folder
-from tests.support import frame, rows_of
+from tests.support import frame, r2, rows_of
 
 FEATURES = ("area", "city_tier_num", "locality_encoded", "area_x_city_tier", "bhk", "dist_park_km")
 SPLITTING = Splitting(folds=3)
@@ -84,10 +84,6 @@ def by_row(held_out) -> pd.DataFrame:
     return held_out.toPandas().set_index("row_id").sort_index()
 
 
-def r2(rows: pd.DataFrame, prediction: str) -> float:
-    return 1 - ((rows[prediction] - rows.log_price) ** 2).mean() / rows.log_price.var(ddof=0)
-
-
 def test_ridge_equals_its_closed_form(training, market):
     held_out = by_row(predict_held_out(training, fit_folds(training, {"ridge": Ridge()})))
     x, y = market[list(FEATURES[:-1])].to_numpy(), market.log_price.to_numpy()

@@ -17,8 +17,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plinth.functions.sql import Sql, derive, lit, project, summarize
 from plinth.sources.scratch import settle, stash
@@ -61,9 +63,9 @@ def most_similar(
     if summarize(banded, _CELL, n="count(*)").where(f"n > {listings_per_block}").isEmpty():
         return best_of(derive(visits, block="0L"), derive(banded, block="0L"))
 
-    pivots = settle(_mean_directions(possible))
+    pivots = settle(_mean_vectors(possible))
     visits = _with_offset(visits, pivots)
-    laid_out, blocks = _lay_out_in_rings(stash(_with_offset(banded, pivots)), listings_per_block)
+    laid_out, blocks = _lay_out_in_rings(_with_offset(banded, pivots), listings_per_block)
     first = stash(best_of(derive(visits, block="0L"), laid_out.where("block = 0")))
 
     worst = project(first.where("rank = top_n"), "search_id", worst="similarity")
@@ -81,25 +83,21 @@ def _band(price: Sql) -> Sql:
     return f"int(least(greatest(floor(log2({price})), -1100), 1100))"
 
 
-def _unit(vector: Sql) -> dict[str, Sql]:
-    return {
-        "length_": f"aggregate({vector}, 0D, (length, x) -> hypot(length, x))",
-        "unit": f"transform({vector}, x -> coalesce(nanvl(try_divide(x, length_), NULL), 0D))",
-    }
-
-
-def _mean_directions(searches: DataFrame) -> DataFrame:
+def _mean_vectors(searches: DataFrame) -> DataFrame:
     """The `pivot` of each market. Any pivot gives right results; a central one prunes best."""
-    parts = derive(searches, **_unit("vector")).selectExpr("market", "posexplode_outer(unit) AS (place, x)")
+    parts = searches.selectExpr("market", "posexplode(vector) AS (place, x)")
     means = summarize(parts, ["market", "place"], x="avg(x)")
     return summarize(means, ["market"], pivot="array_sort(collect_list(struct(place, x))).x")
 
 
 def _with_offset(rows: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Add `offset`: the distance from the row's unit vector to its market's pivot."""
-    squares = "zip_with(unit, pivot, (x, p) -> (x - p) * (x - p))"
-    offset = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    return derive(rows.join(pivots, "market"), **_unit("vector"), offset=offset).drop("unit", "pivot")
+    """Add `offset`: how far the row's vector is from its market's pivot, both at length one."""
+
+    def distances(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(_unit_rows(vectors) - _unit_rows(pivots), axis=1))
+
+    offset = F.arrow_udf(distances, "double")("vector", "pivot")
+    return stash(rows.join(pivots, "market").withColumn("offset", offset).drop("pivot"))
 
 
 def _lay_out_in_rings(listings: DataFrame, per_block: int) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +148,7 @@ def _search_block(searches: pa.Table, listings: pa.Table, max_top_n: int, min_si
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if searches.num_rows and listings.num_rows:
         listings = _without_surplus_copies(listings.sort_by("row_id"), max_top_n)
-        vectors = _unit_rows(listings)
+        vectors = _unit_rows(listings["vector"])
         step = max(1, 2**20 // listings.num_rows)
         for start in range(0, searches.num_rows, step):
             search, listing, similarity = _best_matches(searches.slice(start, step), listings, vectors, min_similarity)
@@ -164,7 +162,7 @@ def _best_matches(
     searches: pa.Table, listings: pa.Table, vectors: np.ndarray, min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Search index, listing index and similarity of each search's best matches."""
-    wishes, top_n = _unit_rows(searches), searches["top_n"].to_numpy()
+    wishes, top_n = _unit_rows(searches["vector"]), searches["top_n"].to_numpy()
     scores = wishes @ vectors.T
     for name in ("price", "area"):
         low, high = (searches[f"{name}_{end}"].to_numpy()[:, None] for end in ("from", "to"))
@@ -183,7 +181,7 @@ def _best_matches(
 
 def _without_surplus_copies(listings: pa.Table, max_top_n: int) -> pa.Table:
     """Identical listings tie, so only the first `max_top_n` of them can appear in any answer."""
-    facts = np.column_stack([_matrix(listings), listings["price"].to_numpy(), listings["area"].to_numpy()])
+    facts = np.column_stack([_matrix(listings["vector"]), listings["price"].to_numpy(), listings["area"].to_numpy()])
     _, content = np.unique(facts.view(f"V{facts[0].nbytes}").ravel(), return_inverse=True)
     order = np.argsort(content, kind="stable")
     return listings.take(np.sort(order[_place_in_run(content[order]) < max_top_n]))
@@ -193,12 +191,13 @@ def _place_in_run(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _unit_rows(rows: pa.Table) -> np.ndarray:
+def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors at length one. A zero or infinite vector becomes zero, which resembles nothing."""
+    matrix = _matrix(vectors)
     with np.errstate(invalid="ignore"):
-        scaled = _matrix(rows) / np.abs(_matrix(rows)).max(axis=1, keepdims=True)
+        scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
         return np.nan_to_num(scaled / np.linalg.norm(scaled, axis=1, keepdims=True))

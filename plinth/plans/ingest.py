@@ -1,5 +1,6 @@
 """Ingestion: stored result pages become dated snapshots of the listings not seen before."""
 
+import datetime
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -38,23 +39,31 @@ def adverts_of(pages: DataFrame) -> DataFrame:
     return project(listings, *CRAWL_ORDER, *LISTING_COLUMNS, snapshot_date=utc_date("fetched_at"))
 
 
-def crawled_snapshots(workspace: Workspace, cities: Sequence[str]) -> list[Snapshot]:
-    """The cities and dates for which there are pages."""
+def stored_pages(workspace: Workspace, cities: Sequence[str], since: datetime.date | None = None) -> DataFrame:
+    """The pages of the cities, optionally only those fetched from a UTC date on."""
     pages = workspace.inputs.read("result_pages").where(one_of("city", cities))
+    return pages.where(f"fetched_at >= TIMESTAMP'{since} 00:00:00Z'") if since else pages
+
+
+def crawled_snapshots(pages: DataFrame) -> list[Snapshot]:
+    """The cities and dates for which there are pages."""
     return sorted(map(tuple, project(pages, "city", day=utc_date("fetched_at")).distinct().collect()))
 
 
-def run_ingestion(workspace: Workspace, cities: Iterable[str] | None = None) -> Ingestion:
+def run_ingestion(
+    workspace: Workspace, cities: Iterable[str] | None = None, since: datetime.date | None = None
+) -> Ingestion:
     """Write one snapshot per city and crawl date, and a summary report.
 
     Only the first advert of a listing counts, even if it lacks a price or an area. A rerun ignores
     and replaces the snapshots that it wrote before, so it gives the same result.
     """
     cities = workspace.inputs.city_rules.choose(cities)
-    crawl = crawled_snapshots(workspace, cities)
+    pages = stored_pages(workspace, cities, since)
+    crawl = crawled_snapshots(pages)
     known = known_listings(workspace, ignoring=crawl)
 
-    adverts = adverts_of(spread(workspace.inputs.read("result_pages").where(one_of("city", cities))))
+    adverts = adverts_of(spread(pages))
     firsts = first_per_key(adverts, LISTING_KEY, CRAWL_ORDER).where("price IS NOT NULL AND area IS NOT NULL")
     new = without_keys(firsts, known, LISTING_KEY)
     last_id = summarize(known, [], last="coalesce(max(row_id), 0)").first().last

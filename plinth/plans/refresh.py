@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from plinth.operators.checks import FAIL
 from plinth.plans.clean import run_cleaning
 from plinth.plans.featurize import run_featurizing
-from plinth.plans.ingest import crawled_snapshots, run_ingestion
+from plinth.plans.ingest import crawled_snapshots, run_ingestion, stored_pages
 from plinth.plans.train import run_training
 from plinth.plans.validate import run_validation
 from plinth.plans.workspace import Workspace
@@ -73,6 +73,7 @@ def _run_unless_current(workspace: Workspace, stage: Stage) -> Outcome:
             log.info("%s is up to date", stage.name)
             return Outcome(**receipt["outcome"])
 
+    log.info("running %s", stage.name)
     outcome = stage.run()
     receipt = {"basis": basis, "output_version": stage.output_version(), "outcome": asdict(outcome)}
     receipts.create_json(f"{len(earlier) + 1:08d}.json", receipt)
@@ -84,7 +85,7 @@ def _stages(workspace: Workspace, settings: Settings) -> list[Stage]:
     snapshots = workspace.snapshots.table
 
     def ingest() -> Outcome:
-        crawl = crawled_snapshots(workspace, workspace.inputs.city_rules.choose(settings.cities))
+        crawl = crawled_snapshots(stored_pages(workspace, workspace.inputs.city_rules.choose(settings.cities)))
         ingestion = run_ingestion(workspace, [city for city, _ in crawl])
         return Outcome(FAILED if ingestion.empty_cities else DONE, ingestion.n_rows)
 

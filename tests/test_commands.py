@@ -118,15 +118,23 @@ def test_every_explained_request_gets_all_attributions_and_three_drivers(refresh
 
 
 @pytest.mark.parametrize(
-    ("command", "shown"), [("model-info", "1.0.0"), ("judge-runs", "baseline_mape"), ("merge-history", "")]
+    ("command", "shown"),
+    [
+        ("model-info", "1.0.0"),
+        ("assess-runs", "baseline_mape"),
+        ("merge-history", ""),
+        ("query", "market_summary"),
+        ("query price_skewness", "log_price"),
+    ],
 )
 def test_the_smaller_commands_succeed(refreshed, capsys, command, shown):
-    assert run(refreshed, command, "--date", "2025-04-01") == 0
+    assert run(refreshed, *command.split(), "--date", "2025-04-01") == 0
     assert shown in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
-    "arguments", ["featurize", "train", "score", "recommend", "report absent", "ingest --cities atlantis"]
+    "arguments",
+    ["featurize", "train", "score", "recommend", "report absent", "query absent", "ingest --cities atlantis"],
 )
 def test_a_job_that_cannot_run_as_asked_exits_with_two(spark, data, tmp_path, arguments):
     assert run(Workspace(spark, data / "sf0.001", tmp_path), *arguments.split()) == 2

@@ -1,6 +1,5 @@
 """Every query that SQL can state is compared with its DuckDB statement on the sample tables."""
 
-import importlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,20 +8,12 @@ import pytest
 
 import plinth.queries
 from plinth.queries import ingestion
+from plinth.queries.catalogue import all_queries
 from plinth.queries.statements import statement
 from tests.support import assert_same_rows, plan_of, run_in_duckdb
 
-
-def _stated_queries() -> dict:
-    found = {}
-    for path in sorted(Path(plinth.queries.__file__).parent.glob("*/*.sql")):
-        package = importlib.import_module(f"plinth.queries.{path.parent.name}")
-        if getattr(getattr(package, path.stem, None), "__module__", None) == package.__name__:
-            found[path.stem] = getattr(package, path.stem)
-    return found
-
-
-QUERIES = _stated_queries()
+STATED = {path.stem for path in Path(plinth.queries.__file__).parent.rglob("*.sql")}
+QUERIES = {name: query for name, query in all_queries().items() if name in STATED}
 
 
 @pytest.fixture(scope="module")

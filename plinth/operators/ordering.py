@@ -1,11 +1,12 @@
 """Picking and numbering rows by an order, without sorting a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from plinth.functions.sql import Sql, derive, ident, project, summarize
-from plinth.sources.scratch import settle, stash
+from plinth.functions.sql import Sql, array, derive, ident, project, summarize
+from plinth.sources.scratch import stash
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -48,6 +49,7 @@ def number_rows(frame: DataFrame, order: Sequence[str], into: str) -> DataFrame:
             range_place=f"monotonically_increasing_id() % {2**_PLACE_BITS}",
         )
     )
-    sizes = summarize(placed, ["range_no"], size="count(*)")
-    starts = settle(project(sizes, "range_no", range_start="sum(size) OVER (ORDER BY range_no) - size"))
-    return project(placed.join(starts, "range_no"), *frame.columns, **{into: "range_start + range_place"})
+    sizes = dict(summarize(placed, ["range_no"], size="count(*)").collect())
+    starts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=0)
+    number = f"{array(f'{start}L' for start in starts)}[range_no] + range_place"
+    return project(placed, *frame.columns, **{into: number})

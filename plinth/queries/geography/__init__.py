@@ -6,7 +6,6 @@ from plinth.domain import DISTANCE_FEATURES
 from plinth.functions.sql import project
 from plinth.operators import facilities
 from plinth.sources.inputs import Inputs
-from plinth.sources.scratch import stash
 
 
 def facilities_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +16,7 @@ def facilities_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_facility_distance(spark: SparkSession, folder: str) -> DataFrame:
     """The km from each listing to its city's nearest hospital, school, metro, market and park."""
-    measured = facilities.with_distances(Inputs(spark, folder).listings(), stash(facilities_by_city(spark, folder)))
+    measured = facilities.with_distances(Inputs(spark, folder).listings(), facilities_by_city(spark, folder))
     return project(measured, "row_id", *DISTANCE_FEATURES.values())
 
 

@@ -55,8 +55,8 @@ def run_ingestion(
 ) -> Ingestion:
     """Write one snapshot per city and crawl date, and a summary report.
 
-    Only the first advert of a listing counts, even if it lacks a price or an area. A rerun ignores
-    and replaces the snapshots that it wrote before, so it gives the same result.
+    Of the adverts that a run reads, only the first of a listing counts, even if it lacks a price or an
+    area. A rerun ignores and replaces the snapshots that it wrote before, so it gives the same result.
     """
     cities = workspace.inputs.city_rules.choose(cities)
     pages = stored_pages(workspace, cities, since)

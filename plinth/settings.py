@@ -35,8 +35,9 @@ class FeatureSettings:
 class TrainingSettings:
     log_loss: Boosting = Boosting(Loss.LOG, trees=500, depth=7, learning_rate=0.05)
     squared_loss: Boosting = Boosting(Loss.SQUARED, trees=700, depth=6, learning_rate=0.05, min_leaf_rows=10)
+    # Under this loss a very cheap listing weighs so much that it would get a leaf of its own.
     percentage_loss: Boosting = Boosting(
-        Loss.PERCENTAGE, trees=700, depth=8, learning_rate=0.05, feature_sampling=1.0, patience=50
+        Loss.PERCENTAGE, trees=700, depth=8, learning_rate=0.05, feature_sampling=1.0, min_leaf_rows=10, patience=50
     )
     use_percentage_loss: bool = True
     ridge: Ridge = Ridge()

@@ -145,9 +145,13 @@ def test_ingestion_keeps_the_first_advert_of_each_new_listing_and_can_be_rerun(w
     assert rows_of(summary, "city", "status") == [("ALL", "failed"), ("kota", "failed"), ("pune", "success")]
 
     assert_same_rows(run_ingestion(workspace, ["pune"]).listings, first.listings)
-    assert rows_of(run_ingestion(workspace, ["pune"], since=tomorrow).listings, "property_id") == ["tomorrow"]
     assert workspace.snapshots.read().count() == 6
 
+    # Without yesterday's pages, its stored listings still exclude their copies, but its unusable advert does not.
+    later = run_ingestion(workspace, ["pune"], since=tomorrow)
+    assert rows_of(later.listings, "property_id") == ["tomorrow", "unpriced"]
+    assert workspace.snapshots.read().count() == 7
+
 
 def test_ingestion_refuses_unknown_cities(workspace):
     with pytest.raises(SettingsError, match="atlantis"):

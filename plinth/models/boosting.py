@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.domain import TARGET
+from plinth.errors import SettingsError
 from plinth.functions.sql import project
 from plinth.models.validation import TrainingSet
 
@@ -53,6 +54,10 @@ class Boosting:
     patience: int | None = None
     """Stop once this many trees in a row have not improved the loss on set-aside training rows."""
 
+    def __post_init__(self):
+        if self.trees < 1 or not 0 < self.learning_rate <= 1 or (self.patience is not None and self.patience < 1):
+            raise SettingsError(f"trees and patience must be at least 1, and the learning rate in (0, 1]: {self}")
+
     def fit(self, data: TrainingSet, fold: int) -> BoostedModel:
         rows = project(
             data.training_rows(fold),

@@ -82,6 +82,8 @@ class Bundle:
 
 
 class BundleStore:
+    """The bundles in a folder. Versions start at 1.0.0, and each save raises the last number."""
+
     def __init__(self, folder: Folder):
         self.folder = folder
         self._manifests = folder / "versions"

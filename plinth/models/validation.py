@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.domain import FOLDS, SEED, TARGET
-from plinth.errors import MissingDataError
+from plinth.errors import MissingDataError, SettingsError
 from plinth.functions.sql import Sql, array, ident, project
 from plinth.operators.folds import TIER_WEIGHTS, stratify, with_weights
 from plinth.session import side_by_side
@@ -27,6 +27,10 @@ class Splitting:
     seed: int = SEED
     tier_weights: Mapping[str, float] = field(default_factory=TIER_WEIGHTS.copy)
 
+    def __post_init__(self):
+        if self.folds < 2:
+            raise SettingsError("cross-validation needs at least two folds")
+
 
 @dataclass(frozen=True)
 class TrainingSet:

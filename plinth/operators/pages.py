@@ -67,10 +67,13 @@ def embedded_records(pages: DataFrame) -> DataFrame:
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
-    """One row per card of the pages without embedded records. `pos` counts banners too."""
+    """One row per card of the pages without embedded records. `pos` counts banners too.
+
+    Cards are a small fraction of the HTML, so they and not the pages are shuffled to remove copies.
+    """
     marked = pages.where(_MENTIONS_CARDS)
-    cards = _with_cards(marked).selectExpr(*_page_columns(pages), "posexplode_outer(cards) AS (pos, card)")
-    return project(cards.where("card IS NOT NULL"), *_page_columns(pages), "pos", **_card_columns("card"))
+    listed = _with_cards(marked).selectExpr(*_page_columns(pages), "posexplode_outer(cards) AS (pos, card)")
+    return project(listed.where("card IS NOT NULL").distinct(), *_page_columns(pages), "pos", **_card_columns("card"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_embedded_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The records embedded as JSON in the stored pages."""
+    stored = pages.distinct_pages(spread(Inputs(spark, folder).read("result_pages"), "page_id"))
     return project(
-        derive(pages.embedded_records(_pages(spark, folder)), facts=js.members("record", ["id", "priceD"])),
+        derive(pages.embedded_records(stored), facts=js.members("record", ["id", "priceD"])),
         "page_id",
         "pos",
         "city",
@@ -48,7 +49,7 @@ def extract_embedded_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_listing_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The HTML cards of the pages without embedded records, and what their titles tell."""
-    cards = pages.listing_cards(_pages(spark, folder))
+    cards = pages.listing_cards(spread(Inputs(spark, folder).read("result_pages")))
     return project(cards, "page_id", "pos", "city", *CARD_FIELDS, "bedrooms", "type_code", "locality")
 
 
@@ -112,10 +113,6 @@ def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
     return project(records.usable(records.to_listings(_records(spark, folder))), "record_id", *LISTING_COLUMNS)
 
 
-def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.distinct_pages(spread(Inputs(spark, folder).read("result_pages"), "page_id"))
-
-
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return records.parse_bodies(spread(Inputs(spark, folder).read("portal_records"), "record_id"))
 

@@ -27,6 +27,8 @@ class StoredFeatures:
 
 
 class FeatureStore:
+    """The features in a folder. Reading them before they are written is an error."""
+
     def __init__(self, folder: Folder):
         self.table = Table(folder / "table")
         self.encodings = Table(folder / "encodings")

@@ -14,6 +14,8 @@ from plinth.sources.snapshots import as_listings
 
 
 class Inputs:
+    """Reads the tables of one input folder. The two rule tables are read once and kept."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = adopt(spark)
         self.folder = Folder(spark, folder)

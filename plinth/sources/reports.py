@@ -55,7 +55,10 @@ class ReportStore:
 
     def read(self, name: str, run_date: datetime.date | None = None) -> DataFrame:
         """The rows of a report with their `run_date`; by default those of its newest date."""
-        return self.read_all_dates(name).where(f"run_date = {lit(run_date or self.dates(name)[-1])}")
+        rows, dates = self.read_all_dates(name), self.dates(name)
+        if run_date and run_date not in dates:
+            raise MissingDataError(f"there is no report {name!r} of {run_date}; its newest is of {dates[-1]}")
+        return rows.where(f"run_date = {lit(run_date or dates[-1])}")
 
     def read_all_dates(self, name: str) -> DataFrame:
         table = self._table(name)

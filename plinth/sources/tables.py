@@ -38,6 +38,8 @@ _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table:
+    """The table in a folder. It need not have been written yet."""
+
     def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.folder = folder
         self.partition_by = list(partition_by)

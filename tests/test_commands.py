@@ -150,7 +150,17 @@ def test_a_settings_file_changes_only_what_it_names(tiny):
     assert (training.log_loss, training.search.trees) == (replace(default.log_loss, trees=1, depth=3), (1, 1))
 
 
-@pytest.mark.parametrize("text", ["iqr = 2", "[training.gate]\nmape = 5", "training = 3", "not toml"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "not toml",
+        "iqr = 2",
+        "training = 3",
+        "training.gate.mape = 5",
+        "training.splitting.folds = 1",
+        "training.percentage_loss.patience = 0",
+    ],
+)
 def test_faulty_settings_are_refused(tmp_path, text):
     (tmp_path / "faulty.toml").write_text(text)
     with pytest.raises(SettingsError):

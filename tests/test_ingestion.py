@@ -109,7 +109,7 @@ def test_cards_are_read_only_where_nothing_is_embedded(spark):
     villa = card("\n 3 bhk <b>Villa</b> in SECTOR-45A", "&#8377; 2&nbsp;Cr ", society="Oak &amp; <div>Elm</div> Court")
     land = card("Land near the ring road", "90 Lac", super_area="200 sqyd")
     stored = [page(1, banner + villa + land), page(2, state_script([advert("a")]) + villa)]
-    cards = pages.listing_cards(frame(spark, "result_pages", stored))
+    cards = pages.listing_cards(frame(spark, "result_pages", stored * 2))
     columns = "pos page_id title price_text society super_area bedrooms type_code locality".split()
     assert rows_of(cards.select(columns)) == [
         (1, 1, "3 bhk Villa in SECTOR-45A", "₹ 2\u00a0Cr", "Oak & Elm Court", None, 3, "10001", "Sector 45A"),

@@ -125,6 +125,8 @@ def test_republishing_replaces_only_that_report_and_date(spark, folder):
     assert_same_rows(later.read("profile", DAY).drop("run_date"), report)
     with pytest.raises(MissingDataError, match=r"\['counts', 'profile'\]"):
         later.read("absent")
+    with pytest.raises(MissingDataError, match=str(LATER)):
+        later.read("counts", DAY)
 
 
 @pytest.mark.parametrize("name", ["../outside", "a/b", "/absolute", "..", ""])

@@ -10,14 +10,12 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plinth.domain import FOLDS, PLAUSIBLE_PRICES, TARGET
 from plinth.functions.numbers import within
 from plinth.functions.sql import Sql, array, derive, lit, project, summarize, unnest
 from plinth.functions.text import SPACE, normal_form, substitute
-from plinth.sources.files import reads_at_most
-from plinth.sources.scratch import broadcast_limit, settle, stash
+from plinth.sources.scratch import broadcast_if_small, cached, settle, stash
 
 SMOOTHING = 10.0
 
@@ -56,12 +54,13 @@ class PlaceLookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
-        """`table` is stored, and has the number `n` of listings of each category."""
-        if reads_at_most(table, broadcast_limit(table.sparkSession)):
-            return cls(F.broadcast(table), None)
-        listings = summarize(table.where("feature = 'locality'"), [], n="coalesce(sum(n), 0)").first().n
-        is_rare = f"feature = 'locality' AND n < {lit(listings / COMMON_ONE_IN)}"
-        return cls(settle(table.where(f"NOT ({is_rare})")), table.where(is_rare))
+        """`table` has the number `n` of listings of each category. Its size is measured, wherever it comes from."""
+        with cached(table):
+            if (whole := broadcast_if_small(table)) is not None:
+                return cls(whole, None)
+            listings = summarize(table.where("feature = 'locality'"), [], n="coalesce(sum(n), 0)").first().n
+            is_rare = f"feature = 'locality' AND n < {lit(listings / COMMON_ONE_IN)}"
+            return cls(settle(table.where(f"NOT ({is_rare})")), table.where(is_rare))
 
     def join(self, frame: DataFrame, feature: str, column: str, value: Sql, into: str) -> DataFrame:
         """Add `into`: the `value` of the category in `column`, or null if the table lacks it."""

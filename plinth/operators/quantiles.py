@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 
 from plinth.functions.numbers import finite, is_finite
 from plinth.functions.sql import Sql, array, derive, ident, lit, project, struct, summarize
-from plinth.sources.files import reads_at_most
-from plinth.sources.scratch import settle
+from plinth.sources.scratch import planned_bytes, settle
 
 # Output column -> (numeric expression, probability).
 type Wanted = Mapping[str, tuple[Sql, float]]
@@ -48,7 +47,7 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> Da
     ).where(is_finite("value"))
 
     targets = [(measures.index(value), p) for value, p in wanted.values()]
-    resolution = _NARROW_CELLS if reads_at_most(values, SMALL_TABLE_BYTES) else _WIDE_CELLS
+    resolution = _NARROW_CELLS if planned_bytes(values) <= SMALL_TABLE_BYTES else _WIDE_CELLS
     found = settle(_first_pass(values, targets, resolution))
     while not found.where("exists(ranks, rank -> rank.low < rank.high)").isEmpty():
         found = settle(_next_pass(values, found))

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,17 @@ class Folder:
         system.deleteOnExit(path)
         return folder
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator["Folder"]:
+        """Make a subfolder with a new random name, and remove it at the end of a block."""
+        folder = self / uuid.uuid4().hex
+        system, path = folder._locate()
+        system.mkdirs(path)
+        try:
+            yield folder
+        finally:
+            system.delete(path, True)
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -79,12 +91,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame
 
 
-def reads_at_most(frame: DataFrame, size: int) -> bool:
-    """Whether the frame reads only a few files, of at most `size` bytes together."""
-    files = _few_files(frame)
-    return files is not None and sum(file.size() for file in files) <= size
-
-
 def _few_files(frame: DataFrame) -> list[Folder] | None:
     """The files that a frame reads; None if they are many, whose names then stay in the JVM."""
     uris = frame._jdf.inputFiles()

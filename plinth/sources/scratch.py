@@ -8,9 +8,10 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,10 +20,9 @@ from pyspark.sql.types import StructType
 from plinth.errors import SettingsError
 from plinth.sources.files import Folder
 
-# The largest table that is broadcast. The limit on bytes can be changed per session.
+# The largest table that is broadcast. The limit can be changed per session.
 BROADCAST_BYTES_OPTION = "spark.plinth.broadcast.maxBytes"
 BROADCAST_BYTES = 10 * 2**20
-BROADCAST_ROWS = 100_000
 
 # Shared folder -> the folder that this process has made in it.
 _own_folders: dict[str, str] = {}
@@ -45,10 +45,14 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A folder that nothing has used before. It lasts until the application ends."""
+    return _application_folder(spark) / uuid.uuid4().hex
+
+
+def _application_folder(spark: SparkSession) -> Folder:
     shared = shared_folder(spark)
     if shared.path not in _own_folders:
         _own_folders[shared.path] = shared.new_temporary_folder("plinth-").path
-    return Folder(spark, _own_folders[shared.path]) / uuid.uuid4().hex
+    return Folder(spark, _own_folders[shared.path])
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -57,9 +61,14 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark).path)
 
 
-def stash(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into scratch space and read it from there."""
-    path = scratch_folder(frame.sparkSession).path
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[Folder]:
+    """A new folder in scratch space that is removed at the end of a block."""
+    return _application_folder(spark).temporary_subfolder()
+
+
+def stash(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute a frame once into a new folder, by default in scratch space, and read it from there."""
+    path = (folder or scratch_folder(frame.sparkSession)).path
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -67,28 +76,37 @@ def stash(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Compute a frame now and keep it for a block. Spark then knows its size when it plans a join."""
+    kept_by_caller = frame.storageLevel != StorageLevel.NONE
     try:
-        frame.persist().count()
+        (frame if kept_by_caller else frame.persist()).count()
         yield frame
     finally:
-        frame.unpersist()
+        if not kept_by_caller:
+            frame.unpersist()
+
+
+def planned_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans with: measured if the frame is cached, else estimated, and huge if unknown."""
+    return int(frame.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_OPTION, str(BROADCAST_BYTES)))
+def broadcast_if_small(table: DataFrame) -> DataFrame | None:
+    """A `cached` table marked for broadcast, if the executors have found it to be within the limit."""
+    spark = table.sparkSession
+    if planned_bytes(table) > int(spark.conf.get(BROADCAST_BYTES_OPTION, str(BROADCAST_BYTES))):
+        return None
+    return F.broadcast(spark.createDataFrame(table.select("*").toArrow(), table.schema))
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a table of a few rows per group now, and choose by its measured size how joins will reach it.
+    """Compute a table of a few rows per group once, and choose by its measured size how joins will reach it.
 
     A small table is broadcast, so the rows joined to it are not shuffled at all. A large one is
     stashed; a join to it is then a plain shuffle join, whose hot keys adaptive execution splits.
     """
-    spark = summary.sparkSession
-    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > broadcast_limit(spark):
-        return stash(summary)
-    return F.broadcast(spark.createDataFrame(head, summary.schema))
+    with cached(summary):
+        small = broadcast_if_small(summary)
+        return stash(summary) if small is None else small
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

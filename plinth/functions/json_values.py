@@ -4,22 +4,31 @@ A variant keeps two differences that matter in adverts: a number is not the text
 and a key that holds null is not an absent key.
 """
 
+import secrets
 from collections.abc import Iterable
 
-from plinth.functions.numbers import plain_number, to_double
-from plinth.functions.sql import Sql, case, ident, lit, one_of
+from plinth.functions.numbers import finite, plain_number, to_double
+from plinth.functions.sql import Sql, case, ident, let, lit, one_of
 
 # How Spark writes the values that say nothing, besides null and empty text.
 _BLANKS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
+# Drawn anew by every process, so that no stored text can imitate it.
+_END_MARK = secrets.token_hex(16)
+
+# A number format with room for the decimals of any double.
+_PLAIN_DECIMAL = "concat('0.', repeat('#', 340))"
+
 
 def parse_document(text: Sql) -> Sql:
     """The variant of a JSON text; null if it is cut off or followed by anything else.
 
-    Spark stops reading at the end of the first value. Wrapping the text makes it read on.
+    Spark stops reading at the end of the first value. So the text is parsed as the first of two array
+    elements. The second is in its place only if the text was exactly one value.
     """
-    wrapped = f"""try_parse_json(concat('[{{"document":', {text}, '}}]'))"""
-    return f"try_variant_get({wrapped}, {lit('$[0].document')})"
+    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    is_whole = f"try_variant_get(wrapped, {lit('$[1]')}, 'string') = {lit(_END_MARK)}"
+    return let(f"if({is_whole}, try_variant_get(wrapped, {lit('$[0]')}), NULL)", wrapped=wrapped)
 
 
 def members(value: Sql, keys: Iterable[str]) -> Sql:
@@ -60,11 +69,10 @@ def only_text(value: Sql) -> Sql:
 def as_text(value: Sql) -> Sql:
     """Text as it is and a number in plain decimal notation; null for other values."""
     type_name = f"substring_index(schema_of_variant({value}), '(', 1)"
-    without_exponent = f"try_cast(try_cast({value} AS DECIMAL(38, 18)) AS VARIANT)"
     return case(
         [
             (one_of(type_name, ("STRING", "BIGINT", "DECIMAL")), f"string({value})"),
-            (f"{type_name} = 'DOUBLE'", f"string(coalesce({without_exponent}, {value}))"),
+            (f"{type_name} = 'DOUBLE'", f"format_number({finite(f'try_cast({value} AS DOUBLE)')}, {_PLAIN_DECIMAL})"),
         ]
     )
 

@@ -4,6 +4,7 @@ Where an element ends depends on how tags nest, which regular expressions cannot
 one step uses Python's HTML parser, on Arrow batches.
 """
 
+import re
 import sys
 from html.parser import HTMLParser
 
@@ -25,6 +26,9 @@ CARD_FIELDS = (*FIELD_CLASSES.values(), *_SUMMARY_FIELDS.values())
 # HTML elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Python refuses numbers of thousands of digits. Eight digits already lie beyond all characters.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Executors get this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,6 +42,12 @@ class _CardParser(HTMLParser):
         # Per open element: its tag, its card, its summary field, and the lists that take its text.
         self._open = [(None, None, None, ())]
 
+    def parse_html_declaration(self, i):
+        """Like a browser, read `<![` as a comment up to the next `>`. The base class gives up on most of them."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_starttag(self, tag, attrs):
         if tag in _VOID_TAGS:
             return
@@ -70,12 +80,8 @@ def _cards_of(html: str | None) -> list[dict[str, str] | None] | None:
     if html is None:
         return None
     parser = _CardParser()
-    try:
-        parser.feed(html)
-        parser.close()
-    except (AssertionError, ValueError):
-        # The parser gives up on some malformed declarations. The cards before that point stand.
-        pass
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+    parser.close()
     return [{field: "".join(pieces) for field, pieces in card.items()} or None for card in parser.cards]
 
 

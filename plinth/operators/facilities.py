@@ -7,7 +7,7 @@ from plinth.functions.numbers import is_finite, within
 from plinth.functions.sql import array, case, derive, lit, one_of, project, summarize, translate
 from plinth.functions.text import contains_any
 from plinth.operators.cleaning import COUNTRY_BOX
-from plinth.operators.nearest import nearest_points
+from plinth.operators.nearest import EARTH_RADIUS_KM, nearest_distances, nearest_points
 from plinth.sources.scratch import settle
 
 # The map tags that make a point a facility of each kind. A point may have several kinds.
@@ -23,6 +23,9 @@ KINDS = {
 # How many km people will go for each kind.
 REACH_KM = {"hospital": 3.0, "school": 2.0, "police": 3.0, "market": 1.5, "park": 2.0, "metro": 5.0}
 
+# The side of a square of the grid: 14 km or less, so that a facility reaches into four squares at most.
+SQUARE_DEGREES = 0.125
+
 # How many degrees a city's extent reaches beyond its outermost listings.
 EXTENT_MARGIN = 0.1
 
@@ -77,21 +80,50 @@ def with_distances(listings: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add the km to the city's nearest facility of each kind, however far; -1 where there is none."""
     wanted = facilities.where(one_of("kind", DISTANCE_FEATURES))
     points = project(wanted, "kind", "point_id", "lat", "lon", scope="city", name="''")
-    nearest = nearest_points(_sites(listings, scope="city"), points)
-    by_kind = {name: f"min(if(kind = {lit(kind)}, dist_km, NULL))" for kind, name in DISTANCE_FEATURES.items()}
+    measured = nearest_distances(_sites(listings, scope="city"), points, DISTANCE_FEATURES)
     return derive(
-        listings.drop(*by_kind).join(summarize(nearest, ["row_id"], **by_kind), "row_id", "left"),
-        **{name: f"coalesce({_rounded(name)}, {lit(UNKNOWN_DISTANCE)})" for name in by_kind},
+        listings.drop(*DISTANCE_FEATURES.values()).join(measured, "row_id", "left"),
+        **{name: f"coalesce({_rounded(name)}, {lit(UNKNOWN_DISTANCE)})" for name in DISTANCE_FEATURES.values()},
     )
 
 
 def nearest_within_reach(listings: DataFrame, points: DataFrame) -> DataFrame:
-    """Per located listing and kind, the nearest facility of any city, if it is within reach."""
-    facilities = derive(label_points(points).drop("element_type"), scope="''")
-    nearest = nearest_points(_sites(listings, scope="''"), facilities)
+    """Per located listing and kind, the nearest facility of any city, if it is within reach.
+
+    A listing lies in one square of a grid, and meets only the facilities whose reach touches that square.
+    """
+    sites = _sites(listings, scope=_square_number(_square("lat"), _square("lng")))
+    nearest = nearest_points(sites, in_reachable_squares(label_points(points)))
     return derive(nearest.where(f"dist_km <= {translate('kind', REACH_KM)}"), dist_km=_rounded("dist_km"))
 
 
+def in_reachable_squares(facilities: DataFrame) -> DataFrame:
+    """Each facility once per square, its `scope`, from which a listing in the country could reach it."""
+    (south, north), (west, east) = COUNTRY_BOX.values()
+    # Angles beyond their usual range still name a place on the globe.
+    placed = derive(
+        facilities,
+        northing="degrees(asin(sin(radians(lat))))",
+        easting="degrees(atan2(cos(radians(lat)) * sin(radians(lon)), cos(radians(lat)) * cos(radians(lon))))",
+    ).where(f"{within('northing', south - 1, north + 1)} AND {within('easting', west - 1, east + 1)}")
+
+    def squares(middle: str, reach: str) -> str:
+        return f"explode(sequence({_square(f'{middle} - {reach}')}, {_square(f'{middle} + {reach}')}))"
+
+    reach = f"1.001 * degrees({translate('kind', REACH_KM)} / {lit(EARTH_RADIUS_KM)})"
+    rows = derive(placed, square_row=squares("northing", reach))
+    both = derive(rows, square_column=squares("easting", f"{reach} / cos(radians(northing))"))
+    return project(both, "kind", "point_id", "name", "lat", "lon", scope=_square_number("square_row", "square_column"))
+
+
+def _square(degrees: str) -> str:
+    return f"floor(({degrees}) / {lit(SQUARE_DEGREES)})"
+
+
+def _square_number(row: str, column: str) -> str:
+    return f"shiftleft({row}, 32) + {column}"
+
+
 def _sites(listings: DataFrame, scope: str) -> DataFrame:
     return project(listings.where(IS_LOCATED), "row_id", "lat", lon="lng", scope=scope)
 

@@ -12,14 +12,14 @@ Places are unit vectors (x, y, z), of which the nearest is the one with the grea
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from plinth.functions.sql import Sql, array, derive, lit, project, summarize
 from plinth.operators.ordering import first_per_key
@@ -62,6 +62,27 @@ def nearest_points(
     The result has row_id, kind, point_id, name and the unrounded great-circle `dist_km`. Ties go to
     the lower point_id, then the lower name.
     """
+    blocks = _blocks(sites, points, points_per_tile, sites_per_block)
+    schema = "row_id bigint, kind string, point_id bigint, name string, dist_km double"
+    return blocks.applyInArrow(_search_block, schema)
+
+
+def nearest_distances(sites: DataFrame, points: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Like `nearest_points`, as one row per site with the distance to each kind in its column of `columns`."""
+
+    def measure(sites: pa.Table, points: pa.Table) -> pa.Table:
+        found = _search_block(sites, points)
+        by_kind = {column: found["dist_km"].filter(pc.equal(found["kind"], kind)) for kind, column in columns.items()}
+        unknown = pa.nulls(sites.num_rows, pa.float64())
+        distances = {column: km if len(km) else unknown for column, km in by_kind.items()}
+        return pa.table({"row_id": sites["row_id"], **distances})
+
+    schema = ", ".join(["row_id bigint", *(f"{column} double" for column in columns.values())])
+    return _blocks(sites, points, POINTS_PER_TILE, SITES_PER_BLOCK).applyInArrow(measure, schema)
+
+
+def _blocks(sites: DataFrame, points: DataFrame, points_per_tile: int, sites_per_block: int) -> PandasCogroupedOps:
+    """Blocks of sites, each with the candidate points of its tile."""
     places = first_per_key(points, ["scope", "kind", "lat", "lon"], ["point_id", "name"])
     tiles, candidates, depth = _cut_tiles(sites, places, points_per_tile)
     tiles = project(tiles, "scope", "tile", blocks=f"ceil(n_sites / {sites_per_block})")
@@ -72,17 +93,13 @@ def nearest_points(
         candidates.join(tiles, ["scope", "tile"]), *_POINT_COLUMNS, block="explode(sequence(0L, blocks - 1))"
     )
     block = ["scope", "tile", "block"]
-    return (
-        site_blocks.groupBy(*block)
-        .cogroup(point_blocks.groupBy(*block))
-        .applyInArrow(_search_block, "row_id bigint, kind string, point_id bigint, name string, dist_km double")
-    )
+    return site_blocks.groupBy(*block).cogroup(point_blocks.groupBy(*block))
 
 
 def _tile(level: int) -> Sql:
     """A number for the tile that holds a site, distinct across levels."""
     width = lit(_TILE_DEGREES[level])
-    return f"shiftleft(floor((lat + 90) / {width}), 33) + shiftleft(floor((lon + 180) / {width}), 4) + {level}"
+    return f"shiftleft(floor((lat + 90) / {width}), 33) | shiftleft(floor((lon + 180) / {width}), 4) | {level}"
 
 
 def _cut_tiles(sites: DataFrame, points: DataFrame, points_per_tile: int) -> tuple[DataFrame, DataFrame, int]:
@@ -100,7 +117,7 @@ def _cut_tiles(sites: DataFrame, points: DataFrame, points_per_tile: int) -> tup
         if crowded.isEmpty():
             break
         boxes = settle(_child_boxes(sites, crowded, level + 1))
-        candidates = stash(_inherit_candidates(candidates, boxes))
+        candidates = stash(_inherit_candidates(candidates, boxes, level + 1))
 
     tiles, candidates = (reduce(DataFrame.unionByName, parts) for parts in (all_tiles, all_candidates))
     return settle(tiles) if level else tiles, candidates, level
@@ -114,20 +131,22 @@ def _child_boxes(sites: DataFrame, parents: DataFrame, level: int) -> DataFrame:
     return summarize(inside, ["scope", "parent", "tile"], n_sites="count(*)", **edges)
 
 
-def _inherit_candidates(candidates: DataFrame, boxes: DataFrame) -> DataFrame:
+def _inherit_candidates(candidates: DataFrame, boxes: DataFrame, level: int) -> DataFrame:
     """Pass each parent's points on to the child tiles in which they can still be the nearest.
 
-    The rival is the point of the same kind nearest to the middle of the box. A point stays if some
-    corner of the box is at least as close to it as to the rival.
+    A point stays if some corner of the box is at least as close to it as to the box's rival of its kind.
+    Any point would do as the rival, so it is chosen from one point per child tile: the nearest to the middle.
     """
     vectors = derive(candidates.withColumnRenamed("tile", "parent"), **_UNIT_VECTOR)
-    offered = vectors.join(boxes, ["scope", "parent"])
+    tiled = derive(vectors, home=_tile(level))
+    spots = summarize(tiled, ["scope", "parent", "kind", "home"], at="min(struct(x, y, z))")
+    offered = spots.selectExpr("scope", "parent", "kind", "at.*").join(boxes, ["scope", "parent"])
     toward_middle = " + ".join(f"{axis} * ({axis}_min + {axis}_max)" for axis in _UNIT_VECTOR)
     rivals = settle(summarize(offered, ["scope", "tile", "kind"], rival=f"max_by(struct(x, y, z), {toward_middle})"))
     best_lead = " + ".join(
         f"greatest({axis}_min * ({axis} - rival.{axis}), {axis}_max * ({axis} - rival.{axis}))" for axis in _UNIT_VECTOR
     )
-    contested = offered.join(rivals, ["scope", "tile", "kind"])
+    contested = vectors.join(boxes, ["scope", "parent"]).join(rivals, ["scope", "tile", "kind"])
     return project(contested.where(f"{best_lead} >= {lit(-_ROUNDING)}"), *_POINT_COLUMNS)
 
 

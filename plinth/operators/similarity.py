@@ -6,10 +6,9 @@ band. A search is sent to the blocks that it needs, each block scores its visito
 product, and only its best few listings per search come out. A block with many visitors is copied,
 and each copy takes a bounded shard of them.
 
-Where a price band needs several blocks, most of them are never visited. The searches of a market
-point in nearly the same direction, so its listings are laid out in rings around that direction.
-The innermost block gives each search a first answer. By the triangle inequality, a block further
-out matters only if its inner edge is within the distance of that answer's worst match.
+Where a price band needs several blocks, most of them are never visited. Listings are lined up along a
+Z-order curve through their principal axes, so each block fills a small box of its own. A search visits
+the nearest boxes first, and after each wave only those that are closer than its worst match so far.
 """
 
 import sys
@@ -22,7 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.sql import Sql, derive, lit, project, summarize
+from plinth.functions.sql import Sql, array, derive, lit, project, summarize
+from plinth.operators.ordering import number_rows
 from plinth.sources.scratch import settle, stash
 
 LISTINGS_PER_BLOCK = 32_768
@@ -31,10 +31,14 @@ SEARCHES_PER_SHARD = 8_192
 _CELL = ["market", "band"]
 _BLOCK = [*_CELL, "block"]
 
-# Rings grow by a factor of two in this many steps.
-_RINGS_PER_DOUBLING = 16
+# Boxes have this many axes, taken from about so many listings. Any axes give right results; good ones prune best.
+_AXES = 10
+_AXIS_SAMPLE = 4096
 
-# Similarities this close may differ by rounding alone; so may distances within its square root.
+# How many of its nearest boxes a search has considered after each wave but the last, which takes all others.
+_WAVES = (2, 8)
+
+# Similarities this close may differ by rounding alone.
 _ROUNDING = 1e-14
 
 # Executors get this module with the task, so the package need not be installed on them.
@@ -60,22 +64,31 @@ def most_similar(
     banded = derive(listings, band=_band("price"))
     best_of = partial(_best_of_blocks, max_top_n=max_top_n, min_similarity=min_similarity, per_shard=searches_per_shard)
 
-    if summarize(banded, _CELL, n="count(*)").where(f"n > {listings_per_block}").isEmpty():
+    cells = summarize(banded, _CELL, n="count(*)")
+    count, largest = summarize(cells, [], count="sum(n)", largest="coalesce(max(n), 0)").first()
+    if largest <= listings_per_block:
         return best_of(derive(visits, block="0L"), derive(banded, block="0L"))
 
-    pivots = settle(_mean_vectors(possible))
-    visits = _with_offset(visits, pivots)
-    laid_out, blocks = _lay_out_in_rings(_with_offset(banded, pivots), listings_per_block)
-    first = stash(best_of(derive(visits, block="0L"), laid_out.where("block = 0")))
-
-    worst = project(first.where("rank = top_n"), "search_id", worst="similarity")
-    reach = f"sqrt(2 - 2 * coalesce(worst, {lit(min_similarity)}) + {lit(_ROUNDING)})"
-    further = stash(
-        visits.join(worst, "search_id", "left")
-        .join(blocks.where("block > 0"), _CELL)
-        .where(f"inner_edge - offset <= {reach} AND area_from <= largest AND area_to >= smallest")
-    )
-    return _rank(first.unionByName(best_of(further, laid_out)), max_top_n)
+    axes = _principal_axes(listings, count)
+    laid_out, boxes = _lay_out_in_boxes(_with_position(banded, axes), len(axes), listings_per_block)
+    gaps = (f"pow(greatest(low[{n}] - position[{n}], position[{n}] - high[{n}], 0), 2)" for n in range(len(axes)))
+    fits = "price_from <= dearest AND price_to >= cheapest AND area_from <= largest AND area_to >= smallest"
+    options = _with_position(visits, axes).join(boxes, _CELL).where(fits)
+    options = project(options, "search_id", *_BLOCK, squared_gap=" + ".join(gaps))
+    nearest_first = "row_number() OVER (PARTITION BY search_id ORDER BY squared_gap, band, block)"
+    options = stash(derive(options, turn=nearest_first))
+
+    def best_in(chosen: DataFrame) -> DataFrame:
+        return best_of(stash(chosen.select("search_id", "band", "block").join(possible, "search_id")), laid_out)
+
+    best = best_in(options.where(f"turn <= {_WAVES[0]}"))
+    for done, stop in zip(_WAVES, (*_WAVES[1:], count)):
+        best = stash(best)
+        worst = project(best.where("rank = top_n"), "search_id", worst="similarity")
+        in_reach = f"squared_gap <= 2 - 2 * coalesce(worst, {lit(min_similarity)}) + {lit(_ROUNDING)}"
+        wave = options.where(f"turn > {done} AND turn <= {stop}").join(worst, "search_id", "left").where(in_reach)
+        best = _rank(best.unionByName(best_in(wave)), max_top_n)
+    return best
 
 
 def _band(price: Sql) -> Sql:
@@ -83,38 +96,43 @@ def _band(price: Sql) -> Sql:
     return f"int(least(greatest(floor(log2({price})), -1100), 1100))"
 
 
-def _mean_vectors(searches: DataFrame) -> DataFrame:
-    """The `pivot` of each market. Any pivot gives right results; a central one prunes best."""
-    parts = searches.selectExpr("market", "posexplode(vector) AS (place, x)")
-    means = summarize(parts, ["market", "place"], x="avg(x)")
-    return summarize(means, ["market"], pivot="array_sort(collect_list(struct(place, x))).x")
-
-
-def _with_offset(rows: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Add `offset`: how far the row's vector is from its market's pivot, both at length one."""
-
-    def distances(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
-        return pa.array(np.linalg.norm(_unit_rows(vectors) - _unit_rows(pivots), axis=1))
-
-    offset = F.arrow_udf(distances, "double")("vector", "pivot")
-    return stash(rows.join(pivots, "market").withColumn("offset", offset).drop("pivot"))
-
-
-def _lay_out_in_rings(listings: DataFrame, per_block: int) -> tuple[DataFrame, DataFrame]:
-    """The listings with their `block`, and each block's inner edge and range of areas.
-
-    Blocks follow the rings from the inside out. Within a ring a hash gives the place, so nothing is
-    sorted, and a ring full of copies of one listing spreads over many blocks.
-    """
-    ringed = derive(listings, ring=f"floor(log2(offset + 1e-6) * {_RINGS_PER_DOUBLING})")
-    figures = {"inner_edge": "min(offset)", "smallest": "min(area)", "largest": "max(area)"}
-    counted = summarize(ringed, [*_CELL, "ring"], n="count(*)", **figures)
-    rings = settle(derive(counted, before=f"sum(n) OVER (PARTITION BY {', '.join(_CELL)} ORDER BY ring) - n"))
-
-    placed = ringed.join(rings.drop(*figures), [*_CELL, "ring"])
-    spanned = derive(rings, block=f"explode(sequence(before DIV {per_block}, (before + n - 1) DIV {per_block}))")
-    blocks = summarize(spanned, _BLOCK, inner_edge="min(inner_edge)", smallest="min(smallest)", largest="max(largest)")
-    return derive(placed, block=f"(before + pmod(xxhash64(row_id), n)) DIV {per_block}"), settle(blocks)
+def _principal_axes(listings: DataFrame, count: int) -> np.ndarray:
+    """Orthonormal directions in which the listings' unit vectors differ most, one per row."""
+    drawn = listings.where(f"pmod(xxhash64(row_id), {count}) < {_AXIS_SAMPLE}").select("vector")
+    vectors = _unit_rows(drawn.limit(2 * _AXIS_SAMPLE).toArrow()["vector"])
+    return np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False).Vh[:_AXES]
+
+
+def _with_position(rows: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Add the unit vector's `position` along the axes, and its place on the Z-order `curve` through them."""
+
+    def locate(vectors: pa.Array) -> pa.Array:
+        positions = _unit_rows(vectors) @ axes.T
+        steps = ((positions + 1) * 2**15).clip(0, 2**16 - 1).astype(">u2")
+        bits = np.unpackbits(steps.view(np.uint8), axis=1).reshape(len(steps), len(axes), 16)
+        curve = np.packbits(bits.transpose(0, 2, 1).reshape(len(steps), -1), axis=1)
+        listed = pa.FixedSizeListArray.from_arrays(positions.ravel(), len(axes)).cast(pa.list_(pa.float64()))
+        return pa.StructArray.from_arrays([listed, pa.array(map(bytes, curve), pa.binary())], ["position", "curve"])
+
+    located = F.arrow_udf(locate, "position array<double>, curve binary")("vector")
+    return rows.withColumn("located", located).select(*rows.columns, "located.*")
+
+
+def _lay_out_in_boxes(listings: DataFrame, axes: int, per_block: int) -> tuple[DataFrame, DataFrame]:
+    """The listings with their `block`, and each block's box and its range of prices and areas."""
+    lined_up = number_rows(listings, [*_CELL, "curve", "row_id"], into="place")
+    laid_out = derive(lined_up, block=f"place DIV {per_block}")
+    boxes = summarize(
+        laid_out,
+        _BLOCK,
+        low=array(f"min(position[{axis}])" for axis in range(axes)),
+        high=array(f"max(position[{axis}])" for axis in range(axes)),
+        cheapest="min(price)",
+        dearest="max(price)",
+        smallest="min(area)",
+        largest="max(area)",
+    )
+    return laid_out, settle(boxes)
 
 
 def _best_of_blocks(

@@ -83,6 +83,22 @@ def test_only_facilities_within_reach_are_named(spark, listings):
     ]
 
 
+def test_the_grid_loses_no_facility_within_reach_and_gives_each_few_squares(spark):
+    random = np.random.default_rng(7)
+    homes = random.uniform([36.4, 76], [37, 76.6], (400, 2))
+    places = random.uniform([36.3, 75.9], [37.1, 76.7], (60, 2))
+    # Every other longitude is made up to lie a full turn further east.
+    tags = {"station": "metro", "railway": "station"}
+    stations = [node(n, lat, lon + 360 * (n % 2), **tags) for n, (lat, lon) in enumerate(places)]
+    points = frame(spark, "map_points", stations)
+    listings = frame(spark, LISTINGS, [(n, "", *at) for n, at in enumerate(homes)])
+    found = facilities.nearest_within_reach(listings, points)
+    distances = [great_circle_km(*home, *places.T) for home in homes]
+    assert rows_of(found, "row_id", "point_id") == [(n, km.argmin()) for n, km in enumerate(distances) if km.min() <= 5]
+    squares = facilities.in_reachable_squares(facilities.label_points(points)).toPandas()
+    assert squares.point_id.value_counts().max() <= 4 and squares.scope.nunique() > 30
+
+
 def test_an_empty_map_leaves_all_distances_unknown(spark, listings):
     around = facilities.facilities_in(facilities.city_extents(listings), frame(spark, "map_points", []))
     assert rows_of(facilities.with_distances(listings, around), "dist_park_km") == [-1, -1, -1]

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from plinth.operators import similarity
 from plinth.operators.similarity import most_similar
 from tests.support import INF, frame
 
@@ -47,3 +48,22 @@ def test_the_best_matches_are_those_that_scoring_all_would_find(spark, limits):
     found = most_similar(*tables, 20, MIN_SIMILARITY, **limits)
     expected = [match for search in searches for match in by_scoring_all(search, listings)]
     assert sorted(map(tuple, found.select("search_id", "rank", "row_id", "similarity").collect())) == expected
+
+
+def test_ten_times_the_listings_cost_a_search_far_less_than_ten_times_the_comparisons(spark, monkeypatch):
+    random, visited, search_blocks = np.random.default_rng(7), [], similarity._best_of_blocks
+
+    def counting(visits, *others, **options):
+        visited[-1] += visits.count()
+        return search_blocks(visits, *others, **options)
+
+    def vectors(count: int) -> list[list[float]]:
+        return random.normal([5, 1, 1], 1, (count, 3)).tolist()
+
+    monkeypatch.setattr(similarity, "_best_of_blocks", counting)
+    searches = frame(spark, SEARCHES, [(n, "a", 1.0, 1.5, -INF, INF, 5, wish) for n, wish in enumerate(vectors(50))])
+    for count in (2_000, 20_000):
+        visited.append(0)
+        listings = frame(spark, LISTINGS, [(n, "a", 1.2, 900.0, home) for n, home in enumerate(vectors(count))])
+        most_similar(searches, listings, 20, MIN_SIMILARITY, listings_per_block=64)
+    assert visited[1] < 2 * visited[0]

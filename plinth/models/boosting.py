@@ -93,20 +93,14 @@ class Boosting:
     def _fit_with_patience(self, estimator: GBTRegressor, rows: DataFrame) -> GBTRegressionModel:
         """MLlib's own rule gives up at the first tree that does not help, and a fit cannot be resumed.
 
-        So the budget of trees starts at four times the patience and grows fourfold only while the
-        loss is still improving. Seeded fits repeat their first trees, so the result is the one that
-        stopping tree by tree would give.
+        So all trees are fitted once and the model is cut where stopping tree by tree would have ended it.
         """
         training, validation = rows.where("NOT set_aside"), rows.where("set_aside")
         if training.isEmpty() or validation.isEmpty():
             return estimator.fit(rows)
-        budget = self.patience
-        while True:
-            budget = min(4 * budget, self.trees)
-            model = estimator.setMaxIter(budget).fit(training)
-            best = best_tree_count(model.evaluateEachIteration(validation, estimator.getLossType()), self.patience)
-            if budget == self.trees or budget - best >= self.patience:
-                return model if best == budget else _first_trees(rows.sparkSession, model, best)
+        model = estimator.fit(training)
+        best = best_tree_count(model.evaluateEachIteration(validation, estimator.getLossType()), self.patience)
+        return model if best == self.trees else _first_trees(rows.sparkSession, model, best)
 
 
 def best_tree_count(losses: Sequence[float], patience: int) -> int:

@@ -26,6 +26,7 @@ class LeakFreeSet(TrainingSet):
     """Its rows hold the features as columns, because their vector differs from fold to fold."""
 
     encoder: FoldEncoder
+    varies_by_fold = True
 
     def _as_seen_in(self, fold: int) -> DataFrame:
         encodings = self.encoder.encodings(left_out=["fold", str(fold)])

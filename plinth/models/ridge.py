@@ -1,23 +1,34 @@
-"""Ridge regression: the linear baseline that tree models have to beat."""
+"""Ridge regression: the linear baseline that tree models have to beat.
 
+A ridge fit needs only the sums of products of its rows' columns. One scan adds them up per fold, and each
+of the fits then solves a system of as many equations as there are features.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from plinth.domain import TARGET
-from plinth.functions.sql import summarize
+from plinth.functions.sql import derive, lit, project, summarize
 from plinth.models.validation import TrainingSet
 
+# A column whose variance is below this share of its mean square differs by rounding alone.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class RidgeModel:
-    stages: PipelineModel
+    intercept: float
+    coefficients: tuple[float, ...]
 
     def predict(self, rows: DataFrame, into: str) -> DataFrame:
-        return self.stages.transform(rows).drop("centred").withColumnRenamed("prediction", into)
+        terms = (f"feature_list[{place}] * {lit(weight)}" for place, weight in enumerate(self.coefficients))
+        listed = rows.withColumn("feature_list", vector_to_array("features"))
+        return derive(listed, **{into: " + ".join([lit(self.intercept), *terms])}).drop("feature_list")
 
 
 @dataclass(frozen=True)
@@ -27,11 +38,45 @@ class Ridge:
     penalty: float = 10.0
 
     def fit(self, data: TrainingSet, fold: int) -> RidgeModel:
-        rows = data.training_rows(fold)
-        n, spread = summarize(rows, [], n="count(*)", spread=f"stddev_pop({TARGET})").first()
-        # Centring makes a constant feature exactly zero, which keeps the normal equations stable.
-        centre = StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False)
-        # MLlib penalizes the mean squared error of a standardized label, hence the conversion.
-        strength = self.penalty * spread / n
-        regress = LinearRegression(featuresCol="centred", labelCol=TARGET, solver="normal", regParam=strength)
-        return RidgeModel(Pipeline(stages=[centre, regress]).fit(rows))
+        origin, products = _products_by_fold(data.training_rows(fold), data.splitting.folds)
+        return self._solve(origin, products.sum(axis=0))
+
+    def fit_all(self, data: TrainingSet) -> list[RidgeModel]:
+        """The model of every fold, from a single scan unless the features differ from fold to fold."""
+        folds = range(data.splitting.folds)
+        if data.varies_by_fold:
+            return [self.fit(data, fold) for fold in folds]
+        origin, products = _products_by_fold(data.rows, len(folds))
+        return [self._solve(origin, np.delete(products, fold, axis=0).sum(axis=0)) for fold in folds]
+
+    def _solve(self, origin: np.ndarray, products: np.ndarray) -> RidgeModel:
+        count, means = products[0, 0], products[0, 1:] / products[0, 0]
+        scatter = products[1:, 1:] - count * np.outer(means, means)
+        varying = np.flatnonzero(scatter.diagonal()[:-1] > _ROUNDING * products.diagonal()[1:-1])
+        spread = np.sqrt(scatter.diagonal()[varying] / count)
+        system = scatter[np.ix_(varying, varying)] / np.outer(spread, spread) + self.penalty * np.eye(len(varying))
+        coefficients = np.zeros(len(means) - 1)
+        coefficients[varying] = np.linalg.lstsq(system, scatter[varying, -1] / spread)[0] / spread
+        centre = origin + means
+        return RidgeModel(float(centre[-1] - centre[:-1] @ coefficients), tuple(coefficients.tolist()))
+
+
+def _products_by_fold(rows: DataFrame, folds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per fold, the sums of products of (1, features, target). Measuring from one of the rows keeps them precise."""
+    listed = rows.withColumn("listed", vector_to_array("features"))
+    columns = project(listed, "fold", columns=f"array_append(listed, {TARGET})")
+    origin = np.array(columns.first().columns)
+    shape = (folds, len(origin) + 1, len(origin) + 1)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            values = batch["columns"].flatten().to_numpy().reshape(-1, len(origin)) - origin
+            values, fold_of_row = np.insert(values, 0, 1, axis=1), batch["fold"].to_numpy()
+            for fold in range(folds):
+                chosen = values[fold_of_row == fold]
+                sums[fold] += chosen.T @ chosen
+        yield pa.record_batch({"place": np.arange(sums.size), "product": sums.ravel()})
+
+    totals = summarize(columns.mapInArrow(add_up, "place bigint, product double"), ["place"], product="sum(product)")
+    return origin, totals.toArrow().sort_by("place")["product"].to_numpy().reshape(shape)

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from typing import Protocol, Self
+from typing import ClassVar, Protocol, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -40,6 +40,8 @@ class TrainingSet:
     features: tuple[str, ...]
     n_rows: int
     splitting: Splitting
+    varies_by_fold: ClassVar[bool] = False
+    """Whether a row's features depend on which fold is held out."""
 
     @classmethod
     def prepare(cls, table: DataFrame, features: Sequence[str], splitting: Splitting = Splitting()) -> Self:
@@ -106,12 +108,14 @@ def fit_folds(data: TrainingSet, learners: Mapping[str, Learner]) -> dict[str, l
     """One model per learner and fold.
 
     Every running fit caches its own copy of the rows, so only as many run at once as keep the cores busy.
+    A learner that has `fit_all` shares the work between its folds.
     """
     spark, folds = data.rows.sparkSession, range(data.splitting.folds)
     at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / _partitions(data.n_rows))
-    fits = [partial(learner.fit, data, fold) for learner in learners.values() for fold in folds]
+    shared = {name: learner.fit_all(data) for name, learner in learners.items() if hasattr(learner, "fit_all")}
+    fits = [partial(learners[name].fit, data, fold) for name in learners if name not in shared for fold in folds]
     models = iter(side_by_side(spark, *fits, at_once=at_once))
-    return {name: [next(models) for _ in folds] for name in learners}
+    return {name: shared.get(name) or [next(models) for _ in folds] for name in learners}
 
 
 def predict_held_out(data: TrainingSet, models: Mapping[str, Sequence[Model]]) -> DataFrame:

@@ -18,7 +18,7 @@ from plinth.errors import MissingDataError
 from plinth.functions.sql import lit, summarize, unnest
 from plinth.models.boosting import BoostedModel, Loss
 from plinth.models.ensemble import Ensemble
-from plinth.operators.checks import FAIL
+from plinth.operators.checks import PASS
 from plinth.operators.encoding import Encodings
 from plinth.session import side_by_side
 from plinth.sources.files import Folder
@@ -116,10 +116,10 @@ class BundleStore:
         return version
 
     def load(self, version: str | None = None) -> Bundle:
-        """The given version, or else the newest one that the gate has not rejected."""
+        """The given version, or else the newest one that has passed the gate."""
         for candidate in reversed(self.versions()):
             manifest = self._manifests.read_json(f"{candidate}.json")
-            if candidate == version or (version is None and manifest["gate"] != FAIL):
+            if candidate == version or (version is None and manifest["gate"] == PASS):
                 return Bundle(candidate, self.folder / manifest["files"], manifest)
         wanted = f"version {version}" if version else "released model"
         raise MissingDataError(f"there is no {wanted} in {self.folder.path}; stored are {self.versions()}")

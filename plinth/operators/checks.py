@@ -193,16 +193,17 @@ def run_checks(listings: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_evaluate(listings, group) for group in passes))
 
 
-def city_verdicts(results: DataFrame, cities: Sequence[str]) -> DataFrame:
-    """Sum up the check results of one snapshot per city. A city without results is skipped."""
-    found = summarize(
+def snapshot_verdicts(results: DataFrame, cities: Sequence[str] | None = None) -> DataFrame:
+    """Sum up the check results of each snapshot. Those of `cities` that have no results are listed as skipped."""
+    listed = summarize(
         results,
         ["city", "snapshot_date"],
         n_rows="bigint(max(if(check_name = 'row_count', observed, NULL)))",
         checks="array_sort(collect_list(struct(check_name, observed, status)))",
     )
-    expected = small_table(results.sparkSession, [[city] for city in cities], "city string")
-    listed = derive(expected.join(found, "city", "left"), checks="coalesce(checks, array())")
+    if cities is not None:
+        expected = small_table(results.sparkSession, [[city] for city in cities], "city string")
+        listed = derive(expected.join(listed, "city", "left"), checks="coalesce(checks, array())")
 
     def having(status: str) -> Sql:
         return f"size(filter(checks, c -> c.status = {lit(status)}))"

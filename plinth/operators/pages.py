@@ -52,11 +52,6 @@ _RECORD_KEYS = {
 _MENTIONS_CARDS = f"contains(html, {lit(CARD_CLASS)})"
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each fetch once. Rows with one page_id are exact copies, so a hash aggregate removes them."""
-    return pages.distinct()
-
-
 def embedded_records(pages: DataFrame) -> DataFrame:
     """One row per JSON object in a page's record array, with its `origin`, `pos` and `record`."""
     found = _with_embedded(pages)
@@ -66,6 +61,20 @@ def embedded_records(pages: DataFrame) -> DataFrame:
     return elements.where(js.is_object("record"))
 
 
+def embedded_listings(pages: DataFrame) -> DataFrame:
+    """Each embedded record once, as JSON text with its id and price. Copies of a page go after its HTML has."""
+    return project(
+        derive(embedded_records(pages), facts=js.members("record", ["id", "priceD"])),
+        "page_id",
+        "pos",
+        "city",
+        "origin",
+        listing_id=js.as_text("facts.id"),
+        price_text=js.as_text("facts.priceD"),
+        record="to_json(record)",
+    ).distinct()
+
+
 def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per card of the pages without embedded records. `pos` counts banners too.
 

@@ -241,9 +241,14 @@ def describe(records: DataFrame) -> DataFrame:
 
 def to_listings(records: DataFrame) -> DataFrame:
     """Replace `record` by the 26 listing columns. Rows without price or area are still there."""
-    for step in (identify, classify, read_price, read_area, read_floors, read_rooms, read_lists, locate, describe):
+    return read_facts(identify(records).drop("built"))
+
+
+def read_facts(records: DataFrame) -> DataFrame:
+    """Like `to_listings`, for records that already have their `property_id`."""
+    for step in (classify, read_price, read_area, read_floors, read_rooms, read_lists, locate, describe):
         records = step(records)
-    return records.drop("record", "built", "decided_by")
+    return records.drop("record", "decided_by")
 
 
 def usable(listings: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ from plinth.functions.times import utc_hour
 
 RECENT_PREDICTIONS = 100
 
-_HOUR = ("hour_start", "model_version")
+
+def log_lines(log: DataFrame) -> DataFrame:
+    """The lines with a name for a missing version, and without latencies that are no numbers."""
+    return project(
+        log, "log_id", "served_at", model_version="coalesce(model_version, 'unknown')", latency_ms=finite("latency_ms")
+    )
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
     """Each prediction once. Lines with one log_id are exact copies."""
-    lines = project(
-        log, "log_id", "served_at", model_version="coalesce(model_version, 'unknown')", latency_ms=finite("latency_ms")
-    )
-    return lines.distinct()
+    return log_lines(log).distinct()
 
 
 def served_and_recent_latency(lines: DataFrame, recent: int = RECENT_PREDICTIONS) -> DataFrame:
@@ -41,23 +43,12 @@ def served_and_recent_latency(lines: DataFrame, recent: int = RECENT_PREDICTIONS
     ).drop("is_total")
 
 
-def hourly_sums(lines: DataFrame) -> DataFrame:
-    """Per UTC hour and model version, the counts and sums to which later lines can be added."""
+def hourly_figures(lines: DataFrame) -> DataFrame:
+    """Predictions served and their mean and greatest latency, per UTC hour and model version."""
     return summarize(
         derive(lines, hour_start=utc_hour("served_at")),
-        _HOUR,
+        ["hour_start", "model_version"],
         served="count(*)",
-        timed="count(latency_ms)",
-        total_latency_ms="sum(latency_ms)",
+        mean_latency_ms="avg(latency_ms)",
         max_latency_ms="max(latency_ms)",
     )
-
-
-def add_hourly_sums(first: DataFrame, second: DataFrame) -> DataFrame:
-    sums = {name: f"sum({name})" for name in ("served", "timed", "total_latency_ms")}
-    return summarize(first.unionByName(second), _HOUR, **sums, max_latency_ms="max(max_latency_ms)")
-
-
-def hourly_figures(sums: DataFrame) -> DataFrame:
-    mean = "try_divide(total_latency_ms, timed)"
-    return project(sums, *_HOUR, "served", mean_latency_ms=mean, max_latency_ms="max_latency_ms")

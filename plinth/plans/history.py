@@ -13,9 +13,10 @@ from plinth.errors import MissingDataError
 from plinth.functions.sql import derive, lit, one_of, project
 from plinth.operators.ordering import first_per_key
 from plinth.plans.workspace import Workspace
-from plinth.sources.scratch import stash
+from plinth.sources.scratch import settle, stash
 from plinth.sources.snapshots import as_listings
 
+_FOLDER = "listing_history"
 _DETAILS = ("row_id", "property_type", "locality", "price", "area")
 
 
@@ -39,16 +40,34 @@ def run_history_merge(workspace: Workspace, since: datetime.date | None = None)
 def merge_into_history(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
     """Insert the snapshots' new listings into the stored history, update known ones, and return it.
 
-    A listing shows its newest snapshot. Merging takes the least and the greatest of dates, so
-    deliveries may come in any order or twice. Only the delivered cities are rewritten, in one commit.
+    A listing shows its newest snapshot. Merging takes the least and the greatest of dates, so deliveries
+    may come in any order, twice or in part. Only listings that change are written, as further rows.
     """
-    history = workspace.table("listing_history", partition_by=["city"])
+    folder = workspace.folder / _FOLDER
+    stored = workspace.spark.read.parquet(folder.path) if folder.names() else None
+    history_changes(snapshots, stored).write.parquet(folder.path, mode="append")
+    return listing_history(workspace)
+
+
+def listing_history(workspace: Workspace) -> DataFrame:
+    """One row per listing, with the dates of its first and last snapshot and its details in the last."""
+    return _merged(workspace.spark.read.parquet((workspace.folder / _FOLDER).path))
+
+
+def history_changes(snapshots: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows that the snapshots add to the stored ones, which are first cut down to the delivered listings."""
     listings = as_listings(snapshots).where("property_id IS NOT NULL")
     dates = {"first_seen": "snapshot_date", "last_seen": "snapshot_date"}
-    rows = project(listings, *LISTING_KEY, **dates, **{name: name for name in _DETAILS})
-    if history.exists():
-        cities = [row.city for row in listings.select("city").distinct().collect()]
-        rows = rows.unionByName(history.read().where(one_of("city", cities)))
-    merged = first_per_key(rows, LISTING_KEY, ["-unix_date(last_seen)", "row_id"], first_seen="min(first_seen)")
-    history.replace_partitions(project(merged, *rows.columns))
-    return history.read()
+    delivered = project(listings, *LISTING_KEY, **dates, **{name: name for name in _DETAILS})
+    if stored is None:
+        return _merged(delivered)
+    touched = stored.join(settle(delivered.select(*LISTING_KEY).distinct()), list(LISTING_KEY), "left_semi")
+    both = derive(delivered, is_news="true").unionByName(derive(touched, is_news="false"))
+    merged = _merged(both, "is_news", known_since="min(if(is_news, NULL, first_seen))")
+    return project(merged.where("is_news OR first_seen < known_since"), *delivered.columns)
+
+
+def _merged(rows: DataFrame, *tie_breaks: str, **totals: str) -> DataFrame:
+    order = ["-unix_date(last_seen)", "row_id", *tie_breaks]
+    merged = first_per_key(rows, LISTING_KEY, order, first_seen="min(first_seen)", **totals)
+    return project(merged, *rows.columns, *totals)

@@ -7,21 +7,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from plinth.domain import LISTING_KEY, TOTAL
+from plinth.domain import CRAWL_ORDER, LISTING_KEY, TOTAL
 from plinth.functions.sql import derive, one_of, project, summarize
 from plinth.functions.times import utc_date
-from plinth.operators.ordering import first_per_key, number_rows, without_keys
+from plinth.operators.ordering import first_per_key, without_keys
 from plinth.operators.pages import page_records
 from plinth.operators.profiling import crawl_summary
-from plinth.operators.records import to_listings
+from plinth.operators.records import identify, read_facts, usable
 from plinth.plans.workspace import Workspace
 from plinth.sources.files import spread
-from plinth.sources.schemas import LISTING_COLUMNS
+from plinth.sources.schemas import LISTING_COLUMNS, SCHEMAS
 from plinth.sources.scratch import small_table
-from plinth.sources.snapshots import SNAPSHOT_KEY, Snapshot, as_listings, in_snapshots, newest_snapshots
-
-# The order in which the crawler met the adverts.
-CRAWL_ORDER = ("fetched_at", "page_num", "page_id", "pos")
+from plinth.sources.snapshots import SNAPSHOT_COLUMNS, Snapshot, as_listings, in_snapshots, newest_snapshots
 
 
 @dataclass(frozen=True)
@@ -34,9 +31,30 @@ class Ingestion:
 
 
 def adverts_of(pages: DataFrame) -> DataFrame:
-    """Every advert on the pages as a listing, with its snapshot date and its place in the crawl."""
-    listings = to_listings(page_records(pages))
-    return project(listings, *CRAWL_ORDER, *LISTING_COLUMNS, snapshot_date=utc_date("fetched_at"))
+    """Every advert on the pages as a `record`, with its listing's key and its place in the crawl."""
+    return project(identify(page_records(pages)), *LISTING_KEY, *CRAWL_ORDER, "record")
+
+
+def typed_adverts(adverts: DataFrame) -> DataFrame:
+    """The adverts as listings, with their snapshot date."""
+    return project(read_facts(adverts), *CRAWL_ORDER, *LISTING_COLUMNS, snapshot_date=utc_date("fetched_at"))
+
+
+def new_listings(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows to store for the pages' listings that are not `known`, grouped by snapshot.
+
+    Repeats and known listings go before anything is typed. Row ids go on from the known ones, with gaps
+    between tasks, so numbering takes no pass of its own.
+    """
+    firsts = without_keys(first_per_key(adverts_of(pages), LISTING_KEY, CRAWL_ORDER), known, LISTING_KEY)
+    by_snapshot = usable(typed_adverts(firsts)).hint("rebalance", "city", "snapshot_date")
+    last_id = summarize(known, [], last="greatest(max(row_id), 0)").first().last
+    numbered = derive(
+        by_snapshot.sortWithinPartitions("city", "snapshot_date", "property_id"),
+        row_id=f"{last_id}L + 1 + monotonically_increasing_id()",
+        folder_city="city",
+    )
+    return project(numbered, *SNAPSHOT_COLUMNS)
 
 
 def stored_pages(workspace: Workspace, cities: Sequence[str], since: datetime.date | None = None) -> DataFrame:
@@ -61,17 +79,10 @@ def run_ingestion(
     cities = workspace.inputs.city_rules.choose(cities)
     pages = stored_pages(workspace, cities, since)
     crawl = crawled_snapshots(pages)
-    known = known_listings(workspace, ignoring=crawl)
-
-    adverts = adverts_of(spread(pages))
-    firsts = first_per_key(adverts, LISTING_KEY, CRAWL_ORDER).where("price IS NOT NULL AND area IS NOT NULL")
-    new = without_keys(firsts, known, LISTING_KEY)
-    last_id = summarize(known, [], last="coalesce(max(row_id), 0)").first().last
-    numbered = number_rows(new, ["city", "snapshot_date", "property_id"], into="place")
-    rows = derive(numbered, row_id=f"{last_id}L + 1 + place", folder_city="city")
-    workspace.snapshots.write(project(rows, "row_id", *SNAPSHOT_KEY, *LISTING_COLUMNS), vacated=crawl, is_sorted=True)
+    listings = new_listings(spread(pages), known_listings(workspace, ignoring=crawl))
+    workspace.snapshots.write(listings, replacing=crawl, is_laid_out=True)
 
-    written = workspace.snapshots.table.read().where(in_snapshots(crawl))
+    written = _or_no_listings(workspace, workspace.snapshots.read_stored()).where(in_snapshots(crawl)).drop("file")
     records = dict(_publish_summary(workspace, written, cities).select("city", "records").collect())
     return Ingestion(written, records.get(TOTAL, 0), [city for city in cities if not records[city]])
 
@@ -83,14 +94,16 @@ def summarize_latest_crawl(workspace: Workspace) -> DataFrame:
 
 
 def known_listings(workspace: Workspace, ignoring: Iterable[Snapshot] = ()) -> DataFrame:
-    """The row_id, city and property_id of all archived and stored listings."""
+    """The row_id, city and property_id of all listings but those in some snapshots of batch ingestion."""
     store = workspace.snapshots
-    parts = [] if store.archive is None else [store.archive]
-    if store.table.exists():
-        parts.append(store.table.read().where(f"NOT {in_snapshots(ignoring)}"))
-    nothing = small_table(workspace.spark, [], "row_id bigint, property_id string, city string")
-    ids = (project(part, "row_id", "property_id", city="folder_city") for part in parts)
-    return reduce(DataFrame.union, ids, nothing)
+    layers = (store.read_archive(), store.read_streamed(), store.read_stored())
+    archived, streamed, stored = (_or_no_listings(workspace, rows) for rows in layers)
+    parts = (archived, streamed, stored.where(f"NOT {in_snapshots(ignoring)}"))
+    return reduce(DataFrame.union, (project(part, "row_id", "property_id", city="folder_city") for part in parts))
+
+
+def _or_no_listings(workspace: Workspace, rows: DataFrame | None) -> DataFrame:
+    return small_table(workspace.spark, [], SCHEMAS["raw_listings"]) if rows is None else rows
 
 
 def _publish_summary(workspace: Workspace, snapshots: DataFrame, cities: Sequence[str]) -> DataFrame:

@@ -81,8 +81,8 @@ def _run_unless_current(workspace: Workspace, stage: Stage) -> Outcome:
 
 
 def _stages(workspace: Workspace, settings: Settings) -> list[Stage]:
-    fingerprint = cache(lambda name: workspace.inputs.fingerprint(name) if workspace.inputs.has(name) else None)
-    snapshots = workspace.snapshots.table
+    fingerprint = cache(workspace.inputs.fingerprint)
+    snapshots = workspace.snapshots
 
     def ingest() -> Outcome:
         crawl = crawled_snapshots(stored_pages(workspace, workspace.inputs.city_rules.choose(settings.cities)))
@@ -106,8 +106,11 @@ def _stages(workspace: Workspace, settings: Settings) -> list[Stage]:
     def listing_inputs() -> list:
         return [settings.cities, fingerprint("city_rules"), fingerprint("raw_listings")]
 
+    def ingestion_inputs() -> list:
+        return [*listing_inputs(), fingerprint("result_pages")]
+
     def cleaning_inputs() -> list:
-        return [*listing_inputs(), snapshots.version(), asdict(settings.cleaning)]
+        return [*listing_inputs(), snapshots.folder.fingerprint(), asdict(settings.cleaning)]
 
     def feature_inputs() -> list:
         map_points = settings.features.enrich and fingerprint("map_points")
@@ -117,8 +120,8 @@ def _stages(workspace: Workspace, settings: Settings) -> list[Stage]:
         return [workspace.features.table.version(), asdict(settings.training)]
 
     return [
-        Stage("ingest", ingest, lambda: [*listing_inputs(), fingerprint("result_pages")], snapshots.version),
-        Stage("validate", validate, lambda: [*listing_inputs(), snapshots.version()]),
+        Stage("ingest", ingest, ingestion_inputs, snapshots.stored.fingerprint),
+        Stage("validate", validate, lambda: [*listing_inputs(), snapshots.folder.fingerprint()]),
         Stage("clean", clean, cleaning_inputs, workspace.cleaned.version),
         Stage("featurize", featurize, feature_inputs, workspace.features.table.version),
         Stage("train", train, training_inputs, lambda: workspace.bundles.versions()[-1:]),

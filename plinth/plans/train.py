@@ -4,7 +4,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from plinth.functions.sql import derive, lit, struct, summarize
+from plinth.domain import BUDGET, LUXURY, MIDDLE
+from plinth.errors import MissingDataError
+from plinth.functions.sql import Sql, derive, lit, project, struct, summarize
+from plinth.models.bundles import Bundle
 from plinth.models.ensemble import Ensemble, blend_families, rank_features
 from plinth.models.leak_free import prepare_leak_free
 from plinth.models.tuning import Tuning, tune
@@ -76,12 +79,15 @@ def run_training(workspace: Workspace, settings: TrainingSettings = TrainingSett
         **{name: lit(value) for name, value in facts.items()} | {"n_rows": f"{data.n_rows}L"},
         trials=lit(settings.search.trials),
         weights=struct(**{family: lit(ensemble.weights.get(family, 0.0)) for family in "abc"}),
+        tier_weights=_as_map({tier: float(weight) for tier, weight in data.splitting.tier_weights.items()}),
+        n_cities="int(count(*))",
         city_mapes="map_from_entries(collect_list(struct(city, mape)))",
+        city_rows=_as_map(dict(held_out.where("city IS NOT NULL").groupBy("city").count().collect())),
     )
     reports, importances = workspace.reports, rank_features(workspace.spark, tuning.best_models, data.features)
     side_by_side(
         workspace.spark,
-        lambda: reports.publish(METRICS_REPORT, summary, split_by=["run_id"]),
+        lambda: reports.publish(METRICS_REPORT, summary, split_by="run_id"),
         lambda: reports.publish("model_comparison", comparison),
         lambda: reports.publish("ensemble_by_fold", fold_metrics(held_out)),
         lambda: reports.publish("feature_importance", importances),
@@ -89,6 +95,32 @@ def run_training(workspace: Workspace, settings: TrainingSettings = TrainingSett
     return Training(comparison, version, data.n_rows, outcome.gate)
 
 
+def describe_model(workspace: Workspace, bundle: Bundle) -> DataFrame:
+    """One row per supported city with its held-out error, and what the stored bundle and metrics say of the model."""
+    metrics = workspace.reports.newest_row(METRICS_REPORT, f"run_id = {lit(bundle.version)}")
+    if metrics is None:
+        raise MissingDataError(f"there is no metrics report of version {bundle.version}")
+    families = bundle.manifest["families"]
+    tiers = enumerate((LUXURY, MIDDLE, BUDGET), 1)
+    return project(
+        workspace.inputs.read("city_rules"),
+        "city",
+        "band",
+        city_rows=f"bigint(coalesce({_as_map(metrics.city_rows)}[city], 0))",
+        city_mape=f"bround(double({_as_map(metrics.city_mapes)}[city]), 4)",
+        version=lit(bundle.version),
+        features=lit(",".join(bundle.features)),
+        n_models=lit(sum(family["models"] for family in families.values())),
+        **{f"weight_{name}": lit(families[name]["weight"] if name in families else 0.0) for name in "abc"},
+        n_rows=f"{metrics.n_rows}L",
+        n_features=lit(metrics.n_features),
+        n_cities=lit(metrics.n_cities),
+        **{name: f"bround(double({lit(metrics[name])}), 4)" for name in ("cv_mape", "cv_r2", "gain")},
+        gate=lit(metrics.gate),
+        **{f"tier_{number}_weight": lit(metrics.tier_weights.get(tier, 1.0)) for number, tier in tiers},
+    )
+
+
 def run_tuning(workspace: Workspace, data: TrainingSet, settings: TrainingSettings) -> Tuning:
     """Search the first family's settings and report the best."""
     tuning = tune(data, settings.log_loss, settings.search)
@@ -118,3 +150,8 @@ def run_leak_free_evaluation(workspace: Workspace, settings: TrainingSettings =
     """Cross-validate the second family with features that know no held-out price."""
     data = training_set(workspace, replace(settings, leak_free=True))
     return cross_validate(workspace, data, "leak_free", settings.squared_loss)
+
+
+def _as_map(numbers: dict[str, float]) -> Sql:
+    entries = ", ".join(f"{lit(name)}, {lit(number)}" for name, number in sorted(numbers.items()))
+    return f"map({entries})" if numbers else "cast(map() AS MAP<STRING, DOUBLE>)"

@@ -2,13 +2,19 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from plinth.operators.checks import FAIL, all_checks, city_verdicts, run_checks
+from plinth.functions.sql import derive, lit
+from plinth.operators.checks import FAIL, REQUIRED_COLUMNS, all_checks, run_checks, snapshot_verdicts
 from plinth.plans.workspace import Workspace
+from plinth.sources.rules import CityRules
+from plinth.sources.schemas import LISTING_COLUMNS
 from plinth.sources.scratch import settle
-from plinth.sources.snapshots import newest_snapshots
+from plinth.sources.snapshots import Snapshot, SnapshotStore, newest_dates
+
+_COUNTS = ("passed", "warnings", "failures", "problems", "overall")
 
 
 @dataclass(frozen=True)
@@ -20,12 +26,31 @@ class Validation:
 
 
 def run_validation(workspace: Workspace, cities: Iterable[str] | None = None) -> Validation:
-    """Run every check and write a report per city. A failing city does not stop the others."""
+    """Run every check that a snapshot's own columns allow, and write a report per city, failing or not."""
     rules = workspace.inputs.city_rules
     cities = rules.choose(cities)
-    listings = newest_snapshots(workspace.snapshots.read(), cities)
-    verdicts = settle(city_verdicts(run_checks(listings, all_checks(listings, rules)), cities))
-    workspace.reports.publish("validation", verdicts, split_by=["city"])
+    newest = newest_dates(workspace.snapshots.read(), cities).items()
+    results = (run_checks(table, all_checks(table, rules)) for table in _tables(workspace.snapshots, newest))
+    verdicts = settle(snapshot_verdicts(reduce(DataFrame.unionByName, results), cities))
+    workspace.reports.publish("validation", verdicts, split_by="city")
     per_city = verdicts.select("city", "n_rows", "overall").collect()
     failed = sorted(row.city for row in per_city if row.overall == FAIL)
     return Validation(verdicts, sum(row.n_rows for row in per_city), failed)
+
+
+def judge_all_snapshots(store: SnapshotStore, rules: CityRules) -> DataFrame:
+    """The verdict on every snapshot, with how many listing columns it has and which required ones it lacks."""
+
+    def judge(table: DataFrame) -> DataFrame:
+        return derive(
+            snapshot_verdicts(run_checks(table, all_checks(table, rules))),
+            n_cols=lit(len(set(LISTING_COLUMNS) & set(table.columns))),
+            missing=lit(",".join(sorted(set(REQUIRED_COLUMNS) - set(table.columns)))),
+        )
+
+    verdicts = reduce(DataFrame.unionByName, map(judge, _tables(store)))
+    return verdicts.select("city", "snapshot_date", "n_rows", "n_cols", "missing", *_COUNTS)
+
+
+def _tables(store: SnapshotStore, wanted: Iterable[Snapshot] | None = None) -> list[DataFrame]:
+    return store.read_by_columns(wanted) or [store.read().limit(0)]

@@ -36,8 +36,7 @@ class Workspace:
     @cached_property
     def snapshots(self) -> SnapshotStore:
         """The ingested snapshots, on top of those in the input table raw_listings if there is one."""
-        archive = self.inputs.read_as_stored("raw_listings") if self.inputs.has("raw_listings") else None
-        return SnapshotStore(self.folder / "snapshots", archive)
+        return SnapshotStore(self.folder / "snapshots", self.inputs.location("raw_listings"))
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.folder / name, partition_by)

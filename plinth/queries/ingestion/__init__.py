@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.domain import LISTING_KEY
-from plinth.functions import json_values as js
-from plinth.functions.sql import derive, project
+from plinth.functions.sql import project
 from plinth.operators import pages, records
 from plinth.operators.cards import CARD_FIELDS
 from plinth.operators.ordering import first_per_key, without_keys
@@ -34,17 +33,7 @@ def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_embedded_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The records embedded as JSON in the stored pages."""
-    stored = pages.distinct_pages(spread(Inputs(spark, folder).read("result_pages"), "page_id"))
-    return project(
-        derive(pages.embedded_records(stored), facts=js.members("record", ["id", "priceD"])),
-        "page_id",
-        "pos",
-        "city",
-        "origin",
-        listing_id=js.as_text("facts.id"),
-        price_text=js.as_text("facts.priceD"),
-        record="to_json(record)",
-    )
+    return pages.embedded_listings(spread(Inputs(spark, folder).read("result_pages")))
 
 
 def extract_listing_cards(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.functions.sql import project
 from plinth.models import shapley
-from plinth.models.ensemble import Ensemble
-from plinth.models.validation import TrainingSet
 from plinth.operators import requests, service
 from plinth.plans import serve
 from plinth.plans.workspace import Workspace
 from plinth.queries.upstream import after_featurizing, stored_bundle, stored_encodings
-from plinth.settings import QUICK_TRAINING, TrainingSettings
+from plinth.settings import FULL_TRAINING, TrainingSettings
 from plinth.sources.inputs import Inputs
 
 
@@ -46,22 +44,33 @@ def recommend_listings(spark: SparkSession, folder: str) -> DataFrame:
     return serve.run_recommending(after_featurizing(spark, folder))
 
 
-def score_requests(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def score_requests(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Every price request with its verdict and, if valid, a price and band from a stored ensemble."""
     workspace = after_featurizing(spark, folder)
     return serve.run_scoring(workspace, stored_bundle(workspace, settings)).drop("model_version")
 
 
-def shapley_values(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def shapley_values(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """For every request that asks for an explanation, what each feature adds to its log price."""
     return shapley.per_feature(*_attributions(spark, folder, settings))
 
 
-def top_price_drivers(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def top_price_drivers(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """For every request that asks for an explanation, the three features that moved its price most."""
     return shapley.top_drivers(*_attributions(spark, folder, settings))
 
 
+def answer_price_requests(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
+    """Every price request with its faults, or with its price, its band and, if it asks, the three main drivers."""
+    workspace = after_featurizing(spark, folder)
+    return serve.run_answering(workspace, stored_bundle(workspace, settings))
+
+
+def monitor_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and feature, the population stability index of the price requests against the training listings."""
+    return serve.run_drift_monitor(after_featurizing(spark, folder))
+
+
 def prediction_log_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions served and the mean latency of the latest hundred, per model version and overall."""
     return service.served_and_recent_latency(service.distinct_lines(Inputs(spark, folder).read("prediction_log")))
@@ -81,9 +90,6 @@ def _verdict_first(checked: DataFrame) -> DataFrame:
 
 
 def _attributions(spark: SparkSession, folder: str, settings: TrainingSettings) -> tuple[DataFrame, tuple[str, ...]]:
-    """Only one model of the ensemble is explained, so the bundle made here holds just that one."""
     workspace = after_featurizing(spark, folder)
-    stored, (family, fold) = workspace.features.read(), shapley.EXPLAINED_MODEL
-    model = settings.families[family].fit(TrainingSet.prepare(stored.table, stored.names, settings.splitting), fold)
-    workspace.bundles.save(Ensemble(stored.names, {family: [model]}, {family: 1.0}), stored.encodings)
-    return serve.explain_requests(workspace, workspace.bundles.load()), stored.names
+    bundle = stored_bundle(workspace, settings)
+    return serve.explain_requests(workspace, bundle), bundle.features

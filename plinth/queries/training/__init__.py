@@ -1,7 +1,6 @@
 """Training the price models.
 
-These queries default to the quick settings: few, small trees. Pass `TrainingSettings()` for
-full-size models, which is also what the `train` command uses.
+These queries fit full-size models. For a first look, pass `plinth.settings.QUICK_TRAINING`.
 """
 
 from functools import partial, reduce
@@ -20,7 +19,7 @@ from plinth.plans.refresh import run_refresh
 from plinth.plans.workspace import Workspace
 from plinth.queries.upstream import after_featurizing
 from plinth.session import side_by_side
-from plinth.settings import QUICK_TRAINING, Settings, TrainingSettings
+from plinth.settings import FULL_TRAINING, Settings, TrainingSettings
 from plinth.sources.inputs import Inputs
 
 
@@ -34,33 +33,33 @@ def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     return stratify(with_plausible_target(Inputs(spark, folder).listings()))
 
 
-def ridge_baseline(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def ridge_baseline(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Held-out predictions of the linear baseline."""
     return _held_out(spark, folder, settings, "ridge")
 
 
-def boost_log_loss(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def boost_log_loss(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Held-out predictions of the first family: boosted trees with squared-log loss."""
     return _held_out(spark, folder, settings, "log_loss")
 
 
-def boost_squared_loss(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def boost_squared_loss(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Held-out predictions of the second family: boosted trees with squared loss."""
     return _held_out(spark, folder, settings, "squared_loss")
 
 
-def boost_percentage_loss(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def boost_percentage_loss(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Held-out predictions of the third family: boosted trees with percentage loss and early stopping."""
     return _held_out(spark, folder, settings, "percentage_loss")
 
 
-def tune_hyperparameters(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def tune_hyperparameters(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """The settings tried for the first family, with their cross-validated errors."""
     workspace = after_featurizing(spark, folder)
     return train.run_tuning(workspace, train.training_set(workspace, settings), settings).trials
 
 
-def train_ensemble(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def train_ensemble(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Held-out predictions of the three families, and their blend with searched weights."""
     workspace = after_featurizing(spark, folder)
     ensemble, held_out = train.fit_ensemble(workspace, train.training_set(workspace, settings), settings)
@@ -69,21 +68,21 @@ def train_ensemble(spark: SparkSession, folder: str, settings: TrainingSettings
     return project(held_out, "row_id", "fold", TARGET, *members, "prediction")
 
 
-def feature_importance(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """The features ranked by how much the first family relies on them."""
     workspace = after_featurizing(spark, folder)
     models = fit_folds(train.training_set(workspace, settings), {"a": settings.log_loss})["a"]
     return workspace.reports.publish("feature_importance", rank_features(spark, models, FEATURES))
 
 
-def leak_free_evaluation(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def leak_free_evaluation(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Held-out predictions from features that know nothing of the held-out prices."""
     held_out = train.run_leak_free_evaluation(after_featurizing(spark, folder), settings)
     rebuilt = ("city_tier_num", "city_encoded", "locality_encoded")
     return project(held_out, "row_id", "fold", *rebuilt, TARGET, "prediction")
 
 
-def model_bundle(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def model_bundle(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """Two saved versions of one ensemble, described as loaded, with how far their predictions moved."""
     workspace = after_featurizing(spark, folder)
     data = train.training_set(workspace, settings)
@@ -99,12 +98,18 @@ def model_bundle(spark: SparkSession, folder: str, settings: TrainingSettings =
     return reduce(DataFrame.union, side_by_side(spark, *(partial(describe, version) for version in versions)))
 
 
-def train_and_gate(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def train_and_gate(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """All models compared on shared folds. The ensemble's gate decides the release."""
     return train.run_training(after_featurizing(spark, folder), settings).comparison
 
 
-def refresh_all_stages(spark: SparkSession, folder: str, settings: TrainingSettings = QUICK_TRAINING) -> DataFrame:
+def model_report(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
+    """A newly trained model as its stored bundle and metrics describe it, with a row per supported city."""
+    workspace = after_featurizing(spark, folder)
+    return train.describe_model(workspace, workspace.bundles.load(train.run_training(workspace, settings).version))
+
+
+def refresh_all_stages(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """The outcome of each stage of a full refresh, from ingestion to training."""
     return run_refresh(Workspace.scratch(spark, folder), Settings(training=settings)).stages
 

@@ -31,7 +31,7 @@ def after_featurizing(spark: SparkSession, folder: str) -> Workspace:
 def stored_encodings(workspace: Workspace) -> tuple[Encodings, list[str]]:
     """Store and read back the encodings and the feature order, which is all that a request needs."""
     encodings = Encodings.fit(with_locality_key(plan_cleaning(workspace).cleaned()))
-    store = workspace.features.encodings
+    store = workspace.table("encodings")
     store.replace(encodings.table, {"feature_list": FEATURES})
     return Encodings(store.read()), store.notes()["feature_list"]
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 JOB_OPTIONS = {
     # Joins to tables too large to broadcast leave hot keys to adaptive execution, even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A summary of a few rows is cached while it is measured, and should not keep a partition per shuffle task.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Otherwise one repeated key would make all the JSON of its page unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -21,6 +23,11 @@ SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates more classes than the default cache holds, and a recompiled class starts cold again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every id, which on the executors' heaps would not fit for long.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     **JOB_OPTIONS,
 }
 

@@ -10,6 +10,7 @@ from plinth.models.boosting import Boosting, Loss
 from plinth.models.ridge import Ridge
 from plinth.models.tuning import Search
 from plinth.models.validation import Splitting
+from plinth.operators.drift import Drift
 from plinth.operators.encoding import SMOOTHING
 from plinth.operators.metrics import Gate
 from plinth.operators.segments import IQR_MULTIPLIER
@@ -72,9 +73,11 @@ class Settings:
     cleaning: CleaningSettings = CleaningSettings()
     features: FeatureSettings = FeatureSettings()
     training: TrainingSettings = field(default_factory=TrainingSettings)
+    drift: Drift = Drift()
 
 
-QUICK_TRAINING = TrainingSettings().quick()
+FULL_TRAINING = TrainingSettings()
+QUICK_TRAINING = FULL_TRAINING.quick()
 
 
 def load_settings(path: str, base: Settings = Settings()) -> Settings:

@@ -30,19 +30,15 @@ class FeatureStore:
     """The features in a folder. Reading them before they are written is an error."""
 
     def __init__(self, folder: Folder):
-        self.table = Table(folder / "table")
-        self.encodings = Table(folder / "encodings")
+        self.table = Table(folder)
 
     def write(self, table: DataFrame, names: Sequence[str] | None, encodings: DataFrame, **notes: object) -> None:
-        """Replace all three parts. The table's commit names the other two, so they change as one."""
-        self.encodings.replace(encodings)
-        self.table.replace(table, {**notes, "feature_list": names, "encodings_version": self.encodings.version()})
+        """Replace all three parts as one."""
+        self.table.replace(table, {**notes, "feature_list": names}, encodings=encodings)
 
     def read(self) -> StoredFeatures:
-        version = self.table.version()
-        table, notes = self.table.read(version), self.table.notes(version)
-        names = usable_features(table, notes["feature_list"])
-        return StoredFeatures(table, names, self.encodings.read(notes["encodings_version"]), notes)
+        table, notes = self.table.read(), self.table.notes()
+        return StoredFeatures(table, usable_features(table, notes["feature_list"]), self.table.read("encodings"), notes)
 
 
 def usable_features(table: DataFrame, listed: Sequence[str] | None) -> tuple[str, ...]:

@@ -1,12 +1,13 @@
 """Folders and small metadata files on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from plinth.errors import ConflictError
 
@@ -24,10 +25,24 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def pattern(self) -> str:
+        """A file pattern that matches just this path, whatever characters it has."""
+        parent, _, name = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path).rpartition("/")
+        return f"{parent}/{{{name.replace(',', r'\,')}}}"
+
     def exists(self) -> bool:
         system, path = self._locate()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._locate()
+        return system.getFileStatus(path).isFile()
+
+    def create(self) -> None:
+        system, path = self._locate()
+        system.mkdirs(path)
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder is absent."""
         system, path = self._locate()
@@ -41,6 +56,14 @@ class Folder:
         system, path = self._locate()
         return system.getContentSummary(path).getLength()
 
+    def fingerprint(self) -> str | None:
+        """A text that changes when the files in or below the folder do. Only their listing is read."""
+        if not self.exists():
+            return None
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        each = "xxhash64(_metadata.file_name, length, modificationTime)"
+        return files.selectExpr(f"concat_ws(':', count(*), bit_xor({each}))").first()[0]
+
     def read_json(self, name: str) -> dict:
         system, path = (self / name)._locate()
         with closing(system.open(path)) as stream:
@@ -67,11 +90,11 @@ class Folder:
     def temporary_subfolder(self) -> Iterator["Folder"]:
         """Make a subfolder with a new random name, and remove it at the end of a block."""
         folder = self / uuid.uuid4().hex
-        system, path = folder._locate()
-        system.mkdirs(path)
+        folder.create()
         try:
             yield folder
         finally:
+            system, path = folder._locate()
             system.delete(path, True)
 
     def _locate(self):
@@ -79,6 +102,11 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def replace_partitions(frame: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that replaces the partitions that the frame has rows for, once all its tasks have succeeded."""
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal the rows of a Parquet scan out to all cores, if its files cannot be split that far.
 

@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.errors import MissingDataError
-from plinth.functions.sql import summarize
 from plinth.session import adopt
 from plinth.sources.files import Folder
 from plinth.sources.rules import AmenityRule, CityRules, read_amenity_rules
@@ -22,25 +21,25 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._existing(name).path)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns its files have, for jobs that check or repair them."""
-        return self.spark.read.option("mergeSchema", True).parquet(self._location(name).path)
+        return self.spark.read.option("mergeSchema", True).parquet(self._existing(name).path)
 
     def listings(self) -> DataFrame:
         """The rows of all snapshots, under their folder's city and without NaN or infinities."""
         return as_listings(self.read("raw_listings"))
 
+    def location(self, name: str) -> Folder:
+        return self.folder / f"{name}.parquet"
+
     def has(self, name: str) -> bool:
-        return (self.folder / f"{name}.parquet").exists()
+        return self.location(name).exists()
 
-    def fingerprint(self, name: str) -> str:
-        """A text that changes when a table's files do. Only their listing is read."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self._location(name).path)
-        digest = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
-        return summarize(files, [], digest=digest).first().digest
+    def fingerprint(self, name: str) -> str | None:
+        """A text that changes when a table's files do; None if there is no such table."""
+        return self.location(name).fingerprint()
 
     @cached_property
     def city_rules(self) -> CityRules:
@@ -50,7 +49,7 @@ class Inputs:
     def amenity_rules(self) -> list[AmenityRule]:
         return read_amenity_rules(self.read("amenity_rules"))
 
-    def _location(self, name: str) -> Folder:
+    def _existing(self, name: str) -> Folder:
         if not self.has(name):
             raise MissingDataError(f"there is no input table {name}.parquet in {self.folder.path}")
-        return self.folder / f"{name}.parquet"
+        return self.location(name)

@@ -2,20 +2,28 @@
 
 import datetime
 import re
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from plinth.errors import MissingDataError, SettingsError
-from plinth.functions.sql import derive, lit
+from plinth.functions.sql import Sql, derive, ident, lit
 from plinth.session import side_by_side
-from plinth.sources.files import Folder
-from plinth.sources.tables import Table
+from plinth.sources.files import Folder, replace_partitions
 
 # Names become folder names, so they hold nothing that could lead out of the report folder.
 _VALID_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
+# JSON files would otherwise lose microseconds and leave null fields out. Their types lie in a file beside them.
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+_SCHEMA = "_schema.json"
+
+# The one part of a report that is not split.
+_WHOLE = "all"
+
 
 class ReportStore:
     """Reports in a folder. New ones are filed under `run_date`, by default today in UTC."""
@@ -24,16 +32,22 @@ class ReportStore:
         self.folder = folder
         self.run_date = run_date or datetime.datetime.now(datetime.UTC).date()
 
-    def publish(self, name: str, report: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, report: DataFrame, split_by: str | None = None) -> DataFrame:
         """Store a report, replacing only the one of the same name and date, and return it as stored.
 
-        With `split_by`, each value of those columns gets a report of its own, replaced on its own.
+        With `split_by`, each value of that column gets a report of its own, replaced on its own.
         """
-        dated = derive(report, run_date=lit(self.run_date))
-        vacated = [] if split_by else [(self.run_date,)]
-        dates = sorted(map(str, {*self.dates(name), self.run_date}))
-        self._table(name, split_by).replace_partitions(dated, vacated, {"dates": dates})
-        return self.read(name, self.run_date).drop("run_date")
+        report, day = report.drop("run_date"), self._day(name, self.run_date)
+        filed = derive(report, run_date=lit(self.run_date), report_part=ident(split_by) if split_by else lit(_WHOLE))
+        replace_partitions(filed, "run_date", "report_part").options(**_JSON_OPTIONS).json(self._report(name).path)
+        whole = day / f"report_part={_WHOLE}"
+        # Spark replaces no partition for a report without rows.
+        if not split_by and (not whole.exists() or (whole / _SCHEMA).exists()):
+            report.limit(0).write.json(whole.path, mode="overwrite")
+        for part in (day / part for part in day.names()):
+            if not (part / _SCHEMA).exists():
+                part.create_json(_SCHEMA, report.schema.jsonValue())
+        return self._rows(name, self.run_date) if day.names() else report.limit(0)
 
     def publish_all(self, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Compute and publish several reports at once."""
@@ -45,28 +59,41 @@ class ReportStore:
 
     def names(self) -> list[str]:
         found = filter(_VALID_NAME.fullmatch, self.folder.names())
-        return [name for name in found if self._table(name).exists()]
+        return [name for name in found if self.dates(name)]
 
     def dates(self, name: str) -> list[datetime.date]:
         """The dates for which a report was published, oldest first."""
-        table = self._table(name)
-        days = table.notes()["dates"] if table.exists() else []
-        return [datetime.date.fromisoformat(day) for day in days]
+        return [datetime.date.fromisoformat(day.partition("=")[2]) for day in self._report(name).names()]
 
     def read(self, name: str, run_date: datetime.date | None = None) -> DataFrame:
         """The rows of a report with their `run_date`; by default those of its newest date."""
-        rows, dates = self.read_all_dates(name), self.dates(name)
+        if not (dates := self.dates(name)):
+            raise MissingDataError(f"there is no report {name!r}; available are {self.names()}")
         if run_date and run_date not in dates:
             raise MissingDataError(f"there is no report {name!r} of {run_date}; its newest is of {dates[-1]}")
-        return rows.where(f"run_date = {lit(run_date or dates[-1])}")
-
-    def read_all_dates(self, name: str) -> DataFrame:
-        table = self._table(name)
-        if not table.exists():
-            raise MissingDataError(f"there is no report {name!r}; available are {self.names()}")
-        return table.read()
-
-    def _table(self, name: str, split_by: Sequence[str] = ()) -> Table:
+        return derive(self._rows(name, run_date or dates[-1]), run_date=lit(run_date or dates[-1]))
+
+    def newest_row(self, name: str, condition: Sql) -> Row | None:
+        """A row that meets the condition, from the latest date that has one."""
+        found = (self.read(name, day).where(condition).first() for day in reversed(self.dates(name)))
+        return next(filter(None, found), None)
+
+    def _rows(self, name: str, run_date: datetime.date) -> DataFrame:
+        """The parts of a split report need not have the same columns."""
+        day, paths_by_schema = self._day(name, run_date), defaultdict(list)
+        for part in (day / part for part in day.names()):
+            if (part / _SCHEMA).exists():
+                paths_by_schema[StructType.fromJson(part.read_json(_SCHEMA))].append(part.pattern)
+        if not paths_by_schema:
+            raise MissingDataError(f"the report {name!r} of {run_date} was not finished")
+        read = self.folder.spark.read.options(**_JSON_OPTIONS).json
+        parts = [read(paths, schema) for schema, paths in paths_by_schema.items()]
+        return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+
+    def _day(self, name: str, run_date: datetime.date) -> Folder:
+        return self._report(name) / f"run_date={run_date}"
+
+    def _report(self, name: str) -> Folder:
         if not _VALID_NAME.fullmatch(name):
             raise SettingsError(f"{name!r} is not a report name: use letters, digits, '_' and '-'")
-        return Table(self.folder / name, ["run_date", *split_by], "json")
+        return self.folder / name

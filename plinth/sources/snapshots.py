@@ -4,48 +4,106 @@ import datetime
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from plinth.domain import CRAWL_ORDER
 from plinth.errors import MissingDataError
 from plinth.functions.numbers import finite
-from plinth.functions.sql import Sql, any_of, derive, ident, one_of, summarize
-from plinth.sources.files import Folder
-from plinth.sources.tables import Table
+from plinth.functions.sql import Sql, any_of, derive, ident, one_of, project, summarize
+from plinth.session import side_by_side
+from plinth.sources.files import Folder, replace_partitions
+from plinth.sources.schemas import LISTING_COLUMNS
+from plinth.sources.scratch import settle
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_KEY = ("folder_city", "snapshot_date")
+SNAPSHOT_COLUMNS = ("row_id", *SNAPSHOT_KEY, *LISTING_COLUMNS)
 
 type Snapshot = tuple[str, datetime.date]
 
 
 class SnapshotStore:
-    """The snapshots in a folder, on top of an optional read-only `archive` of earlier crawls.
+    """The snapshots that batch jobs and streams have written to a folder, on top of a read-only `archive`.
 
-    The archive is never copied. A stored snapshot hides the archive's of the same city and date.
+    The archive is never copied. A snapshot in the folder hides the archive's of the same city and date.
     """
 
-    def __init__(self, folder: Folder, archive: DataFrame | None = None):
-        self.table = Table(folder, SNAPSHOT_KEY)
-        self.archive = archive
+    def __init__(self, folder: Folder, archive: Folder | None = None):
+        self.folder = folder
+        self.stored = folder / "stored"
+        self.archive = archive if archive and archive.exists() else None
+        self._streamed = folder / "streamed"
 
-    def write(self, listings: DataFrame, vacated: Iterable[Snapshot] = (), is_sorted: bool = False) -> None:
-        """Replace the snapshots that `listings` has rows for, and the `vacated` ones.
+    def write(self, listings: DataFrame, replacing: Sequence[Snapshot] = (), is_laid_out: bool = False) -> None:
+        """Replace the snapshots that `listings` has rows for, and those in `replacing` even if it has none.
 
-        Rows that are not sorted by snapshot yet are rebalanced, which gives a small snapshot one file
-        and splits a large one over many tasks.
+        Unless the caller has done so, rows are rebalanced, which gives a small snapshot one file and splits
+        a large one over many tasks.
         """
-        self.table.replace_partitions(listings if is_sorted else listings.hint("rebalance", *SNAPSHOT_KEY), vacated)
+        earlier = self._first_files(replacing)
+        rows = listings if is_laid_out else listings.hint("rebalance", *SNAPSHOT_KEY)
+        replace_partitions(rows, *SNAPSHOT_KEY).parquet(self.stored.path)
+        for outdated in (file for file in earlier if Folder(self.folder.spark, file).exists()):
+            listings.drop(*SNAPSHOT_KEY).limit(0).write.parquet(outdated.rpartition("/")[0], mode="overwrite")
+
+    def add_streamed(self, adverts: DataFrame, batch: int) -> None:
+        """Store the typed adverts that a batch found to be the earliest of their listings. A replay replaces them."""
+        # Negative, to differ from the ids of batch jobs, and made of the numbers of the batch, the task and the row.
+        place = f"shiftleft(bigint(spark_partition_id()), 25) + monotonically_increasing_id() % {2**33}"
+        rows = derive(adverts, row_id=f"-1 - {batch << 40}L - ({place})", folder_city="city", batch=f"{batch}L")
+        replace_partitions(rows, "snapshot_date", "batch").parquet(self._streamed.path)
+
+    def batch_folders(self) -> list[Folder]:
+        """Where the snapshots lie that were not streamed."""
+        return [self.archive, self.stored] if self.archive else [self.stored]
 
     def read(self) -> DataFrame:
-        if self.archive is None:
-            return self.table.read()
-        hidden = [(city, datetime.date.fromisoformat(day)) for city, day in self.table.partitions()]
-        if not hidden:
-            return self.archive
-        visible = self.archive.where(f"NOT {in_snapshots(hidden)}")
-        return visible.unionByName(self.table.read(), allowMissingColumns=True)
+        """All snapshots as one table, with every column that any of them has."""
+        layers = self._visible_layers().values()
+        return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), layers).drop("file")
+
+    def read_archive(self) -> DataFrame | None:
+        """Everything in the archive, hidden or not, with the `file` of each row."""
+        return derive(_merged(self.archive), file="_metadata.file_path") if self.archive else None
+
+    def read_stored(self) -> DataFrame | None:
+        """What batch jobs have written, with the `file` of each row."""
+        if not self.stored.names():
+            return None
+        # Left to itself, Spark would take a city named 007 for a number and one named '' for null.
+        fields = [field for field in _merged(self.stored).schema if field.name not in SNAPSHOT_KEY]
+        schema = StructType(fields).add("folder_city", "string").add("snapshot_date", "date")
+        rows = self.folder.spark.read.schema(schema).parquet(self.stored.path)
+        return derive(rows, file="_metadata.file_path", folder_city="coalesce(folder_city, '')")
+
+    def read_streamed(self) -> DataFrame | None:
+        """The listings whose earliest streamed advert has a price and an area.
+
+        Few adverts are ever displaced by an earlier one. They are found from the key columns alone.
+        """
+        if not self._streamed.names():
+            return None
+        key, place = ["folder_city", "property_id"], f"struct({', '.join(CRAWL_ORDER)}, batch)"
+        adverts = self.folder.spark.read.parquet(self._streamed.path)
+        contested = settle(summarize(adverts, key, earliest=f"min({place})", rivals="count(*)").where("rivals > 1"))
+        standing = adverts.join(contested, key, "left").where(f"earliest IS NULL OR earliest = {place}")
+        return project(standing.where("price IS NOT NULL AND area IS NOT NULL"), *SNAPSHOT_COLUMNS)
+
+    def read_by_columns(self, wanted: Iterable[Snapshot] | None = None) -> list[DataFrame]:
+        """Some or all snapshots, in one table per set of columns that a snapshot's own files have."""
+        condition, held = "true" if wanted is None else in_snapshots(wanted), defaultdict(set)
+        for folder, rows in self._visible_layers().items():
+            for snapshot, columns in _own_columns(folder, rows.where(condition)).items():
+                held[snapshot] |= columns
+        alike, everything = defaultdict(list), self.read()
+        for snapshot, columns in sorted(held.items()):
+            alike[tuple(name for name in everything.columns if name in columns)].append(snapshot)
+        return [project(everything.where(in_snapshots(group)), *columns) for columns, group in alike.items()]
 
     def inventory(self) -> DataFrame:
         """One row per snapshot, with its rows, its distinct listings and its range of row ids."""
@@ -58,6 +116,23 @@ class SnapshotStore:
             last_row_id="max(row_id)",
         )
 
+    def _first_files(self, snapshots: Sequence[Snapshot]) -> list[str]:
+        """One file of each of the snapshots that is stored."""
+        if not snapshots or (stored := self.read_stored()) is None:
+            return []
+        files = summarize(stored.where(in_snapshots(snapshots)), SNAPSHOT_KEY, file="min(file)")
+        return [unquote(row.file) for row in files.collect()]
+
+    def _visible_layers(self) -> dict[Folder, DataFrame]:
+        own = {self.stored: self.read_stored(), self._streamed: self.read_streamed()}
+        own = {folder: rows for folder, rows in own.items() if rows is not None}
+        if not self.archive:
+            if not own:
+                raise MissingDataError(f"there are no snapshots in {self.folder.path}")
+            return own
+        hidden = {tuple(key) for rows in own.values() for key in rows.select(*SNAPSHOT_KEY).distinct().collect()}
+        return {self.archive: self.read_archive().where(f"NOT {in_snapshots(hidden)}"), **own}
+
 
 def in_snapshots(snapshots: Iterable[Snapshot], city: Sql = "folder_city") -> Sql:
     """A filter for the given snapshots that prunes partitions and Parquet row groups."""
@@ -101,3 +176,22 @@ def as_listings(snapshots: DataFrame) -> DataFrame:
     """Trust the folder's city over the row's own, and turn NaN and infinities into null."""
     doubles = {name: finite(ident(name)) for name, kind in snapshots.dtypes if kind == "double"}
     return derive(snapshots, city="folder_city", **doubles).drop("folder_city")
+
+
+def _merged(folder: Folder, *files: str, **options: object) -> DataFrame:
+    return folder.spark.read.options(mergeSchema=True, **options).parquet(*(files or [folder.path]))
+
+
+def _own_columns(folder: Folder, rows: DataFrame) -> dict[Snapshot, set[str]]:
+    """Per snapshot of a folder's rows, their columns less those that only other files have."""
+    files = "sort_array(collect_set(file))" if "file" in rows.columns else "array()"
+    files_of = {(city, day): tuple(own) for city, day, own in summarize(rows, SNAPSHOT_KEY, files=files).collect()}
+    distinct = list({own for own in files_of.values() if own})
+
+    def columns_of(*uris: str) -> set[str]:
+        paths = (Folder(folder.spark, unquote(uri)).pattern for uri in uris)
+        return set(_merged(folder, *paths, recursiveFileLookup=True).columns)
+
+    anywhere, *found = side_by_side(folder.spark, columns_of, *(partial(columns_of, *own) for own in distinct))
+    lacking = {own: anywhere - columns for own, columns in zip(distinct, found)}
+    return {snapshot: set(rows.columns) - lacking.get(own, set()) for snapshot, own in files_of.items()}

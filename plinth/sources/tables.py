@@ -1,163 +1,66 @@
 """Output tables that change all at once.
 
-Spark's overwrite mode deletes the old files before the new ones are complete, so a job stopped
-midway loses data, and a job cannot rewrite what it reads. Here every write goes to a new folder,
-and a small commit file then names the folders that make up the table:
-
-    commits/00000002.json
-    write=1-3fa9c2d1/folder_city=pune/snapshot_date=2025-03-04/part-*.parquet
-    write=2-77b01e5a/folder_city=pune/snapshot_date=2025-03-18/part-*.parquet
-
-Readers follow the newest commit and never see half-written output. Nothing is ever deleted:
-`unused_folders` tells a retention job what it may remove. A table has one writer at a time.
+Spark's overwrite mode clears a folder before the new files are complete, so a job stopped midway would
+lose the table. A table therefore has two folders, which are overwritten in turn. A small file, written
+last, marks a folder as complete, and readers take the one with the higher number. A table has one writer
+at a time, and a frame read from it stays valid until the second write after that.
 """
 
-import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from plinth.errors import ConflictError, MissingDataError
-from plinth.functions.sql import ident, project
+from plinth.errors import MissingDataError
 from plinth.sources.files import Folder
 
-# JSON files would otherwise lose microseconds and leave null fields out.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
-}
-
-# A partition that lies in this many folders is rewritten as one by the next append.
-MAX_PIECES = 64
-
-# The folder name that Spark gives to a null or empty partition value. It is read back as ''.
-_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SLOTS = ("even", "odd")
+_ROWS = "rows"
+_MARKER = "_complete.json"
 
 
 class Table:
-    """The table in a folder. It need not have been written yet."""
+    """The Parquet table in a folder. It need not have been written yet."""
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder = folder
         self.partition_by = list(partition_by)
-        self.file_format = file_format
-        self._commits = folder / "commits"
 
     def version(self) -> int:
-        """The number of the newest commit; 0 before the first."""
-        return max((int(name.partition(".")[0]) for name in self._commits.names()), default=0)
+        """How often the table has been written."""
+        return max((marker["version"] for marker in self._markers()), default=0)
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def notes(self, version: int | None = None) -> dict:
-        """What the writer recorded with a version."""
-        return self._commit(version)["notes"]
-
-    def partitions(self) -> list[tuple[str, ...]]:
-        """The stored combinations of partition values, as text."""
-        return sorted(self._pieces())
-
-    def read(self, version: int | None = None, partitions: Iterable[Sequence] | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not affect the frame.
-
-        With `partitions`, the files of all others are not even listed.
-        """
-        commit = self._commit(version)
-        wanted = None if partitions is None else _as_text(partitions)
-        parts = [part for part in commit["parts"] if wanted is None or _partition_of(part) in wanted]
-        schema = StructType.fromJson(commit["schema"])
-        reader = self.folder.spark.read.schema(schema).format(self.file_format)
-        reader = reader.options(**_FORMAT_OPTIONS[self.file_format])
-        if not parts:
-            return reader.load([])
-        paths = [(self.folder / part).path for part in parts]
-        columns = {name: ident(name) for name in schema.names}
-        for name in self.partition_by:
-            if schema[name].dataType == StringType():
-                columns[name] = f"coalesce({ident(name)}, '')"
-        return project(reader.option("basePath", self.folder.path).load(paths), **columns)
-
-    def replace(self, frame: DataFrame, notes: dict | None = None) -> None:
-        """Make `frame` the whole table."""
-        self._write(frame, notes, keeps=lambda values, written: False)
-
-    def append(self, frame: DataFrame, vacated: Iterable[Sequence] = ()) -> None:
-        """Add rows. The partitions listed in `vacated` lose their earlier rows in the same commit."""
-        gone = _as_text(vacated)
-        if scattered := {values for values, pieces in self._pieces().items() if pieces >= MAX_PIECES} - gone:
-            frame = frame.unionByName(self.read(partitions=scattered), allowMissingColumns=True)
-        self._write(frame, None, keeps=lambda values, written: not (values in gone or values in scattered))
-
-    def replace_partitions(
-        self, frame: DataFrame, vacated: Iterable[Sequence] = (), notes: dict | None = None
-    ) -> None:
-        """Replace the partitions that `frame` has rows for and leave all others.
-
-        Partitions listed in `vacated` are replaced even if `frame` has no rows for them.
-        """
-        gone = _as_text(vacated)
-        self._write(frame, notes, keeps=lambda values, written: not (values in written or values in gone))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, which the newest version does not read."""
-        used = {part.partition("/")[0] for part in self._commit()["parts"]}
-        writes = (name for name in self.folder.names() if name.startswith("write="))
-        return [(self.folder / name).path for name in writes if name not in used]
-
-    def _write(self, frame: DataFrame, notes: dict | None, keeps: Callable[[tuple, set], bool]) -> None:
-        version = self.version()
-        previous = self._commit(version) if version else {"parts": []}
-        parts = self._write_files(frame, f"write={version + 1}-{uuid.uuid4().hex[:8]}")
-        written = set(map(_partition_of, parts))
-        kept = [part for part in previous["parts"] if keeps(_partition_of(part), written)]
-        schema = frame.schema
-        if kept:
-            schema = _union_by_name(StructType.fromJson(previous["schema"]), schema)
-        commit = {"notes": notes or {}, "parts": kept + parts, "schema": schema.jsonValue()}
-        self._commits.create_json(_commit_name(version + 1), commit)
-
-    def _write_files(self, frame: DataFrame, name: str) -> list[str]:
-        """Write the rows into a new folder and return the folders that hold the files."""
-        writer = frame.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save((self.folder / name).path)
-        parts = [name]
-        for _ in self.partition_by:
-            parts = [f"{part}/{child}" for part in parts for child in (self.folder / part).names()]
-        return parts
-
-    def _pieces(self) -> Counter[tuple[str, ...]]:
-        """In how many folders each partition lies."""
-        return Counter(map(_partition_of, self._commit()["parts"] if self.exists() else []))
-
-    def _commit(self, version: int | None = None) -> dict:
-        version = version or self.version()
-        if not version:
+    def notes(self) -> dict:
+        """What the writer recorded with the rows."""
+        return self._current()["notes"]
+
+    def read(self, part: str = _ROWS) -> DataFrame:
+        """The table's rows, or one of the companions that were stored with them."""
+        marker = self._current()
+        reader = self.folder.spark.read.schema(StructType.fromJson(marker["schemas"][part]))
+        return reader.parquet((self._slot(marker["version"]) / part).path)
+
+    def replace(self, rows: DataFrame, notes: dict | None = None, **companions: DataFrame) -> None:
+        """Replace the rows, the notes and any small tables that belong to them, as one change."""
+        version = self.version() + 1
+        slot = self._slot(version)
+        for name, companion in companions.items():
+            companion.write.parquet((slot / name).path, mode="overwrite")
+        rows.write.parquet((slot / _ROWS).path, mode="overwrite", partitionBy=self.partition_by)
+        schemas = {name: frame.schema.jsonValue() for name, frame in {**companions, _ROWS: rows}.items()}
+        (slot / _ROWS).create_json(_MARKER, {"version": version, "notes": notes or {}, "schemas": schemas})
+
+    def _slot(self, version: int) -> Folder:
+        return self.folder / _SLOTS[version % len(_SLOTS)]
+
+    def _markers(self) -> list[dict]:
+        folders = (self.folder / slot / _ROWS for slot in _SLOTS)
+        return [folder.read_json(_MARKER) for folder in folders if (folder / _MARKER).exists()]
+
+    def _current(self) -> dict:
+        if not (markers := self._markers()):
             raise MissingDataError(f"nothing has been written to {self.folder.path}")
-        return self._commits.read_json(_commit_name(version))
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:08d}.json"
-
-
-def _as_text(partitions: Iterable[Sequence]) -> set[tuple[str, ...]]:
-    return {tuple(map(str, values)) for values in partitions}
-
-
-def _partition_of(part: str) -> tuple[str, ...]:
-    values = (unquote(level.partition("=")[2]) for level in part.split("/")[1:])
-    return tuple("" if value == _BLANK_PARTITION else value for value in values)
-
-
-def _union_by_name(stored: StructType, arriving: StructType) -> StructType:
-    """The columns of both schemas. Files that lack a column read it as null."""
-    for field in arriving:
-        if field.name in stored.names:
-            old, new = stored[field.name].dataType.simpleString(), field.dataType.simpleString()
-            if old != new:
-                raise ConflictError(f"column {field.name} is stored as {old}, not {new}")
-    return StructType([*stored, *(field for field in arriving if field.name not in stored.names)])
+        return max(markers, key=lambda marker: marker["version"])

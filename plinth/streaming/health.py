@@ -3,51 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plinth.functions.sql import derive
-from plinth.functions.times import utc_date
-from plinth.operators.service import add_hourly_sums, distinct_lines, hourly_figures, hourly_sums
+from plinth.operators.service import hourly_figures, log_lines
 from plinth.plans.workspace import Workspace
-from plinth.sources.scratch import cached
-from plinth.sources.tables import Table
 from plinth.streaming.landing import Landing
 
+_TABLE = "service_health"
+
 
 def service_health(workspace: Workspace) -> DataFrame:
     """Predictions served and their mean and greatest latency, per UTC hour and model version."""
-    return hourly_figures(_sums(workspace).read())
+    return workspace.table(_TABLE).read()
 
 
 def start_health_monitor(workspace: Workspace, log: Landing) -> StreamingQuery:
     """Count each prediction once, however late it comes and however far apart its copies arrive.
 
-    Without a watermark, a state store would hold every id for ever. The ids seen so far lie in a
-    table instead, by day. Copies of a line share its day, so a batch reads only the days it touches.
-    """
-    seen, sums = workspace.table("service_log_ids", partition_by=["day"]), _sums(workspace)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        add_log_lines(seen, sums, batch)
-
-    return log.writer(log.read(workspace, "prediction_log"), workspace, "health").foreachBatch(update).start()
-
-
-def add_log_lines(seen: Table, sums: Table, log: DataFrame) -> None:
-    """Add the lines not seen yet to the sums of their hours.
-
-    The sums name the version of `seen` that they include. So a batch that is replayed counts once,
-    whether it was stopped before, between or after the two writes.
+    The ids seen and the running figures are keyed state, so a batch reads nothing stored. The table that
+    it writes has a few rows per hour, whatever the traffic.
     """
-    with cached(derive(distinct_lines(log), day=utc_date("served_at"))) as lines:
-        if sums.exists():
-            of_those_days = seen.read(sums.notes()["seen_version"], lines.select("day").distinct().collect())
-            new = lines.join(of_those_days.join(lines, "log_id", "left_semi"), "log_id", "left_anti")
-            updated = add_hourly_sums(sums.read(), hourly_sums(new))
-        else:
-            new, updated = lines, hourly_sums(lines)
-        seen.append(new.select("log_id", "day").hint("rebalance", "day"))
-        sums.replace(updated, {"seen_version": seen.version()})
-
-
-def _sums(workspace: Workspace) -> Table:
-    """A few rows per hour, whatever the traffic."""
-    return workspace.table("service_health")
+    figures = hourly_figures(log_lines(log.read(workspace, "prediction_log")).dropDuplicates(["log_id"]))
+    writer = log.writer(figures, workspace, "health").outputMode("complete")
+    return writer.foreachBatch(lambda rows, _: workspace.table(_TABLE).replace(rows.repartition(1))).start()

@@ -1,58 +1,43 @@
-"""Ingesting result pages as they arrive."""
+"""Ingesting result pages as they arrive.
+
+Spark's keyed state holds the earliest advert of every listing. The ids in the snapshots enter it once, as
+adverts that are earlier than any other. A batch therefore costs what it brings: it looks up its own keys
+and appends the adverts that became the earliest, without reading or rewriting anything stored.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plinth.domain import LISTING_KEY
-from plinth.functions.sql import project
-from plinth.operators.ordering import first_per_key, without_keys
-from plinth.operators.records import usable
-from plinth.plans.ingest import CRAWL_ORDER, adverts_of, known_listings
+from plinth.domain import CRAWL_ORDER, LISTING_KEY
+from plinth.functions.sql import derive, project
+from plinth.operators.ordering import first_per_key
+from plinth.plans.ingest import adverts_of, typed_adverts
 from plinth.plans.workspace import Workspace
-from plinth.sources.scratch import cached
-from plinth.sources.tables import Table
-from plinth.streaming.landing import Landing
-
-_KEY = list(LISTING_KEY)
-_PLACE_IN_CRAWL = f"struct({', '.join(CRAWL_ORDER)})"
-
-
-def streamed_listings(workspace: Workspace) -> Table:
-    return workspace.table("streamed_listings", partition_by=["snapshot_date"])
+from plinth.streaming.landing import Landing, follow_files
 
 
 def start_ingestion(workspace: Workspace, pages: Landing) -> StreamingQuery:
-    """Keep a table that holds each listing not in the snapshots once, from its earliest usable advert.
+    """Add the new listings of arriving pages to the workspace's snapshots, as batch ingestion would.
 
-    The table is the job's only state. There is no watermark, so no page is too late.
+    There is no watermark, so no page is too late: an earlier advert takes over whenever it arrives.
     """
-    table, known = streamed_listings(workspace), known_listings(workspace)
-
-    def merge(adverts: DataFrame, _batch_id: int) -> None:
-        with cached(first_per_key(adverts, _KEY, CRAWL_ORDER)) as arrivals:
-            keep_earliest(table, arrivals, known)
-
     supported = pages.read(workspace, "result_pages").where(workspace.inputs.city_rules.supports("city"))
-    return pages.writer(usable(adverts_of(supported)), workspace, "ingest").foreachBatch(merge).start()
-
-
-def keep_earliest(table: Table, arrivals: DataFrame, known: DataFrame) -> None:
-    """Merge listings with distinct keys into the table, unless `known` or an earlier advert has the key.
-
-    The stored rows are first cut down to the batch's keys. While a batch is small enough to broadcast,
-    they are thus scanned but not shuffled. New rows are appended; only a day that loses a row to an
-    earlier advert is rewritten. Merging the same rows again changes nothing, so a batch may be replayed.
-    """
-    new = without_keys(arrivals, known.join(arrivals, _KEY, "left_semi"), _KEY)
-    if not table.exists():
-        table.replace(new.hint("rebalance", "snapshot_date"))
-        return
-
-    contested = table.read().join(arrivals, _KEY, "left_semi")
-    rivals = project(contested, *_KEY, rival_place=_PLACE_IN_CRAWL, rival_day="snapshot_date")
-    is_earliest = f"rival_place IS NULL OR {_PLACE_IN_CRAWL} < rival_place"
-    with cached(new.join(rivals, _KEY, "left").where(is_earliest)) as winners:
-        days = winners.select("rival_day").dropna().distinct().collect()
-        staying = table.read(partitions=days).join(winners, _KEY, "left_anti")
-        rows = winners.drop("rival_place", "rival_day").unionByName(staying)
-        table.append(rows.hint("rebalance", "snapshot_date"), vacated=days)
+    # In a stream this is the time of the batch, and stays the same when the batch is replayed.
+    arrived = derive(typed_adverts(adverts_of(supported)), arrived_at="current_timestamp()")
+    contenders = arrived.unionByName(_stored_ids(workspace), allowMissingColumns=True)
+    earliest = first_per_key(contenders, LISTING_KEY, [*CRAWL_ORDER, "arrived_at"])
+    winners = earliest.where("arrived_at = current_timestamp()").drop("arrived_at")
+    writer = pages.writer(winners, workspace, "ingest").outputMode("update")
+    return writer.foreachBatch(workspace.snapshots.add_streamed).start()
+
+
+def _stored_ids(workspace: Workspace) -> DataFrame:
+    """The keys of archived and batch-ingested listings, as a stream that reads each of their files once."""
+    workspace.snapshots.stored.create()
+    ids = (
+        follow_files(folder, "property_id string, folder_city string, snapshot_date date", ignoreMissingFiles=True)
+        for folder in workspace.snapshots.batch_folders()
+    )
+    return project(reduce(DataFrame.unionByName, ids), "property_id", city="folder_city")

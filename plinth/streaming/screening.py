@@ -21,13 +21,11 @@ def fit_screen(workspace: Workspace, multiplier: float = IQR_MULTIPLIER) -> None
     starts = settle(summarize(listings, ["city"], screen_from="max(snapshot_date)"))
     earlier = priced_and_sized(listings).join(starts, "city").where("snapshot_date < screen_from")
     screen = OutlierScreen.fit(earlier, multiplier)
-    fences, per_city = workspace.table("screen_fences"), workspace.table("screen_cuts")
-    fences.replace(screen.fences)
-    per_city.replace(starts.join(screen.cuts, "city", "left"), {"fences_version": fences.version()})
+    workspace.table("screen").replace(starts.join(screen.cuts, "city", "left"), fences=screen.fences)
 
 
 def has_screen(workspace: Workspace) -> bool:
-    return workspace.table("screen_cuts").exists()
+    return workspace.table("screen").exists()
 
 
 def start_screening(workspace: Workspace, listings: Landing) -> StreamingQuery:
@@ -36,12 +34,8 @@ def start_screening(workspace: Workspace, listings: Landing) -> StreamingQuery:
     Rows of the snapshots that the stored screen was fitted on are passed over. Arriving rows never
     change the screen, so the stream keeps no state.
     """
-    per_city = workspace.table("screen_cuts")
-    cuts, fences = side_by_side(
-        workspace.spark,
-        lambda: settle(per_city.read()),
-        lambda: settle(workspace.table("screen_fences").read(per_city.notes()["fences_version"])),
-    )
+    screen = workspace.table("screen")
+    cuts, fences = side_by_side(workspace.spark, lambda: settle(screen.read()), lambda: settle(screen.read("fences")))
     arriving = priced_and_sized(as_listings(listings.read(workspace, "raw_listings")))
     dated = arriving.join(cuts.select("city", "screen_from"), "city", "left")
     unseen = dated.where("screen_from IS NULL OR snapshot_date >= screen_from").drop("screen_from")

@@ -35,3 +35,12 @@ def page(page_id: int, html: str | None, hours: float = 0, city: str = "pune", p
     """A row of result_pages, fetched some hours after a fixed noon."""
     fetched_at = NOON + datetime.timedelta(hours=hours)
     return {"page_id": page_id, "city": city, "page_num": page_num, "fetched_at": fetched_at, "html": html}
+
+
+# JSON that is cut off, JSON with more after it, a card behind faulty markup, and numbers with exponents.
+DAMAGED_PAGES = [
+    page(101, state_script([advert("cut")])[:-20]),
+    page(102, state_script([advert("trailing")]).replace("};<", '},"more":1;<')),
+    page(103, "<![foo[ x ]]>" + card("Flat", "80 Lac", carpet_area="900 sqft")),
+    page(104, state_script([advert(1e21, caSqFt=2.5e20)])),
+]

@@ -3,6 +3,7 @@
 import contextlib
 import datetime
 import io
+import re
 import shutil
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -109,6 +110,17 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The columns that go through each shuffle of a plan."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(result), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files in and below a folder, with the times when they were written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
 def run_in_duckdb(sql: str, folder: Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -8,6 +8,7 @@ import pytest
 from plinth.cli import main
 from plinth.errors import SettingsError
 from plinth.plans import refresh
+from plinth.plans.train import describe_model
 from plinth.plans.workspace import Workspace
 from plinth.settings import Settings, load_settings
 from plinth.streaming.scoring import streamed_predictions
@@ -38,8 +39,9 @@ def run(workspace: Workspace, *arguments: str) -> int:
 
 
 def versions(workspace: Workspace) -> list[int]:
-    tables = (workspace.snapshots.table, workspace.cleaned, workspace.features.table)
-    return [*(table.version() for table in tables), len(workspace.bundles.versions())]
+    """How often ingestion, cleaning, featurizing and training have run."""
+    ingestions, tables = workspace.folder / "receipts" / "ingest", (workspace.cleaned, workspace.features.table)
+    return [len(ingestions.names()), *(table.version() for table in tables), len(workspace.bundles.versions())]
 
 
 def stop_here(*_):
@@ -85,7 +87,9 @@ def test_a_failed_stage_stops_the_later_ones(spark, data, tmp_path):
 def test_training_leaves_its_reports_and_the_gate_can_recheck_them(refreshed, tiny, capsys):
     metrics = refreshed.reports.read("metrics").first()
     assert (metrics.run_id, metrics.n_features, sum(metrics.weights)) == ("1.0.0", 51, pytest.approx(1))
-    assert "gurgaon" in metrics.city_mapes
+    assert (sorted(metrics.city_mapes), metrics.n_cities) == (["gurgaon", "mumbai"], 2)
+    assert metrics.tier_weights == {"Tier-1": 2.5, "Tier-2": 1.5, "Tier-3": 0.8}
+    assert (metrics.folds, metrics.trials) == (2, 1)
     models = ["ensemble", "log_loss", "percentage_loss", "ridge", "squared_loss", "tuned"]
     assert rows_of(refreshed.reports.read("model_comparison"), "model") == models
 
@@ -95,6 +99,23 @@ def test_training_leaves_its_reports_and_the_gate_can_recheck_them(refreshed, ti
     assert {"tuning", "feature_importance", "validation", "feature_stats"} <= set(capsys.readouterr().out.split())
 
 
+def test_a_stored_model_is_described_in_a_new_session(spark, refreshed):
+    workspace = Workspace(spark.newSession(), refreshed.inputs.folder.path, refreshed.folder.path)
+    cities = describe_model(workspace, workspace.bundles.load()).toPandas().set_index("city")
+    assert sorted(cities.index) == sorted(workspace.inputs.city_rules.cities)
+    assert sorted(cities.dropna().index) == sorted(cities.query("city_rows > 0").index) == ["gurgaon", "mumbai"]
+    model = cities.loc["pune"]
+    assert (model.n_rows, model.n_models, model.tier_1_weight, model.gate) == (cities.city_rows.sum(), 6, 2.5, "PASS")
+    assert (cities.city_mape * cities.city_rows).sum() / model.n_rows == pytest.approx(model.cv_mape, abs=0.5)
+
+
+def test_a_query_takes_the_training_settings_and_refuses_others(spark, data, tmp_path, tiny):
+    workspace = Workspace(spark, data / "sf0.001", tmp_path)
+    assert run(workspace, "query", "tune_hyperparameters", "--settings", tiny, "--trials", "2") == 0
+    assert rows_of(workspace.table("queries/tune_hyperparameters").read(), "trees", "depth") == [(1, 3)] * 2
+    assert run(workspace, "query", "price_skewness", "--settings", tiny) == 2
+
+
 def test_streamed_requests_get_the_prices_of_the_batch_job(spark, refreshed, tmp_path):
     serving = Workspace(spark, refreshed.inputs.folder.path, tmp_path / "out")
     bundle, landing = ("--bundles", refreshed.bundles.folder.path), str(tmp_path / "landing")
@@ -117,10 +138,23 @@ def test_every_explained_request_gets_all_attributions_and_three_drivers(refresh
     assert [set(rows_of(per_request, "count")) for per_request in counts] == [{51}, {3}]
 
 
+def test_an_answer_holds_the_price_and_the_drivers_of_the_separate_jobs(refreshed):
+    assert [run(refreshed, command) for command in ("answer", "score", "explain")] == [0, 0, 0]
+    answers, quotes = refreshed.table("answers").read(), refreshed.table("predictions").read()
+    assert_same_rows(answers.select(quotes.columns), quotes)
+    ranks = ", ".join(f"{n}, feature_{n}, shap_value_{n}, direction_{n}, impact_{n}" for n in (1, 2, 3))
+    drivers = refreshed.table("price_drivers").read()
+    listed = answers.where("explained").selectExpr("request_id", f"stack(3, {ranks})")
+    assert_same_rows(listed.toDF(*drivers.columns), drivers)
+    assert answers.where("explained IS DISTINCT FROM (feature_1 IS NOT NULL)").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
-        ("model-info", "1.0.0"),
+        ("model-info", "city_mape"),
+        ("check-snapshots", "n_cols"),
+        ("monitor-drift --drift-bins 4 --drifted-psi 0.3", "drifted"),
         ("assess-runs", "baseline_mape"),
         ("merge-history", ""),
         ("query", "market_summary"),

@@ -10,12 +10,14 @@ from plinth.operators import pages, records
 from plinth.plans.ingest import run_ingestion
 from plinth.plans.workspace import Workspace
 from plinth.sources.schemas import LISTING_COLUMNS, LISTING_TYPES
-from tests.pages import advert, card, next_data_script, page, state_script
+from tests.pages import DAMAGED_PAGES, advert, card, next_data_script, page, state_script
 from tests.support import NOON, assert_same_rows, frame, listing, rows_of, write_inputs
 
 # A record, and the listing columns that it must give.
 RECORDS = [
     ({"id": 77, "encId": "e"}, {"property_id": "77"}),
+    ({"id": 1e21, "caSqFt": 2.5e20}, {"property_id": "1" + "0" * 21, "area": 2.5e20}),
+    ({"id": -1.5e-20, "caSqFt": 1e21}, {"property_id": "-0." + "0" * 19 + "15", "area": 1e21}),
     ({"encId": " e "}, {"property_id": " e "}),
     ({"id": None, "encId": "e", "priceD": "₹ 1.25 Cr", "la": 200}, {"property_id": "kota_1.25_200_x"}),
     ({"id": "", "priceD": None, "caSqFt": "1234567", "lmtDName": "Sec 45, É-West End"},
@@ -80,6 +82,7 @@ def test_listings_have_the_declared_types(typed):
 
 def test_only_whole_json_objects_are_records(spark):
     bodies = [' {"id": 1} ', None, "", "null", "[{}]", '"text"', '{"id": 1', '{"id": 1}}', '{"id": 1} {}', "{'id': 1}"]
+    bodies += ['{"id":"a"},"x":2', '{"id":"b"}}]garbage', '{"id":"c"}},{"k":1', '{"id": 1}]', '{"id": 1},{}', '{},"']
     assert rows_of(parsed(spark, bodies).select("record_id"), "record_id") == [0]
 
 
@@ -91,8 +94,8 @@ def test_records_come_from_the_first_place_that_has_any(spark):
         page(4, None),
         page(5, "<html>502 Bad Gateway</html>"),
     ]
-    found = pages.embedded_records(pages.distinct_pages(frame(spark, "result_pages", stored * 2)))
-    assert rows_of(found.selectExpr("page_id", "pos", "origin", "variant_get(record, '$.id', 'string') AS id")) == [
+    found = pages.embedded_listings(frame(spark, "result_pages", stored * 2 + DAMAGED_PAGES[:2]))
+    assert rows_of(found, "page_id", "pos", "origin", "listing_id") == [
         (1, 1, "state", "a; </b>"),
         (2, 0, "search", "b"),
         (3, 0, "data", "c"),
@@ -117,6 +120,13 @@ def test_cards_are_read_only_where_nothing_is_embedded(spark):
     ]
 
 
+def test_faulty_markup_costs_no_card(spark):
+    faults = ["<![foo[ x ]]>", "<![ x]>", "<![CDATA[ x >", f"&#{'9' * 5000};", f'<a title="&#{"0" * 5000}65;"></a>']
+    stored = [page(n, card("A", "1 Cr") + fault + card("&#000000000066;", "2 Cr")) for n, fault in enumerate(faults)]
+    cards = pages.listing_cards(frame(spark, "result_pages", stored))
+    assert sorted(rows_of(cards, "page_id", "title")) == [(n, title) for n in range(len(faults)) for title in "AB"]
+
+
 @pytest.fixture(scope="module")
 def workspace(spark, data, tmp_path_factory):
     root = tmp_path_factory.mktemp("ingestion")
@@ -144,7 +154,8 @@ def test_ingestion_keeps_the_first_advert_of_each_new_listing_and_can_be_rerun(w
     summary = workspace.reports.read("ingest_summary")
     assert rows_of(summary, "city", "status") == [("ALL", "failed"), ("kota", "failed"), ("pune", "success")]
 
-    assert_same_rows(run_ingestion(workspace, ["pune"]).listings, first.listings)
+    before = first.listings.toArrow()
+    assert_same_rows(run_ingestion(workspace, ["pune"]).listings, before)
     assert workspace.snapshots.read().count() == 6
 
     # Without yesterday's pages, its stored listings still exclude their copies, but its unusable advert does not.

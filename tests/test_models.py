@@ -177,12 +177,13 @@ def test_a_bundle_predicts_the_same_in_a_new_session(spark, store, blended, trai
     assert set(rows_of(bundle.describe(), "n_models", "n_cities", "n_localities")) == {(3, 2, 30)}
 
 
-def test_a_bundle_that_fails_the_gate_is_kept_but_not_released(spark, folder, blended):
+def test_a_bundle_that_has_not_passed_the_gate_is_kept_but_not_released(spark, folder, blended):
     store = BundleStore(folder)
     with pytest.raises(MissingDataError):
         store.load()
     small = replace(blended[0], models={"a": blended[0].models["a"][:1]})
-    assert [store.save(small, spark.range(1), gate) for gate in ("PASS", "FAIL")] == ["1.0.0", "1.0.1"]
+    versions = [store.save(small, spark.range(1), gate) for gate in ("PASS", "FAIL", None)]
+    assert versions == ["1.0.0", "1.0.1", "1.0.2"]
     assert (store.load().version, store.load("1.0.1").version) == ("1.0.0", "1.0.1")
 
 

@@ -2,9 +2,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from plinth.functions.sql import derive
 from plinth.operators import profiling, service
+from plinth.operators.encoding import with_plausible_target
 from plinth.queries.profiling import approx_listing_profile, sample_rows
-from tests.support import NAN, assert_same_rows, frame, log_line, rows_of
+from plinth.sources.snapshots import as_listings
+from tests.support import NAN, assert_same_rows, frame, listing, log_line, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -12,6 +15,48 @@ def stored(data) -> pd.DataFrame:
     return pd.read_parquet(data / "sf0.1" / "raw_listings.parquet").replace([np.inf, -np.inf], NAN)
 
 
+@pytest.fixture(scope="module")
+def four_homes(spark):
+    """Three in Gurgaon, one of them without a price, and one in Kota."""
+    bare = {"amenities": " ", "nearbylocations": None, "lat": 0.0, "rera_approved": None}
+    rows = [
+        listing(1, price=1.0, area=1000.0, bhk=2, rating=3.0),
+        listing(2, price=3.0, area=2000.0, bhk=2, rating=None, **bare),
+        listing(3, price=NAN, area=6000.0, bhk=6, rating=5.0, property_type="house"),
+        listing(4, folder_city="kota", price=7.0, area=500.0, bhk=None, rating=2.0, **bare),
+    ]
+    return as_listings(frame(spark, "raw_listings", rows))
+
+
+def test_the_profile_has_a_row_per_city_and_a_total(four_homes):
+    assert rows_of(profiling.profile(four_homes)) == [
+        ("ALL", 4, 2, 1, 3, 7, 500, 1500, 6000, *[1 / 2] * 4),
+        ("gurgaon", 3, 1, 1, 2, 3, 1000, 2000, 6000, *[2 / 3] * 4),
+        ("kota", 1, 1, 7, 7, 7, 500, 500, 500, *[0] * 4),
+    ]
+
+
+def test_categories_and_crosstabs_count_only_known_values(four_homes):
+    counts = profiling.count_categories(four_homes, ["bhk", "city"])
+    assert sorted(rows_of(counts)) == [("bhk", "2", 2), ("bhk", "6", 1), ("city", "gurgaon", 3), ("city", "kota", 1)]
+    tiered = derive(four_homes, city_tier="if(area > 1500, 'Tier-1', 'Tier-3')")
+    assert rows_of(profiling.crosstabs(tiered)) == [("gurgaon", 2, 0, 1, 0, 2, 0, 0, 0), ("kota", 0, 0, 1, *[0] * 5)]
+
+
+def test_columns_with_gaps_are_listed_worst_first(four_homes):
+    gaps = profiling.missing_values(four_homes).select("rank", "column_name", "nulls", "null_pct")
+    worst = [(1, "nearbylocations", 2, 50), (2, "rera_approved", 2, 50)]
+    assert rows_of(gaps) == [*worst, (3, "bhk", 1, 25), (4, "price", 1, 25), (5, "rating", 1, 25)]
+
+
+def test_cities_are_ranked_by_price_smoothed_index_amenities_and_rating(four_homes, amenity_rules):
+    ranked = profiling.rank_cities(with_plausible_target(four_homes), amenity_rules)
+    # One plus the prices are 2, 4 and 8, so the prior is ln 4, and it counts for ten listings.
+    assert rows_of(ranked, "price_index") == pytest.approx([2 ** (23 / 12) - 1, 2 ** (23 / 11) - 1])
+    assert rows_of(ranked, "listings", "median_price", "mean_rating") == [(2, 2, 2.75), (1, 7, 2)]
+    assert rows_of(ranked, "price_rank", "index_rank", "amenity_rank", "rating_rank") == [(1, 1, 2, 2), (2, 2, 1, 1)]
+
+
 def test_a_histogram_has_empty_bins_and_keeps_its_maximum(spark):
     values = frame(spark, "spread double, same double", [(0.0, 2.0), (0.1, 2.0), (0.3, 2.0), (0.4, 2.0), (None, None)])
     found = sorted(rows_of(profiling.histograms(values, ["spread", "same"], bins=4), "measure", "bin", "bin_low", "n"))

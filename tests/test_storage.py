@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from plinth.errors import ConflictError, MissingDataError, SettingsError
-from plinth.plans.history import merge_into_history, scan_current
+from plinth.operators.encoding import PlaceLookup
+from plinth.plans.history import history_changes, merge_into_history, scan_current
 from plinth.plans.workspace import Workspace
 from plinth.sources.features import FeatureStore
 from plinth.sources.files import spread
@@ -14,7 +15,20 @@ from plinth.sources.reports import ReportStore
 from plinth.sources.scratch import scratch_folder, settle, shared_folder
 from plinth.sources.snapshots import SnapshotStore, scan_latest
 from plinth.sources.tables import Table
-from tests.support import DAY, NAN, NOON, arrow_table, assert_same_rows, frame, listing, plan_of, rows_of
+from tests.support import (
+    DAY,
+    NAN,
+    NOON,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    listing,
+    plan_of,
+    rows_of,
+    shuffled_columns,
+    stored_files,
+    write_table,
+)
 
 LATER = DAY + datetime.timedelta(7)
 
@@ -33,17 +47,20 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, folder):
     before = table.read()
     table.replace(before.selectExpr("id + 10 AS id"))
     assert (rows_of(before, "id"), rows_of(table.read(), "id")) == ([0, 1, 2], [10, 11, 12])
-    assert len(table.unused_folders()) == 1
 
 
 def test_odd_partition_values_survive(spark, folder):
     # Made-up names that mean something in a path or a file pattern.
     names = ["a/b", "../up", "x=y", "50% [new]*", "पुणे", " ", "", "Pune", "pune", "007"]
-    rows = frame(spark, "n int, city string", enumerate(names))
-    table = Table(folder / "with space", ["city"])
-    table.replace(rows)
-    table.replace_partitions(rows.where("n < 5"))
-    assert_same_rows(table.read(), rows)
+    rows = frame(spark, "n int, folder_city string, snapshot_date date", [(*row, DAY) for row in enumerate(names)])
+    store = SnapshotStore(folder / "with space")
+    store.write(rows)
+    store.write(rows.where("n < 5"))
+    assert_same_rows(store.read(), rows)
+    assert_same_rows(*store.read_by_columns(), rows)
+    store.write(rows.where("n > 3"), replacing=[(name, DAY) for name in names])
+    assert_same_rows(store.read(), rows.where("n > 3"))
+    assert_same_rows(ReportStore(folder / "reports").publish("by_city", rows, split_by="folder_city"), rows)
 
 
 def test_an_empty_table_keeps_its_columns_and_an_absent_one_is_an_error(spark, folder):
@@ -54,22 +71,24 @@ def test_an_empty_table_keeps_its_columns_and_an_absent_one_is_an_error(spark, f
     assert (table.read().columns, table.read().count()) == (["n", "city"], 0)
 
 
-def test_appended_rows_may_add_columns_but_not_change_types(spark, folder):
-    table = Table(folder)
-    table.append(frame(spark, "n int", [(1,)]))
-    table.append(frame(spark, "n int, note string", [(2, "new")]))
-    with pytest.raises(ConflictError):
-        table.append(frame(spark, "n string", [("3",)]))
-    assert rows_of(table.read()) == [(1, None), (2, "new")]
+def test_neither_files_nor_folders_pile_up_with_rewrites(spark, folder, tmp_path):
+    rows, entries = frame(spark, "raw_listings", [listing(1)]).coalesce(1), []
+    for _ in range(4):
+        Table(folder / "table").replace(rows)
+        SnapshotStore(folder / "snapshots").write(rows)
+        ReportStore(folder / "reports", DAY).publish("listings", rows)
+        entries.append(len(list(tmp_path.rglob("*"))))
+    assert entries[1] == entries[2] == entries[3]
 
 
-def test_many_appends_do_not_leave_many_folders_to_read(spark, folder, monkeypatch):
-    monkeypatch.setattr("plinth.sources.tables.MAX_PIECES", 2)
-    table = Table(folder, ["city"])
-    for n, city in enumerate(["kota", "pune", "pune", "pune"]):
-        table.append(frame(spark, "n int, city string", [(n, city)]))
-    assert (rows_of(table.read(), "n"), rows_of(table.read(partitions=[["pune"]]), "n")) == ([0, 1, 2, 3], [1, 2, 3])
-    assert len(table.unused_folders()) == 2
+def test_a_table_and_its_companions_change_as_one(spark, folder):
+    table = Table(folder)
+    table.replace(spark.range(1), {"run": 1}, labels=spark.range(1))
+    failing = spark.range(2).selectExpr("int(raise_error('lost')) AS id")
+    for _ in range(2):
+        with pytest.raises(Exception, match="lost"):
+            table.replace(failing, {"run": 2}, labels=spark.range(2))
+    assert (table.read().count(), table.read("labels").count(), table.notes()) == (1, 1, {"run": 1})
 
 
 def test_a_commit_file_is_never_overwritten(folder):
@@ -79,11 +98,12 @@ def test_a_commit_file_is_never_overwritten(folder):
     assert (folder.names(), folder.read_json("1.json")) == (["1.json"], {"by": "first"})
 
 
-def test_a_rerun_replaces_only_its_own_snapshot(spark, folder):
+def test_a_rerun_replaces_only_its_own_snapshot(spark, folder, tmp_path):
     def listings(*rows):
         return frame(spark, "raw_listings", rows)
 
-    store = SnapshotStore(folder, archive=listings(listing(1), listing(2, folder_city="kota")))
+    write_table(tmp_path / "archive.parquet", "raw_listings", [listing(1), listing(2, folder_city="kota")])
+    store = SnapshotStore(folder / "store", archive=folder / "archive.parquet")
     store.write(listings(listing(3, snapshot_date=LATER), listing(4, folder_city="kota")))
     store.write(listings(listing(5, snapshot_date=LATER, city="wrong", price=NAN)))
     assert rows_of(store.read(), "row_id") == [1, 4, 5]
@@ -106,6 +126,19 @@ def test_the_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path)
         ]
 
 
+def test_a_small_delivery_neither_shuffles_nor_rewrites_the_history(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path, tmp_path / "out")
+    merge_into_history(workspace, frame(spark, "raw_listings", map(listing, range(200))))
+    before, path = stored_files(tmp_path), str(tmp_path / "out" / "listing_history")
+    delivery = frame(spark, "raw_listings", [listing(1), listing(2, snapshot_date=LATER), listing(500)])
+    changes = history_changes(delivery, spark.read.parquet(path))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(changes) and len(shuffled_columns(changes)) == 1
+
+    assert merge_into_history(workspace, delivery).count() == 201
+    assert before.items() <= stored_files(tmp_path).items()
+    assert spark.read.parquet(path).count() == 202
+
+
 def test_scanning_all_snapshots_takes_each_listing_from_its_latest(spark):
     old = [listing(1, property_id="a"), listing(2), listing(3, property_id=None), listing(4, folder_city="kota")]
     new = [listing(5, property_id="a", snapshot_date=LATER), listing(6, property_id=None, snapshot_date=LATER)]
@@ -148,6 +181,26 @@ def test_only_a_small_table_is_broadcast(spark, any_table_size):
     assert ("BroadcastHashJoin" in plan_of(joined)) == (any_table_size == "broadcast")
 
 
+def test_a_table_is_computed_once_to_be_measured_and_used(spark, any_table_size):
+    batches_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            batches_read.add(1)
+            yield batch
+
+    assert settle(spark.range(0, 30, 1, 3).mapInArrow(counting, "id bigint")).count() == 30
+    assert batches_read.value == 3
+
+
+@pytest.mark.parametrize("is_cached", [False, True])
+def test_encodings_without_files_are_split_if_they_are_over_the_limit(spark, any_table_size, is_cached):
+    table = spark.range(100).selectExpr("'locality' AS feature", "string(id) AS category", "1L AS n")
+    lookup = PlaceLookup.of(table.cache() if is_cached else table)
+    assert (lookup.rare is None, table.storageLevel.useMemory) == (any_table_size == "broadcast", is_cached)
+    table.unpersist()
+
+
 def test_scratch_space_lies_in_the_shared_folder_of_the_session(spark):
     assert scratch_folder(spark).path.startswith(shared_folder(spark).path + "/")
     assert scratch_folder(spark).path != scratch_folder(spark).path

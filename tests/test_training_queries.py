@@ -1,5 +1,6 @@
-"""The queries that train, judged by held-out prices of the sample tables. Two folds keep them short."""
+"""The queries that train, judged by held-out prices of the sample tables. Most use two folds, to be short."""
 
+import inspect
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -13,8 +14,9 @@ from plinth.errors import SettingsError
 from plinth.models.validation import Splitting
 from plinth.plans.workspace import Workspace
 from plinth.queries import serving, training
+from plinth.queries.catalogue import all_queries
 from plinth.queries.upstream import after_featurizing
-from plinth.settings import QUICK_TRAINING
+from plinth.settings import QUICK_TRAINING, TrainingSettings
 from tests.support import r2
 
 SETTINGS = replace(QUICK_TRAINING, splitting=Splitting(folds=2))
@@ -52,6 +54,11 @@ def run(spark, featurized, monkeypatch):
     return results
 
 
+def test_queries_default_to_full_size_models():
+    parameters = (inspect.signature(query).parameters.get("settings") for query in all_queries().values())
+    assert all(parameter.default == TrainingSettings() for parameter in parameters if parameter)
+
+
 def test_held_out_predictions_are_accurate(run, featurized):
     n_rows = featurized.cleaned.read().count()
     for query, rows in zip(CROSS_VALIDATED, run(*CROSS_VALIDATED)):
@@ -71,6 +78,7 @@ def test_a_training_run_compares_the_best_trial_with_the_other_models(run):
     models = comparison.set_index("model")
     assert models.cv_r2.min() >= 0.7
     assert models.cv_mape["tuned"] == pytest.approx(trials.cv_mape[trials.is_best].item())
+    assert models.gain["ensemble"] > 0
     np.testing.assert_allclose(models.gain, models.cv_mape["ridge"] - models.cv_mape)
 
 
@@ -80,9 +88,9 @@ def test_place_and_area_hold_most_of_the_importance(run):
 
 
 def test_both_versions_of_a_bundle_reload_exactly(run):
-    (rows,) = run(training.model_bundle)
+    (rows,) = run(training.model_bundle, settings=QUICK_TRAINING)
     assert sorted(zip(rows.version, rows.is_newest)) == [("1.0.0", False)] * 3 + [("1.0.1", True)] * 3
-    assert (set(rows.features), set(rows.n_models), set(rows.reload_gap)) == ({",".join(FEATURES)}, {2}, {0})
+    assert (set(rows.features), set(rows.n_models), set(rows.reload_gap)) == ({",".join(FEATURES)}, {5}, {0})
 
 
 def test_quotes_rise_with_the_area_and_the_rate_of_the_city(run, featurized):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plinth.functions.sql import derive, lit, one_of, project, summarize
-from plinth.llm.arrays import distinct_per_row, list_array, logistic, owners, small_batches
+from plinth.llm.arrays import list_array, logistic, owners, small_batches
 from plinth.llm.clauses import ClauseMatcher, Findings, entry_keys, tokenize, word_keys
 from plinth.llm.frames import READABLE_TEXT, map_text, with_fields, working_tables
 from plinth.llm.grammar import CONTEXT_WEIGHTS, VOCABULARY, Context, Kind
@@ -53,12 +53,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
         labelled = docs.select("doc_id", "text").join(F.broadcast(_sample(store(labels), max_examples)), "doc_id")
         # Copies count once, or every rare word of a much copied text would look like its cause.
         examples = store(project(labelled, text=READABLE_TEXT, label="int(label)").distinct())
-        count, toxic = summarize(examples, [], count="count(*)", toxic="count_if(label = 1)").first()
-        if toxic in (0, count):
+        sizes = dict(summarize(examples, ["label"], bytes="sum(octet_length(text) + 1)").collect())
+        if len(sizes) < 2:
             return ToxicityModel()
 
         built_in = ToxicityModel().insults
-        candidates = _candidates(examples, count, toxic, built_in)
+        candidates = _candidates(examples, sizes, built_in)
         weights = built_in | {row.key: _share(row.toxic, row.clean, built_in.get(row.key, 0.5)) for row in candidates}
         matches = _measure(examples, ToxicityModel(weights)).where("entry != 0")
         causes = summarize(
@@ -111,28 +111,36 @@ def _sample(labels: DataFrame, size: int) -> DataFrame:
     return drawn.where(f"draw < {lit(share)}").orderBy("draw", "doc_id").limit(size).drop("draw")
 
 
-def _candidates(examples: DataFrame, count: int, toxic: int, built_in: dict[int, float]) -> list[Row]:
-    """(key, toxic, clean) document counts of the built-in insults, and of entries too toxic to be so by chance."""
+def _candidates(examples: DataFrame, sizes: dict[int, int], built_in: dict[int, float]) -> list[Row]:
+    """(key, toxic, clean) uses of the built-in insults, and of the entries that are too toxic to be so by chance.
+
+    A document uses an entry once for each of its different words that the entry stands for. By chance, uses
+    would fall to toxic and clean documents in proportion to their `sizes` in bytes.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=2**22):
-            words, labels = tokenize(batch["text"]), batch["label"].to_numpy()
-            for word, keys in entry_keys(words):
-                keys, bounds = distinct_per_row(keys, np.searchsorted(word, words.bounds))
-                uses = pa.table({"key": keys, "label": labels[owners(bounds)]}).group_by("key", use_threads=False)
+            words = tokenize(batch["text"])
+            row = owners(words.bounds)
+            _, once = np.unique(words.hashes + row.view(np.uint64), return_index=True)
+            different = words._replace(lengths=words.lengths[once], heads=words.heads[once], hashes=words.hashes[once])
+            labels = batch["label"].to_numpy()[row[once]]
+            for word, keys in entry_keys(different):
+                uses = pa.table({"key": keys, "label": labels[word]}).group_by("key", use_threads=False)
                 counts = uses.aggregate([("label", "sum"), ("label", "count")])
                 yield from counts.select(["key", "label_sum", "label_count"]).to_batches()
 
     tallies = examples.mapInArrow(tally, "key bigint, label_sum bigint, label_count bigint")
-    base_rate = toxic / count
+    base_rate = sizes[1] / sum(sizes.values())
     judged = derive(
         summarize(tallies, ["key"], toxic="sum(label_sum)", clean="sum(label_count - label_sum)"),
         built_in=one_of("key", built_in),
         rate="toxic / (toxic + clean)",
-        # The log-likelihood ratio of the entry's own rate against that of all documents.
+        # The log-likelihood ratio of the entry's own rate against chance.
         evidence=f"toxic * ln(rate / {lit(base_rate)}) + coalesce(clean * ln((1 - rate) / {lit(1 - base_rate)}), 0)",
     )
-    telling = f"rate > {lit((1 + base_rate) / 2)} AND evidence > {lit(math.log(count) + 2)}"
+    # More text brings more entries that could be lucky, so the bar rises with it.
+    telling = f"rate > {lit((1 + base_rate) / 2)} AND evidence > {lit(math.log(sum(sizes.values())))}"
     best_first = judged.where(f"built_in OR ({telling})").orderBy(F.desc("built_in"), F.desc("evidence"), "key")
     return best_first.select("key", "toxic", "clean").limit(MAX_ENTRIES).collect()
 

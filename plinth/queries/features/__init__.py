@@ -68,8 +68,8 @@ def impute_medians(spark: SparkSession, folder: str) -> DataFrame:
 def fit_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """The smoothed mean log price of every city and locality, as read back from storage."""
     workspace = Workspace.scratch(spark, folder)
-    workspace.features.encodings.replace(Encodings.fit(_keyed_targets(workspace.inputs)).table)
-    return workspace.features.encodings.read()
+    workspace.table("encodings").replace(Encodings.fit(_keyed_targets(workspace.inputs)).table)
+    return workspace.table("encodings").read()
 
 
 def apply_target_encoding(spark: SparkSession, folder: str) -> DataFrame:

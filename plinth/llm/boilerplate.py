@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.errors import SettingsError
-from plinth.functions.sql import Sql, lit, project, struct, summarize
-from plinth.llm.frames import count_below, let, look_up, with_fields, working_tables
+from plinth.functions.sql import Sql, let, lit, project, struct, summarize
+from plinth.llm.frames import count_below, look_up, with_fields, working_tables
 from plinth.sources.scratch import settle
 
 MAX_RATIO = 0.02
@@ -60,7 +60,7 @@ def drop_boilerplate(
     repeated rows among them, count as one page, so a much copied article is not mistaken for a template.
 
     Every row is returned, if wanted with `n_lines` and `n_lines_removed`. A null text is no page, has no
-    lines and stays null. A page that was all boilerplate has an empty text.
+    lines and stays null. A page that was all boilerplate has an empty text. No rows give no rows.
     """
     pages, site = look_up(docs, host, site_boilerplate(docs, host, max_ratio, min_pages))
     is_listed = let(f"get(listed, {count_below('listed', 'sought')}) = sought", sought=_LINE_HASH)

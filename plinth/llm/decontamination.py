@@ -70,7 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """Add `contaminated`, and the `leaks` behind it: (item_id, cosine, overlap, has_answer) in ascending item_id.
 
     `benchmark` has an integer item_id, a text and perhaps an answer. Case and punctuation do not matter.
-    Null and empty texts are clean, as is everything if the benchmark is empty. Repeated items count once.
+    Null and empty texts are clean, as is everything if the benchmark is empty. Repeated items count once,
+    repeated documents are each judged, and no documents give no rows.
     """
     marked = _with_leaks(docs, "leaks", benchmark, search)
     return marked.withColumn("contaminated", F.size("leaks") > 0)

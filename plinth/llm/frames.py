@@ -108,13 +108,6 @@ def sum_batches(frame: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray],
     return np.frombuffer(b"".join(chunks.sort_by("chunk")["total"].to_pylist()), dtype).reshape(shape)
 
 
-def let(body: Sql, /, **values: Sql) -> Sql:
-    """An expression in which each name stands for a value that is computed once, even inside a lambda."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 def count_below(ascending: Sql, value: Sql) -> Sql:
     """How many elements of a sorted array are smaller than `value`, found by binary search."""
     bits = f"sequence(int(log2(size({ascending}) + 1)), 0, -1)"

@@ -109,7 +109,10 @@ def fit_quality(described: DataFrame, trusted: DataFrame, prior: float | None =
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score` from 0 to 1, computed from `text` alone. A text that is null or has no words scores 0."""
+    """Add `score` from 0 to 1, computed from the whole `text` and nothing else, so repeated rows score alike.
+
+    A text that is null or has no words scores 0. No rows give no rows.
+    """
     name = spare_name(docs)
     return model.score(docs.withColumn(name, quality_features()), name)
 

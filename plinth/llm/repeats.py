@@ -21,18 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.errors import SettingsError
-from plinth.functions.sql import project, struct, summarize
+from plinth.functions.sql import let, project, struct, summarize
 from plinth.llm.arrays import GOLDEN, flat_bytes, owners, ranges, rows_at, scramble, small_batches
-from plinth.llm.frames import (
-    DOCUMENT_KEY,
-    Store,
-    let,
-    look_up,
-    materialize,
-    per_document,
-    with_fields,
-    working_tables,
-)
+from plinth.llm.frames import DOCUMENT_KEY, Store, look_up, materialize, per_document, with_fields, working_tables
 from plinth.llm.suffix_array import common_prefixes, suffix_array
 
 MIN_BYTES = 200
@@ -63,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     """Remove each byte covered by a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, also overlapping ones within one text and those in repeated rows. Matches never
-    cross documents. A null text is empty. Every row is returned, with:
+    cross documents. A null text is empty, and no rows give no rows. Every row is returned, with:
 
     - removed_spans: the maximal removed runs, as (start, stop) byte offsets
     - kept_bytes: the other bytes

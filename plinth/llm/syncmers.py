@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.errors import SettingsError
-from plinth.functions.sql import Sql, lit, struct
-from plinth.llm.frames import let, with_fields
+from plinth.functions.sql import Sql, let, lit, struct
+from plinth.llm.frames import with_fields
 
 # Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"[\u2E80-\u9FFF]"
@@ -60,7 +60,11 @@ class Syncmers:
 
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Add each row's `anchors`, and the same as one string, `fingerprint`. Null and empty texts get empty ones."""
+    """Add each row's `anchors`, and the same as one string, `fingerprint`.
+
+    Both depend on the whole text and on nothing else, so repeated rows get the same, and null and empty
+    texts get empty ones. Where the smallest s-mer ties, any at an edge counts. No rows give no rows.
+    """
     both = let(struct(anchors="found", fingerprint=as_text("found")), found=syncmers.anchors("text"))
     return with_fields(docs, F.expr(both))
 

@@ -83,7 +83,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
     """Add `score` from 0 to 1, `n_clauses` that matched, and the lower-cased `worst_clause`, or null.
 
-    Only `text` is read. Null and empty texts score like any other text without a match.
+    Only `text` is read, and all of it, so repeated rows score alike. Null and empty texts score like any other
+    text without a match. No rows give no rows.
     """
     return with_fields(docs, _assessment(model or ToxicityModel()))
 

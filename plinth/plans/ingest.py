@@ -96,7 +96,7 @@ def summarize_latest_crawl(workspace: Workspace) -> DataFrame:
 def known_listings(workspace: Workspace, ignoring: Iterable[Snapshot] = ()) -> DataFrame:
     """The row_id, city and property_id of all listings but those in some snapshots of batch ingestion."""
     store = workspace.snapshots
-    layers = (store.read_archive(), store.read_streamed(), store.read_stored())
+    layers = (store.archived, store.read_streamed(), store.read_stored())
     archived, streamed, stored = (_or_no_listings(workspace, rows) for rows in layers)
     parts = (archived, streamed, stored.where(f"NOT {in_snapshots(ignoring)}"))
     return reduce(DataFrame.union, (project(part, "row_id", "property_id", city="folder_city") for part in parts))

@@ -20,6 +20,7 @@ _VALID_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 # JSON files would otherwise lose microseconds and leave null fields out. Their types lie in a file beside them.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 _SCHEMA = "_schema.json"
+_EMPTY = "_empty.json"
 
 # The one part of a report that is not split.
 _WHOLE = "all"
@@ -41,9 +42,9 @@ class ReportStore:
         filed = derive(report, run_date=lit(self.run_date), report_part=ident(split_by) if split_by else lit(_WHOLE))
         replace_partitions(filed, "run_date", "report_part").options(**_JSON_OPTIONS).json(self._report(name).path)
         whole = day / f"report_part={_WHOLE}"
-        # Spark replaces no partition for a report without rows.
-        if not split_by and (not whole.exists() or (whole / _SCHEMA).exists()):
-            report.limit(0).write.json(whole.path, mode="overwrite")
+        # Spark touches no partition for a report without rows, so that one is marked.
+        if not split_by and (not whole.exists() or (whole / _SCHEMA).exists()) and not (whole / _EMPTY).exists():
+            whole.create_json(_EMPTY, {})
         for part in (day / part for part in day.names()):
             if not (part / _SCHEMA).exists():
                 part.create_json(_SCHEMA, report.schema.jsonValue())
@@ -83,7 +84,8 @@ class ReportStore:
         day, paths_by_schema = self._day(name, run_date), defaultdict(list)
         for part in (day / part for part in day.names()):
             if (part / _SCHEMA).exists():
-                paths_by_schema[StructType.fromJson(part.read_json(_SCHEMA))].append(part.pattern)
+                paths = paths_by_schema[StructType.fromJson(part.read_json(_SCHEMA))]
+                paths += [] if (part / _EMPTY).exists() else [part.pattern]
         if not paths_by_schema:
             raise MissingDataError(f"the report {name!r} of {run_date} was not finished")
         read = self.folder.spark.read.options(**_JSON_OPTIONS).json

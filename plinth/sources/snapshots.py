@@ -4,7 +4,7 @@ import datetime
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,12 @@ log = logging.getLogger(__name__)
 SNAPSHOT_KEY = ("folder_city", "snapshot_date")
 SNAPSHOT_COLUMNS = ("row_id", *SNAPSHOT_KEY, *LISTING_COLUMNS)
 
+# Marks the folder of a snapshot that was replaced by no rows, for which Spark leaves the old files in place.
+_VOID = "_void.json"
+
+# The folder name that Spark gives to an empty partition value.
+_BLANK = "__HIVE_DEFAULT_PARTITION__"
+
 type Snapshot = tuple[str, datetime.date]
 
 
@@ -45,11 +51,13 @@ class SnapshotStore:
         Unless the caller has done so, rows are rebalanced, which gives a small snapshot one file and splits
         a large one over many tasks.
         """
-        earlier = self._first_files(replacing)
+        wanted = set(replacing)
+        earlier = [(folder, folder.names()) for snapshot, folder in self._folders().items() if snapshot in wanted]
         rows = listings if is_laid_out else listings.hint("rebalance", *SNAPSHOT_KEY)
         replace_partitions(rows, *SNAPSHOT_KEY).parquet(self.stored.path)
-        for outdated in (file for file in earlier if Folder(self.folder.spark, file).exists()):
-            listings.drop(*SNAPSHOT_KEY).limit(0).write.parquet(outdated.rpartition("/")[0], mode="overwrite")
+        for folder, files in earlier:
+            if folder.names() == files and not (folder / _VOID).exists():
+                folder.create_json(_VOID, {})
 
     def add_streamed(self, adverts: DataFrame, batch: int) -> None:
         """Store the typed adverts that a batch found to be the earliest of their listings. A replay replaces them."""
@@ -67,7 +75,8 @@ class SnapshotStore:
         layers = self._visible_layers().values()
         return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), layers).drop("file")
 
-    def read_archive(self) -> DataFrame | None:
+    @cached_property
+    def archived(self) -> DataFrame | None:
         """Everything in the archive, hidden or not, with the `file` of each row."""
         return derive(_merged(self.archive), file="_metadata.file_path") if self.archive else None
 
@@ -79,7 +88,9 @@ class SnapshotStore:
         fields = [field for field in _merged(self.stored).schema if field.name not in SNAPSHOT_KEY]
         schema = StructType(fields).add("folder_city", "string").add("snapshot_date", "date")
         rows = self.folder.spark.read.schema(schema).parquet(self.stored.path)
-        return derive(rows, file="_metadata.file_path", folder_city="coalesce(folder_city, '')")
+        rows = derive(rows, file="_metadata.file_path", folder_city="coalesce(folder_city, '')")
+        void = (snapshot for snapshot, folder in self._folders().items() if (folder / _VOID).exists())
+        return rows.where(f"NOT {in_snapshots(void)}")
 
     def read_streamed(self) -> DataFrame | None:
         """The listings whose earliest streamed advert has a price and an area.
@@ -116,12 +127,13 @@ class SnapshotStore:
             last_row_id="max(row_id)",
         )
 
-    def _first_files(self, snapshots: Sequence[Snapshot]) -> list[str]:
-        """One file of each of the snapshots that is stored."""
-        if not snapshots or (stored := self.read_stored()) is None:
-            return []
-        files = summarize(stored.where(in_snapshots(snapshots)), SNAPSHOT_KEY, file="min(file)")
-        return [unquote(row.file) for row in files.collect()]
+    def _folders(self) -> dict[Snapshot, Folder]:
+        found = {}
+        for of_city in self.stored.names():
+            for of_day in (self.stored / of_city).names():
+                city, day = (unquote(name.partition("=")[2]) for name in (of_city, of_day))
+                found["" if city == _BLANK else city, datetime.date.fromisoformat(day)] = self.stored / of_city / of_day
+        return found
 
     def _visible_layers(self) -> dict[Folder, DataFrame]:
         own = {self.stored: self.read_stored(), self._streamed: self.read_streamed()}
@@ -130,8 +142,10 @@ class SnapshotStore:
             if not own:
                 raise MissingDataError(f"there are no snapshots in {self.folder.path}")
             return own
-        hidden = {tuple(key) for rows in own.values() for key in rows.select(*SNAPSHOT_KEY).distinct().collect()}
-        return {self.archive: self.read_archive().where(f"NOT {in_snapshots(hidden)}"), **own}
+        hidden = {snapshot for snapshot, folder in self._folders().items() if not (folder / _VOID).exists()}
+        if self._streamed in own:
+            hidden.update(map(tuple, own[self._streamed].select(*SNAPSHOT_KEY).distinct().collect()))
+        return {self.archive: self.archived.where(f"NOT {in_snapshots(hidden)}"), **own}
 
 
 def in_snapshots(snapshots: Iterable[Snapshot], city: Sql = "folder_city") -> Sql:

@@ -26,6 +26,16 @@ def by_hand(scores: pd.DataFrame, prediction: pd.Series) -> tuple[float, float]:
     return mape.mean(), r2.mean()
 
 
+def test_a_city_error_is_the_mean_over_the_folds_with_five_of_its_rows(spark):
+    def guesses(city: str | None, fold: int, count: int, price: float) -> list[tuple]:
+        return [(city, fold, np.log1p(1.0), np.log1p(price))] * count
+
+    rows = guesses("pune", 0, 5, 1.1) + guesses("pune", 1, 20, 0.7) + guesses("pune", 2, 4, 9.0)
+    rows += guesses("kota", 0, 4, 1.5) + guesses(None, 0, 9, 1.5)
+    errors = metrics.city_errors(frame(spark, "city string, fold int, log_price double, prediction double", rows))
+    assert rows_of(errors) == [("pune", 2, 25, 20.0)]
+
+
 def test_folds_count_equally_and_unusable_rows_not_at_all(spark, scores):
     unusable = pd.DataFrame({"fold": [0, 0, 4], "log_price": [0.0, 1.0, NAN], "pred_a": [1.0, np.inf, 1.0]})
     scored = derive(spark.createDataFrame(pd.concat([scores, unusable])), prediction="pred_a")

@@ -18,7 +18,7 @@ from plinth.errors import SettingsError
 from plinth.functions.sql import derive, project, summarize
 from plinth.llm.arrays import binary_array, bounds_of, owners, ranges, small_batches
 from plinth.llm.frames import READABLE_TEXT, Store, materialize, per_document, working_tables
-from plinth.llm.tokens import ENCODE_BYTES, Encoder, load_encoder
+from plinth.llm.tokens import Encoder, load_encoder
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -53,7 +53,7 @@ def pack_documents(
     encoder = load_encoder(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, size=ENCODE_BYTES):
+        for batch in small_batches(batches):
             pieces = _pieces(batch, encoder, end_id, packing.capacity)
             yield pieces if with_ids else pieces.drop_columns("ids")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plinth.functions.sql import project, summarize
 from plinth.llm.arrays import binary_array, bounds_of, list_array, rows_at, small_batches
 from plinth.llm.frames import READABLE_TEXT
-from plinth.llm.tokens import ENCODE_BYTES, Encoder, load_encoder
+from plinth.llm.tokens import Encoder, load_encoder
 from plinth.llm.wavelet import WaveletMatrix
 
 SHARD_TOKENS = 2**22
@@ -154,34 +154,38 @@ class TokenShards:
 def _build_shards(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    doc_ids, lengths, ids, written = pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, "<u4"), 0
-    for batch in small_batches(batches, size=ENCODE_BYTES):
-        more_ids, bounds = encoder.encode(batch["text"], end_id)
-        doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"]])
-        lengths, ids = np.append(lengths, np.diff(bounds)), np.append(ids, more_ids)
-        while len(ids) >= max(shard_tokens, 1):
-            ends = np.cumsum(lengths)
-            count = int(np.searchsorted(ends, shard_tokens)) + 1
-            size = int(ends[count - 1])
-            yield _shard_row(written, doc_ids[:count], lengths[:count], ids[:size])
-            doc_ids, lengths, ids, written = doc_ids[count:], lengths[count:], ids[size:], written + size
-    if len(ids):
+    doc_ids, lengths, ids, held, written = [], [], [], 0, 0
+    for batch in small_batches(batches):
+        tokens, bounds = encoder.encode(batch["text"], end_id)
+        first = 0
+        while first < len(batch):
+            stop = int(np.clip(np.searchsorted(bounds, bounds[first] + shard_tokens - held), first + 1, len(batch)))
+            doc_ids.append(batch["doc_id"].take(np.arange(first, stop)))
+            lengths.append(np.diff(bounds[first : stop + 1]))
+            ids.append(tokens[bounds[first] : bounds[stop]])
+            first, held = stop, held + len(ids[-1])
+            if held >= shard_tokens:
+                yield _shard_row(written, doc_ids, lengths, ids)
+                doc_ids, lengths, ids, held, written = [], [], [], 0, written + held
+    if held:
         yield _shard_row(written, doc_ids, lengths, ids)
 
 
-def _shard_row(ids_before: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+def _shard_row(
+    ids_before: int, doc_ids: list[pa.Array], lengths: list[np.ndarray], ids: list[np.ndarray]
+) -> pa.RecordBatch:
     def single(values: np.ndarray | pa.Array) -> pa.Array:
         return list_array(values, np.array([0, len(values)]))
 
-    matrix = WaveletMatrix.of(ids)
+    matrix = WaveletMatrix.of(np.concatenate(ids))
     return pa.record_batch(
         {
             "part": [TaskContext.get().partitionId()],
             "ids_before": [ids_before],
-            "n_tokens": [len(ids)],
+            "n_tokens": [matrix.length],
             "alphabet": single(matrix.alphabet.astype(np.int64)),
             "planes": [[plane.packed for plane in matrix.planes]],
-            "doc_ids": single(doc_ids),
-            "doc_lengths": single(lengths),
+            "doc_ids": single(pa.concat_arrays(doc_ids)),
+            "doc_lengths": single(np.concatenate(lengths)),
         }
     )

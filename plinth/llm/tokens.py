@@ -8,6 +8,9 @@ first time that it meets it. The ids are the same as for whole texts, which toke
 import json
 import os
 import string
+from collections.abc import Iterable
+from functools import reduce
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +21,16 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from plinth.errors import SettingsError
-from plinth.llm.arrays import binary_array, bounds_of, flat_bytes
+from plinth.llm.arrays import binary_array, flat_bytes, scramble
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Bytes of text per call of `Encoder.encode` at which looking up the known words costs little.
-ENCODE_BYTES = 2**23
-
-# A worker that knows more bytes of words than this forgets the half that it met last, which are the rarer ones.
-_KNOWN_BYTES = 2**24
-_WORDS_PER_CALL = 1024
+# A worker remembers this many words and ids at most. A word is its own key, filled up with zeros and its length.
+_MEMORY_WORDS = 2**21
+_MEMORY_IDS = 2**23
+_KEY_BYTES = 24
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
+_SLOT_BITS = 23
 
 # What a byte can be: the certain start of a word, a letter, punctuation, a space, a line break.
 _LEAD, _LETTER, _MARK, _SPACE, _BREAK = (1 << bit for bit in range(5))
@@ -39,64 +42,93 @@ _SPACE_LEADS = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
 _SIMPLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # A byte-level vocabulary spells the bytes that do not print as the characters from U+0100 on.
-_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 
 
 class Encoder:
     """A tokenizer that tasks can take with them. Make one with `load_encoder`."""
 
     def __init__(self, shared: Broadcast, byte_roles: bytes | None):
-        # Workers keep a broadcast value between tasks, and with it the words that they have put into it.
         self._shared = shared
         self._byte_roles = byte_roles
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, as unsigned 32-bit integers, and their bounds."""
-        data, limits = flat_bytes(texts)
-        cuts = self._cuts(data, limits)
-        ids, offsets = flat_bytes(self._ids_of(binary_array(data, cuts)))
-        bounds = offsets[np.searchsorted(cuts, limits)] // 4
-        return np.insert(ids.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
+        # Workers keep a broadcast value between tasks, and with it what they have put into it.
+        local = self._shared.value
+        if "tokenizer" not in local:
+            local.update(tokenizer=Tokenizer.from_str(local["definition"]), memory=_WordMemory(0, 0))
+        if self._byte_roles is None:
+            ids, bounds = _encode_each(local["tokenizer"], texts.fill_null(""))
+        else:
+            data, limits = flat_bytes(texts)
+            cuts = self._cuts(data, limits)
+            if not local["memory"].has_room(len(cuts), len(data)):
+                local["memory"] = _WordMemory(max(_MEMORY_WORDS, len(cuts)), max(_MEMORY_IDS, len(data)))
+            ids, word_bounds = local["memory"].encode(local["tokenizer"], data, cuts)
+            bounds = word_bounds[np.searchsorted(cuts, limits)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _cuts(self, data: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Byte positions that no token crosses."""
-        cut = np.zeros(len(data) + 1, bool)
-        if self._byte_roles and len(data) > 1:
-            roles = np.frombuffer(data.tobytes().translate(self._byte_roles), np.uint8)
-            continuing = np.append(roles, np.uint8(0))
-            continuing[limits] = 0
-
-            def pairs(first: int, second: int) -> np.ndarray:
-                return ((roles[:-1] & first) | (continuing[1:-1] & second)) == first | second
-
-            line_starts = pairs(_BREAK, _LEAD)
-            cut[:-2] = pairs(_SPACE, _LEAD) | line_starts
-            cut[1:-1] |= pairs(_LETTER, _MARK) | line_starts
+        roles = np.frombuffer(data.tobytes().translate(self._byte_roles), np.uint8)
+        following = np.append(roles, np.uint8(0))
+        following[limits] = 0
+
+        def pairs(first: int, second: int) -> np.ndarray:
+            return ((roles & first) | (following[1:] & second)) == first | second
+
+        line_starts = pairs(_BREAK, _LEAD)
+        cut = np.append(pairs(_SPACE, _LEAD) | line_starts, True)
+        cut[1:] |= pairs(_LETTER, _MARK) | line_starts
         cut[limits] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        memory = self._shared.value
-        if "tokenizer" not in memory:
-            nothing = pa.array([], pa.binary())
-            memory.update(tokenizer=Tokenizer.from_str(memory["definition"]), words=nothing, ids=nothing)
-        known = len(memory["words"])
-        coded = pa.concat_arrays([memory["words"], words]).dictionary_encode()
-        learnt = self._tokenize(memory["tokenizer"], coded.dictionary[known:].cast(pa.string()))
-        ids = pa.concat_arrays([memory["ids"], learnt])
-        kept = len(ids) if coded.dictionary.nbytes <= _KNOWN_BYTES else known // 2
-        memory.update(words=coded.dictionary[:kept], ids=ids[:kept])
-        return ids.take(coded.indices[known:])
-
-    def _tokenize(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. Simple words go straight to the model, at a third of the cost."""
-        simple = pc.match_substring_regex(words, _SIMPLE_WORD).to_numpy(zero_copy_only=False) & bool(self._byte_roles)
-        step = _WORDS_PER_CALL if self._byte_roles else 1
-        parts = [pa.array([], pa.binary())]
-        for chosen, encode in ((words.filter(~simple), _through_tokenizer), (words.filter(simple), _through_model)):
-            parts += [encode(tokenizer, chosen[at : at + step].to_pylist()) for at in range(0, len(chosen), step)]
-        return pa.concat_arrays(parts).take(np.where(simple, (~simple).sum() + simple.cumsum(), (~simple).cumsum()) - 1)
+
+class _WordMemory:
+    """Words and their ids in the order met, and a table from hashes to the last word met with each."""
+
+    def __init__(self, words: int, ids: int):
+        self._slots = np.zeros(2**_SLOT_BITS, np.int32)
+        self._keys = np.zeros((words, _KEY_BYTES // 8), np.uint64)
+        self._byte_offsets = np.zeros(words + 1, np.int64)
+        self._ids = np.zeros(ids, "<u4")
+        self._count = 0
+
+    def has_room(self, words: int, ids: int) -> bool:
+        return self._count + words <= len(self._keys) and self._byte_offsets[self._count] // 4 + ids <= len(self._ids)
+
+    def encode(self, tokenizer: Tokenizer, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the cuts, and their bounds. A word too long for a key is never found."""
+        lengths = np.minimum(np.diff(cuts), _KEY_BYTES)
+        blocks = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", data.tobytes() + bytes(_KEY_BYTES), strides=(1,))
+        keys = blocks[cuts[:-1]].view(np.uint64).reshape(-1, _KEY_BYTES // 8) & _KEY_MASKS.take(lengths, 0)
+        keys.view(np.uint8)[:, -1] = lengths
+        mixed = reduce(lambda hashes, part: scramble(hashes + part), keys.T, 0)
+        slots = (mixed >> (64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots[slots]
+        differences = reduce(np.bitwise_or, (self._keys.take(entries, 0) ^ keys).T)
+
+        missed = np.flatnonzero((differences != 0) | (lengths == _KEY_BYTES))
+        words = binary_array(data, cuts).take(missed).cast(pa.string())
+        simple = pc.match_substring_regex(words, _SIMPLE_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((simple, _encode_simple), (~simple, _encode_each)):
+            new, places = words.filter(chosen).dictionary_encode(), missed[chosen]
+            self._slots[slots[places]] = entries[places] = self._count + new.indices.to_numpy()
+            self._keys[entries[places]] = keys[places]
+            self._append(*encode(tokenizer, new.dictionary))
+
+        buffers = [None, pa.py_buffer(self._byte_offsets), pa.py_buffer(self._ids)]
+        ids, byte_bounds = flat_bytes(pa.Array.from_buffers(pa.large_binary(), self._count, buffers).take(entries))
+        return ids.view("<u4"), byte_bounds // 4
+
+    def _append(self, ids: np.ndarray, bounds: np.ndarray) -> None:
+        used = self._byte_offsets[self._count] // 4
+        self._ids[used : used + len(ids)] = ids
+        self._byte_offsets[self._count : self._count + len(bounds)] = 4 * (used + bounds)
+        self._count += len(bounds) - 1
 
 
 def load_encoder(spark: SparkSession, path: str | None = None) -> Encoder:
@@ -130,14 +162,20 @@ def _byte_roles(definition: dict) -> bytes | None:
     )
 
 
-def _through_tokenizer(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return binary_array(np.array(encoding.ids, "<u4"), bounds_of(counts))
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _flattened(tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+
+
+def _encode_simple(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Simple words can go straight to the tokenizer's model, at a third of the cost."""
+    data, bounds = flat_bytes(words)
+    spelt, tokenize = _BYTE_SPELLING[data].tobytes().decode("utf-16-le"), tokenizer.model.tokenize
+    return _flattened([token.id for token in tokenize(spelt[start:stop])] for start, stop in pairwise(bounds.tolist()))
 
 
-def _through_model(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    spelt = ",".join(words).encode().decode("latin-1").translate(_BYTE_SPELLING).split(",")
-    tokens = list(map(tokenizer.model.tokenize, spelt))
-    ids = np.array([token.id for word in tokens for token in word], "<u4")
-    return binary_array(ids, bounds_of(list(map(len, tokens))))
+def _flattened(rows: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = [], [0]
+    for row in rows:
+        ids += row
+        bounds.append(len(ids))
+    return np.array(ids, "<u4"), np.array(bounds)

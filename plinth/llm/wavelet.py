@@ -15,6 +15,9 @@ from plinth.llm.arrays import bounds_of
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 
+# Building works on this many tokens at a time, whose indexes fit the processor's cache.
+_TOKENS_PER_STEP = 2**16
+
 # Entry n keeps the lowest n bits of a word.
 _BIT_MASKS = np.array([2**count - 1 for count in range(65)], np.uint64)
 
@@ -67,15 +70,16 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, tokens: np.ndarray) -> "WaveletMatrix":
-        counts = np.bincount(tokens)
+        steps, highest = _steps(len(tokens)), int(tokens.max())
+        counts = sum(np.bincount(tokens[step], minlength=highest + 1) for step in steps)
         alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         rank_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         rank_of[alphabet] = np.arange(len(alphabet))
-        ranks, planes = rank_of[tokens], []
+        ranks, planes = np.concatenate([rank_of.take(tokens[step]) for step in steps]), []
         for level in reversed(range(max(len(alphabet) - 1, 1).bit_length())):
             ones = (ranks & (1 << level)) != 0
             planes.append(np.packbits(ones, bitorder="little").tobytes())
-            ranks = np.concatenate([ranks.compress(~ones), ranks.compress(ones)])
+            np.concatenate([ranks[step].compress(side[step]) for side in (~ones, ones) for step in steps], out=ranks)
         return cls(len(tokens), alphabet, planes)
 
     def tokens(self) -> np.ndarray:
@@ -120,3 +124,7 @@ class WaveletMatrix:
         for plane, bit in path:
             edges = plane.descend(bit, edges)
         return path, int(edges[0]), int(edges[1])
+
+
+def _steps(length: int) -> list[slice]:
+    return [slice(start, start + _TOKENS_PER_STEP) for start in range(0, length, _TOKENS_PER_STEP)]

@@ -39,8 +39,8 @@ def test_slices_cover_all_rows_and_leave_a_long_text_whole():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_whole_texts(spark, monkeypatch, name):
-    monkeypatch.setattr("plinth.llm.tokens._KNOWN_BYTES", 20_000)
-    parts = [*"   \n\n\t\r\xa0\u2003\u3000\x85\x1c.,!'<|1é×東🙂", "the", "Word", "'s", "'ll", "ß", "<|endoftext|>"]
+    monkeypatch.setattr("plinth.llm.tokens._MEMORY_WORDS", 5_000)
+    parts = [*"   \n\n\t\r\xa0\u2003\u3000\x85\x1c\0.,!'<|1é×東🙂", "the", "Word", "'s", "'ll", "ß", "<|endoftext|>"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(6_000)]
     texts += [text for _, text in odd_rows()]

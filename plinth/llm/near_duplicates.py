@@ -62,9 +62,9 @@ def _leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
         sets = store(_shingle_sets(texts, compared, minhash))
         components = connected_components(_confirmed(_hub_pairs(members, store), sets, minhash), store)
 
-        unsettled = store(_in_components(sets, components).join(_in_split_buckets(members, components, store), "node"))
+        unsettled = store(sets.join(per_document(_in_split_buckets(members, components, store)), "node"))
         if not unsettled.isEmpty():
-            missing = _confirmed(_prefix_pairs(unsettled, minhash, store), sets, minhash)
+            missing = _confirmed(_prefix_pairs(unsettled, minhash, store), unsettled.drop("component"), minhash)
             components = connected_components(components.union(missing), store)
 
         grouped = store(_in_components(nodes.select("node", "digest", "document"), components))
@@ -124,9 +124,10 @@ def _in_components(frame: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _in_split_buckets(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """The nodes that share a bucket with a node of another component."""
-    buckets = summarize(_in_components(members, components), ["bucket"], split="min(component) < max(component)")
-    return members.join(store(buckets.where("split")), "bucket", "left_semi").select("node").distinct()
+    """(node, component) for the nodes that share a bucket with a node of another component."""
+    placed = _in_components(members, components)
+    buckets = summarize(placed, ["bucket"], split="min(component) < max(component)")
+    return placed.join(store(buckets.where("split")), "bucket", "left_semi").select("node", "component").distinct()
 
 
 def _prefix_pairs(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:

@@ -132,7 +132,10 @@ class _WordMemory:
 
 
 def load_encoder(spark: SparkSession, path: str | None = None) -> Encoder:
-    """Read a tokenizer where the job is submitted. The default is DEFAULT_TOKENIZER in the folder $TOKENIZER_DIR."""
+    """Read a tokenizer where the job is submitted. The default is DEFAULT_TOKENIZER in the folder $TOKENIZER_DIR.
+
+    No special tokens are added. A text that spells one out gets its id, as the library has it by default.
+    """
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise SettingsError("name a tokenizer file, or set TOKENIZER_DIR")

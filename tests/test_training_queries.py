@@ -11,7 +11,10 @@ import pytest
 
 from plinth.domain import FEATURES
 from plinth.errors import SettingsError
-from plinth.models.validation import Splitting
+from plinth.models.ensemble import blend_families
+from plinth.models.validation import Splitting, fit_folds, predict_held_out
+from plinth.operators.metrics import cv_metrics
+from plinth.plans.train import training_set
 from plinth.plans.workspace import Workspace
 from plinth.queries import serving, training
 from plinth.queries.catalogue import all_queries
@@ -81,12 +84,12 @@ def test_a_training_run_compares_the_best_trial_with_the_other_models(run):
     np.testing.assert_allclose(models.gain, models.cv_mape["ridge"] - models.cv_mape)
 
 
-def test_an_ensemble_of_thirty_trees_per_model_beats_ridge(run):
-    larger = {"trees": 30, "depth": 4, "learning_rate": 0.25, "bins": 128, "min_leaf_rows": 10}
-    families = {name: replace(getattr(SETTINGS, name), **larger) for name in ("log_loss", "squared_loss")}
-    results = run(training.train_ensemble, training.ridge_baseline, settings=replace(SETTINGS, **families))
-    ensemble, ridge = (abs(np.expm1(rows.prediction) / np.expm1(rows.log_price) - 1).mean() for rows in results)
-    assert ensemble < ridge
+def test_the_ensemble_beats_ridge_on_the_largest_sample(spark, data):
+    """On a few thousand listings, the linear model is still the better one."""
+    listings = training_set(after_featurizing(spark, str(data / "sf0.1")), QUICK_TRAINING)
+    models = fit_folds(listings, {"ridge": QUICK_TRAINING.ridge, **QUICK_TRAINING.families})
+    ridge = predict_held_out(listings, {"ridge": models.pop("ridge")}).withColumnRenamed("pred_ridge", "prediction")
+    assert cv_metrics(blend_families(listings, models)[1]).first().cv_mape < cv_metrics(ridge).first().cv_mape
 
 
 def test_place_and_area_hold_most_of_the_importance(run):

@@ -65,9 +65,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
             matches, ["entry", "context"], toxic="count_if(label = 1)", clean="count_if(label = 0)"
         ).toPandas()
 
-        # A word that merely keeps an insult company is never a document's strongest match, yet occurs in clean ones.
+        # A word that merely keeps an insult company is never, or too seldom, a toxic document's strongest match.
         explained = causes.groupby("entry").toxic.sum()
-        bystanders = {row.key for row in candidates if explained.get(row.key, 0) < row.clean} - built_in.keys()
+        bystanders = {row.key for row in candidates if explained.get(row.key, 0) <= row.clean} - built_in.keys()
         insults = {key: weight for key, weight in weights.items() if key not in bystanders}
         causes = causes[~causes.entry.isin(bystanders)]
         context_weights = {

@@ -12,6 +12,8 @@ JOB_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A summary of a few rows is cached while it is measured, and should not keep a partition per shuffle task.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch of pages or documents is held several times over, outside the heap, on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Otherwise one repeated key would make all the JSON of its page unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -25,6 +25,12 @@ from plinth.llm.minhash import MinHash
 
 _FIRST_DOCUMENT = "min_by(document, (document.doc_id IS NULL, document))"
 
+# The member that has the most company is usually the text that the others copy.
+_HUB = "max_by(node, (company, node))"
+
+# Up to this many nodes outside a passage's main component are paired with its other holders straight away.
+_FEW_OUTSIDE = 32
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Per row: doc_id, n_shingles, component_id (the smallest id that links reach) and kept (it is that id).
@@ -60,12 +66,12 @@ def _leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
         members = _bucket_members(nodes, store)
         compared = nodes.select("node", "document").join(members, "node", "left_semi")
         sets = store(_shingle_sets(texts, compared, minhash))
-        components = connected_components(_confirmed(_hub_pairs(members, store), sets, minhash), store)
+        spokes = _spokes(members, store)
+        components = connected_components(_confirmed(spokes, sets, minhash), store)
 
-        unsettled = store(sets.join(per_document(_in_split_buckets(members, components, store)), "node"))
+        unsettled = store(sets.join(per_document(_in_split_buckets(spokes, components, store)), "node"))
         if not unsettled.isEmpty():
-            missing = _confirmed(_prefix_pairs(unsettled, minhash, store), unsettled.drop("component"), minhash)
-            components = connected_components(components.union(missing), store)
+            components = _with_missing_links(unsettled, components, minhash, store)
 
         grouped = store(_in_components(nodes.select("node", "digest", "document"), components))
         leaders = store(summarize(grouped, ["component"], leader=_FIRST_DOCUMENT))
@@ -113,29 +119,51 @@ def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
     return store(project(members, "bucket", "node", company="sum(members) OVER (PARTITION BY node)"))
 
 
-def _hub_pairs(members: DataFrame, store: Store) -> DataFrame:
-    """Pair each member with the one that has the most company, which is usually the text that the others copy."""
-    hubs = store(summarize(members, ["bucket"], other="max_by(node, (company, node))"))
-    return members.join(hubs, "bucket").where("node != other").select("node", "other").distinct()
+def _spokes(members: DataFrame, store: Store) -> DataFrame:
+    """(bucket, node, other) for every member but the bucket's hub, which is the `other`."""
+    hubs = store(summarize(members, ["bucket"], other=_HUB))
+    return store(members.join(hubs, "bucket").where("node != other").drop("company"))
 
 
 def _in_components(frame: DataFrame, components: DataFrame) -> DataFrame:
     return derive(frame.join(components, "node", "left"), component="coalesce(component, node)")
 
 
-def _in_split_buckets(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """(node, component) for the nodes that share a bucket with a node of another component."""
-    placed = _in_components(members, components)
+def _in_split_buckets(spokes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """(node, component) for the spokes that share a bucket with a spoke of another component."""
+    placed = _in_components(spokes, components)
     buckets = summarize(placed, ["bucket"], split="min(component) < max(component)")
     return placed.join(store(buckets.where("split")), "bucket", "left_semi").select("node", "component").distinct()
 
 
-def _prefix_pairs(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    """A superset of the similar pairs between components (Xiao et al., 2008).
+def _with_missing_links(unsettled: DataFrame, components: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """The components once all links between the unsettled sets are known.
 
-    With shingles ordered rarest first, two sets overlap in no more than what remains of either from their
-    first common shingle on. A line that many texts share comes last, where too little remains to pair them.
-    Shingles that lie in exactly the same sets are handled as one `passage`.
+    Pairs within a passage's main component are never formed: one side is always from outside it. Where many
+    lie outside, they first meet the passage's best holder, which draws most of them in.
+    """
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return connected_components(components.union(_confirmed(pairs, unsettled.drop("component"), minhash)), store)
+
+    hopeful = _hopeful(_prefixes(unsettled, minhash, store), minhash, store)
+    outside = hopeful.where("outside")
+    if not summarize(outside, ["passage"], nodes="count(*)").where(f"nodes > {_FEW_OUTSIDE}").isEmpty():
+        components = linked(outside)
+        placed = _in_components(hopeful.select("passage", "node", "size", "remaining"), components)
+        hopeful = _hopeful(store(placed), minhash, store)
+    pairs = hopeful.where("outside").alias("l").join(hopeful.alias("r"), "passage")
+    possible = _similar("least(l.remaining, r.remaining)", "l.size + r.size", minhash)
+    once = "(NOT r.outside OR l.component < r.component)"
+    return linked(project(pairs.where(f"{once} AND {possible}"), node="l.node", other="r.node"))
+
+
+def _prefixes(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """The rarest shingles of each set, one of which every similar set of another component has (Xiao et al., 2008).
+
+    With shingles ordered rarest first, two sets overlap in no more than what is `remaining` of either from
+    their first common shingle on. A line that many texts share comes last, where too little remains to pair
+    them. Shingles that lie in exactly the same sets are handled as one `passage`.
     """
     entries = project(sets, "node", "component", size="size(shingles)", shingle="explode(shingles)")
     usage = summarize(
@@ -149,23 +177,23 @@ def _prefix_pairs(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     passages = summarize(bridging, ["node", "component", "size", "holders", "passage"], shingles="count(*)")
     from_here_on = "sum(shingles) OVER (PARTITION BY node ORDER BY holders DESC, passage DESC)"
     in_prefix = f"100 * remaining >= {minhash.min_percent}L * size"
-    prefixes = store(derive(passages, remaining=from_here_on).where(in_prefix))
+    return store(derive(passages, remaining=from_here_on).where(in_prefix))
 
-    # Pairs within a passage's main component are never formed: one side is always from outside it.
-    overview = summarize(prefixes, ["passage"], smallest="min(size)", main="max_by(component, remaining / size)")
-    hopeful = prefixes.join(store(overview), "passage").where(_similar("remaining", "size + smallest", minhash))
-    hopeful = store(project(hopeful, "passage", "node", "component", "size", "remaining", outside="component != main"))
-    left, right = hopeful.where("outside").alias("l"), hopeful.alias("r")
-    pairs = left.join(right, "passage").where(
-        "(NOT r.outside OR l.component < r.component)"
-        f" AND {_similar('least(l.remaining, r.remaining)', 'l.size + r.size', minhash)}"
+
+def _hopeful(prefixes: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """The entries with enough remaining for their passage's smallest set. The passage's best holder is `other`."""
+    merit = "(remaining / size, node)"
+    overview = summarize(
+        prefixes, ["passage"], smallest="min(size)", other=f"max_by(node, {merit})", main=f"max_by(component, {merit})"
     )
-    return project(pairs, node="l.node", other="r.node").distinct()
+    hopeful = prefixes.join(store(overview), "passage").where(_similar("remaining", "size + smallest", minhash))
+    return store(derive(hopeful, outside="component != main"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs (node, other) whose full sets are similar enough."""
-    both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
+    """The distinct pairs (node, other) whose full sets are similar enough."""
+    distinct = pairs.select("node", "other").distinct()
+    both = distinct.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
     overlap = "size(array_intersect(shingles, other_shingles))"
     return both.where(_similar(overlap, "size(shingles) + size(other_shingles)", minhash)).select("node", "other")
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from plinth.llm import queries
+from plinth.llm import near_duplicates, queries
 from plinth.llm.components import connected_components
 from plinth.llm.frames import working_tables
 from plinth.llm.minhash import PI, SIGMA, MinHash, permute
@@ -86,12 +86,28 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_no_link_depends_on_the_choice_of_hubs(spark, monkeypatch):
-    no_pairs = frame(spark, "node bigint, other bigint", [])
-    monkeypatch.setattr("plinth.llm.near_duplicates._hub_pairs", lambda members, store: no_pairs)
+    monkeypatch.setattr(near_duplicates, "_HUB", "min_by(node, (company, node))")
+    monkeypatch.setattr(near_duplicates, "_FEW_OUTSIDE", 0)
     rows = borderline_rows()
     assert in_any_order(near_duplicate_groups(documents(spark, rows)).collect()) == by_brute_force(rows)
 
 
+def test_a_large_family_of_templated_texts_costs_few_comparisons_each(spark, monkeypatch):
+    compared, confirm = [], near_duplicates._confirmed
+
+    def counting(pairs, *others):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    template = prose(94, 1)
+    rows = [(n, " ".join([template, *(f"own{n}.{k}" for k in range(5 + n % 40))])) for n in range(4_000)]
+    groups = near_duplicate_groups(documents(spark, rows))
+    # Two texts share 90 shingles, so they are linked if they have at most 30 others between them.
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(n, n * (n % 40 > 20)) for n in range(4_000)]
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_odd_rows_and_the_edges_of_the_rule(spark):
     edges = ["a b c d e f g", "A b\tc\nd e f g h", "a b c d e f x", "One two", "one  TWO", "two one", "É", "é"]
     edges.append(prose(70, 907))

@@ -28,6 +28,8 @@ ADDRESS_BITS = 62
 # How much deeper each further pass looks into the buckets that are still too large.
 _BITS_PER_PASS = 8
 
+_MOST_WRITING_TASKS = 2**16
+
 SHARD_COLUMNS = ("shard", "local_depth", "hash_prefix", "shard_bytes", "oversized")
 
 
@@ -87,7 +89,10 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES, k
     folder = Folder(docs.sparkSession, path)
     directory = ShardDirectory.fit(docs, max_bytes, key)
     assigned = directory.assign(docs)
-    assigned.repartition("shard").write.partitionBy("shard").parquet((folder / "shards").path)
+    # Each task takes an equal stretch of the addresses, and so about as many bytes as any other.
+    tasks = min(max(directory.shards.count(), 1), _MOST_WRITING_TASKS)
+    by_address = assigned.repartitionById(tasks, F.expr(f"int(hash_prefix / pow(2, local_depth) * {tasks})"))
+    by_address.write.partitionBy("shard").parquet((folder / "shards").path)
     directory.shards.write.parquet((folder / "directory").path)
     return docs.sparkSession.read.schema(assigned.schema).parquet((folder / "shards").path)
 

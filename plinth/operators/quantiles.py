@@ -147,5 +147,6 @@ def _keep_cells_with_rank(cells: DataFrame) -> DataFrame:
 
 
 def _interpolate(index: int) -> Sql:
-    below, above = (f"get(filter(ranks, rank -> rank.slot = {2 * index + side}), 0)" for side in (0, 1))
+    """No lambda here: Spark evaluates a small table while planning, and jobs side by side would share its variable."""
+    below, above = (f"get(ranks, int(array_position(ranks.slot, {2 * index + side})) - 1)" for side in (0, 1))
     return f"{below}.low + ({above}.low - {below}.low) * {below}.fraction"

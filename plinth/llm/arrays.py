@@ -35,8 +35,27 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def runs_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut rows into runs whose lengths add up to at most `size`. A longer row is a run of its own."""
+    bounds, start = bounds_of(lengths), 0
+    while start < len(lengths):
+        stop = max(int(rows_at(bounds, bounds[start] + size)), start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def place_in_run(ascending: np.ndarray) -> np.ndarray:
+    """How many equal values come before each value."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, and their bounds."""
+    return tally_per_row(values, bounds)[:2]
+
+
+def tally_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like `distinct_per_row`, and how often each of those values occurs in its row."""
     values = values.copy()
     for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         values[start:stop].sort()
@@ -44,7 +63,7 @@ def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     fresh[1:-1] = values[1:] != values[:-1]
     fresh[bounds] = True
     kept = np.flatnonzero(fresh[:-1])
-    return values[kept], np.searchsorted(kept, bounds)
+    return values[kept], np.searchsorted(kept, bounds), np.diff(kept, append=len(values))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -78,12 +97,7 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array into runs of at most `size` bytes. A longer text is a run of its own."""
-    _, bounds = flat_bytes(texts)
-    start = 0
-    while start < len(texts):
-        stop = max(int(rows_at(bounds, bounds[start] + size)), start + 1)
-        yield slice(start, stop)
-        start = stop
+    return runs_of(np.diff(flat_bytes(texts)[1]), size)
 
 
 def small_batches(

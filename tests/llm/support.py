@@ -3,6 +3,7 @@
 import os
 import random
 from collections.abc import Iterable
+from itertools import combinations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Names that the operators use for their own working values.
 CLASHING = ("working_0", "WORKING_1", "document", "line", "bytes", "start", "size", "at", "site", "slot", "a.b")
 
+# Names of the operators' results, and more working names, for tests in which they need not pass through.
+OUTPUT_NAMES = """
+    score leaks contaminated shard fingerprint n_lines n_shingles component_id kept item_id rank word form root n
+    id node digest length terms run letters cell
+""".split()
+
 
 def prose(words: int, seed: int) -> str:
     """Invented words, a few of them frequent and most rare."""
@@ -51,7 +58,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("*", *(f"'own' AS `{name}`" for name in CLASHING))
+    names = [name for name in (*CLASHING, *OUTPUT_NAMES) if name not in docs.columns]
+    return docs.selectExpr("*", *(f"'own' AS `{name}`" for name in names))
 
 
 def assert_passed_through(result: DataFrame) -> None:
@@ -62,6 +70,42 @@ def in_any_order(rows: Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def edited(text: str, edits: int, draw: random.Random) -> str:
+    words = text.split()
+    for _ in range(edits):
+        at = draw.randrange(len(words))
+        words[at : at + 1] = draw.choice([[], ["new"], [words[at], "more"]])
+    return " ".join(words)
+
+
+def templated(count: int, slots: int = 40) -> list[tuple[int, str]]:
+    """Pages of one template of 200 words, as in a shop, in which each slot holds one of two words."""
+    draw, step = random.Random(slots), 200 // slots
+    fixed = [f"word{n}" for n in range(200)]
+    pages = ([word + draw.choice("ab") * (n % step == 0) for n, word in enumerate(fixed)] for _ in range(count))
+    return list(enumerate(map(" ".join, pages)))
+
+
+def groups_of(count: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
+    groups = [{node} for node in range(count)]
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            for node in (merged := groups[a] | groups[b]):
+                groups[node] = merged
+    return groups
+
+
+def classes_by_brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
+    """(doc_id, n_shingles, component_id) per row, from comparing all pairs of shingle sets."""
+    words = [(text or "").encode().lower().split() for _, text in rows]
+    sets = [{b" ".join(each[at : at + width]) for at in range(max(len(each) - width, 0) + 1) if each} for each in words]
+    pairs = combinations([n for n, each in enumerate(sets) if each], 2)
+    sizes = list(map(len, sets))
+    links = [(a, b) for a, b in pairs if (100 + percent) * len(sets[a] & sets[b]) >= percent * (sizes[a] + sizes[b])]
+    firsts = [min({rows[n][0] for n in group} - {None}, default=None) for group in groups_of(len(rows), links)]
+    return in_any_order((row[0], size, first) for row, size, first in zip(rows, sizes, firsts))
+
+
 def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 

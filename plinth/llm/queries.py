@@ -9,12 +9,15 @@ from plinth.functions.sql import project
 from plinth.llm.boilerplate import drop_boilerplate
 from plinth.llm.decontamination import find_leaks
 from plinth.llm.frames import TEXT_BYTES
+from plinth.llm.jaccard_join import similarity_classes
 from plinth.llm.labels import HELD_OUT, training_labels
+from plinth.llm.lexical import rank_documents
 from plinth.llm.near_duplicates import near_duplicate_groups
 from plinth.llm.packing import pack_documents
 from plinth.llm.quality import describe, fit_quality
 from plinth.llm.repeats import remove_repeats
 from plinth.llm.sharding import SHARD_COLUMNS, write_shards
+from plinth.llm.spelling import group_variants, letter_runs
 from plinth.llm.token_shards import TokenShards
 from plinth.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from plinth.session import adopt
@@ -103,6 +106,21 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, folder))
 
 
+def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class, where documents link if nine in ten of their word triples are the same."""
+    return similarity_classes(read_documents(spark, folder))
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's words, each with the far more frequent spelling that it is probably a variant of."""
+    return group_variants(letter_runs(read_documents(spark, folder)))
+
+
 def _predictions(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
     decided = project(scored, "doc_id", "score", *more, held_out=HELD_OUT, predicted=f"int(score >= {threshold}D)")
     return decided.select("doc_id", "held_out", "score", "predicted", *more)

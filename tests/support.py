@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plinth.plans.workspace import Workspace
 from plinth.sources.schemas import SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
@@ -116,6 +117,38 @@ def shuffled_columns(result: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a frame, and count the rows that all its shuffles wrote."""
+    result.toArrow()
+    waiting, total = [result._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += map(node.children().apply, range(node.children().size()))
+    return total
+
+
+def forget_last_batch(workspace: Workspace, job: str) -> None:
+    """As if the stream had died after it wrote its last batch and before it recorded that."""
+    commits = Path(workspace.folder.path, "progress", job, "commits")
+    last = max(commits.glob("[0-9]*"))
+    for file in (last, commits / f".{last.name}.crc"):
+        file.unlink(missing_ok=True)
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Fill the matching Parquet files with made-up rubbish, so that whatever opens one of them fails."""
+    files = list(folder.rglob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoilt for the test")
+
+
 def stored_files(folder: Path) -> dict[Path, int]:
     """The Parquet files in and below a folder, with the times when they were written."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}

@@ -16,9 +16,9 @@ from plinth.functions.numbers import holds_text, number_in, plain_number, rupees
 from plinth.functions.sql import Sql, derive, ident, lit, one_of, project, struct, summarize, unnest
 from plinth.functions.text import is_filled
 from plinth.functions.times import is_iso_time
+from plinth.sources.partitions import SNAPSHOT_KEY
 from plinth.sources.rules import CityRules
 from plinth.sources.scratch import small_table
-from plinth.sources.snapshots import SNAPSHOT_KEY
 
 PASS, WARNING, CRITICAL = "PASS", "WARNING", "CRITICAL"
 FAIL, SKIP = "FAIL", "SKIP"

@@ -24,17 +24,6 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Sql], /
     return grouped.selectExpr(*map(ident, keys), "first_row.*", *map(ident, totals))
 
 
-def without_keys(frame: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `frame` whose key no row of `known` has. Null keys match nothing.
-
-    Either side may have a hot key. That of `known` is collapsed before the shuffle. Its keys are
-    made distinct as one struct, so that the join gets shuffles of its own: only then can adaptive
-    execution split a hot key of `frame`.
-    """
-    distinct = project(known, key=f"struct({', '.join(map(ident, keys))})").distinct()
-    return frame.join(distinct.selectExpr("key.*"), list(keys), "left_anti")
-
-
 def number_rows(frame: DataFrame, order: Sequence[str], into: str) -> DataFrame:
     """Number all rows from 0 by `order`, which must tell any two rows apart.
 

@@ -13,7 +13,7 @@ from plinth.plans.workspace import Workspace
 from plinth.session import side_by_side
 from plinth.settings import CleaningSettings
 from plinth.sources.files import spread
-from plinth.sources.snapshots import scan_latest
+from plinth.sources.rules import CityRules
 
 log = logging.getLogger(__name__)
 
@@ -22,11 +22,15 @@ def plan_cleaning(
     workspace: Workspace, cities: Iterable[str] | None = None, settings: CleaningSettings = CleaningSettings()
 ) -> Cleaning:
     """Fit tiers and fences to the snapshots without writing anything."""
-    rules = workspace.inputs.city_rules
-    scan = scan_current if settings.all_snapshots else scan_latest
-    listings = spread(scan(workspace.snapshots.read(), rules.choose(cities)), "row_id")
+    store, rules = workspace.snapshots, workspace.inputs.city_rules
+    cities = rules.choose(cities)
+    listings = scan_current(store.read(), cities) if settings.all_snapshots else store.scan_latest(cities)
+    return fit_cleaning(listings, rules, settings)
+
+
+def fit_cleaning(listings: DataFrame, rules: CityRules, settings: CleaningSettings = CleaningSettings()) -> Cleaning:
     quantiles = approx_quantiles if settings.estimate_quantiles else exact_quantiles
-    return Cleaning.fit(pool(listings), rules, settings.iqr_multiplier, quantiles)
+    return Cleaning.fit(pool(spread(listings, "row_id")), rules, settings.iqr_multiplier, quantiles)
 
 
 def run_cleaning(

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from plinth.domain import CRAWL_ORDER, LISTING_KEY, TOTAL
 from plinth.functions.sql import derive, one_of, project, summarize
 from plinth.functions.times import utc_date
-from plinth.operators.ordering import first_per_key, without_keys
+from plinth.operators.membership import unseen
+from plinth.operators.ordering import first_per_key
 from plinth.operators.pages import page_records
 from plinth.operators.profiling import crawl_summary
 from plinth.operators.records import identify, read_facts, usable
 from plinth.plans.workspace import Workspace
 from plinth.sources.files import spread
+from plinth.sources.partitions import SNAPSHOT_COLUMNS, Snapshot, in_snapshots
 from plinth.sources.schemas import LISTING_COLUMNS, SCHEMAS
 from plinth.sources.scratch import small_table
-from plinth.sources.snapshots import SNAPSHOT_COLUMNS, Snapshot, as_listings, in_snapshots, newest_snapshots
+from plinth.sources.snapshots import as_listings
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,17 @@ def typed_adverts(adverts: DataFrame) -> DataFrame:
     return project(read_facts(adverts), *CRAWL_ORDER, *LISTING_COLUMNS, snapshot_date=utc_date("fetched_at"))
 
 
+def crawled_listings(pages: DataFrame) -> DataFrame:
+    """The listings whose first advert on the pages has a price and an area. Repeats go before anything is typed."""
+    return usable(typed_adverts(first_per_key(adverts_of(pages), LISTING_KEY, CRAWL_ORDER)))
+
+
 def new_listings(pages: DataFrame, known: DataFrame) -> DataFrame:
     """The rows to store for the pages' listings that are not `known`, grouped by snapshot.
 
-    Repeats and known listings go before anything is typed. Row ids go on from the known ones, with gaps
-    between tasks, so numbering takes no pass of its own.
+    Row ids go on from the known ones, with gaps between tasks, so numbering takes no pass of its own.
     """
-    firsts = without_keys(first_per_key(adverts_of(pages), LISTING_KEY, CRAWL_ORDER), known, LISTING_KEY)
-    by_snapshot = usable(typed_adverts(firsts)).hint("rebalance", "city", "snapshot_date")
+    by_snapshot = unseen(crawled_listings(pages), known, LISTING_KEY).hint("rebalance", "city", "snapshot_date")
     last_id = summarize(known, [], last="greatest(max(row_id), 0)").first().last
     numbered = derive(
         by_snapshot.sortWithinPartitions("city", "snapshot_date", "property_id"),
@@ -82,27 +87,27 @@ def run_ingestion(
     listings = new_listings(spread(pages), known_listings(workspace, ignoring=crawl))
     workspace.snapshots.write(listings, replacing=crawl, is_laid_out=True)
 
-    written = _or_no_listings(workspace, workspace.snapshots.read_stored()).where(in_snapshots(crawl)).drop("file")
+    written = or_no_listings(workspace, workspace.snapshots.stored.read(crawl, SCHEMAS["raw_listings"]))
     records = dict(_publish_summary(workspace, written, cities).select("city", "records").collect())
     return Ingestion(written, records.get(TOTAL, 0), [city for city in cities if not records[city]])
 
 
 def summarize_latest_crawl(workspace: Workspace) -> DataFrame:
     """Publish and return the summary of every supported city's newest snapshot."""
-    cities = workspace.inputs.city_rules.cities
-    return _publish_summary(workspace, newest_snapshots(workspace.snapshots.read(), cities), cities)
+    store, cities = workspace.snapshots, workspace.inputs.city_rules.cities
+    return _publish_summary(workspace, store.read(store.newest(cities)), cities)
 
 
 def known_listings(workspace: Workspace, ignoring: Iterable[Snapshot] = ()) -> DataFrame:
     """The row_id, city and property_id of all listings but those in some snapshots of batch ingestion."""
     store = workspace.snapshots
-    layers = (store.archived, store.read_streamed(), store.read_stored())
-    archived, streamed, stored = (_or_no_listings(workspace, rows) for rows in layers)
+    layers = (store.archive, store.streamed, store.stored)
+    archived, streamed, stored = (or_no_listings(workspace, layer and layer.read()) for layer in layers)
     parts = (archived, streamed, stored.where(f"NOT {in_snapshots(ignoring)}"))
     return reduce(DataFrame.union, (project(part, "row_id", "property_id", city="folder_city") for part in parts))
 
 
-def _or_no_listings(workspace: Workspace, rows: DataFrame | None) -> DataFrame:
+def or_no_listings(workspace: Workspace, rows: DataFrame | None) -> DataFrame:
     return small_table(workspace.spark, [], SCHEMAS["raw_listings"]) if rows is None else rows
 
 

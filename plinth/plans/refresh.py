@@ -120,7 +120,7 @@ def _stages(workspace: Workspace, settings: Settings) -> list[Stage]:
         return [workspace.features.table.version(), asdict(settings.training)]
 
     return [
-        Stage("ingest", ingest, ingestion_inputs, snapshots.stored.fingerprint),
+        Stage("ingest", ingest, ingestion_inputs, snapshots.stored.folder.fingerprint),
         Stage("validate", validate, lambda: [*listing_inputs(), snapshots.folder.fingerprint()]),
         Stage("clean", clean, cleaning_inputs, workspace.cleaned.version),
         Stage("featurize", featurize, feature_inputs, workspace.features.table.version),

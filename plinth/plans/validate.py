@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from plinth.functions.sql import derive, lit
 from plinth.operators.checks import FAIL, REQUIRED_COLUMNS, all_checks, run_checks, snapshot_verdicts
 from plinth.plans.workspace import Workspace
+from plinth.sources.partitions import Wanted
 from plinth.sources.rules import CityRules
 from plinth.sources.schemas import LISTING_COLUMNS
 from plinth.sources.scratch import settle
-from plinth.sources.snapshots import Snapshot, SnapshotStore, newest_dates
+from plinth.sources.snapshots import SnapshotStore
 
 _COUNTS = ("passed", "warnings", "failures", "problems", "overall")
 
@@ -29,7 +30,7 @@ def run_validation(workspace: Workspace, cities: Iterable[str] | None = None) ->
     """Run every check that a snapshot's own columns allow, and write a report per city, failing or not."""
     rules = workspace.inputs.city_rules
     cities = rules.choose(cities)
-    newest = newest_dates(workspace.snapshots.read(), cities).items()
+    newest = workspace.snapshots.newest(cities)
     results = (run_checks(table, all_checks(table, rules)) for table in _tables(workspace.snapshots, newest))
     verdicts = settle(snapshot_verdicts(reduce(DataFrame.unionByName, results), cities))
     workspace.reports.publish("validation", verdicts, split_by="city")
@@ -52,5 +53,5 @@ def judge_all_snapshots(store: SnapshotStore, rules: CityRules) -> DataFrame:
     return verdicts.select("city", "snapshot_date", "n_rows", "n_cols", "missing", *_COUNTS)
 
 
-def _tables(store: SnapshotStore, wanted: Iterable[Snapshot] | None = None) -> list[DataFrame]:
+def _tables(store: SnapshotStore, wanted: Wanted = None) -> list[DataFrame]:
     return store.read_by_columns(wanted) or [store.read().limit(0)]

@@ -6,13 +6,13 @@ from plinth.domain import LISTING_KEY
 from plinth.functions.sql import project
 from plinth.operators import pages, records
 from plinth.operators.cards import CARD_FIELDS
-from plinth.operators.ordering import first_per_key, without_keys
+from plinth.operators.membership import unseen
+from plinth.operators.ordering import first_per_key
 from plinth.plans.ingest import run_ingestion, summarize_latest_crawl
 from plinth.plans.workspace import Workspace
 from plinth.sources.files import spread
 from plinth.sources.inputs import Inputs
 from plinth.sources.schemas import LISTING_COLUMNS
-from plinth.sources.snapshots import scan_latest
 
 
 def ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +27,9 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest snapshot of every supported city as one table."""
-    inputs = Inputs(spark, folder)
-    return scan_latest(inputs.read("raw_listings"), inputs.city_rules.cities)
+    workspace = Workspace.scratch(spark, folder)
+    newest = workspace.snapshots.scan_latest(workspace.inputs.city_rules.cities)
+    return project(newest, "row_id", "snapshot_date", *(name for name in LISTING_COLUMNS if name in newest.columns))
 
 
 def extract_embedded_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,7 @@ def dedupe_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def exclude_seen_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The portal records whose listing is in no stored snapshot of their city."""
     identified = project(records.identify(_records(spark, folder)), "record_id", *LISTING_KEY)
-    return project(without_keys(identified, Inputs(spark, folder).listings(), LISTING_KEY), *identified.columns)
+    return unseen(identified, Inputs(spark, folder).listings(), LISTING_KEY)
 
 
 def classify_property_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,6 +102,22 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class Drafts:
+    """Folders that a run writes for the time being. It can free those that it wrote itself, and no others."""
+
+    def __init__(self):
+        self._written: dict[str, Folder] = {}
+
+    def write(self, frame: DataFrame, folder: Folder) -> None:
+        frame.write.parquet(folder.path, mode="overwrite")
+        self._written[folder.path] = folder
+
+    def free(self) -> None:
+        while self._written:
+            system, path = self._written.popitem()[1]._locate()
+            system.delete(path, True)
+
+
 def replace_partitions(frame: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions that the frame has rows for, once all its tasks have succeeded."""
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)

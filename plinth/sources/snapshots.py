@@ -1,37 +1,21 @@
 """Crawled listings, kept as one snapshot per city and crawl date."""
 
-import datetime
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import cached_property, partial, reduce
-from urllib.parse import unquote
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from plinth.domain import CRAWL_ORDER
 from plinth.errors import MissingDataError
 from plinth.functions.numbers import finite
-from plinth.functions.sql import Sql, any_of, derive, ident, one_of, project, summarize
-from plinth.session import side_by_side
-from plinth.sources.files import Folder, replace_partitions
-from plinth.sources.schemas import LISTING_COLUMNS
-from plinth.sources.scratch import settle
+from plinth.functions.sql import derive, ident, project, summarize
+from plinth.sources.files import Folder
+from plinth.sources.partitions import Snapshot, SnapshotFolders, Wanted, in_snapshots, newest_of, only, open_snapshots
+from plinth.sources.streamed import StreamedSnapshots
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_KEY = ("folder_city", "snapshot_date")
-SNAPSHOT_COLUMNS = ("row_id", *SNAPSHOT_KEY, *LISTING_COLUMNS)
-
-# Marks the folder of a snapshot that was replaced by no rows, for which Spark leaves the old files in place.
-_VOID = "_void.json"
-
-# The folder name that Spark gives to an empty partition value.
-_BLANK = "__HIVE_DEFAULT_PARTITION__"
-
-type Snapshot = tuple[str, datetime.date]
-
 
 class SnapshotStore:
     """The snapshots that batch jobs and streams have written to a folder, on top of a read-only `archive`.
@@ -41,80 +25,55 @@ class SnapshotStore:
 
     def __init__(self, folder: Folder, archive: Folder | None = None):
         self.folder = folder
-        self.stored = folder / "stored"
-        self.archive = archive if archive and archive.exists() else None
-        self._streamed = folder / "streamed"
+        self.stored = SnapshotFolders(folder / "stored")
+        self.streamed = StreamedSnapshots(folder / "streamed")
+        self.archive = open_snapshots(archive) if archive and archive.exists() else None
+        self._layers = [layer for layer in (self.archive, self.stored, self.streamed) if layer]
 
-    def write(self, listings: DataFrame, replacing: Sequence[Snapshot] = (), is_laid_out: bool = False) -> None:
-        """Replace the snapshots that `listings` has rows for, and those in `replacing` even if it has none.
-
-        Unless the caller has done so, rows are rebalanced, which gives a small snapshot one file and splits
-        a large one over many tasks.
-        """
-        wanted = set(replacing)
-        earlier = [(folder, folder.names()) for snapshot, folder in self._folders().items() if snapshot in wanted]
-        rows = listings if is_laid_out else listings.hint("rebalance", *SNAPSHOT_KEY)
-        replace_partitions(rows, *SNAPSHOT_KEY).parquet(self.stored.path)
-        for folder, files in earlier:
-            if folder.names() == files and not (folder / _VOID).exists():
-                folder.create_json(_VOID, {})
-
-    def add_streamed(self, adverts: DataFrame, batch: int) -> None:
-        """Store the typed adverts that a batch found to be the earliest of their listings. A replay replaces them."""
-        # Negative, to differ from the ids of batch jobs, and made of the numbers of the batch, the task and the row.
-        place = f"shiftleft(bigint(spark_partition_id()), 25) + monotonically_increasing_id() % {2**33}"
-        rows = derive(adverts, row_id=f"-1 - {batch << 40}L - ({place})", folder_city="city", batch=f"{batch}L")
-        replace_partitions(rows, "snapshot_date", "batch").parquet(self._streamed.path)
+    def write(self, listings: DataFrame, replacing: Collection[Snapshot] = (), is_laid_out: bool = False) -> None:
+        """Replace the stored snapshots that `listings` has rows for, and those in `replacing` even if it has none."""
+        self.stored.write(listings, replacing, is_laid_out)
 
     def batch_folders(self) -> list[Folder]:
         """Where the snapshots lie that were not streamed."""
-        return [self.archive, self.stored] if self.archive else [self.stored]
-
-    def read(self) -> DataFrame:
-        """All snapshots as one table, with every column that any of them has."""
-        layers = self._visible_layers().values()
-        return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), layers).drop("file")
-
-    @cached_property
-    def archived(self) -> DataFrame | None:
-        """Everything in the archive, hidden or not, with the `file` of each row."""
-        return derive(_merged(self.archive), file="_metadata.file_path") if self.archive else None
-
-    def read_stored(self) -> DataFrame | None:
-        """What batch jobs have written, with the `file` of each row."""
-        if not self.stored.names():
-            return None
-        # Left to itself, Spark would take a city named 007 for a number and one named '' for null.
-        fields = [field for field in _merged(self.stored).schema if field.name not in SNAPSHOT_KEY]
-        schema = StructType(fields).add("folder_city", "string").add("snapshot_date", "date")
-        rows = self.folder.spark.read.schema(schema).parquet(self.stored.path)
-        rows = derive(rows, file="_metadata.file_path", folder_city="coalesce(folder_city, '')")
-        void = (snapshot for snapshot, folder in self._folders().items() if (folder / _VOID).exists())
-        return rows.where(f"NOT {in_snapshots(void)}")
-
-    def read_streamed(self) -> DataFrame | None:
-        """The listings whose earliest streamed advert has a price and an area.
-
-        Few adverts are ever displaced by an earlier one. They are found from the key columns alone.
+        return [layer.folder for layer in self._layers if layer is not self.streamed]
+
+    def newest(self, cities: Collection[str]) -> set[Snapshot]:
+        """The newest snapshot of each of the cities that has one. Where snapshots have folders, names tell."""
+        return newest_of((snapshot for layer in self._layers for snapshot in layer.newest(cities)), cities)
+
+    def read(self, wanted: Wanted = None) -> DataFrame:
+        """Some or all snapshots as one table, with every column that any of them has. No other folder is opened."""
+        parts = [self.stored.read(wanted), self.streamed.read(wanted)]
+        if self.archive and (archived := self.archive.read(wanted)) is not None:
+            parts.insert(0, archived.where(f"NOT {in_snapshots(self._own(wanted))}"))
+        if parts := [part for part in parts if part is not None]:
+            return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+        if wanted is None:
+            raise MissingDataError(f"there are no snapshots in {self.folder.path}")
+        return self.read().limit(0)
+
+    def scan_latest(self, cities: Sequence[str]) -> DataFrame:
+        """The newest snapshots as one table of listings.
+
+        Cities without a snapshot are logged and skipped. Having none at all is an error.
         """
-        if not self._streamed.names():
-            return None
-        key, place = ["folder_city", "property_id"], f"struct({', '.join(CRAWL_ORDER)}, batch)"
-        adverts = self.folder.spark.read.parquet(self._streamed.path)
-        contested = settle(summarize(adverts, key, earliest=f"min({place})", rivals="count(*)").where("rivals > 1"))
-        standing = adverts.join(contested, key, "left").where(f"earliest IS NULL OR earliest = {place}")
-        return project(standing.where("price IS NOT NULL AND area IS NOT NULL"), *SNAPSHOT_COLUMNS)
-
-    def read_by_columns(self, wanted: Iterable[Snapshot] | None = None) -> list[DataFrame]:
+        if not (newest := dict(self.newest(cities))):
+            raise MissingDataError(f"there is no snapshot of any of {list(cities)}")
+        if absent := [city for city in cities if city not in newest]:
+            log.warning("no snapshot of %s", ", ".join(absent))
+        return as_listings(self.read(newest.items()))
+
+    def read_by_columns(self, wanted: Wanted = None) -> list[DataFrame]:
         """Some or all snapshots, in one table per set of columns that a snapshot's own files have."""
-        condition, held = "true" if wanted is None else in_snapshots(wanted), defaultdict(set)
-        for folder, rows in self._visible_layers().items():
-            for snapshot, columns in _own_columns(folder, rows.where(condition)).items():
+        held, alike = defaultdict(set), defaultdict(list)
+        for layer in (self.stored, self.streamed):
+            for snapshot, columns in layer.columns(wanted).items():
                 held[snapshot] |= columns
-        alike, everything = defaultdict(list), self.read()
-        for snapshot, columns in sorted(held.items()):
-            alike[tuple(name for name in everything.columns if name in columns)].append(snapshot)
-        return [project(everything.where(in_snapshots(group)), *columns) for columns, group in alike.items()]
+        rows = self.read(wanted)
+        for snapshot, columns in sorted(((self.archive.columns(wanted) if self.archive else {}) | held).items()):
+            alike[tuple(name for name in rows.columns if name in columns)].append(snapshot)
+        return [project(only(rows, group), *columns) for columns, group in alike.items()]
 
     def inventory(self) -> DataFrame:
         """One row per snapshot, with its rows, its distinct listings and its range of row ids."""
@@ -127,85 +86,11 @@ class SnapshotStore:
             last_row_id="max(row_id)",
         )
 
-    def _folders(self) -> dict[Snapshot, Folder]:
-        found = {}
-        for of_city in self.stored.names():
-            for of_day in (self.stored / of_city).names():
-                city, day = (unquote(name.partition("=")[2]) for name in (of_city, of_day))
-                found["" if city == _BLANK else city, datetime.date.fromisoformat(day)] = self.stored / of_city / of_day
-        return found
-
-    def _visible_layers(self) -> dict[Folder, DataFrame]:
-        own = {self.stored: self.read_stored(), self._streamed: self.read_streamed()}
-        own = {folder: rows for folder, rows in own.items() if rows is not None}
-        if not self.archive:
-            if not own:
-                raise MissingDataError(f"there are no snapshots in {self.folder.path}")
-            return own
-        hidden = {snapshot for snapshot, folder in self._folders().items() if not (folder / _VOID).exists()}
-        if self._streamed in own:
-            hidden.update(map(tuple, own[self._streamed].select(*SNAPSHOT_KEY).distinct().collect()))
-        return {self.archive: self.archived.where(f"NOT {in_snapshots(hidden)}"), **own}
-
-
-def in_snapshots(snapshots: Iterable[Snapshot], city: Sql = "folder_city") -> Sql:
-    """A filter for the given snapshots that prunes partitions and Parquet row groups."""
-    cities_by_date = defaultdict(list)
-    for name, date in snapshots:
-        cities_by_date[date].append(name)
-    dates_by_cities = defaultdict(list)
-    for date, names in sorted(cities_by_date.items()):
-        dates_by_cities[tuple(sorted(names))].append(date)
-    return any_of(
-        f"{one_of(city, names)} AND {one_of('snapshot_date', dates)}"
-        for names, dates in dates_by_cities.items()
-    )
-
-
-def newest_dates(listings: DataFrame, cities: Sequence[str]) -> dict[str, datetime.date]:
-    """The date of the newest snapshot of each of the cities that has one."""
-    wanted = listings.where(one_of("folder_city", cities))
-    return dict(summarize(wanted, ["folder_city"], newest="max(snapshot_date)").collect())
-
-
-def newest_snapshots(listings: DataFrame, cities: Sequence[str]) -> DataFrame:
-    """The rows of each city's newest snapshot, exactly as stored."""
-    return listings.where(in_snapshots(newest_dates(listings, cities).items()))
-
-
-def scan_latest(listings: DataFrame, cities: Sequence[str]) -> DataFrame:
-    """The newest snapshots as one table of listings.
-
-    Cities without a snapshot are logged and skipped. Having none at all is an error.
-    """
-    dates = newest_dates(listings, cities)
-    if not dates:
-        raise MissingDataError(f"there is no snapshot of any of {list(cities)}")
-    if absent := [city for city in cities if city not in dates]:
-        log.warning("no snapshot of %s", ", ".join(absent))
-    return as_listings(listings.where(in_snapshots(dates.items())))
+    def _own(self, wanted: Wanted) -> set[Snapshot]:
+        return self.stored.held(wanted).keys() | self.streamed.held(wanted)
 
 
 def as_listings(snapshots: DataFrame) -> DataFrame:
     """Trust the folder's city over the row's own, and turn NaN and infinities into null."""
     doubles = {name: finite(ident(name)) for name, kind in snapshots.dtypes if kind == "double"}
     return derive(snapshots, city="folder_city", **doubles).drop("folder_city")
-
-
-def _merged(folder: Folder, *files: str, **options: object) -> DataFrame:
-    return folder.spark.read.options(mergeSchema=True, **options).parquet(*(files or [folder.path]))
-
-
-def _own_columns(folder: Folder, rows: DataFrame) -> dict[Snapshot, set[str]]:
-    """Per snapshot of a folder's rows, their columns less those that only other files have."""
-    files = "sort_array(collect_set(file))" if "file" in rows.columns else "array()"
-    files_of = {(city, day): tuple(own) for city, day, own in summarize(rows, SNAPSHOT_KEY, files=files).collect()}
-    distinct = list({own for own in files_of.values() if own})
-
-    def columns_of(*uris: str) -> set[str]:
-        paths = (Folder(folder.spark, unquote(uri)).pattern for uri in uris)
-        return set(_merged(folder, *paths, recursiveFileLookup=True).columns)
-
-    anywhere, *found = side_by_side(folder.spark, columns_of, *(partial(columns_of, *own) for own in distinct))
-    lacking = {own: anywhere - columns for own, columns in zip(distinct, found)}
-    return {snapshot: set(rows.columns) - lacking.get(own, set()) for snapshot, own in files_of.items()}

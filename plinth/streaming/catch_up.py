@@ -10,8 +10,8 @@ from plinth.plans.clean import run_cleaning
 from plinth.plans.validate import run_validation
 from plinth.plans.workspace import Workspace
 from plinth.settings import Settings
+from plinth.sources.partitions import SNAPSHOT_KEY
 from plinth.sources.scratch import small_table
-from plinth.sources.snapshots import SNAPSHOT_KEY
 from plinth.streaming.ingest import start_ingestion
 from plinth.streaming.landing import Landing
 
@@ -22,12 +22,13 @@ _SUMMARY = """
 
 
 def catch_up(workspace: Workspace, pages: Landing, settings: Settings = Settings()) -> DataFrame:
-    """Stream the waiting pages into the snapshots, validate, clean, and return what became of each city.
+    """Stream the waiting pages into finished snapshots, validate, clean, and return what became of each city.
 
     If a city fails validation, the previous cleaned table stays, and kept and the medians are null.
     """
     start_ingestion(workspace, replace(pages, interval=None)).awaitTermination()
-    listings = workspace.snapshots.read_streamed()
+    workspace.snapshots.streamed.finish()
+    listings = workspace.snapshots.streamed.read()
     streamed = [] if listings is None else summarize(listings, SNAPSHOT_KEY, n="count(*)").collect()
 
     validation = run_validation(workspace, settings.cities)

@@ -2,40 +2,69 @@
 
 Spark's keyed state holds the earliest advert of every listing. The ids in the snapshots enter it once, as
 adverts that are earlier than any other. A batch therefore costs what it brings: it looks up its own keys
-and appends the adverts that became the earliest, without reading or rewriting anything stored.
+and logs the adverts that became the earliest, without reading or rewriting anything stored. Every so many
+batches, the log is folded into finished snapshots.
 """
 
-from functools import reduce
+import logging
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plinth.domain import CRAWL_ORDER, LISTING_KEY
-from plinth.functions.sql import derive, project
+from plinth.functions.sql import derive, project, summarize
 from plinth.operators.ordering import first_per_key
-from plinth.plans.ingest import adverts_of, typed_adverts
+from plinth.plans.ingest import adverts_of, or_no_listings, typed_adverts
 from plinth.plans.workspace import Workspace
+from plinth.sources.snapshots import as_listings
+from plinth.sources.streamed import FINISH_EVERY
 from plinth.streaming.landing import Landing, follow_files
 
+log = logging.getLogger(__name__)
 
-def start_ingestion(workspace: Workspace, pages: Landing) -> StreamingQuery:
+
+def start_ingestion(workspace: Workspace, pages: Landing, finish_every: int = FINISH_EVERY) -> StreamingQuery:
     """Add the new listings of arriving pages to the workspace's snapshots, as batch ingestion would.
 
-    There is no watermark, so no page is too late: an earlier advert takes over whenever it arrives.
+    There is no watermark, so no page is too late: an earlier advert takes over whenever it arrives. A listing's
+    date can then only fall, so the advert that it displaces lies no later than the first that was logged.
     """
     supported = pages.read(workspace, "result_pages").where(workspace.inputs.city_rules.supports("city"))
     # In a stream this is the time of the batch, and stays the same when the batch is replayed.
     arrived = derive(typed_adverts(adverts_of(supported)), arrived_at="current_timestamp()")
     contenders = arrived.unionByName(_stored_ids(workspace), allowMissingColumns=True)
-    earliest = first_per_key(contenders, LISTING_KEY, [*CRAWL_ORDER, "arrived_at"])
-    winners = earliest.where("arrived_at = current_timestamp()").drop("arrived_at")
+    order = [*CRAWL_ORDER, "arrived_at"]
+    earliest = first_per_key(contenders, LISTING_KEY, order, logged="min(struct(arrived_at, snapshot_date))")
+    winners = derive(
+        earliest.where("arrived_at = current_timestamp()"),
+        displaces_until="if(logged.arrived_at < arrived_at, logged.snapshot_date, NULL)",
+    )
     writer = pages.writer(winners, workspace, "ingest").outputMode("update")
-    return writer.foreachBatch(workspace.snapshots.add_streamed).start()
+    return writer.foreachBatch(partial(workspace.snapshots.streamed.add, finish_every=finish_every)).start()
+
+
+def run_finishing(workspace: Workspace) -> DataFrame:
+    """Finish the snapshots of a stream that is not running, and report on each from its own files."""
+    streamed = workspace.snapshots.streamed
+    log.info("finishing changed %d snapshots", len(streamed.finish()))
+    totals = summarize(
+        as_listings(or_no_listings(workspace, streamed.finished.read())),
+        ["city", "snapshot_date"],
+        n_rows="count(*)",
+        n_ids="count(DISTINCT property_id)",
+        total_price="sum(price)",
+        total_area="sum(area)",
+        first_scraped="min(scraped_at)",
+        last_scraped="max(scraped_at)",
+    )
+    report = derive(totals, is_newest="snapshot_date = max(snapshot_date) OVER (PARTITION BY city)")
+    return workspace.reports.publish("finished_snapshots", report)
 
 
 def _stored_ids(workspace: Workspace) -> DataFrame:
     """The keys of archived and batch-ingested listings, as a stream that reads each of their files once."""
-    workspace.snapshots.stored.create()
+    workspace.snapshots.stored.folder.create()
     ids = (
         follow_files(folder, "property_id string, folder_city string, snapshot_date date", ignoreMissingFiles=True)
         for folder in workspace.snapshots.batch_folders()

@@ -1,3 +1,5 @@
+import datetime
+import itertools
 import os
 from pathlib import Path
 
@@ -6,6 +8,8 @@ import pytest
 from plinth.session import build_session
 from plinth.sources.files import Folder
 from plinth.sources.inputs import Inputs
+from plinth.streaming.landing import Landing
+from tests.support import NOON, write_table
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +60,19 @@ def any_table_size(request, spark, monkeypatch):
     yield request.param
     for option in limits:
         spark.conf.unset(option)
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    """Puts rows of an input table into the landing folder as a new file, dated a month before the last."""
+    numbers = itertools.count()
+
+    def put(table: str, *rows: dict) -> Landing:
+        number = next(numbers)
+        path = tmp_path / "landing" / f"{number}.parquet"
+        write_table(path, table, rows)
+        written = (NOON - datetime.timedelta(30 * number)).timestamp()
+        os.utime(path, (written, written))
+        return Landing(str(tmp_path / "landing"), files_per_batch=1)
+
+    return put

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from plinth.operators.folds import stratify, with_weights
-from plinth.operators.ordering import first_per_key, number_rows, without_keys
+from plinth.operators.ordering import first_per_key, number_rows
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
@@ -16,13 +16,6 @@ def test_the_first_row_of_a_hot_key_is_found_before_the_shuffle(spark):
     assert rows_of(firsts) == [(-1, -2997, None, 1000), *((n, -n, n, 1) for n in range(3000) if n % 3)]
 
 
-def test_known_keys_exclude_exactly_and_nulls_match_nothing(spark, any_table_size):
-    rows = [(1, "pune", "a"), (2, "pune", "A"), (3, "kota", "a"), (4, "pune", None), (5, "kota", "a")]
-    known = frame(spark, "city string, id string", [("pune", "a"), ("pune", "a"), ("pune", None)])
-    unseen = without_keys(frame(spark, "n int, city string, id string", rows), known, ["city", "id"])
-    assert rows_of(unseen.select("n"), "n") == [2, 3, 4, 5]
-
-
 def test_rows_are_numbered_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -10,14 +10,62 @@ from pyspark.sql import DataFrame
 
 from plinth.domain import LISTING_KEY
 from plinth.errors import MissingDataError
-from plinth.functions.sql import derive, lit, one_of, project
+from plinth.functions.sql import derive, lit, one_of, project, summarize
+from plinth.operators.membership import KeyFilter, overlaid
 from plinth.operators.ordering import first_per_key
 from plinth.plans.workspace import Workspace
-from plinth.sources.scratch import settle, stash
+from plinth.sources.scratch import stash
 from plinth.sources.snapshots import as_listings
 
-_FOLDER = "listing_history"
 _DETAILS = ("row_id", "property_type", "locality", "price", "area")
+_COLUMNS = (*LISTING_KEY, "first_seen", "last_seen", *_DETAILS)
+
+# The history is compacted once the rows written beside it add up to this share of its own.
+_COMPACT_FROM = 0.5
+
+
+class History:
+    """A large settled table with a folder per city, and a small one of the listings that have changed since.
+
+    Each has one row per listing, so reading takes no aggregate. A delivery rewrites only the small table,
+    until that has cost about as much as rewriting the large one would. Either changes all at once, and the
+    small one counts only on top of the version of the large one that it was written for.
+    """
+
+    def __init__(self, workspace: Workspace):
+        self.settled = workspace.table("listing_history/settled", partition_by=["city"])
+        self.recent = workspace.table("listing_history/recent")
+
+    def read(self) -> DataFrame:
+        """One row per listing, with the dates of its first and last snapshot and its details in the last."""
+        settled, *recent = self._layers()
+        return overlaid(settled, *recent, LISTING_KEY) if recent else settled
+
+    def merge(self, snapshots: DataFrame) -> None:
+        """Insert the snapshots' new listings and update known ones.
+
+        A listing shows its newest snapshot. Merging takes the least and the greatest of dates, so deliveries
+        may come in any order, twice or in part.
+        """
+        listings = as_listings(snapshots).where("property_id IS NOT NULL")
+        delivered = project(derive(listings, first_seen="snapshot_date", last_seen="snapshot_date"), *_COLUMNS)
+        if not self.settled.exists():
+            return self.settled.replace(_merged(delivered))
+
+        settled, *recent = self._layers()
+        by_city = dict(summarize(delivered, ["city"], n="count(*)").collect())
+        written = sum(by_city.values()) + sum(self.recent.notes()["written"] + rows.count() for rows in recent)
+        if written >= _COMPACT_FROM * settled.count():
+            return self.settled.replace(_merged(_union(delivered, settled, *recent)))
+
+        changes = history_changes(delivered, _union(settled.where(one_of("city", by_city)), *recent))
+        self.recent.replace(_merged(_union(changes, *recent)), {"on": self.settled.version(), "written": written})
+
+    def _layers(self) -> list[DataFrame]:
+        # Spark reads the folder of a city without a name back as null.
+        settled = project(derive(self.settled.read(), city="coalesce(city, '')"), *_COLUMNS)
+        is_current = self.recent.exists() and self.recent.notes()["on"] == self.settled.version()
+        return [settled, self.recent.read()] if is_current else [settled]
 
 
 def scan_current(snapshots: DataFrame, cities: Sequence[str]) -> DataFrame:
@@ -38,33 +86,22 @@ def run_history_merge(workspace: Workspace, since: datetime.date | None = None)
 
 
 def merge_into_history(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
-    """Insert the snapshots' new listings into the stored history, update known ones, and return it.
-
-    A listing shows its newest snapshot. Merging takes the least and the greatest of dates, so deliveries
-    may come in any order, twice or in part. Only listings that change are written, as further rows.
-    """
-    folder = workspace.folder / _FOLDER
-    stored = workspace.spark.read.parquet(folder.path) if folder.names() else None
-    history_changes(snapshots, stored).write.parquet(folder.path, mode="append")
-    return listing_history(workspace)
+    """Merge a delivery of snapshots into the workspace's history, and return that."""
+    history = History(workspace)
+    history.merge(snapshots)
+    return history.read()
 
 
-def listing_history(workspace: Workspace) -> DataFrame:
-    """One row per listing, with the dates of its first and last snapshot and its details in the last."""
-    return _merged(workspace.spark.read.parquet((workspace.folder / _FOLDER).path))
-
-
-def history_changes(snapshots: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rows that the snapshots add to the stored ones, which are first cut down to the delivered listings."""
-    listings = as_listings(snapshots).where("property_id IS NOT NULL")
-    dates = {"first_seen": "snapshot_date", "last_seen": "snapshot_date"}
-    delivered = project(listings, *LISTING_KEY, **dates, **{name: name for name in _DETAILS})
-    if stored is None:
-        return _merged(delivered)
-    touched = stored.join(settle(delivered.select(*LISTING_KEY).distinct()), list(LISTING_KEY), "left_semi")
+def history_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new rows of the listings that a delivery changes. Of the stored rows, hardly any others are shuffled."""
+    touched = KeyFilter.of(delivered, LISTING_KEY).passing(stored)
     both = derive(delivered, is_news="true").unionByName(derive(touched, is_news="false"))
     merged = _merged(both, "is_news", known_since="min(if(is_news, NULL, first_seen))")
-    return project(merged.where("is_news OR first_seen < known_since"), *delivered.columns)
+    return project(merged.where("is_news OR first_seen < known_since"), *_COLUMNS)
+
+
+def _union(first: DataFrame, *others: DataFrame) -> DataFrame:
+    return first.unionByName(_union(*others)) if others else first
 
 
 def _merged(rows: DataFrame, *tie_breaks: str, **totals: str) -> DataFrame:

@@ -7,13 +7,15 @@ import pytest
 
 from plinth.errors import ConflictError, MissingDataError, SettingsError
 from plinth.operators.encoding import PlaceLookup
-from plinth.plans.history import history_changes, merge_into_history, scan_current
+from plinth.plans.clean import run_cleaning
+from plinth.plans.history import History, history_changes, merge_into_history, scan_current
+from plinth.plans.validate import run_validation
 from plinth.plans.workspace import Workspace
 from plinth.sources.features import FeatureStore
 from plinth.sources.files import spread
 from plinth.sources.reports import ReportStore
 from plinth.sources.scratch import scratch_folder, settle, shared_folder
-from plinth.sources.snapshots import SnapshotStore, scan_latest
+from plinth.sources.snapshots import SnapshotStore
 from plinth.sources.tables import Table
 from tests.support import (
     DAY,
@@ -26,7 +28,10 @@ from tests.support import (
     plan_of,
     rows_of,
     shuffled_columns,
+    shuffled_rows,
+    spoil,
     stored_files,
+    write_inputs,
     write_table,
 )
 
@@ -107,7 +112,7 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, folder, tmp_path):
     store.write(listings(listing(3, snapshot_date=LATER), listing(4, folder_city="kota")))
     store.write(listings(listing(5, snapshot_date=LATER, city="wrong", price=NAN)))
     assert rows_of(store.read(), "row_id") == [1, 4, 5]
-    latest = scan_latest(store.read(), ["gurgaon", "kota"])
+    latest = store.scan_latest(["gurgaon", "kota"])
     assert rows_of(latest, "row_id", "city", "price") == [(4, "kota", 1.5), (5, "gurgaon", None)]
 
 
@@ -127,16 +132,54 @@ def test_the_history_does_not_depend_on_the_order_of_deliveries(spark, tmp_path)
 
 
 def test_a_small_delivery_neither_shuffles_nor_rewrites_the_history(spark, tmp_path):
-    workspace = Workspace(spark, tmp_path, tmp_path / "out")
-    merge_into_history(workspace, frame(spark, "raw_listings", map(listing, range(200))))
-    before, path = stored_files(tmp_path), str(tmp_path / "out" / "listing_history")
-    delivery = frame(spark, "raw_listings", [listing(1), listing(2, snapshot_date=LATER), listing(500)])
-    changes = history_changes(delivery, spark.read.parquet(path))
+    history = History(Workspace(spark, tmp_path, tmp_path / "out"))
+    history.merge(frame(spark, "raw_listings", map(listing, range(200))))
+    before = stored_files(tmp_path)
+    changes = history_changes(history.read().where("row_id < 3"), history.read())
     assert "BroadcastHashJoin LeftSemi" in plan_of(changes) and len(shuffled_columns(changes)) == 1
+    assert shuffled_rows(changes) <= 6
 
-    assert merge_into_history(workspace, delivery).count() == 201
+    history.merge(frame(spark, "raw_listings", [listing(1), listing(2, snapshot_date=LATER), listing(500)]))
+    changed = history.recent.read().select("row_id", "first_seen", "last_seen")
+    assert rows_of(changed) == [(2, DAY, LATER), (500, DAY, DAY)]
     assert before.items() <= stored_files(tmp_path).items()
-    assert spark.read.parquet(path).count() == 202
+    assert history.read().count() == 201
+    assert "Aggregate" not in plan_of(history.read()) and shuffled_rows(history.read()) <= 3
+
+
+def test_the_history_is_compacted_so_that_its_files_stay_few(spark, tmp_path):
+    history, files = History(Workspace(spark, tmp_path, tmp_path / "out")), []
+    rows = [listing(n, folder_city=["gurgaon", "", "007"][n % 3]) for n in range(30)]
+    history.merge(frame(spark, "raw_listings", rows))
+    for n in range(1, 8):
+        day = DAY + datetime.timedelta(n if n % 2 else -n)
+        rows += [rows[n // 2] | {"row_id": 100 + n, "snapshot_date": day}, listing(200 + n)]
+        history.merge(frame(spark, "raw_listings", rows[-2:]))
+        files.append(len(stored_files(tmp_path)))
+    assert 1 < history.settled.version() < 4 and max(files) <= 8
+    at_once = merge_into_history(Workspace(spark, tmp_path, tmp_path / "at once"), frame(spark, "raw_listings", rows))
+    assert_same_rows(history.read(), at_once)
+
+
+def test_validation_and_cleaning_open_only_the_newest_folders(spark, data, tmp_path):
+    def snapshots(city: str, *days: datetime.date):
+        rows = (listing(100 * day.day + n, folder_city=city, snapshot_date=day) for day in days for n in range(day.day))
+        return frame(spark, "raw_listings", rows)
+
+    inputs = write_inputs(tmp_path / "in", data)
+    archived = snapshots("gurgaon", DAY, LATER).union(snapshots("noida", DAY))
+    archived.write.parquet(str(inputs / "raw_listings.parquet"), partitionBy=["folder_city", "snapshot_date"])
+    workspace, void = Workspace(spark, inputs, tmp_path / "out"), LATER + datetime.timedelta(1)
+    workspace.snapshots.write(snapshots("noida", DAY, LATER, void))
+    workspace.snapshots.write(snapshots("noida"), replacing=[("noida", void)])
+    for day in (DAY, void):
+        spoil(tmp_path, f"snapshot_date={day}")
+
+    assert workspace.snapshots.newest(["gurgaon", "noida", "kota"]) == {("gurgaon", LATER), ("noida", LATER)}
+    assert run_validation(workspace).n_rows == run_cleaning(workspace).count() == 2 * LATER.day
+    assert all(f"={LATER}/" in file for file in workspace.snapshots.scan_latest(["gurgaon", "noida"]).inputFiles())
+    spoil(tmp_path, "snapshot_date=*")
+    assert Workspace(spark, inputs, tmp_path / "out").snapshots.newest(["noida"]) == {("noida", LATER)}
 
 
 def test_scanning_all_snapshots_takes_each_listing_from_its_latest(spark):

@@ -7,10 +7,12 @@ product, and only its best few listings per search come out. A block with many v
 and each copy takes a bounded shard of them.
 
 Where a price band needs several blocks, most of them are never visited. Listings are lined up along a
-Z-order curve through their principal axes, so each block fills a small box of its own. A search visits
-the nearest boxes first, and after each wave only those that are closer than its worst match so far.
+Z-order curve through their principal axes, so each block fills a small box of its own, and those boxes
+are the leaves of a tree. A search first follows the nearest branches down. After each such wave it opens
+only the boxes that are closer than its worst match so far.
 """
 
+import math
 import sys
 from functools import partial
 
@@ -21,22 +23,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.sql import Sql, array, derive, lit, project, summarize
+from plinth.functions.sql import Sql, derive, lit, project, summarize
+from plinth.operators.box_tree import BoxTree, Descent
 from plinth.operators.ordering import number_rows
-from plinth.sources.scratch import settle, stash
+from plinth.sources.scratch import settle, small_table, stash
 
 LISTINGS_PER_BLOCK = 32_768
 SEARCHES_PER_SHARD = 8_192
 
 _CELL = ["market", "band"]
 _BLOCK = [*_CELL, "block"]
+_MATCHES = "search_id bigint, top_n int, row_id bigint, similarity double"
 
 # Boxes have this many axes, taken from about so many listings. Any axes give right results; good ones prune best.
 _AXES = 10
 _AXIS_SAMPLE = 4096
 
-# How many of its nearest boxes a search has considered after each wave but the last, which takes all others.
-_WAVES = (2, 8)
+# How many boxes of each level a search opens in each wave. The last takes all that are still in reach.
+_WAVES = (2, 6, None)
 
 # Similarities this close may differ by rounding alone.
 _ROUNDING = 1e-14
@@ -70,24 +74,18 @@ def most_similar(
         return best_of(derive(visits, block="0L"), derive(banded, block="0L"))
 
     axes = _principal_axes(listings, count)
-    laid_out, boxes = _lay_out_in_boxes(_with_position(banded, axes), len(axes), listings_per_block)
-    gaps = (f"pow(greatest(low[{n}] - position[{n}], position[{n}] - high[{n}], 0), 2)" for n in range(len(axes)))
-    fits = "price_from <= dearest AND price_to >= cheapest AND area_from <= largest AND area_to >= smallest"
-    options = _with_position(visits, axes).join(boxes, _CELL).where(fits)
-    options = project(options, "search_id", *_BLOCK, squared_gap=" + ".join(gaps))
-    nearest_first = "row_number() OVER (PARTITION BY search_id ORDER BY squared_gap, band, block)"
-    options = stash(derive(options, turn=nearest_first))
-
-    def best_in(chosen: DataFrame) -> DataFrame:
-        return best_of(stash(chosen.select("search_id", "band", "block").join(possible, "search_id")), laid_out)
-
-    best = best_in(options.where(f"turn <= {_WAVES[0]}"))
-    for done, stop in zip(_WAVES, (*_WAVES[1:], count)):
-        best = stash(best)
+    lined_up = number_rows(_with_position(banded, axes), [*_CELL, "curve", "row_id"], into="place")
+    laid_out = derive(lined_up, block=f"place DIV {listings_per_block}")
+    tree = BoxTree(laid_out, _CELL, len(axes), ("price", "area"), math.ceil(largest / listings_per_block) + 1)
+    descent, located = Descent(tree, visits), stash(_with_position(possible, axes).drop("vector", "curve"))
+
+    best = _rank(small_table(searches.sparkSession, [], _MATCHES), max_top_n)
+    for width in _WAVES:
         worst = project(best.where("rank = top_n"), "search_id", worst="similarity")
-        in_reach = f"squared_gap <= 2 - 2 * coalesce(worst, {lit(min_similarity)}) + {lit(_ROUNDING)}"
-        wave = options.where(f"turn > {done} AND turn <= {stop}").join(worst, "search_id", "left").where(in_reach)
-        best = _rank(best.unionByName(best_in(wave)), max_top_n)
+        reach = f"2 - 2 * coalesce(worst, {lit(min_similarity)}) + {lit(_ROUNDING)}"
+        chosen = descent.next_blocks(derive(located.join(worst, "search_id", "left"), squared_reach=reach), width)
+        found = best_of(stash(chosen.drop("market").join(possible, "search_id")), laid_out)
+        best = stash(_rank(best.unionByName(found), max_top_n))
     return best
 
 
@@ -118,23 +116,6 @@ def _with_position(rows: DataFrame, axes: np.ndarray) -> DataFrame:
     return rows.withColumn("located", located).select(*rows.columns, "located.*")
 
 
-def _lay_out_in_boxes(listings: DataFrame, axes: int, per_block: int) -> tuple[DataFrame, DataFrame]:
-    """The listings with their `block`, and each block's box and its range of prices and areas."""
-    lined_up = number_rows(listings, [*_CELL, "curve", "row_id"], into="place")
-    laid_out = derive(lined_up, block=f"place DIV {per_block}")
-    boxes = summarize(
-        laid_out,
-        _BLOCK,
-        low=array(f"min(position[{axis}])" for axis in range(axes)),
-        high=array(f"max(position[{axis}])" for axis in range(axes)),
-        cheapest="min(price)",
-        dearest="max(price)",
-        smallest="min(area)",
-        largest="max(area)",
-    )
-    return laid_out, settle(boxes)
-
-
 def _best_of_blocks(
     visits: DataFrame, listings: DataFrame, max_top_n: int, min_similarity: float, per_shard: int
 ) -> DataFrame:
@@ -147,10 +128,7 @@ def _best_of_blocks(
     matches = (
         searches.groupBy(*_BLOCK, "shard")
         .cogroup(copies.groupBy(*_BLOCK, "shard"))
-        .applyInArrow(
-            lambda searches, listings: _search_block(searches, listings, max_top_n, min_similarity),
-            "search_id bigint, top_n int, row_id bigint, similarity double",
-        )
+        .applyInArrow(lambda searches, listings: _search_block(searches, listings, max_top_n, min_similarity), _MATCHES)
     )
     return _rank(matches, max_top_n)
 

@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from plinth.operators import similarity
+from plinth.operators.box_tree import BoxTree
 from plinth.operators.similarity import most_similar
+from plinth.sources.scratch import stash
 from tests.support import INF, frame
 
 SEARCHES = """
@@ -25,7 +27,9 @@ def by_scoring_all(search: tuple, listings: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"listings_per_block": 16, "searches_per_shard": 4}], ids=["one block", "many blocks"]
+    "limits",
+    [{}, {"listings_per_block": 16, "searches_per_shard": 4}, {"listings_per_block": 3}],
+    ids=["one block", "many blocks", "a deep tree"],
 )
 def test_the_best_matches_are_those_that_scoring_all_would_find(spark, limits):
     random = np.random.default_rng(6)
@@ -50,20 +54,28 @@ def test_the_best_matches_are_those_that_scoring_all_would_find(spark, limits):
     assert sorted(map(tuple, found.select("search_id", "rank", "row_id", "similarity").collect())) == expected
 
 
-def test_ten_times_the_listings_cost_a_search_far_less_than_ten_times_the_comparisons(spark, monkeypatch):
-    random, visited, search_blocks = np.random.default_rng(7), [], similarity._best_of_blocks
+def test_ten_times_the_listings_cost_a_search_far_less_than_ten_times_the_blocks_and_boxes(spark, monkeypatch):
+    random, visited, measured = np.random.default_rng(7), [], []
+    search_blocks, measure = similarity._best_of_blocks, BoxTree.measure
 
-    def counting(visits, *others, **options):
+    def counting_blocks(visits, *others, **options):
         visited[-1] += visits.count()
         return search_blocks(visits, *others, **options)
 
+    def counting_boxes(*arguments):
+        measured[-1] += (boxes := measure(*arguments)).count()
+        return boxes
+
     def vectors(count: int) -> list[list[float]]:
         return random.normal([5, 1, 1], 1, (count, 3)).tolist()
 
-    monkeypatch.setattr(similarity, "_best_of_blocks", counting)
+    monkeypatch.setattr(similarity, "_best_of_blocks", counting_blocks)
+    monkeypatch.setattr(BoxTree, "measure", counting_boxes)
     searches = frame(spark, SEARCHES, [(n, "a", 1.0, 1.5, -INF, INF, 5, wish) for n, wish in enumerate(vectors(50))])
-    for count in (2_000, 20_000):
+    for count in (2_000, 20_000, 200_000):
         visited.append(0)
+        measured.append(0)
         listings = frame(spark, LISTINGS, [(n, "a", 1.2, 900.0, home) for n, home in enumerate(vectors(count))])
-        most_similar(searches, listings, 20, MIN_SIMILARITY, listings_per_block=64)
-    assert visited[1] < 2 * visited[0]
+        most_similar(searches, stash(listings), 20, MIN_SIMILARITY, listings_per_block=64)
+    assert visited[2] < 2 * visited[1] < 4 * visited[0]
+    assert measured[2] < 3 * measured[1] < 9 * measured[0] and measured[2] < 0.05 * 50 * 200_000 / 64

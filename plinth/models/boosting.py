@@ -3,6 +3,9 @@
 MLlib knows squared and absolute loss. The other two are these in disguise: squared-log loss is
 squared loss on ln(1 + target), and percentage loss is absolute loss with each row's weight divided
 by its target.
+
+MLlib's own early stopping gives up at the first tree that does not help, and its fits cannot be resumed.
+A model with patience is therefore fitted in stages, each on the stored residuals of the ones before.
 """
 
 from collections.abc import Sequence
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.domain import TARGET
 from plinth.errors import SettingsError
-from plinth.functions.sql import project
+from plinth.functions.sql import derive, lit, project
 from plinth.models.validation import TrainingSet
 
 # One training row in this many is set aside to decide when to stop.
@@ -23,6 +26,12 @@ _VALIDATION_EVERY = 10
 # Under absolute loss a tree predicts a mean sign. This typical error of a log price gives it a size.
 _TYPICAL_ERROR = 0.15
 
+# MLlib begins every fit with a full-weight tree on the labels, which a later stage must not have. Residuals
+# shrunk by this factor offer no split the least gain, so that tree is one leaf, which merely centres them.
+# Their signs, from which all further trees learn, are as large as ever.
+_SHRINK = 2.0**-40
+_LEAST_GAIN = 1e-12
+
 
 class Loss(StrEnum):
     LOG = "log"
@@ -53,8 +62,12 @@ class Boosting:
     bins: int = 128
     patience: int | None = None
     """Stop once this many trees in a row have not improved the loss on set-aside training rows."""
+    stage_trees: int = 25
+    """With patience, a stage has at least this many trees, so fewer than that are fitted after the stop."""
 
     def __post_init__(self):
+        if self.stage_trees < 2:
+            raise SettingsError("a stage needs at least two trees")
         if self.trees < 1 or not 0 < self.learning_rate <= 1 or (self.patience is not None and self.patience < 1):
             raise SettingsError(f"trees and patience must be at least 1, and the learning rate in (0, 1]: {self}")
 
@@ -91,16 +104,37 @@ class Boosting:
         )
 
     def _fit_with_patience(self, estimator: GBTRegressor, rows: DataFrame) -> GBTRegressionModel:
-        """MLlib's own rule gives up at the first tree that does not help, and a fit cannot be resumed.
-
-        So all trees are fitted once and the model is cut where stopping tree by tree would have ended it.
-        """
-        training, validation = rows.where("NOT set_aside"), rows.where("set_aside")
-        if training.isEmpty() or validation.isEmpty():
+        """Add stages until the patience or the trees run out, and keep the trees up to the lowest loss."""
+        if rows.where("NOT set_aside").isEmpty() or rows.where("set_aside").isEmpty():
             return estimator.fit(rows)
-        model = estimator.fit(training)
-        best = best_tree_count(model.evaluateEachIteration(validation, estimator.getLossType()), self.patience)
-        return model if best == self.trees else _first_trees(rows.sparkSession, model, best)
+        trees, weights, losses, stored_at = [], [], [], 0
+        while True:
+            count = max(best_tree_count(losses, self.patience) + self.patience - len(trees), self.stage_trees)
+            stage = self._fit_stage(estimator, rows.where("NOT set_aside"), len(trees), count)
+            trees += stage._java_obj.trees()
+            weights += stage.treeWeights
+            losses += stage.evaluateEachIteration(rows.where("set_aside"), estimator.getLossType())
+            best = best_tree_count(losses, self.patience)
+            if len(trees) >= min(best + self.patience, self.trees):
+                return _model_of(rows.sparkSession, stage.uid, trees[:best], weights[:best])
+            rows = derive(stage.transform(rows), label="label - prediction").drop("prediction")
+            if len(trees) - stored_at >= self.stage_trees:
+                rows, stored_at = rows.checkpoint(), len(trees)
+
+    def _fit_stage(self, estimator: GBTRegressor, residuals: DataFrame, done: int, count: int) -> GBTRegressionModel:
+        """Up to `count` trees that go on after the first `done`."""
+        estimator = estimator.copy().setMaxIter(min(count, self.trees - done)).setSeed(estimator.getSeed() + done)
+        if not done:
+            return estimator.fit(residuals)
+        if self.loss == Loss.PERCENTAGE:
+            estimator.setStepSize(estimator.getStepSize() * _SHRINK).setMinInfoGain(_LEAST_GAIN)
+            stage, factor = estimator.fit(derive(residuals, label=f"label * {lit(_SHRINK)}")), 1 / _SHRINK
+        else:
+            # Under squared loss a fit's first tree is the one that is due, and only its weight is wrong.
+            stage, factor = estimator.setMaxIter(1).fit(residuals), self.learning_rate
+        weights = [factor * weight for weight in stage.treeWeights]
+        model = _model_of(residuals.sparkSession, stage.uid, stage._java_obj.trees(), weights)
+        return model.copy({model.weightCol: "weight"})
 
 
 def best_tree_count(losses: Sequence[float], patience: int) -> int:
@@ -114,7 +148,11 @@ def best_tree_count(losses: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """A model of the first `count` trees, through a public constructor that PySpark does not wrap."""
-    whole, constructor = model._java_obj, spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    return GBTRegressionModel(constructor(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]))
+def _model_of(spark: SparkSession, uid: str, trees: Sequence, weights: Sequence[float]) -> GBTRegressionModel:
+    """A model of some of the JVM's trees, through a public constructor that PySpark does not wrap."""
+    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    factors = gateway.new_array(spark._jvm.double, len(trees))
+    for place, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        members[place], factors[place] = tree, weight
+    return GBTRegressionModel(regression.GBTRegressionModel(uid, members, factors))

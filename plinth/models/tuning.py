@@ -2,8 +2,13 @@
 
 Settings are drawn as a seeded Latin hypercube, which covers every range evenly. Trials do not depend
 on each other, so several run at once.
+
+A full search fits every tree of every trial. A race (successive halving, Jamieson and Talwalkar, 2016) fits
+a small share of each trial's trees, drops the weaker two thirds, and triples the share for the rest.
 """
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -18,10 +23,16 @@ from plinth.sources.scratch import small_table
 
 _TRIALS_AT_ONCE = 4
 
-_TRIAL_SCHEMA = """
-    trial int, trees int, depth int, learning_rate double, row_sampling double, feature_sampling double,
-    min_leaf_weight double, cv_mape double, cv_r2 double, is_best boolean
-"""
+# Each round of a race keeps one trial in this many, and gives it this many times the trees.
+_RACE_FACTOR = 3
+
+_SETTINGS = {
+    "trees": "int",
+    "depth": "int",
+    **dict.fromkeys(("learning_rate", "row_sampling", "feature_sampling", "min_leaf_weight"), "double"),
+}
+_TRIAL = ", ".join(["trial int", *map(" ".join, _SETTINGS.items())])
+_ERRORS = "cv_mape double, cv_r2 double"
 
 
 @dataclass(frozen=True)
@@ -35,6 +46,8 @@ class Search:
     row_sampling: tuple[float, float] = (0.5, 1.0)
     feature_sampling: tuple[float, float] = (0.5, 1.0)
     min_leaf_weight: tuple[float, float] = (1.0, 15.0)
+    race: bool = False
+    """Drop weak trials round by round instead of completing them all."""
 
     def propose(self, base: Boosting, seed: int) -> list[Boosting]:
         if self.trials < 1:
@@ -61,25 +74,62 @@ class Search:
 @dataclass(frozen=True)
 class Tuning:
     trials: DataFrame
-    """One row per trial with its settings, its errors and `is_best`."""
+    """One row per trial, in a race per round and trial, with its settings, its errors and `is_best`."""
     best: Boosting
     best_models: list[BoostedModel]
+    trees_fitted: int
+    trees_of_full_search: int
 
 
 def tune(data: TrainingSet, base: Boosting, search: Search) -> Tuning:
-    """Cross-validate variations of `base`. Only the best trial's models are kept."""
+    """Cross-validate variations of `base`, on all rows and folds. Only the best trial's models are kept."""
     candidates = dict(enumerate(search.propose(base, data.splitting.seed), 1))
+    return (_race if search.race else _complete_all)(data, candidates)
+
+
+def _complete_all(data: TrainingSet, candidates: Mapping[int, Boosting]) -> Tuning:
+    errors, best_models = _cross_validate(data, candidates)
+    best, trees = next(iter(errors)), _trees(data, candidates)
+    rows = [(trial, *_values(candidate), *errors[trial], trial == best) for trial, candidate in candidates.items()]
+    trials = small_table(data.rows.sparkSession, rows, f"{_TRIAL}, {_ERRORS}, is_best boolean")
+    return Tuning(trials, candidates[best], best_models, trees, trees)
+
+
+def _race(data: TrainingSet, candidates: Mapping[int, Boosting]) -> Tuning:
+    """A survivor is fitted anew, which adds at most half to its trees and makes finalists equal complete trials."""
+    rounds = next(count for count in range(1, len(candidates) + 1) if _RACE_FACTOR**count >= len(candidates))
+    running, rows, fitted = list(candidates), [], 0
+    for round_no in range(1, rounds + 1):
+        divisor = _RACE_FACTOR ** (rounds - round_no)
+        entered = {n: replace(candidates[n], trees=math.ceil(candidates[n].trees / divisor)) for n in sorted(running)}
+        errors, best_models = _cross_validate(data, entered)
+        running = list(errors)[: math.ceil(len(entered) / _RACE_FACTOR)]
+        fitted += _trees(data, entered)
+        for trial, cut in entered.items():
+            outcome = *errors[trial], trial in running, running == [trial]
+            rows.append((round_no, trial, *_values(candidates[trial]), cut.trees, *outcome))
+    schema = f"round_no int, {_TRIAL}, trees_used int, {_ERRORS}, survives boolean, is_best boolean"
+    trials = small_table(data.rows.sparkSession, rows, schema)
+    return Tuning(trials, candidates[running[0]], best_models, fitted, _trees(data, candidates))
+
+
+def _cross_validate(
+    data: TrainingSet, candidates: Mapping[int, Boosting]
+) -> tuple[dict[int, tuple[float, float]], list[BoostedModel]]:
+    """Each trial's cv_mape and cv_r2, best first with ties to the earlier, and the models of the best."""
     errors, best_models = {}, []
     for wave in batched(candidates, _TRIALS_AT_ONCE):
         models = fit_folds(data, {str(trial): candidates[trial] for trial in wave})
         metrics = compare_models(predict_held_out(data, models), {name: f"pred_{name}" for name in models})
         errors |= {int(row.model): (row.cv_mape, row.cv_r2) for row in metrics.collect()}
-        best = min(errors, key=lambda trial: (errors[trial][0], trial))
-        best_models = models.get(str(best), best_models)
-
-    rows = [
-        (trial, c.trees, c.depth, c.learning_rate, c.row_sampling, c.feature_sampling, c.min_leaf_weight)
-        + (*errors[trial], trial == best)
-        for trial, c in candidates.items()
-    ]
-    return Tuning(small_table(data.rows.sparkSession, rows, _TRIAL_SCHEMA), candidates[best], best_models)
+        errors = dict(sorted(errors.items(), key=lambda entry: (entry[1][0], entry[0])))
+        best_models = models.get(str(next(iter(errors))), best_models)
+    return errors, best_models
+
+
+def _values(candidate: Boosting) -> list[float]:
+    return [getattr(candidate, name) for name in _SETTINGS]
+
+
+def _trees(data: TrainingSet, candidates: Mapping[int, Boosting]) -> int:
+    return data.splitting.folds * sum(candidate.trees for candidate in candidates.values())

@@ -122,9 +122,15 @@ def describe_model(workspace: Workspace, bundle: Bundle) -> DataFrame:
 
 
 def run_tuning(workspace: Workspace, data: TrainingSet, settings: TrainingSettings) -> Tuning:
-    """Search the first family's settings and report the best."""
+    """Search the first family's settings and report the best, with the trees that finding it took."""
     tuning = tune(data, settings.log_loss, settings.search)
-    best = derive(tuning.trials.where("is_best"), trials=lit(settings.search.trials), folds=lit(data.splitting.folds))
+    best = derive(
+        tuning.trials.where("is_best"),
+        trials=lit(settings.search.trials),
+        folds=lit(data.splitting.folds),
+        trees_fitted=f"{tuning.trees_fitted}L",
+        trees_of_full_search=f"{tuning.trees_of_full_search}L",
+    )
     workspace.reports.publish("tuning", best.drop("is_best"))
     return tuning
 

@@ -55,8 +55,12 @@ def boost_percentage_loss(spark: SparkSession, folder: str, settings: TrainingSe
 
 def tune_hyperparameters(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
     """The settings tried for the first family, with their cross-validated errors."""
-    workspace = after_featurizing(spark, folder)
-    return train.run_tuning(workspace, train.training_set(workspace, settings), settings).trials
+    return _trials(spark, folder, settings, race=False)
+
+
+def race_tuning_trials(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
+    """The same settings in a race: per round, each trial's error with a share of its trees, and whether it goes on."""
+    return _trials(spark, folder, settings, race=True)
 
 
 def train_ensemble(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
@@ -114,6 +118,12 @@ def refresh_all_stages(spark: SparkSession, folder: str, settings: TrainingSetti
     return run_refresh(Workspace.scratch(spark, folder), Settings(training=settings)).stages
 
 
+def _trials(spark: SparkSession, folder: str, settings: TrainingSettings, race: bool) -> DataFrame:
+    workspace = after_featurizing(spark, folder)
+    settings = replace(settings, search=replace(settings.search, race=race))
+    return train.run_tuning(workspace, train.training_set(workspace, settings), settings).trials
+
+
 def _held_out(spark: SparkSession, folder: str, settings: TrainingSettings, learner: str) -> DataFrame:
     workspace = after_featurizing(spark, folder)
     data = train.training_set(workspace, settings)

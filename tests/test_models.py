@@ -7,11 +7,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from plinth.errors import MissingDataError
 from plinth.functions.sql import derive
-from plinth.models import shapley
-from plinth.models.boosting import best_tree_count
+from plinth.models import boosting, shapley
+from plinth.models.boosting import Boosting, Loss, best_tree_count
 from plinth.models.bundles import BundleStore
 from plinth.models.ensemble import blend_families, prediction_gaps, rank_features
 from plinth.models.leak_free import prepare_leak_free
@@ -19,7 +20,7 @@ from plinth.models.ridge import Ridge
 from plinth.models.tuning import Search, tune
 from plinth.models.validation import Splitting, TrainingSet, fit_folds, predict_held_out, with_vector
 from plinth.operators.encoding import Encodings
-from plinth.settings import QUICK_TRAINING
+from plinth.settings import FULL_TRAINING, QUICK_TRAINING
 from plinth.sources.files import Folder
 from tests.support import frame, r2, rows_of
 
@@ -127,9 +128,47 @@ def test_patience_outlasts_a_short_setback_only(losses, count):
     assert best_tree_count(losses, patience=2) == count
 
 
-def test_boosting_stops_early_on_prices_that_are_mere_noise(training):
+@pytest.fixture
+def fitted_trees(monkeypatch) -> list[int]:
+    """How many trees each of a test's fits has grown."""
+    counts, fit = [], GBTRegressor.fit
+
+    def counting(*arguments):
+        model = fit(*arguments)
+        counts.append(model.getNumTrees)
+        return model
+
+    monkeypatch.setattr(GBTRegressor, "fit", counting)
+    return counts
+
+
+def test_boosting_stops_early_on_prices_that_are_mere_noise(training, fitted_trees):
     noise = replace(training, rows=derive(training.rows, log_price="1 + pmod(xxhash64(row_id), 100) / 100"))
     assert replace(QUICK_TRAINING.percentage_loss, trees=200, depth=3).fit(noise, 0).trees.getNumTrees < 20
+    fitted_trees.clear()
+    learner = replace(FULL_TRAINING.percentage_loss, depth=3)
+    kept = learner.fit(noise, 0).trees.getNumTrees
+    assert 0 <= sum(fitted_trees) - kept - learner.patience < learner.stage_trees
+    assert sum(fitted_trees) < learner.trees / 4
+
+
+@pytest.mark.parametrize(("loss", "trees"), [(Loss.SQUARED, 12), (Loss.PERCENTAGE, 32)])
+def test_boosting_in_stages_goes_on_where_it_left_off(training, fitted_trees, monkeypatch, loss, trees):
+    """Under squared loss it gives the same model. Under percentage loss each later stage first adds a constant."""
+    # Every tree counts as an improvement, so that none is cut off.
+    monkeypatch.setattr(boosting, "best_tree_count", lambda losses, _: len(losses))
+    whole = Boosting(loss, trees, 2, 0.3, row_sampling=1.0, feature_sampling=1.0, patience=1, stage_trees=trees)
+    at_once, staged = whole.fit(training, 0), replace(whole, stage_trees=8).fit(training, 0)
+    assert fitted_trees[:2] == [trees, 8] and sum(fitted_trees[1:]) == staged.trees.getNumTrees == trees
+
+    constants = [place for place, tree in enumerate(staged.trees.trees) if tree.depth == 0]
+    assert constants == ([8, 16, 24] if loss == Loss.PERCENTAGE else [])
+    rows = by_row(staged.predict(at_once.predict(training.held_out_rows(0), "at_once"), "staged").drop("features"))
+    if constants:
+        np.testing.assert_allclose(*(np.delete(model.trees.treeWeights, constants) for model in (staged, at_once)))
+        assert r2(rows, "staged") >= r2(rows, "at_once")
+    else:
+        np.testing.assert_allclose(rows.staged, rows.at_once)
 
 
 def test_importances_add_up_and_point_to_the_features_that_set_the_price(spark, models):
@@ -156,6 +195,26 @@ def test_tuning_keeps_the_models_of_the_best_trial(training):
     assert {model.trees.getNumTrees for model in tuning.best_models} == {tuning.best.trees} == {best.trees}
 
 
+def test_a_race_comes_near_the_best_error_with_a_fraction_of_the_trees(training, fitted_trees):
+    search = Search(trials=12, trees=(9, 18), depth=(1, 3), learning_rate=(0.1, 0.8))
+    raced = tune(training, QUICK_TRAINING.log_loss, replace(search, race=True))
+    assert sum(fitted_trees) == raced.trees_fitted < 0.5 * raced.trees_of_full_search
+    full = tune(training, QUICK_TRAINING.log_loss, search)
+    assert full.trees_fitted == raced.trees_of_full_search
+
+    rounds, entered = raced.trials.toPandas(), list(range(1, 13))
+    for round_no, rows in rounds.groupby("round_no"):
+        assert rows.trial.tolist() == entered
+        assert (rows.trees_used == np.ceil(rows.trees / 3 ** (3 - round_no))).all()
+        entered = sorted(rows.nsmallest(math.ceil(len(rows) / 3), "cv_mape").trial)
+        assert rows.trial[rows.survives].tolist() == entered
+    (winner,) = rounds[rounds.is_best].itertuples()
+    errors = dict(rows_of(full.trials, "trial", "cv_mape"))
+    assert (winner.round_no, [winner.trial], winner.cv_mape) == (3, entered, pytest.approx(errors[winner.trial]))
+    assert winner.cv_mape < 1.1 * min(errors.values())
+    assert {model.trees.getNumTrees for model in raced.best_models} == {raced.best.trees} == {winner.trees}
+
+
 def test_leak_free_features_use_neither_the_held_out_fold_nor_the_own(table, market, rules):
     data = prepare_leak_free(derive(table, city_tier_num="log_price"), FEATURES, rules, SPLITTING)
     rows = by_row(data.training_rows(0).unionByName(data.held_out_rows(0)).select("row_id", "fold", "features"))

@@ -84,6 +84,13 @@ def test_a_training_run_compares_the_best_trial_with_the_other_models(run):
     np.testing.assert_allclose(models.gain, models.cv_mape["ridge"] - models.cv_mape)
 
 
+def test_a_training_run_can_take_its_settings_from_a_race(run):
+    racing = replace(SETTINGS, search=replace(SETTINGS.search, race=True))
+    comparison, rounds = run(training.train_and_gate, training.race_tuning_trials, settings=racing)
+    assert rounds.round_no.tolist() == [1, 1, 1, 1, 2, 2] and rounds.cv_r2[rounds.is_best].item() >= 0.7
+    assert comparison.set_index("model").cv_mape["tuned"] == pytest.approx(rounds.cv_mape[rounds.is_best].item())
+
+
 def test_the_ensemble_beats_ridge_on_the_largest_sample(spark, data):
     """On a few thousand listings, the linear model is still the better one."""
     listings = training_set(after_featurizing(spark, str(data / "sf0.1")), QUICK_TRAINING)

@@ -5,7 +5,8 @@ out of town has none in any cell nearby. Instead, the map is cut into tiles, and
 only the points that could be the nearest for some site in it. A point is ruled out when another is
 closer everywhere in the box around the tile's sites, which is the filtering test of Kanungo et al.,
 "An efficient k-means clustering algorithm" (2002). A tile left with too many points is cut into 64
-smaller ones, and so on. Each site then meets the bounded list of one tile, in blocks of a bounded
+smaller ones, and so on. Whole boxes of points are put to that test first, so a point is tried only
+against the few tiles around it. Each site then meets the bounded list of one tile, in blocks of a bounded
 number of sites, so neither a dense cluster nor a much-repeated coordinate overloads a task.
 
 Places are unit vectors (x, y, z), of which the nearest is the one with the greatest dot product.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, PandasCogroupedOps
 
-from plinth.functions.sql import Sql, array, derive, lit, project, summarize
+from plinth.functions.sql import Sql, array, derive, lit, project, struct, summarize
 from plinth.operators.ordering import first_per_key
 from plinth.sources.scratch import settle, stash
 
@@ -36,6 +37,9 @@ _COMPARISONS_AT_ONCE = 65_536
 # Tile widths in degrees: the whole world, then 4 degrees, and by eighths down to 20 cm.
 _TILE_DEGREES = (512.0, *(4.0 / 8**level for level in range(8)))
 
+# Points are boxed in patches, of which this many lie along the side of a tile.
+_PATCHES = 4
+
 # Dot products closer than this may differ by rounding alone.
 _ROUNDING = 4e-15
 
@@ -135,19 +139,35 @@ def _inherit_candidates(candidates: DataFrame, boxes: DataFrame, level: int) ->
     """Pass each parent's points on to the child tiles in which they can still be the nearest.
 
     A point stays if some corner of the box is at least as close to it as to the box's rival of its kind.
-    Any point would do as the rival, so it is chosen from one point per child tile: the nearest to the middle.
     """
-    vectors = derive(candidates.withColumnRenamed("tile", "parent"), **_UNIT_VECTOR)
-    tiled = derive(vectors, home=_tile(level))
-    spots = summarize(tiled, ["scope", "parent", "kind", "home"], at="min(struct(x, y, z))")
-    offered = spots.selectExpr("scope", "parent", "kind", "at.*").join(boxes, ["scope", "parent"])
-    toward_middle = " + ".join(f"{axis} * ({axis}_min + {axis}_max)" for axis in _UNIT_VECTOR)
-    rivals = settle(summarize(offered, ["scope", "tile", "kind"], rival=f"max_by(struct(x, y, z), {toward_middle})"))
     best_lead = " + ".join(
         f"greatest({axis}_min * ({axis} - rival.{axis}), {axis}_max * ({axis} - rival.{axis}))" for axis in _UNIT_VECTOR
     )
-    contested = vectors.join(boxes, ["scope", "parent"]).join(rivals, ["scope", "tile", "kind"])
-    return project(contested.where(f"{best_lead} >= {lit(-_ROUNDING)}"), *_POINT_COLUMNS)
+    return project(_contenders(candidates, boxes, level).where(f"{best_lead} >= {lit(-_ROUNDING)}"), *_POINT_COLUMNS)
+
+
+def _contenders(candidates: DataFrame, boxes: DataFrame, level: int) -> DataFrame:
+    """Each point with the box and `rival` of those child tiles that the box of its whole patch can contest.
+
+    Any point would do as the rival, so it is chosen from one point per patch: the nearest to the middle.
+    Squared distances add up by axis, so the corner that favours a patch most is found axis by axis.
+    """
+    width, patch = lit(_TILE_DEGREES[level] / _PATCHES), ["scope", "parent", "kind", "patch"]
+    square = f"xxhash64(floor(lat / {width}), floor(lon / {width}))"
+    points = derive(candidates.withColumnRenamed("tile", "parent"), **_UNIT_VECTOR, patch=square)
+    corners = {end: struct(**{axis: f"{end}({axis})" for axis in _UNIT_VECTOR}) for end in ("min", "max")}
+    patches = summarize(points, patch, at="min(struct(x, y, z))", low=corners["min"], high=corners["max"])
+
+    def lead(axis: str, corner: Sql) -> Sql:
+        to_patch = f"greatest(low.{axis} - {corner}, {corner} - high.{axis}, 0)"
+        return f"pow({corner} - rival.{axis}, 2) - pow({to_patch}, 2)"
+
+    toward_middle = " + ".join(f"at.{axis} * ({axis}_min + {axis}_max)" for axis in _UNIT_VECTOR)
+    rival = f"max_by(at, {toward_middle}) OVER (PARTITION BY scope, tile, kind)"
+    best_lead = " + ".join(f"greatest({lead(axis, f'{axis}_min')}, {lead(axis, f'{axis}_max')})" for axis in "xyz")
+    paired = derive(patches.join(boxes, ["scope", "parent"]), rival=rival)
+    routes = paired.where(f"{best_lead} >= {lit(-4 * _ROUNDING)}").drop("at", "low", "high", "n_sites")
+    return points.join(settle(routes), patch)
 
 
 def _search_block(sites: pa.Table, points: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from plinth.operators import facilities
+from plinth.operators import facilities, nearest
 from plinth.operators.nearest import nearest_points
 from plinth.plans.featurize import stored_facilities
 from plinth.plans.workspace import Workspace
@@ -44,6 +44,23 @@ def test_the_nearest_point_is_the_one_that_comparing_all_would_find(spark, limit
     assert {(row.row_id, row.kind): (row.point_id, row.dist_km) for row in found} == expected
 
 
+def test_a_point_of_a_crowded_tile_is_tried_against_few_of_its_64_children(spark, monkeypatch):
+    random, tried, contenders = np.random.default_rng(6), [], nearest._contenders
+
+    def counting(candidates, boxes, level):
+        pairs = contenders(candidates, boxes, level)
+        tried.append((boxes.count(), pairs.count() / candidates.count()))
+        return pairs
+
+    monkeypatch.setattr(nearest, "_contenders", counting)
+    homes, places = (random.uniform([26, 76], [30, 80], (count, 2)) for count in (2_000, 20_000))
+    sites = frame(spark, SITES, [(n, "a", *at) for n, at in enumerate(homes)])
+    points = frame(spark, POINTS, [("a", "park", n, "x", *at) for n, at in enumerate(places)])
+    found = rows_of(nearest_points(sites, points, points_per_tile=5_000), "point_id")
+    assert found == [great_circle_km(*home, *places.T).argmin() for home in homes]
+    assert tried[-1][0] == 64 and tried[-1][1] < 8
+
+
 def node(point_id: int, lat: float | None, lon: float | None, center: dict | None = None, **tags: str) -> dict:
     place = {"lat": lat, "lon": lon, "center": center}
     return {"point_id": point_id, "element_type": "node", **place, "tags": tags or None}
@@ -75,8 +92,8 @@ def test_distances_have_no_limit_but_stay_within_the_city(spark, listings):
 
 
 def test_only_facilities_within_reach_are_named(spark, listings):
-    nearest = facilities.nearest_within_reach(listings, frame(spark, "map_points", MAP * 2))
-    assert sorted(rows_of(nearest)) == [
+    found = facilities.nearest_within_reach(listings, frame(spark, "map_points", MAP * 2))
+    assert sorted(rows_of(found)) == [
         (1, "hospital", 1, "Teaching Hospital", 1.112),
         (1, "park", 2, "Park", 1.054),
         (1, "school", 1, "Teaching Hospital", 1.112),

@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 from plinth.domain import TARGET
 from plinth.functions.numbers import finite, is_positive
 from plinth.functions.sql import Sql, array, derive, ident, lit, project, summarize
+from plinth.operators.comoments import pairwise_correlations
 from plinth.sources.scratch import small_table
 
 # A feature this closely tied to the target was almost certainly computed from it.
@@ -91,17 +92,11 @@ def strongest_features(correlations: DataFrame, count: int = TOP_FEATURES) -> li
 
 def correlate_pairs(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """The correlation of every two of the features. `feature_a` is the one listed first."""
-    pairs = list(combinations(features, 2))
-    names = [(place, *pair) for place, pair in enumerate(pairs)]
-    named = small_table(table.sparkSession, names, "place int, feature_a string, feature_b string")
+    pairs = [(a, b, features[a], features[b]) for a, b in combinations(range(len(features)), 2)]
+    named = small_table(table.sparkSession, pairs, "a bigint, b bigint, feature_a string, feature_b string")
     if not pairs:
         return project(named, "feature_a", "feature_b", r="double(NULL)")
-
-    places = array(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(features)), 2))
-    listed = project(table, values=_values(features)).selectExpr("values", f"posexplode({places}) AS (place, pair)")
-    values = derive(listed, x_="values[pair.a]", y_="values[pair.b]", x=finite("x_"), y=finite("y_"))
-    found = summarize(values.where("x IS NOT NULL AND y IS NOT NULL"), ["place"], r=_PEARSON)
-    return named.join(found, "place", "left").drop("place")
+    return named.join(pairwise_correlations(table, features), ["a", "b"], "left").drop("a", "b")
 
 
 def _values(features: Sequence[str]) -> Sql:

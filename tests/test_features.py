@@ -173,6 +173,23 @@ def test_feature_statistics_and_correlations_agree_with_pandas(spark, measured):
     assert sorted(found) == [(a, b, pytest.approx(r[a][b])) for a, b in pairs]
 
 
+def test_each_pair_is_correlated_over_its_own_rows_without_a_row_per_pair(spark):
+    random, session = np.random.default_rng(4), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rows = pd.DataFrame(random.normal(size=(600, 4)).cumsum(axis=1), columns=["whole", "far out", "gappy", "late"])
+    rows.loc[random.random(600) < 0.3, "gappy"], rows.loc[:499, "late"] = NAN, INF
+    rows["flat when late"] = np.where(rows.index < 500, rows.whole, 0.1)
+    expected, names = rows.corr(), list(rows.columns)
+    table = session.createDataFrame(rows.assign(**{"far out": rows["far out"] + 1e8, "huge": rows.whole * 1e300}))
+
+    pairs = screening.correlate_pairs(table, [*names, "huge"])
+    assert "Generate" not in plan_of(pairs)
+    found = {(a, b): r for a, b, r in rows_of(pairs)}
+    assert [found.pop((name, "huge")) for name in names] == [None] * 5 and found.pop(("late", names[-1])) is None
+    assert found == {(a, b): pytest.approx(expected[a][b], abs=1e-7) for a, b in found} and len(found) == 9
+    assert rows_of(screening.correlate_pairs(table.limit(0), names[:2])) == [("whole", "far out", None)]
+
+
 def test_a_value_too_large_to_square_is_not_taken_for_leakage(spark):
     table = frame(spark, "area double, log_price double", [(1e300, 1.0), (900.0, 2.0), (1.7e308, 1.5), (800.0, 0.5)])
     assert rows_of(screening.correlate_with_target(table, ["area"]), "r", "leakage") == [(None, False)]

@@ -3,12 +3,15 @@
 Every passage of every document is compared with the benchmark's passages in a latent space. Around each
 close pair, two checks on the words themselves decide: how much of the item appears in order, as a longest
 common subsequence in which words count by their IDF, and whether the item's answer stands there too.
+A few words may stand in order by chance, so they must also be unlikely enough together. Word-for-word
+copies are looked up exactly as well, so that none of them depends on the approximation.
 
-The corpus is scanned, never shuffled. A benchmark too large to send to every task is taken in blocks.
+A benchmark too large to send to every task is taken in blocks. Each costs a scan, and only its hits are stored.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.sql import project, summarize
-from plinth.llm.frames import READABLE_TEXT, map_text, materialize, spare_name, working_tables
+from plinth.llm.frames import DOCUMENT_KEY, READABLE_TEXT, Store, look_up, map_text, spare_name, working_tables
 from plinth.llm.latent import (
     PASSAGE_WORDS,
     LatentIndex,
+    Passages,
+    TermWeights,
     index_passages,
     passages_of,
     plain_words,
@@ -29,9 +34,15 @@ from plinth.llm.latent import (
     terms_of,
     weigh_terms,
 )
+from plinth.llm.phrases import PhraseFinder
+from plinth.sources.scratch import settle
 
 _LEAKS = "array<struct<item_id: bigint, cosine: double, overlap: double, has_answer: boolean>>"
 
+# A close passage is checked only if the terms that it shares with the sought one have this much of the evidence.
+_EVIDENCE_IN_PASSAGE = 0.6
+_PAIRS_PER_STEP = 4096
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -44,8 +55,9 @@ class LeakSearch:
     min_overlap_with_answer: float = 0.35
     # An item without an answer is taken as a completion task, whose answer is this many closing words.
     closing_words: int = 3
-    # Shorter items would match by chance and are not searched.
-    min_item_words: int = 5
+    # A rewording must be this unlikely to be chance, in nats: the surprisal of the words that it keeps in order,
+    # less one for every other word between them.
+    min_evidence: float = 30.0
     # Besides the benchmark, one passage each of about this many documents shapes the latent space.
     sample_documents: int = 4096
     # About how much of the benchmark a task holds at once.
@@ -56,6 +68,7 @@ class _Item(NamedTuple):
     item_id: int | None
     words: np.ndarray
     weights: np.ndarray
+    surprisals: np.ndarray
     answer: np.ndarray
 
 
@@ -70,7 +83,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """Add `contaminated`, and the `leaks` behind it: (item_id, cosine, overlap, has_answer) in ascending item_id.
 
     `benchmark` has an integer item_id, a text and perhaps an answer. Case and punctuation do not matter.
-    Null and empty texts are clean, as is everything if the benchmark is empty. Repeated items count once,
+    An item counts word for word however short it is, so one of a word or two flags every text that has them.
+    Texts of any length are searched whole. Of an item's equally complete matches in one, the closest is told.
+    Null and empty texts are clean, and so is everything if no item has a word. Repeated items count once,
     repeated documents are each judged, and no documents give no rows.
     """
     marked = _with_leaks(docs, "leaks", benchmark, search)
@@ -83,74 +98,81 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return _with_leaks(docs, name, benchmark, search).where(F.size(name) == 0).drop(name)
 
 
-def common_weight(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> float:
-    """The weight of the heaviest common subsequence of two word sequences; with weights of 1, its length."""
+def common_weight(item: np.ndarray, weights: np.ndarray, text: np.ndarray, gap_cost: float = 0.0) -> float:
+    """The weight of the heaviest common subsequence of two word sequences; with weights of 1, its length.
+
+    Each word of the text that it skips between its first and its last takes `gap_cost` off.
+    """
     matches = item[:, None] == text
-    found = matches.any(1)
+    found, costs = matches.any(1), gap_cost * np.arange(len(text))
     best = np.zeros(len(text) + 1)
-    for gains in matches[found] * weights[found, None]:
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains))
-    return float(best[-1])
+    for is_match, weight in zip(matches[found], weights[found]):
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], is_match * (best[:-1] + weight)) + costs) - costs
+    return float(best.max())
 
 
 def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     answer = "make_valid_utf8(coalesce(string(answer), ''))" if "answer" in benchmark.columns else "''"
-    marked = docs.withColumn(name, F.array().cast(_LEAKS))
+    nothing = F.array().cast(_LEAKS)
     with working_tables(docs.sparkSession) as store:
         items = store(project(benchmark, item_id="bigint(item_id)", text=READABLE_TEXT, answer=answer).distinct())
         size = summarize(items, [], bytes="sum(octet_length(text) + octet_length(answer))").first().bytes
         if not size:
-            return marked
+            return docs.withColumn(name, nothing)
         weights = weigh_terms(docs)
         background = store(sample_passages(docs, weights, search.sample_documents))
         blocks = math.ceil(size / search.block_bytes)
-        for block in range(blocks):
-            table = items.where(f"pmod(xxhash64(item_id, text, answer), {blocks}) = {block}").toArrow()
-            table = _searchable(table.sort_by([(column, "ascending") for column in items.columns]), search)
-            if not table.num_rows:
-                continue
-            passages = passages_of(plain_words(table["text"].combine_chunks()))
-            index = index_passages(passages, background, weights, search.rank, store)
-            leaks = _leaks(index, passages.text, _items(table, weights.idf, search), search)
-            # Writing what the earlier blocks found keeps a task from holding more than one of them.
-            marked = (materialize(marked) if block else marked).withColumn(name, F.concat(name, leaks))
-    return marked.withColumn(name, F.sort_array(name))
-
-
-def _searchable(items: pa.Table, search: LeakSearch) -> pa.Table:
+
+        def leaks_of(block: int) -> Column:
+            table = _with_words(items.where(f"pmod(xxhash64(item_id, text, answer), {blocks}) = {block}").toArrow())
+            return _leaks(table, background, weights, search, store) if table.num_rows else nothing
+
+        if blocks == 1:
+            return docs.withColumn(name, F.sort_array(leaks_of(0)))
+        key = F.expr(DOCUMENT_KEY).alias("document")
+        hits = [store(docs.select(key, F.posexplode(leaks_of(block))).distinct()) for block in range(blocks)]
+        found = settle(summarize(reduce(DataFrame.union, hits), ["document"], leaks="sort_array(collect_list(col))"))
+    marked, hit = look_up(docs, DOCUMENT_KEY, found)
+    return marked.withColumn(name, F.coalesce(F.col(hit)["leaks"], nothing)).drop(*{hit} - {name})
+
+
+def _with_words(items: pa.Table) -> pa.Table:
+    """The items that have any, in a fixed order."""
     if not items.num_rows:
         return items
-    return items.filter(np.diff(plain_words(items["text"].combine_chunks()).bounds) >= max(search.min_item_words, 1))
+    items = items.sort_by([(column, "ascending") for column in items.column_names])
+    return items.filter(np.diff(plain_words(items["text"].combine_chunks()).bounds) > 0)
 
 
-def _items(table: pa.Table, idf: np.ndarray, search: LeakSearch) -> list[_Item]:
+def _items(table: pa.Table, weights: TermWeights, search: LeakSearch) -> list[_Item]:
     texts, answers = (
         np.split(words.hashes, words.bounds[1:-1])
         for words in (plain_words(table[column].combine_chunks()) for column in ("text", "answer"))
     )
     items = []
     for item_id, words, answer in zip(table["item_id"].to_pylist(), texts, answers):
-        weights = idf[terms_of(words)].astype(float)
+        idf, surprisals = (of_term[terms_of(words)].astype(float) for of_term in (weights.idf, weights.surprisal))
         answer = answer if len(answer) else words[-search.closing_words :]
-        items.append(_Item(item_id, words, weights / weights.sum(), answer))
+        items.append(_Item(item_id, words, idf / idf.sum(), surprisals, answer))
     return items
 
 
-def _leaks(index: LatentIndex, item_of_passage: np.ndarray, items: list[_Item], search: LeakSearch) -> Column:
+def _leaks(table: pa.Table, background: DataFrame, weights: TermWeights, search: LeakSearch, store: Store) -> Column:
+    """What a text holds of one block of items."""
+    sought, items = passages_of(plain_words(table["text"].combine_chunks())), _items(table, weights, search)
+    index = index_passages(sought, background, weights, search.rank, store)
+    copies = PhraseFinder([item.words for item in items], [item.surprisals for item in items])
+    surprisals = weights.surprisal[sought.terms()]
     leak_type = pa.struct(zip(_Leak._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_())))
 
     def of_texts(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
-        passages = passages_of(words)
-        candidates: dict[tuple[int, int], float] = {}
-        for passage, sought, cosine in index.search(passages, search.min_cosine):
-            pair = passage, int(item_of_passage[sought])
-            candidates[pair] = max(cosine, candidates.get(pair, 0))
+        candidates = _close_passages(passages_of(words), index, sought, surprisals, search)
+        candidates |= dict.fromkeys(copies.find(words), 1.0)
 
         found: list[dict[int, _Leak]] = [{} for _ in range(len(texts))]
-        for (passage, number), cosine in sorted(candidates.items(), key=lambda candidate: -candidate[1]):
-            text, start, item = passages.text[passage], passages.first_word[passage], items[number]
-            to_beat = found[text][number].overlap if number in found[text] else 0
+        for (text, number, start), cosine in sorted(candidates.items(), key=lambda candidate: -candidate[1]):
+            item, to_beat = items[number], found[text][number].overlap if number in found[text] else 0
             if to_beat < 1:
                 reach = len(item.words) + len(item.answer)
                 first, stop = np.clip([start - reach, start + PASSAGE_WORDS + reach], *words.bounds[text : text + 2])
@@ -162,10 +184,30 @@ def _leaks(index: LatentIndex, item_of_passage: np.ndarray, items: list[_Item],
     return map_text(of_texts, _LEAKS)
 
 
+def _close_passages(
+    passages: Passages, index: LatentIndex, sought: Passages, surprisals: np.ndarray, search: LeakSearch
+) -> dict[tuple[int, int, int], float]:
+    """The best cosine per (text, item, first word of the passage), for pairs that share enough to be checked."""
+    candidates = {}
+    for found in index.search(passages, search.min_cosine):
+        for start in range(0, len(found[0]), _PAIRS_PER_STEP):
+            own, other, cosines = (column[start : start + _PAIRS_PER_STEP] for column in found)
+            is_shared = (passages.terms(own).T[:, :, None] == sought.terms(other)).any(0)
+            kept = (surprisals[other] * is_shared).sum(1) >= _EVIDENCE_IN_PASSAGE * search.min_evidence
+            places = passages.text[own[kept]], sought.text[other[kept]], passages.first_word[own[kept]]
+            for place, cosine in zip(zip(*(column.tolist() for column in places)), cosines[kept].tolist()):
+                candidates[place] = max(cosine, candidates.get(place, 0))
+    return candidates
+
+
 def _check(item: _Item, around: np.ndarray, cosine: float, search: LeakSearch) -> _Leak | None:
+    if _holds(around, item.words):
+        return _Leak(item.item_id, cosine, 1.0, _holds(around, item.answer))
     overlap = round(common_weight(item.words, item.weights, around), 9)
     if overlap < min(search.min_overlap, search.min_overlap_with_answer):
         return None
+    if common_weight(item.words, item.surprisals, around, gap_cost=1.0) < search.min_evidence:
+        return None
     has_answer = _holds(around, item.answer)
     return _Leak(item.item_id, cosine, overlap, has_answer) if has_answer or overlap >= search.min_overlap else None
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plinth.llm import queries
+from plinth.llm import decontamination, frames, queries
 from plinth.llm.decontamination import LeakSearch, common_weight, drop_contaminated, find_leaks
 from plinth.llm.latent import TERMS, passages_of, plain_words, right_singular_vectors, terms_of, weigh_terms
 from tests.llm.support import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
@@ -69,6 +69,54 @@ def test_retrieval_finds_what_checking_every_planted_pair_does(spark, search):
     assert len(found & expected) >= 0.98 * len(expected) > 270
 
 
+def pairs_found(spark, texts: list[str], items: list[str], search: LeakSearch = LeakSearch()) -> set[tuple]:
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items)), search)
+    return set(map(tuple, leaks.selectExpr("doc_id", "explode(leaks.item_id)").collect()))
+
+
+def test_every_copy_of_a_short_or_unspaced_item_is_found_and_nothing_else(spark):
+    draw = random.Random(4)
+
+    def unspaced(count: int) -> str:
+        return "".join(chr(0x4E00 + draw.randrange(3_000)) for _ in range(count))
+
+    items = [prose(4 + n % 9, 20_000 + n) for n in range(600)] + [unspaced(n) for n in range(10, 40)]
+    texts = [f"{prose(n % 200, n)} {items[n] if n < 300 else ''} {prose(n % 7 * 30, 5_000 + n)}" for n in range(2_000)]
+    texts += [unspaced(50) + item + unspaced(n) for n, item in enumerate(items[600:])]
+    padded = [f" {text} " for text in texts]
+    copies = {(at, n) for n, item in enumerate(items[:600]) for at, text in enumerate(padded) if f" {item} " in text}
+    assert len(copies) >= 300
+    assert pairs_found(spark, texts, items) == copies | {(2_000 + n, 600 + n) for n in range(30)}
+
+
+def test_rewordings_of_items_of_every_length_are_retrieved(spark):
+    draw, lengths, search = random.Random(5), (5, 6, 8, 12, 20, 40), LeakSearch()
+    items = [prose(length, 30_000 + 100 * length + n) for length in lengths for n in range(100)]
+    planted = [reworded(item, 0.15, draw) for item in items]
+    texts = [f"{prose(draw.randrange(200), n)} {part} {prose(50, 1_000 + n)}" for n, part in enumerate(planted)]
+    table = pa.table({"item_id": range(len(items)), "text": items, "answer": [""] * len(items)})
+    weighed = decontamination._items(table, weigh_terms(documents(spark, enumerate(texts))), search)
+    parts = (plain_words(pa.array([part])).hashes for part in planted)
+    checked = [decontamination._check(item, part, 1, search) for item, part in zip(weighed, parts)]
+
+    found = pairs_found(spark, texts, items)
+    assert found <= {(n, n) for n in range(len(items))}
+    is_found = np.array([(n, n) in found for n in range(len(items))]).reshape(-1, 100)
+    is_leak = np.array([leak is not None for leak in checked]).reshape(-1, 100)
+    assert ((is_found & is_leak).sum(1) >= 0.95 * is_leak.sum(1)).all() and (is_found.sum(1)[2:] >= 90).all()
+
+
+def test_ten_blocks_find_what_one_does_and_store_no_text_of_the_corpus(spark, monkeypatch, any_table_size):
+    draw, stored, stash = random.Random(6), [], frames.stash
+    items = [prose(30, 40_000 + n) for n in range(60)]
+    texts = [f"{prose(60, n)} {reworded(items[n], 0.2, draw)} {prose(9, 99 + n)} {items[n - 1]}" for n in range(60)]
+    monkeypatch.setattr(frames, "stash", lambda rows, folder: stored.append(rows.columns) or stash(rows, folder))
+    found = pairs_found(spark, texts + [None], items, LeakSearch(rank=32, block_bytes=len("".join(items)) // 10 + 1))
+    assert found == {(n, (n - back) % 60) for n in range(60) for back in (0, 1)}
+    assert [columns for columns in stored if "text" in columns] == [["item_id", "text", "answer"]]
+    assert sum("document" in columns for columns in stored) == 10
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer_and_jumbled_words_never(spark):
     words = [f"word{n}" for n in range(20)]
     loose = " ".join(word if n % 5 < 2 else "so" for n, word in enumerate(words))
@@ -91,10 +139,10 @@ def test_odd_rows_and_odd_items(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     leaks = find_leaks(docs, benchmark)
     flagged = leaks.where("contaminated").select("doc_id", "leaks.item_id", "leaks.overlap")
-    assert flagged.collect() == [(905, [None, 1], [1, 1])]
+    assert sorted(flagged.collect()) == [(904, [4], [1]), (905, [None, 1], [1, 1])]
     assert_passed_through(leaks)
     clean = drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and clean.count() == len(odd_rows()) - 1
+    assert clean.columns == docs.columns and clean.count() == len(odd_rows()) - 2
     assert drop_contaminated(docs, frame(spark, BENCHMARK, [])).count() == len(odd_rows())
     assert find_leaks(documents(spark, []), benchmark).collect() == []
 

@@ -1,5 +1,6 @@
 """Running the grammar of abusive clauses over a batch of texts inside a task."""
 
+import math
 import string
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -42,7 +43,9 @@ class ClauseMatcher:
     def __init__(self, insults: Mapping[int, float], context_weights: Mapping[Context, float]):
         entries = {key: (Kind.INSULT, weight) for key, weight in insults.items()}
         for kind, words in VOCABULARY.items():
-            if kind != Kind.INSULT:
+            if kind == Kind.EPITHET:
+                entries |= {key: (kind, insults[key]) for key in word_keys(words) if key in insults}
+            elif kind != Kind.INSULT:
                 entries |= dict.fromkeys(word_keys(words), (kind, 1.0))
         marks = split_words(pa.array(["".join(PUNCTUATION)]), _ALPHABET).hashes.view(np.int64).tolist()
         entries |= {key: (kind, 1.0) for key, kind in zip(marks, PUNCTUATION.values())}
@@ -54,6 +57,8 @@ class ClauseMatcher:
         self._screen[self._keys >> (64 - _SCREEN_BITS)] = True
         grammar = compile_grammar(context_weights)
         self._contexts = np.array([[token.context for token in row] for row in grammar.outputs])
+        mixtures = map(Context, range(2 ** len(Context)))
+        self._worth_in_context = np.array([math.prod(context_weights[each] for each in mixed) for mixed in mixtures])
         self._grammar = grammar._replace(outputs=[])
 
     def find(self, texts: pa.Array) -> Findings:
@@ -63,8 +68,10 @@ class ClauseMatcher:
 
         # Every line end resets the grammar, so only lines with an insult or violence need to be read.
         lines = np.append(0, np.flatnonzero(kinds == Kind.LINE_END) + 1)
-        charged = np.unique(rows_at(lines, np.flatnonzero((kinds == Kind.INSULT) | (kinds == Kind.VIOLENCE))))
+        is_charged = (kinds == Kind.INSULT) | (kinds == Kind.EPITHET) | (kinds == Kind.VIOLENCE)
+        charged = np.unique(rows_at(lines, np.flatnonzero(is_charged)))
         read = ranges(lines[charged], np.diff(lines)[charged])
+        kinds[_stray_quotes(words, kinds, read)] = Kind.WORD
         arcs = self._grammar.states(kinds[read]), kinds[read]
         weight = self._grammar.weights[arcs] * weights[read]
         matched = weight > 0
@@ -85,7 +92,10 @@ class ClauseMatcher:
         )
         np.maximum.at(found.worst, text_of_clause, clause_weight)
 
-        by_weight = np.lexsort((entries[place], -weight))
+        # An insult is not the weaker for standing second in a row.
+        is_insult = np.isin(kinds[place], (Kind.INSULT, Kind.EPITHET))
+        strength = np.where(is_insult, weights[place] * self._worth_in_context[context], weight)
+        by_weight = np.lexsort((entries[place], -strength))
         rows, first = np.unique(text_of_clause[clause[by_weight]], return_index=True)
         strongest = by_weight[first]
         found.entry[rows], found.context[rows] = entries[place[strongest]], context[strongest]
@@ -108,6 +118,21 @@ class ClauseMatcher:
         return kinds, weights, entries
 
 
+def _stray_quotes(words: Words, kinds: np.ndarray, read: np.ndarray) -> list[int]:
+    """The marks that open no quotation: those that their line never closes, and those that end a word, as in 5"."""
+    marks = read[(kinds[read] == Kind.QUOTE) | (kinds[read] == Kind.LINE_END)]
+    before, stray, opened = marks - 1, [], []
+    ends_word = (words.starts[marks] == words.starts[before] + words.lengths[before]) & (kinds[before] < Kind.QUOTE)
+    for mark, kind, is_attached in zip(marks.tolist(), kinds[marks].tolist(), ends_word.tolist()):
+        if kind == Kind.LINE_END:
+            stray += opened
+        if kind == Kind.LINE_END or opened:
+            opened = []
+        else:
+            (stray if is_attached else opened).append(mark)
+    return stray
+
+
 def tokenize(texts: pa.Array) -> Words:
     """The lower-cased words and punctuation of each text, closed by a line end."""
     plain = pc.replace_substring_regex(pc.replace_substring(texts, "’", "'"), "[“”„«»]", '"')

@@ -19,12 +19,18 @@ class Kind(IntEnum):
     TARGET = 4
     NEGATION = 5
     REPORT = 6
-    QUOTE = 7
-    PAUSE = 8
-    CLAUSE_END = 9
-    LINE_END = 10
+    # An insult that has an everyday sense too, which is the one meant in "take out the trash".
+    EPITHET = 7
+    ARTICLE = 8
+    COPULA = 9
+    MODIFIER = 10
+    SPEAKER = 11
+    QUOTE = 12
+    PAUSE = 13
+    CLAUSE_END = 14
+    LINE_END = 15
     # Written by the threat transducer on the word that completes a threat.
-    THREAT = 11
+    THREAT = 16
 
 
 class Context(IntFlag):
@@ -44,11 +50,15 @@ CONTEXT_WEIGHTS = {Context.UNAIMED: 0.5, Context.NEGATED: 0.1, Context.REPORTED:
 # The words of each class in English, French, German and Spanish. Labels add to the insults.
 VOCABULARY = {
     Kind.INSULT: """
-        asshole bastard bitch clown coward creep cretin disgusting dumb fool freak idiot idiots imbecile jerk
-        liar loser losers moron morons pathetic scum scumbag stupid trash ugly useless vermin worthless
-        abruti connard crétin débile imbécile minable ordure salaud
+        asshole bastard bitch coward cretin dumb fool idiot idiots imbecile liar loser losers moron morons
+        pathetic scumbag stupid
+        abruti connard crétin débile imbécile minable salaud
         abschaum arschloch depp dumm dummkopf trottel versager vollidiot
-        basura escoria estúpido gilipollas idiota imbécil inútil payaso
+        estúpido gilipollas idiota imbécil
+    """,
+    Kind.EPITHET: """
+        clown creep disgusting freak jerk scum trash ugly useless vermin worthless
+        ordure basura escoria inútil payaso
     """,
     Kind.VIOLENCE: """
         beat burn destroy hurt kill murder punch shoot stab strangle
@@ -67,6 +77,13 @@ VOCABULARY = {
         according alleged called claimed claims quoted reported said says shouted told wrote
         déclaré dit selon traité behauptete nannte sagte schrieb dijo escribió llamó según
     """,
+    Kind.ARTICLE: "any some the el la",
+    Kind.COPULA: "are be look remain seem sound were es êtes bist seid",
+    Kind.MODIFIER: """
+        a absolute all an big bloody complete damn dirty fucking just little old really so still such total utter
+        gros sale un une blöder ein eine kleiner maldito una
+    """,
+    Kind.SPEAKER: "i i've we we've j'ai je nous wir yo",
     Kind.CLAUSE_END: "although but however mais aber sondern pero sino",
 }
 
@@ -74,7 +91,7 @@ PUNCTUATION = {'"': Kind.QUOTE, "\n": Kind.LINE_END, ",": Kind.PAUSE, ":": Kind.
     ".!?;", Kind.CLAUSE_END
 )
 
-# For how many words a target, a negation or a part of a threat stays in force.
+# For how many words a copula, a negation or a part of a threat stays in force.
 _REACH = 5
 
 # A threat that names no intent, such as "this could hurt you", is worth this much of one that does.
@@ -83,16 +100,20 @@ _WITHOUT_INTENT = 0.4
 _ENDS = (Kind.CLAUSE_END, Kind.LINE_END)
 
 
-def compile_grammar(context_weights: dict[Context, float]) -> Tables:
-    """The composed grammar. Symbol numbers are the values of `Kind`, and outputs are tokens."""
-    cascade = compose(
+def transducers(context_weights: dict[Context, float]) -> list[Transducer]:
+    """The grammar's parts, of which each reads what the one before it writes."""
+    return [
         _targets(context_weights[Context.UNAIMED]),
         _negation(context_weights[Context.NEGATED]),
         _reported_speech(context_weights[Context.REPORTED]),
         _threats(),
         _insults(),
-    )
-    return tabulate(cascade, [Token(kind) for kind in Kind if kind != Kind.THREAT])
+    ]
+
+
+def compile_grammar(context_weights: dict[Context, float]) -> Tables:
+    """The composed grammar. Symbol numbers are the values of `Kind`, and outputs are tokens."""
+    return tabulate(compose(*transducers(context_weights)), [Token(kind) for kind in Kind if kind != Kind.THREAT])
 
 
 def _marked(token: Token, context: Context) -> Token:
@@ -100,40 +121,58 @@ def _marked(token: Token, context: Context) -> Token:
 
 
 def _targets(weight: float) -> Transducer:
-    """Marks the insults that follow no target. The state is how many more words the last target reaches."""
+    """Marks the insults that neither address a target, "you big idiot", nor are said of one, "you are an idiot".
 
-    def arc(reach: int, token: Token) -> Arc:
-        if token.kind == Kind.INSULT:
-            return Arc(reach, token) if reach else Arc(0, _marked(token, Context.UNAIMED), weight)
-        return Arc(_REACH if token.kind == Kind.TARGET else 0 if token.kind in _ENDS else max(reach - 1, 0), token)
+    The state is how many more words a copula reaches, "addressed" until a target is followed by a plain word, or
+    "literal" after an article that is said of nobody, where an epithet is no insult at all.
+    """
+
+    def arc(state: int | str, token: Token) -> Arc:
+        if state == "literal":
+            return Arc(0, token) if token.kind == Kind.EPITHET else arc(0, token)
+        if token.kind in (Kind.INSULT, Kind.EPITHET):
+            insult = Token(Kind.INSULT, token.context)
+            return Arc(state, insult) if state else Arc(0, _marked(insult, Context.UNAIMED), weight)
+        if token.kind == Kind.TARGET:
+            return Arc("addressed", token)
+        if state == "addressed" and token.kind in (Kind.MODIFIER, Kind.NEGATION, Kind.PAUSE, Kind.COPULA):
+            return Arc(_REACH if token.kind == Kind.COPULA else state, token)
+        reach = 0 if state == "addressed" or token.kind in _ENDS else max(state - 1, 0)
+        return Arc("literal" if token.kind == Kind.ARTICLE and not reach else reach, token)
 
     return Transducer(0, arc)
 
 
 def _negation(weight: float) -> Transducer:
-    """Marks the words after a negation, up to the next punctuation."""
+    """Marks the predicate after a negation. It ends at punctuation, or where a target is called a name.
 
-    def arc(reach: int, token: Token) -> Arc:
+    The state is how many more words the negation reaches, and whether the last of them was a target.
+    """
+
+    def arc(state: tuple[int, bool], token: Token) -> Arc:
+        reach, addressed = state
         if token.kind == Kind.NEGATION:
-            return Arc(_REACH, token)
-        if not reach or token.kind in (Kind.PAUSE, *_ENDS):
-            return Arc(0, token)
-        return Arc(reach - 1, _marked(token, Context.NEGATED), weight)
+            return Arc((_REACH, False), token)
+        if not reach or token.kind in (Kind.PAUSE, *_ENDS) or (addressed and token.kind == Kind.INSULT):
+            return Arc((0, False), token)
+        return Arc((reach - 1, reach > 1 and token.kind == Kind.TARGET), _marked(token, Context.NEGATED), weight)
 
-    return Transducer(0, arc)
+    return Transducer((0, False), arc)
 
 
 def _reported_speech(weight: float) -> Transducer:
-    """Marks the rest of a clause after a verb of saying, and what stands between quotation marks on a line."""
+    """Marks what stands between quotation marks, and the rest of a clause after someone else's verb of saying."""
 
     def arc(state: str, token: Token) -> Arc:
         if token.kind == Kind.QUOTE:
             return Arc("own" if state == "quoted" else "quoted", token)
         if token.kind == Kind.LINE_END or (token.kind == Kind.CLAUSE_END and state == "told"):
             return Arc("own", token)
-        if state == "own":
-            return Arc("told" if token.kind == Kind.REPORT else "own", token)
-        return Arc(state, _marked(token, Context.REPORTED), weight)
+        if state in ("told", "quoted"):
+            return Arc(state, _marked(token, Context.REPORTED), weight)
+        if token.kind == Kind.SPEAKER or (state == "first person" and token.kind == Kind.MODIFIER):
+            return Arc("first person", token)
+        return Arc("told" if token.kind == Kind.REPORT and state == "own" else "own", token)
 
     return Transducer("own", arc)
 

@@ -22,9 +22,10 @@ from plinth.llm.grammar import CONTEXT_WEIGHTS, VOCABULARY, Context, Kind
 
 THRESHOLD = 0.5
 
-# Fitting reads at most this many labelled documents, chosen by a hash of their id, and learns at most so many entries.
+# Fitting reads at most this many labelled documents, chosen by a hash of their id.
 MAX_EXAMPLES = 100_000
-MAX_ENTRIES = 50_000
+
+_BUILT_IN = VOCABULARY[Kind.INSULT] + VOCABULARY[Kind.EPITHET]
 
 # The weight of a built-in insult, and for how many labelled documents a built-in weight counts.
 _INSULT_WEIGHT = 0.8
@@ -41,7 +42,7 @@ class ToxicityModel:
     """A lexicon, the weights of contexts, and the coefficients that turn clause weights into a probability."""
 
     insults: dict[int, float] = field(
-        default_factory=lambda: dict.fromkeys(word_keys(VOCABULARY[Kind.INSULT]), _INSULT_WEIGHT)
+        default_factory=lambda: dict.fromkeys(word_keys(_BUILT_IN), _INSULT_WEIGHT)
     )
     context_weights: dict[Context, float] = field(default_factory=lambda: dict(CONTEXT_WEIGHTS))
     coefficients: tuple[float, ...] = _COEFFICIENTS
@@ -84,7 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
     """Add `score` from 0 to 1, `n_clauses` that matched, and the lower-cased `worst_clause`, or null.
 
     Only `text` is read, and all of it, so repeated rows score alike. Null and empty texts score like any other
-    text without a match. No rows give no rows.
+    text without a match. Of equally strong matches, the one whose lexicon key is lowest and then the earliest gives
+    the clause. No rows give no rows.
     """
     return with_fields(docs, _assessment(model or ToxicityModel()))
 
@@ -142,8 +144,7 @@ def _candidates(examples: DataFrame, sizes: dict[int, int], built_in: dict[int,
     )
     # More text brings more entries that could be lucky, so the bar rises with it.
     telling = f"rate > {lit((1 + base_rate) / 2)} AND evidence > {lit(math.log(sum(sizes.values())))}"
-    best_first = judged.where(f"built_in OR ({telling})").orderBy(F.desc("built_in"), F.desc("evidence"), "key")
-    return best_first.select("key", "toxic", "clean").limit(MAX_ENTRIES).collect()
+    return judged.where(f"built_in OR ({telling})").select("key", "toxic", "clean").collect()
 
 
 def _measure(examples: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Pieces are dealt into groups of bounded size, and each group is packed by best fit, longest first. Bins
 that are nearly full are done. The others become single items and meet those of neighbouring groups one
-level up a tree, where they are packed again, until one group is left.
+level up a tree, where they are packed again, until no two of them fit together.
 """
 
 import math
@@ -45,7 +45,8 @@ def pack_documents(
     """Encode the texts, close each with `end_id`, and give every piece a place in a sequence.
 
     Only a document longer than a sequence is cut: into full pieces, after a first that takes the remainder.
-    A null or empty text is one piece of just the end id. Every row is packed, whatever its `doc_id`.
+    A null or empty text is one piece of just the end id. Every row is packed, repeated or not and whatever
+    its `doc_id`. Equally long pieces are placed in the order in which they were read. No rows give no pieces.
 
     Per piece: doc_id, piece (from 0), start (its document's ids before it), length, ids_crc32, if wanted
     its ids (little-endian unsigned 32-bit integers), sequence_id, and offset in that sequence.
@@ -118,31 +119,39 @@ def _pieces(batch: pa.RecordBatch, encoder: Encoder, end_id: int, capacity: int)
     )
 
 
-def _place(items: DataFrame, groups: int, packing: Packing, store: Store) -> DataFrame:
-    """The final (item, bin, offset) of items in numbered groups. A bin is named after its first item."""
+def _place(items: DataFrame, groups: int, packing: Packing, store: Store, level: int = 0) -> DataFrame:
+    """The final (item, bin, offset) of items in numbered groups. A bin is named after its first item.
+
+    An underfull bin is closed only if not even the emptiest of all fits beside it. Every merge takes a bin that
+    is at most half full, and best fit leaves one such per group at most. Those climb the tree. The fuller ones
+    are dealt out anew on each level, over as many groups as keep all of them small.
+    """
     schema = "item bigint, bin bigint, offset bigint, group bigint, open_fill bigint"
     packed = items.groupBy("group").applyInArrow(lambda group: _pack_group(group, packing), schema)
     if groups == 1:
         return packed.select("item", "bin", "offset")
     packed = store(packed)
-    open_bins = project(
-        packed.where("open_fill IS NOT NULL"), "item", length="open_fill", group=f"`group` DIV {packing.fan_in}"
-    )
-    merged = _place(open_bins, math.ceil(groups / packing.fan_in), packing, store).toDF("bin", "outer_bin", "shift")
+    emptiest = summarize(packed, [], fill="min(open_fill)").first().fill or packing.capacity
+    still_open = packed.where(f"open_fill <= {packing.capacity - emptiest}")
+    if (count := still_open.count()) < 2:
+        return packed.select("item", "bin", "offset")
+
+    above = max(math.ceil(groups / packing.fan_in), math.ceil(count / packing.group_items))
+    climbing, dealt = f"`group` DIV {packing.fan_in}", f"pmod(xxhash64(item, {level}), {above})"
+    group = f"if(2 * open_fill <= {packing.capacity}, {climbing}, {dealt})"
+    open_bins = project(still_open, "item", length="open_fill", group=group)
+    merged = _place(open_bins, above, packing, store, level + 1).toDF("bin", "outer_bin", "shift")
     moved = packed.join(per_document(merged), "bin", "left")
     return project(moved, "item", bin="coalesce(outer_bin, bin)", offset="offset + coalesce(shift, 0)")
 
 
 def _pack_group(items: pa.Table, packing: Packing) -> pa.Table:
-    """Pack one group. The first item of each bin that goes up the tree carries the bin's fill as `open_fill`."""
+    """Pack one group. The first item of each underfull bin carries the bin's fill as `open_fill`."""
     items = items.sort_by([("length", "descending"), ("item", "ascending")])
     lengths = items["length"].to_numpy()
     bins, offsets = best_fit(lengths.tolist(), packing.capacity)
     fill = np.bincount(bins, lengths, len(items)).astype(np.int64)
-    underfull = np.flatnonzero((fill > 0) & (fill < packing.capacity - packing.slack))
-    # The group above must stay as small as this one. It gets the emptiest bins, which have the most to gain.
-    closed = np.ones(len(items), bool)
-    closed[underfull[np.argsort(fill[underfull], kind="stable")[: packing.group_items // packing.fan_in]]] = False
+    closed = (fill == 0) | (fill >= packing.capacity - packing.slack)
     return pa.table(
         {
             "item": items["item"],

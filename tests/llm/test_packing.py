@@ -47,6 +47,14 @@ def test_underfull_bins_are_merged_up_the_tree(spark):
     assert len(sequences_of(pieces, 1_000)) <= math.ceil(sum(piece.length for piece in pieces) / 1_000) + 1
 
 
+def test_no_two_underfull_sequences_fit_together_however_many_a_group_leaves(spark):
+    lengths = random.Random(2).choices([*range(1, 9), *range(22, 28), *range(55, 70)], k=600)
+    docs, packing = documents(spark, [(n, " a" * size) for n, size in enumerate(lengths)]), Packing(100, 0, 4, 4)
+    pieces = pack_documents(docs, 0, packing=packing).collect()
+    fills = sorted(len(ids) // 4 for ids in sequences_of(pieces, 100).values())
+    assert len(pieces) == 600 and fills[0] + fills[1] > 100
+
+
 def test_bins_that_cannot_be_merged_all_stay(spark):
     docs = documents(spark, [(n, " a" * 10) for n in range(100)])
     pieces = pack_documents(docs, 0, packing=Packing(capacity=20, group_items=20, fan_in=4)).collect()

@@ -4,12 +4,12 @@
 2. Each member of a bucket is compared with one other, the bucket's hub. That is linear in the bucket's
    size, and it connects most groups of copies, however large.
 3. Where a bucket's members still lie in several components, the links that may be missing between them
-   are found exactly, by prefix filtering.
+   are found by prefix filtering. Pages of one template have all their shingles in common with many others
+   and defeat that filter. They are compared within their buckets instead, by bitmaps and without a row per pair.
 
 Every link is confirmed on the two full sets.
 """
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,14 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.sql import Sql, derive, project, summarize
+from plinth.functions.sql import derive, project, summarize
+from plinth.llm import linking
 from plinth.llm.arrays import list_array, small_batches
 from plinth.llm.components import connected_components
 from plinth.llm.frames import DOCUMENT_KEY, Store, materialize, per_document, spare_name, working_tables
 from plinth.llm.minhash import MinHash
 
-_FIRST_DOCUMENT = "min_by(document, (document.doc_id IS NULL, document))"
-
 # The member that has the most company is usually the text that the others copy.
 _HUB = "max_by(node, (company, node))"
 
@@ -36,7 +35,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """Per row: doc_id, n_shingles, component_id (the smallest id that links reach) and kept (it is that id).
 
     A text with fewer words than a shingle is one shingle. One that is null or has no words is linked with
-    nothing. Rows that share an id are linked only by their texts. A null id counts as the largest.
+    nothing, and a very long one counts whole. Repeated rows and rows that share an id are each returned, linked
+    only by their texts. A null id counts as the largest. No rows give no rows.
     """
     return project(
         _leaders(docs, minhash),
@@ -60,57 +60,40 @@ def _leaders(docs: DataFrame, minhash: MinHash) -> DataFrame:
     texts = project(docs, "text", document=DOCUMENT_KEY)
     with working_tables(docs.sparkSession) as store:
         sketches = store(_sketches(texts, minhash))
-        distinct = summarize(sketches.where("size > 0"), ["digest"], document=_FIRST_DOCUMENT, buckets="first(buckets)")
+        kept = {"document": linking.FIRST_DOCUMENT, "buckets": "first(buckets)"}
+        distinct = summarize(sketches.where("size > 0"), ["digest"], **kept)
         nodes = store(derive(distinct, node="monotonically_increasing_id()"))
 
         members = _bucket_members(nodes, store)
         compared = nodes.select("node", "document").join(members, "node", "left_semi")
-        sets = store(_shingle_sets(texts, compared, minhash))
+        sets = store(linking.full_sets(texts, compared, minhash.shingle_sets))
         spokes = _spokes(members, store)
-        components = connected_components(_confirmed(spokes, sets, minhash), store)
+        components = connected_components(linking.confirmed(spokes, sets, minhash.min_percent), store)
 
         unsettled = store(sets.join(per_document(_in_split_buckets(spokes, components, store)), "node"))
         if not unsettled.isEmpty():
-            components = _with_missing_links(unsettled, components, minhash, store)
-
-        grouped = store(_in_components(nodes.select("node", "digest", "document"), components))
-        leaders = store(summarize(grouped, ["component"], leader=_FIRST_DOCUMENT))
-        leader_of_set = grouped.join(leaders, "component").select("digest", "leader")
-        led = sketches.select("digest", "document", "size").join(leader_of_set, "digest", "left")
-        return materialize(project(led, "document", "size", leader="coalesce(leader, document)"))
+            components = _with_missing_links(unsettled, spokes, components, minhash, store)
+        return materialize(linking.with_leaders(sketches, nodes, components, store))
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             members, bounds = minhash.shingle_sets(batch["text"])
-            sets = np.split(members, bounds[1:-1])
             buckets = minhash.buckets(minhash.signatures(members, bounds))
             yield pa.record_batch(
                 {
                     "document": batch["document"],
                     "size": np.diff(bounds),
-                    "digest": [hashlib.blake2b(each, digest_size=16).digest() for each in sets],
+                    "digest": linking.digests(members, bounds),
                     "buckets": list_array(buckets.ravel().view(np.int64), minhash.bands * np.arange(len(bounds))),
                 }
             )
 
-    schema = "document struct<doc_id: bigint, text_hash: bigint>, size bigint, digest binary, buckets array<bigint>"
+    schema = f"document {linking.DOCUMENT_TYPE}, size bigint, digest binary, buckets array<bigint>"
     return texts.mapInArrow(sketch, schema)
 
 
-def _shingle_sets(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The full sets of some nodes, from their texts: (node, shingles). Storing all sets would outweigh the corpus."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            members, bounds = minhash.shingle_sets(batch["text"])
-            yield pa.record_batch({"node": batch["node"], "shingles": list_array(members.view(np.int64), bounds)})
-
-    chosen = texts.join(per_document(nodes), "document").dropDuplicates(["document"])
-    return chosen.select("node", "text").mapInArrow(shingle, "node bigint, shingles array<bigint>")
-
-
 def _bucket_members(nodes: DataFrame, store: Store) -> DataFrame:
     """(bucket, node, company) for buckets of two or more. `company` adds up the sizes of the node's buckets."""
     entries = project(nodes, "node", bucket="explode(buckets)")
@@ -125,35 +108,42 @@ def _spokes(members: DataFrame, store: Store) -> DataFrame:
     return store(members.join(hubs, "bucket").where("node != other").drop("company"))
 
 
-def _in_components(frame: DataFrame, components: DataFrame) -> DataFrame:
-    return derive(frame.join(components, "node", "left"), component="coalesce(component, node)")
-
-
 def _in_split_buckets(spokes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     """(node, component) for the spokes that share a bucket with a spoke of another component."""
-    placed = _in_components(spokes, components)
+    placed = linking.in_components(spokes, components)
     buckets = summarize(placed, ["bucket"], split="min(component) < max(component)")
     return placed.join(store(buckets.where("split")), "bucket", "left_semi").select("node", "component").distinct()
 
 
-def _with_missing_links(unsettled: DataFrame, components: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+def _with_missing_links(
+    unsettled: DataFrame, spokes: DataFrame, components: DataFrame, minhash: MinHash, store: Store
+) -> DataFrame:
     """The components once all links between the unsettled sets are known.
 
     Pairs within a passage's main component are never formed: one side is always from outside it. Where many
-    lie outside, they first meet the passage's best holder, which draws most of them in.
+    lie outside, they first meet the passage's best holder, which draws most of them in. If many are still left,
+    passages would pair nearly everything, so they only say which nodes to compare within their buckets.
     """
+    sets, percent = unsettled.drop("component"), minhash.min_percent
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return connected_components(components.union(_confirmed(pairs, unsettled.drop("component"), minhash)), store)
+        return connected_components(components.union(linking.confirmed(pairs, sets, percent)), store)
+
+    def is_crowded(entries: DataFrame) -> bool:
+        outside = summarize(entries.where("outside"), ["passage"], nodes="count(*)")
+        return not outside.where(f"nodes > {_FEW_OUTSIDE}").isEmpty()
 
     hopeful = _hopeful(_prefixes(unsettled, minhash, store), minhash, store)
-    outside = hopeful.where("outside")
-    if not summarize(outside, ["passage"], nodes="count(*)").where(f"nodes > {_FEW_OUTSIDE}").isEmpty():
-        components = linked(outside)
-        placed = _in_components(hopeful.select("passage", "node", "size", "remaining"), components)
+    if is_crowded(hopeful):
+        components = linked(hopeful.where("outside"))
+        placed = linking.in_components(hopeful.select("passage", "node", "size", "remaining"), components)
         hopeful = _hopeful(store(placed), minhash, store)
+        if is_crowded(hopeful):
+            nodes = summarize(hopeful, ["node", "size"], remaining="max(remaining)")
+            entries = linking.with_scales(nodes, percent).join(spokes.select("bucket", "node"), "node")
+            return linking.complete_components(entries, sets, components, percent, store)
     pairs = hopeful.where("outside").alias("l").join(hopeful.alias("r"), "passage")
-    possible = _similar("least(l.remaining, r.remaining)", "l.size + r.size", minhash)
+    possible = linking.similar("least(l.remaining, r.remaining)", "l.size + r.size", percent)
     once = "(NOT r.outside OR l.component < r.component)"
     return linked(project(pairs.where(f"{once} AND {possible}"), node="l.node", other="r.node"))
 
@@ -186,18 +176,6 @@ def _hopeful(prefixes: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     overview = summarize(
         prefixes, ["passage"], smallest="min(size)", other=f"max_by(node, {merit})", main=f"max_by(component, {merit})"
     )
-    hopeful = prefixes.join(store(overview), "passage").where(_similar("remaining", "size + smallest", minhash))
+    has_enough = linking.similar("remaining", "size + smallest", minhash.min_percent)
+    hopeful = prefixes.join(store(overview), "passage").where(has_enough)
     return store(derive(hopeful, outside="component != main"))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The distinct pairs (node, other) whose full sets are similar enough."""
-    distinct = pairs.select("node", "other").distinct()
-    both = distinct.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
-    overlap = "size(array_intersect(shingles, other_shingles))"
-    return both.where(_similar(overlap, "size(shingles) + size(other_shingles)", minhash)).select("node", "other")
-
-
-def _similar(overlap: Sql, sum_of_sizes: Sql, minhash: MinHash) -> Sql:
-    """Whether overlap / union reaches the threshold, in whole numbers."""
-    return f"{100 + minhash.min_percent}L * {overlap} >= {minhash.min_percent}L * ({sum_of_sizes})"

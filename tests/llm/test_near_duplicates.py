@@ -1,5 +1,4 @@
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,33 +9,23 @@ from plinth.llm.components import connected_components
 from plinth.llm.frames import working_tables
 from plinth.llm.minhash import PI, SIGMA, MinHash, permute
 from plinth.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import assert_passed_through, documents, in_any_order, odd_rows, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_passed_through,
+    classes_by_brute_force,
+    documents,
+    edited,
+    groups_of,
+    in_any_order,
+    odd_rows,
+    prose,
+    templated,
+    with_clashing_columns,
+)
 from tests.support import frame
 
 
-def groups_of(count: int, links) -> list[set[int]]:
-    groups = [{node} for node in range(count)]
-    for a, b in links:
-        for node in (merged := groups[a] | groups[b]):
-            groups[node] = merged
-    return groups
-
-
 def by_brute_force(rows: list[tuple]) -> list[tuple]:
-    words = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(each[at : at + 5]) for at in range(max(len(each) - 4, bool(each)))} for each in words]
-    pairs = combinations([n for n, each in enumerate(sets) if each], 2)
-    links = [(a, b) for a, b in pairs if 175 * len(sets[a] & sets[b]) >= 75 * (len(sets[a]) + len(sets[b]))]
-    firsts = [min({rows[n][0] for n in group} - {None}, default=None) for group in groups_of(len(rows), links)]
-    return in_any_order((row[0], len(each), first, row[0] == first) for row, each, first in zip(rows, sets, firsts))
-
-
-def edited(text: str, edits: int, draw: random.Random) -> str:
-    words = text.split()
-    for _ in range(edits):
-        at = draw.randrange(len(words))
-        words[at : at + 1] = draw.choice([[], ["new"], [words[at], "more"]])
-    return " ".join(words)
+    return in_any_order((*row, row[0] == row[2]) for row in classes_by_brute_force(rows, 5, 75))
 
 
 def borderline_rows() -> list[tuple]:
@@ -92,20 +81,24 @@ def test_no_link_depends_on_the_choice_of_hubs(spark, monkeypatch):
     assert in_any_order(near_duplicate_groups(documents(spark, rows)).collect()) == by_brute_force(rows)
 
 
-def test_a_large_family_of_templated_texts_costs_few_comparisons_each(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
-
-    def counting(pairs, *others):
-        compared.append(pairs.select("node", "other").distinct().count())
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+def test_a_large_family_of_templated_texts_costs_few_comparisons_each(spark, comparisons):
     template = prose(94, 1)
     rows = [(n, " ".join([template, *(f"own{n}.{k}" for k in range(5 + n % 40))])) for n in range(4_000)]
     groups = near_duplicate_groups(documents(spark, rows))
     # Two texts share 90 shingles, so they are linked if they have at most 30 others between them.
     assert sorted(groups.select("doc_id", "component_id").collect()) == [(n, n * (n % 40 > 20)) for n in range(4_000)]
-    assert sum(compared) < 5 * len(rows)
+    assert sum(comparisons) < 5 * len(rows)
+
+
+def test_pages_that_differ_only_in_their_slots_are_grouped_exactly_from_a_falling_share_of_pairs(spark, comparisons):
+    for rows in (templated(600, slots=20), templated(1_000)):
+        assert in_any_order(near_duplicate_groups(documents(spark, rows)).collect()) == by_brute_force(rows)
+    shares = []
+    for count in (2_000, 4_000):
+        comparisons.clear()
+        near_duplicate_groups(documents(spark, templated(count)))
+        shares.append(sum(comparisons) / (count * (count - 1) / 2))
+    assert shares[1] < 0.7 * shares[0] < 0.03
 
 
 def test_odd_rows_and_the_edges_of_the_rule(spark):

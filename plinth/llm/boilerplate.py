@@ -15,8 +15,12 @@ from plinth.sources.scratch import settle
 MAX_RATIO = 0.02
 MIN_PAGES = 3
 
+# Repeated lines of this many characters in all are an article, not a template, if they are most of their page.
+MIN_ARTICLE_CHARS = 500
+
 _LINES = r"split(text, '\n')"
 _LINE_HASH = r"if(btrim(line, ' \t\r') = '', NULL, xxhash64(btrim(line, ' \t\r')))"
+_LOST_CHARS = r"length(text) - length(array_join(own, '\n'))"
 
 
 def host_of(url: Sql) -> Sql:
@@ -27,23 +31,28 @@ def host_of(url: Sql) -> Sql:
 def site_boilerplate(
     docs: DataFrame, host: Sql = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """Per site that has any, the sorted hashes of its boilerplate lines: (site, line_hashes)."""
+    """Per site that has any, its boilerplate lines: (site, line_hashes, uses).
+
+    The hashes ascend, and `uses` tells for each on how many `pages` it lies and the smallest id of one, `first_id`.
+    """
     if not 0 < max_ratio <= 1:
         raise SettingsError("max_ratio must be above 0 and at most 1")
     pages = project(
         docs.where("text IS NOT NULL"),
+        "doc_id",
         site=host,
         page="xxhash64(text)",
         # Every page has the null hash, whose count is therefore the site's number of pages.
         line_hash=f"explode(array_distinct(array_append(transform({_LINES}, line -> {_LINE_HASH}), NULL)))",
     )
     with working_tables(docs.sparkSession) as store:
-        counts = summarize(pages, ["site", "line_hash"], pages="count(DISTINCT page)")
+        counts = summarize(pages, ["site", "line_hash"], pages="count(DISTINCT page)", first_id="min(doc_id)")
         counts = store(counts.where(f"pages >= {lit(min_pages)}"))
         totals = settle(counts.where("line_hash IS NULL").select("site", "pages"))
         lines, total = look_up(counts.where("line_hash IS NOT NULL"), "site", totals)
         frequent = lines.where(f"pages / {total}.pages > {lit(float(max_ratio))}")
-        return settle(summarize(frequent, ["site"], line_hashes="sort_array(collect_list(line_hash))"))
+        listed = summarize(frequent, ["site"], uses="sort_array(collect_list(struct(line_hash, pages, first_id)))")
+        return settle(project(listed, "site", line_hashes="uses.line_hash", uses="uses"))
 
 
 def drop_boilerplate(
@@ -52,6 +61,7 @@ def drop_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     with_counts: bool = True,
+    min_article_chars: int = MIN_ARTICLE_CHARS,
 ) -> DataFrame:
     """Remove from `text` the lines found on more than `max_ratio` of a site's pages, and on `min_pages` at least.
 
@@ -59,11 +69,16 @@ def drop_boilerplate(
     Lines are compared without the blanks around them, and blank lines always stay. Copies of a page,
     repeated rows among them, count as one page, so a much copied article is not mistaken for a template.
 
-    Every row is returned, if wanted with `n_lines` and `n_lines_removed`. A null text is no page, has no
-    lines and stays null. A page that was all boilerplate has an empty text. No rows give no rows.
+    Near copies do count apart, but their article is not lost. A page that would lose most of its characters,
+    and `min_article_chars` at least, keeps the lines of which it has the smallest id, except for those on over
+    twice as many pages as the longest of them. So one copy stays whole, without the site's menus.
+
+    Every row is returned, if wanted with `n_lines` and `n_lines_removed`. Texts of any length are read whole. A null
+    text is no page, has no lines and stays null. A page that was all boilerplate has an empty text. No rows give none.
     """
     pages, site = look_up(docs, host, site_boilerplate(docs, host, max_ratio, min_pages))
     is_listed = let(f"get(listed, {count_below('listed', 'sought')}) = sought", sought=_LINE_HASH)
+    is_article = let(f"lost >= greatest({lit(min_article_chars)}, length(text) / 2)", lost=_LOST_CHARS)
     counts = {
         "n_lines": "coalesce(array_size(lines), 0)",
         "n_lines_removed": "coalesce(array_size(lines) - array_size(kept), 0)",
@@ -72,6 +87,23 @@ def drop_boilerplate(
         struct(text=r"array_join(kept, '\n')", **(counts if with_counts else {})),
         listed=f"{site}.line_hashes",
         lines=_LINES,
-        kept=f"if(listed IS NULL, lines, filter(lines, line -> {is_listed} IS NOT TRUE))",
+        own=f"if(listed IS NULL, lines, filter(lines, line -> {is_listed} IS NOT TRUE))",
+        kept=f"if(size(own) < size(lines) AND {is_article}, {_with_article(f'{site}.uses')}, own)",
     )
     return with_fields(pages, F.expr(cleaned)).drop(site)
+
+
+def _with_article(uses: Sql) -> Sql:
+    """The page's `lines` that are not `listed`, and those that make up an article of which it is the first copy."""
+    use = let(
+        "if(found.line_hash = sought, found, NULL)",
+        sought=_LINE_HASH,
+        found=f"get({uses}, {count_below('listed', 'sought')})",
+    )
+    firsts = "filter(judged, each -> each.use IS NOT NULL AND each.use.first_id <=> doc_id)"
+    stays = "each.use IS NULL OR each.use.first_id <=> doc_id AND each.use.pages <= 2 * longest.pages"
+    return let(
+        f"filter(judged, each -> {stays}).line",
+        judged=f"transform(lines, line -> {struct(line='line', use=use)})",
+        longest=f"array_max(transform({firsts}, each -> {struct(chars='length(each.line)', pages='each.use.pages')}))",
+    )

@@ -1,8 +1,10 @@
+import random
+from collections import defaultdict
 from pathlib import Path
 
 from plinth.llm import boilerplate, queries
 from plinth.llm.boilerplate import drop_boilerplate, host_of
-from tests.llm.support import assert_passed_through, documents, in_any_order, odd_rows, with_clashing_columns
+from tests.llm.support import assert_passed_through, documents, in_any_order, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, run_in_duckdb
 
 
@@ -32,7 +34,33 @@ def test_sites_can_come_from_urls(spark):
 def test_pages_of_very_many_shared_lines(spark):
     shared = "\n".join(f"line {n}" for n in range(20_000))
     docs = documents(spark, [(n, f"{shared}\nown {n}", "site") for n in range(3)])
-    assert rows_of(drop_boilerplate(docs), "text") == ["own 0", "own 1", "own 2"]
+    assert rows_of(drop_boilerplate(docs, min_article_chars=10**6), "text") == ["own 0", "own 1", "own 2"]
+    assert rows_of(drop_boilerplate(docs), "text") == [f"{shared}\nown 0", "own 1", "own 2"]
+
+
+def by_plain_counting(rows: list[tuple]) -> list[str]:
+    holders = defaultdict(list)
+    for doc_id, text, site in rows:
+        for line in {None, *text.split("\n")}:
+            holders[site, line].append((doc_id, text))
+    pages = {key: len({text for _, text in found}) for key, found in holders.items()}
+
+    def cleaned(doc_id: int, text: str, site: str) -> str:
+        lines = text.split("\n")
+        going = {line for line in lines if line and pages[site, line] > max(2, 0.02 * pages[site, None])}
+        firsts = {(len(line), pages[site, line], line) for line in going if min(holders[site, line])[0] == doc_id}
+        if len(text) - len("\n".join(line for line in lines if line not in going)) >= max(500, len(text) / 2):
+            going -= {line for _, count, line in firsts if count <= 2 * max(firsts)[1]}
+        return "\n".join(line for line in lines if line not in going)
+
+    return [cleaned(*row) for row in rows]
+
+
+def test_random_sites_lose_the_lines_that_plain_counting_names(spark):
+    draw, lines = random.Random(1), ["", *(prose(1 + n % 70, n) for n in range(3_000))]
+    texts = ["\n".join(lines[int(3_000 ** draw.random()) - 1] for _ in range(draw.randint(1, 9))) for _ in range(500)]
+    rows = [(n, draw.choice(texts), draw.choice(["large", "large", "large", "small", None])) for n in range(700)]
+    assert rows_of(drop_boilerplate(documents(spark, rows)), "text") == by_plain_counting(rows)
 
 
 def test_odd_rows_stay_as_they_are(spark):

@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     """Remove each byte covered by a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, also overlapping ones within one text and those in repeated rows. Matches never
-    cross documents. A null text is empty, and no rows give no rows. Every row is returned, with:
+    cross documents. A null text is empty, a very long one is searched whole, and no rows give no rows.
+    Every row is returned, with:
 
     - removed_spans: the maximal removed runs, as (start, stop) byte offsets
     - kept_bytes: the other bytes

@@ -65,8 +65,8 @@ class TokenShards:
     ) -> "TokenShards":
         """Encode all texts into a new folder, closing a shard with the document that brings it to `shard_tokens`.
 
-        A null or empty text is just the end id. Every row is stored: rows with the same id in the order
-        of their texts, and null ids last.
+        A null or empty text is just the end id, and a very long one stays whole in one shard. Every row is stored,
+        repeated or not: rows with the same id in the order of their texts, and null ids last. No rows give no shard.
         """
         encoder = load_encoder(docs.sparkSession, tokenizer)
         by_id = F.col("doc_id").asc_nulls_last()

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from plinth.llm import queries
+from plinth.llm import quality, queries
 from plinth.llm.quality import QualityModel, describe, fit_quality, score_quality
 from tests.llm.support import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -48,3 +48,23 @@ def test_held_out_documents_are_judged_well(spark, data):
     judged = queries.quality_scores(spark, data / "sf0.1").where("held_out").join(labels, "doc_id")
     share_kept = dict(judged.groupBy("quality").avg("predicted").collect())
     assert share_kept[1] > 0.98 and share_kept[0] < 0.05
+
+
+@pytest.mark.parametrize("prior", [0.5, 0.9])
+def test_the_fit_has_the_lowest_risk_that_plain_descent_finds(spark, prior):
+    described = describe(documents(spark, mixed_corpus(210, 90)))
+    fitted = fit_quality(described, spark.range(0, 210, 3).toDF("doc_id"), prior).weights
+    corpus = np.array([[*features, 1] for features in rows_of(described, "features")])
+    good, ridge = corpus[:210:3], np.append([quality._RIDGE / 70**0.5] * len(quality.FEATURES), 1e-6)
+
+    def risk(weights: np.ndarray) -> np.ndarray:
+        """For each column of weights."""
+        of_good, as_bad, of_all = (np.logaddexp(0, rows @ weights).mean(0) for rows in (-good, good, corpus))
+        return prior * of_good + np.maximum(of_all - prior * as_bad, 0) + ridge @ weights**2 / 2
+
+    weights, momentum, nudges, lowest = np.zeros((len(ridge), 1)), 0, 1e-6 * np.eye(len(ridge)), np.inf
+    for step in range(3_000):
+        momentum = 0.95 * momentum + (risk(weights + nudges) - risk(weights))[:, None] / 1e-6
+        weights -= momentum * 0.997**step
+        lowest = min(lowest, risk(weights).item())
+    assert lowest - 0.01 < risk(np.array(fitted)[:, None]).item() < lowest + 1e-3

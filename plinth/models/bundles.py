@@ -93,8 +93,8 @@ class BundleStore:
         names = (name.removesuffix(".json") for name in self._manifests.names())
         return sorted(names, key=lambda version: [int(part) for part in version.split(".")])
 
-    def save(self, ensemble: Ensemble, encodings: DataFrame, gate: str | None = None) -> str:
-        """Store a bundle under the next version and return that version."""
+    def save(self, ensemble: Ensemble, encodings: DataFrame, gate: str | None = None, **notes: object) -> str:
+        """Store a bundle under the next version, with any further `notes` in its manifest, and return that version."""
         name = f"files-{uuid.uuid4().hex[:8]}"
         files = self.folder / name
         side_by_side(
@@ -111,7 +111,7 @@ class BundleStore:
             for family, models in ensemble.models.items()
         }
         version = self._next_version()
-        manifest = {"gate": gate, "files": name, "families": families, "features": ensemble.features}
+        manifest = {"gate": gate, "files": name, "families": families, "features": ensemble.features, **notes}
         self._manifests.create_json(f"{version}.json", {"version": version, **manifest})
         return version
 

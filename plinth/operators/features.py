@@ -16,6 +16,7 @@ from plinth.session import side_by_side
 from plinth.sources.rules import AmenityRule
 
 TIER_NUMBERS = {LUXURY: 3.0, MIDDLE: 2.0, BUDGET: 1.0}
+PRICE_TIER = translate("city_tier", TIER_NUMBERS, TIER_NUMBERS[MIDDLE])
 
 ROOM_COUNTS = ("bhk", "bathroom", "balcony", "parking")
 MAX_ROOM_COUNT = 10
@@ -84,7 +85,7 @@ class Featurizer:
         )
         return cls(amenity_rules, encodings, found["rating"], bool(found["gaps"]))
 
-    def apply(self, cleaned: DataFrame) -> DataFrame:
+    def apply(self, cleaned: DataFrame, tier: Sql = PRICE_TIER) -> DataFrame:
         """The feature table: a projection of one scan, joined to the encodings.
 
         Distances that the listings do not bring along are -1.
@@ -94,7 +95,7 @@ class Featurizer:
             distances[name] = f"coalesce({number_in(cleaned, name)}, {lit(UNKNOWN_DISTANCE)})"
         described = derive(
             fill_room_counts(self.encodings.apply(with_locality_key(cleaned))),
-            city_tier_num=translate("city_tier", TIER_NUMBERS, TIER_NUMBERS[MIDDLE]),
+            city_tier_num=tier,
             **homes.layout(),
             **homes.condition(valid_rating(cleaned), self.usual_rating),
             **homes.amenities(self.amenity_rules),

@@ -40,18 +40,9 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> Da
     columns and `n_values`, the number of values of its best-filled expression.
     """
     measures = list(dict.fromkeys(value for value, _ in wanted.values()))
-    listed = array(f"double({measure})" for measure in measures)
-    values = frame.selectExpr(
-        f"{struct(**{key: ident(key) for key in keys}) if keys else '0'} AS grp",
-        f"posexplode({listed}) AS (measure, value)",
-    ).where(is_finite("value"))
-
+    values = _values(frame, keys, measures)
     targets = [(measures.index(value), p) for value, p in wanted.values()]
-    resolution = _NARROW_CELLS if planned_bytes(values) <= SMALL_TABLE_BYTES else _WIDE_CELLS
-    found = settle(_first_pass(values, targets, resolution))
-    while not found.where("exists(ranks, rank -> rank.low < rank.high)").isEmpty():
-        found = settle(_next_pass(values, found))
-
+    found = _select(values, _with_ranks(_first_pass(values), targets))
     return project(
         found,
         **{key: f"grp.{ident(key)}" for key in keys},
@@ -60,6 +51,16 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> Da
     )
 
 
+def value_at_rank(frame: DataFrame, keys: Sequence[str], value: Sql, rank: Sql) -> DataFrame:
+    """Per group, the `value` that is the rank-th smallest, where `rank` is an expression of their number, `total`.
+
+    Only finite values count, ties separately. A group that has no such rank has no row.
+    """
+    values = _values(frame, keys, [value])
+    cells = derive(_first_pass(values), slot="0", total="in_range", fraction="0D", rank=f"bigint({rank}) - 1")
+    return project(_select(values, cells), **{key: f"grp.{ident(key)}" for key in keys}, value="ranks[0].low")
+
+
 def approx_quantiles(frame: DataFrame, keys: Sequence[str], wanted: Wanted) -> DataFrame:
     """Like `exact_quantiles`, from mergeable sketches in exactly one pass."""
     probabilities: dict[Sql, list[float]] = {}
@@ -89,10 +90,28 @@ def medians(frame: DataFrame, /, **values: Sql) -> dict[str, float | None]:
     return overall_quantiles(frame, {name: (value, 0.5) for name, value in values.items()})
 
 
-def _first_pass(values: DataFrame, targets: Sequence[tuple[int, float]], resolution: int) -> DataFrame:
+def _values(frame: DataFrame, keys: Sequence[str], measures: Sequence[Sql]) -> DataFrame:
+    return frame.selectExpr(
+        f"{struct(**{key: ident(key) for key in keys}) if keys else '0'} AS grp",
+        f"posexplode({array(f'double({measure})' for measure in measures)}) AS (measure, value)",
+    ).where(is_finite("value"))
+
+
+def _select(values: DataFrame, ranked_cells: DataFrame) -> DataFrame:
+    """Narrow the first pass's cells down until each wanted rank has a single value."""
+    found = settle(_keep_cells_with_rank(ranked_cells))
+    while not found.where("exists(ranks, rank -> rank.low < rank.high)").isEmpty():
+        found = settle(_next_pass(values, found))
+    return found
+
+
+def _first_pass(values: DataFrame) -> DataFrame:
     """Count values in cells of equal relative width, which takes no knowledge of their range."""
-    celled = derive(values, cell=f"floor(signum(value) * log1p(abs(value)) * {resolution})")
-    cells = _count_cells(celled, ["measure"])
+    resolution = _NARROW_CELLS if planned_bytes(values) <= SMALL_TABLE_BYTES else _WIDE_CELLS
+    return _count_cells(derive(values, cell=f"floor(signum(value) * log1p(abs(value)) * {resolution})"), ["measure"])
+
+
+def _with_ranks(cells: DataFrame, targets: Sequence[tuple[int, float]]) -> DataFrame:
     # Each quantile needs the values at the ranks just below and just above its position. With p as a
     # ratio of integers, a position that falls on a rank is never missed by rounding.
     ratios = [(measure, Fraction(p).limit_denominator(_MAX_DENOMINATOR)) for measure, p in targets]
@@ -101,14 +120,11 @@ def _first_pass(values: DataFrame, targets: Sequence[tuple[int, float]], resolut
         for index, (measure, p) in enumerate(ratios)
         for above in (0, 1)
     )
-    ranks = cells.selectExpr("*", f"inline({slots})").where("of = measure")
-    return _keep_cells_with_rank(
-        derive(
-            ranks,
-            total="in_range",
-            fraction="part * (in_range - 1) % whole / whole",
-            rank="(part * (in_range - 1) + slot % 2 * (whole - 1)) DIV whole",
-        )
+    return derive(
+        cells.selectExpr("*", f"inline({slots})").where("of = measure"),
+        total="in_range",
+        fraction="part * (in_range - 1) % whole / whole",
+        rank="(part * (in_range - 1) + slot % 2 * (whole - 1)) DIV whole",
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from plinth.domain import TARGET
 from plinth.functions.sql import derive, ident, lit, project, summarize
 from plinth.operators import profiling, screening
+from plinth.operators.affordability import Financing, affordability
 from plinth.operators.cleaning import Cleaning, pool
 from plinth.operators.encoding import Encodings
 from plinth.operators.quantiles import medians
@@ -79,6 +80,11 @@ def explore_cleaned(workspace: Workspace) -> DataFrame:
     return _one_row(reports["cleaned_summary"], gaps)
 
 
+def report_affordability(workspace: Workspace, financing: Financing = Financing()) -> DataFrame:
+    """Publish how affordable the cleaned listings of each city and price tier are on a home loan."""
+    return workspace.reports.publish("affordability", affordability(workspace.cleaned.read(), financing))
+
+
 def analyze_features(workspace: Workspace) -> DataFrame:
     """Publish what speaks against any stored feature, and return a one-row summary. Nothing is removed."""
     stored, publish = workspace.features.read(), workspace.reports.publish

@@ -26,6 +26,7 @@ class Workspace:
         self.cleaned = self.table("cleaned")
         self.features = FeatureStore(self.folder / "features")
         self.bundles = BundleStore(self.folder / "models")
+        self.valuation_bundles = BundleStore(self.folder / "valuation_models")
         self.reports = ReportStore(self.folder / "reports", run_date)
 
     @classmethod

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plinth.functions.sql import derive, project
 from plinth.operators import metrics
+from plinth.plans.bands import run_calibration
 from plinth.plans.gate import publish_run_metrics
 from plinth.plans.workspace import Workspace
 from plinth.sources.files import spread
@@ -41,5 +42,10 @@ def price_bands(spark: SparkSession, folder: str) -> DataFrame:
     return project(quoted, "score_id", "n_families", "band", "prediction_cr", "low", "high", "price_per_sqft")
 
 
+def calibrate_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and city, how often the configured band holds the true price, and a band that does nine times in ten."""
+    return run_calibration(Workspace.scratch(spark, folder))
+
+
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).read("holdout_scores")

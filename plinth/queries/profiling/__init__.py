@@ -8,7 +8,7 @@ from plinth.functions.sql import lit, project
 from plinth.operators import profiling
 from plinth.operators.encoding import with_plausible_target
 from plinth.operators.segments import with_price_tiers
-from plinth.plans.explore import explore_cleaned, publish_snapshot_reports
+from plinth.plans.explore import explore_cleaned, publish_snapshot_reports, report_affordability
 from plinth.plans.workspace import Workspace
 from plinth.queries.upstream import after_cleaning
 from plinth.sources.inputs import Inputs
@@ -72,6 +72,11 @@ def explore_cleaned_listings(spark: SparkSession, folder: str) -> DataFrame:
     return explore_cleaned(after_cleaning(spark, folder))
 
 
+def affordability_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and price tier, the median home's loan instalment against the household income."""
+    return report_affordability(after_cleaning(spark, folder))
+
+
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of all stored snapshot reports. Each is published twice, which must not double it."""
     reports = publish_snapshot_reports(Workspace.scratch(spark, folder))

@@ -6,9 +6,10 @@ from plinth.functions.sql import project
 from plinth.models import shapley
 from plinth.operators import requests, service
 from plinth.plans import serve
+from plinth.plans.valuation import run_valuation, train_valuation
 from plinth.plans.workspace import Workspace
-from plinth.queries.upstream import after_featurizing, stored_bundle, stored_encodings
-from plinth.settings import FULL_TRAINING, TrainingSettings
+from plinth.queries.upstream import after_cleaning, after_featurizing, stored_bundle, stored_encodings
+from plinth.settings import FULL_TRAINING, Settings, TrainingSettings
 from plinth.sources.inputs import Inputs
 
 
@@ -66,6 +67,13 @@ def answer_price_requests(spark: SparkSession, folder: str, settings: TrainingSe
     return serve.run_answering(workspace, stored_bundle(workspace, settings))
 
 
+def value_new_listings(spark: SparkSession, folder: str, settings: TrainingSettings = FULL_TRAINING) -> DataFrame:
+    """The newest listings, each with an estimate from a model of the earlier ones and a verdict on its asking price."""
+    workspace = after_cleaning(spark, folder)
+    bundle = train_valuation(workspace, Settings(training=settings))
+    return run_valuation(workspace, workspace.cleaned.read(), bundle).drop("model_version")
+
+
 def monitor_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and feature, the population stability index of the price requests against the training listings."""
     return serve.run_drift_monitor(after_featurizing(spark, folder))

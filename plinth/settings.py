@@ -10,6 +10,8 @@ from plinth.models.boosting import Boosting, Loss
 from plinth.models.ridge import Ridge
 from plinth.models.tuning import Search
 from plinth.models.validation import Splitting
+from plinth.operators.affordability import Financing
+from plinth.operators.calibration import COVERAGE
 from plinth.operators.drift import Drift
 from plinth.operators.encoding import SMOOTHING
 from plinth.operators.metrics import Gate
@@ -74,6 +76,9 @@ class Settings:
     features: FeatureSettings = FeatureSettings()
     training: TrainingSettings = field(default_factory=TrainingSettings)
     drift: Drift = Drift()
+    financing: Financing = field(default_factory=Financing)
+    coverage: float = COVERAGE
+    """How often a calibrated price band should hold the true price."""
 
 
 FULL_TRAINING = TrainingSettings()

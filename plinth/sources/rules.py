@@ -4,8 +4,9 @@ They are configuration, kept by hand, and do not grow with the data. They are re
 size limit, and compiled into expressions, so that applying them takes no join.
 """
 
-from collections.abc import Iterable
-from typing import NamedTuple
+import copy
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row
 
@@ -25,7 +26,7 @@ class CityRules:
     """Price bounds, map box, tier and price band of each supported city."""
 
     def __init__(self, table: DataFrame):
-        self._rules = {row.city: row for row in _settings_rows(table, "city")}
+        self._rules = {row.city: row.asDict() for row in _settings_rows(table, "city")}
 
     @property
     def cities(self) -> list[str]:
@@ -47,6 +48,12 @@ class CityRules:
         """One setting of the row's city, or `otherwise` for a city without rules."""
         return translate(city, {key: row[name] for key, row in self._rules.items()}, otherwise)
 
+    def with_setting(self, name: str, values: Mapping[str, float]) -> Self:
+        """The same rules with one setting changed for some cities."""
+        changed = copy.copy(self)
+        changed._rules = {city: row | {name: values.get(city, row[name])} for city, row in self._rules.items()}
+        return changed
+
 
 def read_amenity_rules(table: DataFrame) -> list[AmenityRule]:
     return sorted(

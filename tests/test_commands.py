@@ -199,3 +199,11 @@ def test_faulty_settings_are_refused(tmp_path, text):
     (tmp_path / "faulty.toml").write_text(text)
     with pytest.raises(SettingsError):
         load_settings(tmp_path / "faulty.toml")
+
+
+def test_scoring_can_quote_with_calibrated_bands(refreshed):
+    assert run(refreshed, "score", "--bands", "1") == 2
+    assert run(refreshed, "calibrate-bands") == run(refreshed, "score", "--bands", "1") == 0
+    stored = refreshed.table("price_bands").read().where("run_id = 1 AND city = 'gurgaon'").first()
+    quoted = refreshed.table("predictions").read().where("accepted AND city = 'gurgaon'")
+    assert set(rows_of(quoted, "band")) == {stored.calibrated_band} != {stored.band}

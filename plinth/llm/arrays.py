@@ -3,6 +3,7 @@
 Rows of unequal length are one flat array and their `bounds`: row i is flat[bounds[i]:bounds[i + 1]].
 """
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -66,6 +67,11 @@ def tally_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     return values[kept], np.searchsorted(kept, bounds), np.diff(kept, append=len(values))
 
 
+def digests(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """128 bits that tell rows apart."""
+    return [hashlib.blake2b(row, digest_size=16).digest() for row in np.split(values, bounds[1:-1])]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A fixed permutation of the unsigned 64-bit integers in which every bit affects all others (SplitMix64)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -26,6 +26,7 @@ from plinth.functions.sql import derive, project, summarize
 from plinth.llm import linking
 from plinth.llm.arrays import (
     bounds_of,
+    digests,
     distinct_per_row,
     list_array,
     owners,
@@ -141,7 +142,7 @@ def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
                 {
                     "document": batch["document"],
                     "size": np.diff(bounds),
-                    "digest": linking.digests(members, bounds),
+                    "digest": digests(members, bounds),
                     "witnesses": list_array(members[chosen].view(np.int64), np.searchsorted(chosen, bounds)),
                 }
             )

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 
 from plinth.errors import SettingsError
 from plinth.functions.sql import derive, project, summarize
-from plinth.llm import ball_tree
 from plinth.llm.arrays import bounds_of, list_array, place_in_run, small_batches, tally_per_row
-from plinth.llm.ball_tree import Ball, Vectors
+from plinth.llm.ball_tree import Ball, Vectors, search
 from plinth.llm.frames import materialize, sum_batches, working_tables
 from plinth.llm.words import ALPHANUMERIC, split_words
 
@@ -126,7 +125,7 @@ def _search(vectors: DataFrame, block: pa.Table, ranking: Ranking) -> DataFrame:
             documents = _impacts(batch, vocabulary)
             if not len(documents.labels):
                 continue
-            for found in ball_tree.search(Ball(documents, len(vocabulary)), queries, best, ranking.leaf_documents):
+            for found in search(Ball(documents, len(vocabulary)), queries, best, ranking.leaf_documents):
                 doc_ids = batch["id"].take(found.vectors)
                 kept.append(pa.table({"query": found.queries, "doc_id": doc_ids, "score": found.scores}))
                 if sum(map(len, kept)) > 4 * best.size:

@@ -12,7 +12,6 @@ so those are all that is looked for:
    steps repeat with more candidates until none is left over.
 """
 
-import hashlib
 import itertools
 from collections.abc import Callable, Iterator
 
@@ -58,11 +57,6 @@ def with_scales(nodes: DataFrame, min_percent: int) -> DataFrame:
     return derive(nodes, scale=f"explode(sequence({lowest}, {own}))")
 
 
-def digests(members: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """128 bits that tell sorted sets apart."""
-    return [hashlib.blake2b(each, digest_size=16).digest() for each in np.split(members, bounds[1:-1])]
-
-
 def full_sets(texts: DataFrame, nodes: DataFrame, shingling: Shingling) -> DataFrame:
     """The `sets` of some (node, document), from their texts. Storing all sets would outweigh the corpus."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.sql import derive, project, summarize
 from plinth.llm import linking
-from plinth.llm.arrays import list_array, small_batches
+from plinth.llm.arrays import digests, list_array, small_batches
 from plinth.llm.components import connected_components
 from plinth.llm.frames import DOCUMENT_KEY, Store, materialize, per_document, spare_name, working_tables
 from plinth.llm.minhash import MinHash
@@ -85,7 +85,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
                 {
                     "document": batch["document"],
                     "size": np.diff(bounds),
-                    "digest": linking.digests(members, bounds),
+                    "digest": digests(members, bounds),
                     "buckets": list_array(buckets.ravel().view(np.int64), minhash.bands * np.arange(len(bounds))),
                 }
             )

@@ -1,3 +1,4 @@
+import contextlib
 import datetime
 import itertools
 import os
@@ -13,7 +14,7 @@ from tests.support import NOON, write_table
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session for tiny tables, on which many tasks and the JVM's optimizing compiler only cost time."""
     options = {
         "spark.sql.shuffle.partitions": "8",
@@ -21,7 +22,9 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", options)
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster that lacks it.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -31,8 +31,15 @@ SEQUENCE_END_ID = 0
 # Losing good text costs more than keeping some bad text, so the bar for quality is below one half.
 QUALITY_THRESHOLD = 0.3
 
+# Rows are whole documents. By default Parquet is decoded 4,096 rows at a time, and a column chunk is fetched
+# in one piece, of which every reading thread keeps a copy outside the heap.
+READ_OPTIONS = {"spark.sql.parquet.columnarReaderBatchSize": "256", "parquet.hadoop.vectored.io.enabled": "false"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Also gives the session those READ_OPTIONS that its owner has left unset."""
+    for option, value in READ_OPTIONS.items():
+        spark.conf.set(option, spark.conf.get(option, value))
     return adopt(spark).read.parquet((Folder(spark, folder) / f"{name}.parquet").path)
 
 

@@ -31,7 +31,7 @@ DOCUMENT_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 FIRST_DOCUMENT = "min_by(document, (document.doc_id IS NULL, document))"
 
 # One side of a tile has about this many nodes, and fewer if their bitmaps are over a kilobyte.
-TILE_NODES = 2048
+TILE_NODES = 1024
 
 # How many candidates of a node are confirmed at first, and by what factor more each time after.
 _FIRST_CANDIDATES = 16
@@ -169,10 +169,11 @@ def _candidates(placed: DataFrame, min_percent: int, per_node: int, store: Store
         block="if(component = main, `outer` + pmod(xxhash64(node), `inner`), pmod(xxhash64(node), `outer`))",
     )
     met = derive(dealt, partner="explode(sequence(0L, `outer` + if(component = main, 0, `inner`) - 1))")
-    kept = (*cell, "block", "node", "component", "size", "remaining", "bitmap")
-    tiles = project(met, *kept, left="least(block, partner)", right="greatest(block, partner)")
-    return tiles.groupBy(*cell, "left", "right").applyInArrow(
-        lambda tile: _close_pairs(tile, min_percent, per_node), "node bigint, other bigint, distance bigint"
+    # As one column, the key cannot be served by a partitioning on the cell, which would give one task all its tiles.
+    tile = "struct(cell, scale, least(block, partner) AS left, greatest(block, partner) AS right)"
+    tiles = project(met, "block", "node", "component", "size", "remaining", "bitmap", tile=tile)
+    return tiles.groupBy("tile").applyInArrow(
+        lambda rows: _close_pairs(rows, min_percent, per_node), "node bigint, other bigint, distance bigint"
     )
 
 
@@ -181,7 +182,7 @@ def _close_pairs(tile: pa.Table, min_percent: int, per_node: int) -> pa.Table:
         tile[name].to_numpy().astype(np.int64) for name in ("block", "node", "component", "size", "remaining")
     )
     bitmaps = flat_bytes(tile["bitmap"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1).T
-    lefts, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
+    lefts, right = (np.flatnonzero(block == tile["tile"][0][side].as_py()) for side in ("left", "right"))
     others, found = bitmaps.take(right, axis=1)[:, None], [np.empty((3, 0), np.int64)]
     step = max(_STEP // max(others.size, 1), 1)
     for start in range(0, len(lefts), step):

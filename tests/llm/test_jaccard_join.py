@@ -10,6 +10,7 @@ from plinth.errors import SettingsError
 from plinth.llm import linking, queries
 from plinth.llm.arrays import bounds_of, scramble
 from plinth.llm.jaccard_join import JaccardJoin, similarity_classes
+from plinth.sources.scratch import stash
 from tests.llm.support import (
     classes_by_brute_force,
     documents,
@@ -20,6 +21,7 @@ from tests.llm.support import (
     templated,
     with_clashing_columns,
 )
+from tests.support import frame, plan_of
 
 
 def buckets_of(sets: list[set[int]], join: JaccardJoin, scale: int) -> list[dict[int, int]]:
@@ -93,6 +95,13 @@ def test_no_link_is_lost_to_small_tiles_or_to_confirming_few_candidates_at_a_tim
     assert len(comparisons) > 2 and sum(comparisons) < 0.1 * 700 * 699 / 2
 
 
+@pytest.mark.parametrize("any_table_size", ["shuffled"], indirect=True)
+def test_the_tiles_of_one_cell_are_dealt_out_by_tile(spark, any_table_size):
+    columns = "cell bigint, scale int, node bigint, component bigint, size bigint, remaining bigint, bitmap binary"
+    placed = frame(spark, columns, [(0, 4, n, n, 20, 20, bytes(8)) for n in range(3)])
+    assert "hashpartitioning(tile#" in plan_of(linking._candidates(placed, 90, 1, stash))
+
+
 def test_a_third_of_the_corpus_in_one_group_costs_few_comparisons_each(spark, comparisons):
     draw, story = random.Random(3), prose(150, 1)
     copies = [story] * 500 + [f"{edited(story, 1, draw)} {n}" for n in range(1_500)]

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -29,6 +30,9 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Tasks' sums are added up in chunks of this many values, each chunk by a task of its own.
 _CHUNK_VALUES = 2**17
 
+# A session of more shuffle partitions has so many tasks that their sums are first added up in shares.
+_FEW_PARTITIONS = 64
+
 
 def materialize(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write a frame to shared scratch space, and free its shuffle files, which nothing can need again."""
@@ -102,7 +106,11 @@ def sum_batches(frame: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray],
         total = sum(flat_bytes(batch["total"])[0].view(dtype).reshape(len(batch), -1).sum(0) for batch in batches)
         yield pa.record_batch({"chunk": [key[0].as_py()], "total": [total.astype(dtype).tobytes()]})
 
-    chunks = frame.mapInArrow(of_task, schema).groupBy("chunk").applyInArrow(of_chunk, schema).toArrow()
+    sums = frame.mapInArrow(of_task, schema)
+    if (partitions := int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))) > _FEW_PARTITIONS:
+        shared = sums.withColumn("share", F.spark_partition_id() % math.isqrt(partitions))
+        sums = shared.groupBy("chunk", "share").applyInArrow(of_chunk, schema)
+    chunks = sums.groupBy("chunk").applyInArrow(of_chunk, schema).toArrow()
     if not chunks.num_rows:
         return zero
     return np.frombuffer(b"".join(chunks.sort_by("chunk")["total"].to_pylist()), dtype).reshape(shape)

@@ -84,3 +84,12 @@ def test_training_labels_leave_out_held_out_and_unusable_rows(spark):
     rows = [(min(held_out), 1), (None, 1), (a, 1), (a, 1), (a, None), (b, 0), (b, 1), (c, 7), (d, 0)]
     labels = frame(spark, "doc_id bigint, toxic int", rows)
     assert sorted(training_labels(labels, "toxic").collect()) == [(a, 1), (d, 0)]
+
+
+@pytest.mark.parametrize("partitions", ["8", "100"])
+def test_the_sums_of_all_tasks_add_up_in_one_step_or_two(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows, size = session.range(0, 300_000, 1, 24), 200_000
+    total = sum_batches(rows, lambda batch: np.bincount(batch["id"].to_numpy() % size, minlength=size), np.zeros(size))
+    assert total.tolist() == [2] * 100_000 + [1] * 100_000

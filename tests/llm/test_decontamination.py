@@ -141,8 +141,9 @@ def test_odd_rows_and_odd_items(spark):
     flagged = leaks.where("contaminated").select("doc_id", "leaks.item_id", "leaks.overlap")
     assert sorted(flagged.collect()) == [(904, [4], [1]), (905, [None, 1], [1, 1])]
     assert_passed_through(leaks)
-    clean = drop_contaminated(docs, benchmark)
-    assert clean.columns == docs.columns and clean.count() == len(odd_rows()) - 2
+    for search in (LeakSearch(), LeakSearch(block_bytes=len(item) + 9)):
+        clean = drop_contaminated(docs, benchmark, search)
+        assert clean.columns == docs.columns and clean.count() == len(odd_rows()) - 2
     assert drop_contaminated(docs, frame(spark, BENCHMARK, [])).count() == len(odd_rows())
     assert find_leaks(documents(spark, []), benchmark).collect() == []
 

@@ -129,16 +129,12 @@ def _with_missing_links(
     def linked(pairs: DataFrame) -> DataFrame:
         return connected_components(components.union(linking.confirmed(pairs, sets, percent)), store)
 
-    def is_crowded(entries: DataFrame) -> bool:
-        outside = summarize(entries.where("outside"), ["passage"], nodes="count(*)")
-        return not outside.where(f"nodes > {_FEW_OUTSIDE}").isEmpty()
-
     hopeful = _hopeful(_prefixes(unsettled, minhash, store), minhash, store)
-    if is_crowded(hopeful):
+    if _is_crowded(hopeful):
         components = linked(hopeful.where("outside"))
         placed = linking.in_components(hopeful.select("passage", "node", "size", "remaining"), components)
         hopeful = _hopeful(store(placed), minhash, store)
-        if is_crowded(hopeful):
+        if _is_crowded(hopeful):
             nodes = summarize(hopeful, ["node", "size"], remaining="max(remaining)")
             entries = linking.with_scales(nodes, percent).join(spokes.select("bucket", "node"), "node")
             return linking.complete_components(entries, sets, components, percent, store)
@@ -148,6 +144,13 @@ def _with_missing_links(
     return linked(project(pairs.where(f"{once} AND {possible}"), node="l.node", other="r.node"))
 
 
+def _is_crowded(hopeful: DataFrame) -> bool:
+    """Whether pairing by passage would cost more than a few pairs per entry: in all, or in one large passage."""
+    passages = summarize(hopeful, ["passage"], entries="count(*)", pairs="count(*) * double(count_if(outside))")
+    in_one = f"bool_or(pairs > greatest({_FEW_OUTSIDE} * entries, {linking.TILE_NODES**2}))"
+    return bool(summarize(passages, [], crowded=f"sum(pairs) > {_FEW_OUTSIDE} * sum(entries) OR {in_one}").first()[0])
+
+
 def _prefixes(sets: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """The rarest shingles of each set, one of which every similar set of another component has (Xiao et al., 2008).
 

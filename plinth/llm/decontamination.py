@@ -6,28 +6,35 @@ common subsequence in which words count by their IDF, and whether the item's ans
 A few words may stand in order by chance, so they must also be unlikely enough together. Word-for-word
 copies are looked up exactly as well, so that none of them depends on the approximation.
 
-A benchmark too large to send to every task is taken in blocks. Each costs a scan, and only its hits are stored.
+One space serves the whole benchmark, and is fitted on one block of it. A task embeds its passages once, and
+takes the benchmark's blocks past them one by one, so it holds the vectors of only two. Beyond the `scan_bytes`
+that may be sent to every task, the benchmark takes further scans, of which only the hits are stored.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.sql import project, summarize
+from plinth.functions.sql import derive, project, summarize
+from plinth.llm.arrays import SLICE_BYTES, runs_of, slices
 from plinth.llm.frames import DOCUMENT_KEY, READABLE_TEXT, Store, look_up, map_text, spare_name, working_tables
 from plinth.llm.latent import (
     PASSAGE_WORDS,
-    LatentIndex,
+    LatentSpace,
     Passages,
     TermWeights,
-    index_passages,
+    close_pairs,
+    fit_space,
     passages_of,
     plain_words,
     sample_passages,
@@ -35,6 +42,7 @@ from plinth.llm.latent import (
     weigh_terms,
 )
 from plinth.llm.phrases import PhraseFinder
+from plinth.llm.words import Words
 from plinth.sources.scratch import settle
 
 _LEAKS = "array<struct<item_id: bigint, cosine: double, overlap: double, has_answer: boolean>>"
@@ -43,6 +51,9 @@ _LEAKS = "array<struct<item_id: bigint, cosine: double, overlap: double, has_ans
 _EVIDENCE_IN_PASSAGE = 0.6
 _PAIRS_PER_STEP = 4096
 
+# Preparing a block costs about as much as searching one slice of text, so up to this many slices share the cost.
+_SLICES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -60,8 +71,10 @@ class LeakSearch:
     min_evidence: float = 30.0
     # Besides the benchmark, one passage each of about this many documents shapes the latent space.
     sample_documents: int = 4096
-    # About how much of the benchmark a task holds at once.
+    # How much of the benchmark is turned into vectors at once. One such block, drawn by a hash, shapes the space.
     block_bytes: int = 2**19
+    # About how much of the benchmark's text is sent to every task, and so sought in one scan of the corpus.
+    scan_bytes: int = 2**26
 
 
 class _Item(NamedTuple):
@@ -121,27 +134,36 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, search: LeakSe
             return docs.withColumn(name, nothing)
         weights = weigh_terms(docs)
         background = store(sample_passages(docs, weights, search.sample_documents))
-        blocks = math.ceil(size / search.block_bytes)
-
-        def leaks_of(block: int) -> Column:
-            table = _with_words(items.where(f"pmod(xxhash64(item_id, text, answer), {blocks}) = {block}").toArrow())
-            return _leaks(table, background, weights, search, store) if table.num_rows else nothing
-
-        if blocks == 1:
-            return docs.withColumn(name, F.sort_array(leaks_of(0)))
-        key = F.expr(DOCUMENT_KEY).alias("document")
-        hits = [store(docs.select(key, F.posexplode(leaks_of(block))).distinct()) for block in range(blocks)]
+        scans, space, hits = math.ceil(size / search.scan_bytes), None, []
+        for blocks in _blocks_per_scan(items, scans, search.block_bytes):
+            if space is None:
+                sample = passages_of(plain_words(blocks[0]["text"].combine_chunks()))
+                space = fit_space(sample, background, weights, search.rank, store)
+                space = space if scans == len(blocks) == 1 else space.widened()
+            leaks = _leaks(blocks, space, weights, search)
+            if scans == 1:
+                return docs.withColumn(name, F.sort_array(leaks))
+            hits.append(store(docs.select(F.expr(DOCUMENT_KEY).alias("document"), F.posexplode(leaks)).distinct()))
+        if not hits:
+            return docs.withColumn(name, nothing)
         found = settle(summarize(reduce(DataFrame.union, hits), ["document"], leaks="sort_array(collect_list(col))"))
     marked, hit = look_up(docs, DOCUMENT_KEY, found)
     return marked.withColumn(name, F.coalesce(F.col(hit)["leaks"], nothing)).drop(*{hit} - {name})
 
 
-def _with_words(items: pa.Table) -> pa.Table:
-    """The items that have any, in a fixed order."""
-    if not items.num_rows:
-        return items
-    items = items.sort_by([(column, "ascending") for column in items.column_names])
-    return items.filter(np.diff(plain_words(items["text"].combine_chunks()).bounds) > 0)
+def _blocks_per_scan(items: DataFrame, scans: int, block_bytes: int) -> Iterator[list[pa.Table]]:
+    """The items that have words, in the order of a hash, so that any block is a fair sample of them."""
+    drawn = derive(items, draw="xxhash64(item_id, text, answer)")
+    for scan in range(scans):
+        table = drawn.where(f"pmod(draw, {scans}) = {scan}").toArrow().sort_by("draw")
+        if not table.num_rows:
+            continue
+        texts = table["text"].combine_chunks()
+        table = table.filter(np.concatenate([np.diff(plain_words(texts[rows]).bounds) > 0 for rows in slices(texts)]))
+        sizes = sum(pc.binary_length(table[column]).to_numpy() for column in ("text", "answer"))
+        if table.num_rows:
+            # A mere slice would take the buffers of the whole table along to the tasks.
+            yield [table.take(np.arange(rows.start, rows.stop)) for rows in runs_of(sizes, block_bytes)]
 
 
 def _items(table: pa.Table, weights: TermWeights, search: LeakSearch) -> list[_Item]:
@@ -157,47 +179,58 @@ def _items(table: pa.Table, weights: TermWeights, search: LeakSearch) -> list[_I
     return items
 
 
-def _leaks(table: pa.Table, background: DataFrame, weights: TermWeights, search: LeakSearch, store: Store) -> Column:
-    """What a text holds of one block of items."""
-    sought, items = passages_of(plain_words(table["text"].combine_chunks())), _items(table, weights, search)
-    index = index_passages(sought, background, weights, search.rank, store)
-    copies = PhraseFinder([item.words for item in items], [item.surprisals for item in items])
-    surprisals = weights.surprisal[sought.terms()]
-    leak_type = pa.struct(zip(_Leak._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_())))
+class _Block:
+    """Some items, ready to be sought."""
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        candidates = _close_passages(passages_of(words), index, sought, surprisals, search)
-        candidates |= dict.fromkeys(copies.find(words), 1.0)
+    def __init__(self, table: pa.Table, space: LatentSpace, weights: TermWeights, search: LeakSearch):
+        self._search, self._items = search, _items(table, weights, search)
+        self._sought = passages_of(plain_words(table["text"].combine_chunks()))
+        self._targets, self._surprisals = space.targets(self._sought), weights.surprisal[self._sought.terms()]
+        self._copies = PhraseFinder([item.words for item in self._items], [item.surprisals for item in self._items])
 
-        found: list[dict[int, _Leak]] = [{} for _ in range(len(texts))]
+    def leaks(self, words: Words, passages: Passages, images: np.ndarray) -> list[tuple[int, _Leak]]:
+        """The most complete leak of each item in each text, with the number of the text."""
+        candidates = self._close_passages(passages, images) | dict.fromkeys(self._copies.find(words), 1.0)
+        found: dict[tuple[int, int], _Leak] = {}
         for (text, number, start), cosine in sorted(candidates.items(), key=lambda candidate: -candidate[1]):
-            item, to_beat = items[number], found[text][number].overlap if number in found[text] else 0
+            item, to_beat = self._items[number], found[text, number].overlap if (text, number) in found else 0
             if to_beat < 1:
                 reach = len(item.words) + len(item.answer)
                 first, stop = np.clip([start - reach, start + PASSAGE_WORDS + reach], *words.bounds[text : text + 2])
-                leak = _check(item, words.hashes[first:stop], cosine, search)
+                leak = _check(item, words.hashes[first:stop], cosine, self._search)
                 if leak and leak.overlap > to_beat:
-                    found[text][number] = leak
-        return pa.array([list(leaks.values()) for leaks in found], pa.list_(leak_type))
-
-    return map_text(of_texts, _LEAKS)
-
-
-def _close_passages(
-    passages: Passages, index: LatentIndex, sought: Passages, surprisals: np.ndarray, search: LeakSearch
-) -> dict[tuple[int, int, int], float]:
-    """The best cosine per (text, item, first word of the passage), for pairs that share enough to be checked."""
-    candidates = {}
-    for found in index.search(passages, search.min_cosine):
-        for start in range(0, len(found[0]), _PAIRS_PER_STEP):
-            own, other, cosines = (column[start : start + _PAIRS_PER_STEP] for column in found)
-            is_shared = (passages.terms(own).T[:, :, None] == sought.terms(other)).any(0)
-            kept = (surprisals[other] * is_shared).sum(1) >= _EVIDENCE_IN_PASSAGE * search.min_evidence
-            places = passages.text[own[kept]], sought.text[other[kept]], passages.first_word[own[kept]]
-            for place, cosine in zip(zip(*(column.tolist() for column in places)), cosines[kept].tolist()):
-                candidates[place] = max(cosine, candidates.get(place, 0))
-    return candidates
+                    found[text, number] = leak
+        return [(text, leak) for (text, _), leak in found.items()]
+
+    def _close_passages(self, passages: Passages, images: np.ndarray) -> dict[tuple[int, int, int], float]:
+        """The best cosine per (text, item, first word of the passage), for pairs that share enough to be checked."""
+        candidates, sought, least = {}, self._sought, _EVIDENCE_IN_PASSAGE * self._search.min_evidence
+        for found in close_pairs(images, self._targets, self._search.min_cosine):
+            for start in range(0, len(found[0]), _PAIRS_PER_STEP):
+                own, other, cosines = (column[start : start + _PAIRS_PER_STEP] for column in found)
+                is_shared = (passages.terms(own).T[:, :, None] == sought.terms(other)).any(0)
+                kept = (self._surprisals[other] * is_shared).sum(1) >= least
+                places = passages.text[own[kept]], sought.text[other[kept]], passages.first_word[own[kept]]
+                for place, cosine in zip(zip(*(column.tolist() for column in places)), cosines[kept].tolist()):
+                    candidates[place] = max(cosine, candidates.get(place, 0))
+        return candidates
+
+
+def _leaks(blocks: Sequence[pa.Table], space: LatentSpace, weights: TermWeights, search: LeakSearch) -> Column:
+    """What a text holds of the blocks' items. All but the first block travel as text, which is far smaller."""
+    first, others = _Block(blocks[0], space, weights, search), blocks[1:]
+    leak_type = pa.struct(zip(_Leak._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_())))
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        passages = passages_of(words)
+        images, found = space.embed(passages), [[] for _ in range(len(texts))]
+        for block in chain([first], (_Block(table, space, weights, search) for table in others)):
+            for text, leak in block.leaks(words, passages, images):
+                found[text].append(leak)
+        return pa.array(found, pa.list_(leak_type))
+
+    return map_text(of_texts, _LEAKS, SLICE_BYTES * (_SLICES_AT_ONCE if others else 1))
 
 
 def _check(item: _Item, around: np.ndarray, cosine: float, search: LeakSearch) -> _Leak | None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.sql import Sql, ident
-from plinth.llm.arrays import binary_array, flat_bytes, slices
+from plinth.llm.arrays import SLICE_BYTES, binary_array, flat_bytes, slices
 from plinth.sources.files import Folder
 from plinth.sources.scratch import stash, temporary_folder
 
@@ -79,11 +79,11 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def map_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_text(kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A column that a kernel computes from slices of the `text` column."""
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([kernel(texts[rows]) for rows in slices(texts, slice_bytes)])
 
     # Catalyst copies a deterministic call into every filter on its result, and would run it twice.
     return F.arrow_udf(of_batch, result_type).asNondeterministic()(F.expr(READABLE_TEXT))

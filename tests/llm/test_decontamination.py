@@ -7,9 +7,9 @@ import pytest
 
 from plinth.llm import decontamination, frames, queries
 from plinth.llm.decontamination import LeakSearch, common_weight, drop_contaminated, find_leaks
-from plinth.llm.latent import TERMS, passages_of, plain_words, right_singular_vectors, terms_of, weigh_terms
+from plinth.llm.latent import TERMS, LatentSpace, passages_of, plain_words, right_singular_vectors, terms_of, weigh_terms
 from tests.llm.support import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -106,15 +106,43 @@ def test_rewordings_of_items_of_every_length_are_retrieved(spark):
     assert ((is_found & is_leak).sum(1) >= 0.95 * is_leak.sum(1)).all() and (is_found.sum(1)[2:] >= 90).all()
 
 
-def test_ten_blocks_find_what_one_does_and_store_no_text_of_the_corpus(spark, monkeypatch, any_table_size):
-    draw, stored, stash = random.Random(6), [], frames.stash
+@pytest.mark.parametrize("scans", [1, 10])
+def test_ten_blocks_find_what_one_does_in_one_space_and_store_no_text(spark, monkeypatch, any_table_size, scans):
+    draw, stored, stash, fits, fit = random.Random(6), [], frames.stash, [], decontamination.fit_space
     items = [prose(30, 40_000 + n) for n in range(60)]
     texts = [f"{prose(60, n)} {reworded(items[n], 0.2, draw)} {prose(9, 99 + n)} {items[n - 1]}" for n in range(60)]
     monkeypatch.setattr(frames, "stash", lambda rows, folder: stored.append(rows.columns) or stash(rows, folder))
-    found = pairs_found(spark, texts + [None], items, LeakSearch(rank=32, block_bytes=len("".join(items)) // 10 + 1))
+    monkeypatch.setattr(decontamination, "fit_space", lambda *given: fits.append(given) or fit(*given))
+    size = len("".join(items))
+    search = LeakSearch(rank=32, block_bytes=size // 10 + 1, scan_bytes=size // scans + 1)
+    found = pairs_found(spark, texts + [None], items, search)
     assert found == {(n, (n - back) % 60) for n in range(60) for back in (0, 1)}
     assert [columns for columns in stored if "text" in columns] == [["item_id", "text", "answer"]]
-    assert sum("document" in columns for columns in stored) == 10
+    assert sum("document" in columns for columns in stored) == (10 if scans == 10 else 0)
+    assert len(fits) == 1
+
+
+def test_a_benchmark_of_many_full_blocks_takes_one_scan_and_keeps_its_recall(spark):
+    draw = random.Random(7)
+    items = [prose(12 + n % 50, 50_000 + n) for n in range(16_000)]
+    assert len("".join(items)) > 6 * LeakSearch.block_bytes
+    planted = [reworded(item, 0.15, draw) for item in items[:300]] + [""] * 700
+    texts = [f"{prose(draw.randrange(200), n)} {part} {prose(50, 1_000 + n)}" for n, part in enumerate(planted)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items)))
+    assert "Join" not in plan_of(leaks)
+    found = set(map(tuple, leaks.selectExpr("doc_id", "explode(leaks.item_id)").collect()))
+    assert found <= {(n, n) for n in range(300)} and len(found) >= 0.98 * 300
+
+
+def test_a_widened_space_keeps_the_cosines_of_passages_that_it_was_not_fitted_on():
+    draw = random.Random(8)
+    texts = [reworded(prose(24, n % 10), 0.3, draw) for n in range(100)]
+    passages = passages_of(plain_words(pa.array(texts)))
+    terms, idf = passages.terms(), np.minimum(np.arange(TERMS, dtype=np.float32), 1)
+    exact = (terms[:, :, None] == np.setdiff1d(terms, [0])).sum(1).astype(float)
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    images = LatentSpace(idf, np.zeros(TERMS, np.int32), np.zeros((1, 8), np.float32)).widened().embed(passages)
+    assert np.abs(images @ images.T - exact @ exact.T).mean() < 0.06
 
 
 def test_a_loose_paraphrase_counts_only_with_its_answer_and_jumbled_words_never(spark):
@@ -141,10 +169,11 @@ def test_odd_rows_and_odd_items(spark):
     flagged = leaks.where("contaminated").select("doc_id", "leaks.item_id", "leaks.overlap")
     assert sorted(flagged.collect()) == [(904, [4], [1]), (905, [None, 1], [1, 1])]
     assert_passed_through(leaks)
-    for search in (LeakSearch(), LeakSearch(block_bytes=len(item) + 9)):
+    for search in (LeakSearch(), LeakSearch(block_bytes=len(item) + 9), LeakSearch(scan_bytes=len(item) // 2)):
         clean = drop_contaminated(docs, benchmark, search)
         assert clean.columns == docs.columns and clean.count() == len(odd_rows()) - 2
     assert drop_contaminated(docs, frame(spark, BENCHMARK, [])).count() == len(odd_rows())
+    assert drop_contaminated(docs, frame(spark, BENCHMARK, [(1, "?!")])).count() == len(odd_rows())
     assert find_leaks(documents(spark, []), benchmark).collect() == []
 
 

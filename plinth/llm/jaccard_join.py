@@ -11,10 +11,13 @@ partner must lack n - k + 1 of them. The prefix is extended until these numbers
 2. The holders of all other nodes' tokens are counted, and each combination in a prefix names a bucket.
 3. Each member of a bucket is verified against one other, the hub, which connects a group of copies of any
    size in linear time. Buckets that still span components are then searched for every missing link.
+
+`similarity_classes` needs only enough links to connect each class. `similarity_links` returns them all.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plinth.errors import SettingsError
-from plinth.functions.sql import derive, project, summarize
+from plinth.functions.sql import Sql, derive, project, summarize, unnest
 from plinth.llm import linking
 from plinth.llm.arrays import (
     bounds_of,
@@ -104,6 +107,15 @@ class JaccardJoin:
         return owner[last], bucket.view(np.int64), remaining[last]
 
 
+class Links(NamedTuple):
+    """The whole result of a join. Texts with the same shingles are represented by the smallest of their ids."""
+
+    pairs: DataFrame
+    """Every two representatives that link, the smaller id first: doc_id, other_id, n_shared, n_union."""
+    members: DataFrame
+    """Per row: doc_id, n_shingles, representative_id, and n_links, the number of other rows that it links with."""
+
+
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Per row: doc_id, n_shingles, and component_id, the smallest id that links reach, its own included.
 
@@ -113,15 +125,8 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     that share an id are each returned, linked only by their texts. A null id counts as the largest. Other
     columns are ignored, and no rows give no rows.
     """
-    texts = project(docs, "text", document=DOCUMENT_KEY)
     with working_tables(docs.sparkSession) as store:
-        profiles = store(_profiles(texts, join))
-        kept = {"document": linking.FIRST_DOCUMENT, "size": "first(size)", "witnesses": "first(witnesses)"}
-        distinct = summarize(profiles.where("size > 0"), ["digest"], **kept)
-        nodes = store(derive(distinct, node="monotonically_increasing_id()"))
-
-        sociable = store(nodes.select("node", "document").join(_loners(nodes, join), "node", "left_anti"))
-        sets = store(linking.full_sets(texts, sociable, join.shingle_sets))
+        profiles, nodes, sets = _collapse(docs, join, store)
         spokes = store(_spokes(store(_index(sets, join, store)), join, store))
         components = connected_components(linking.confirmed(spokes, sets, join.min_percent), store)
         components = linking.complete_components(spokes.drop("other"), sets, components, join.min_percent, store)
@@ -130,6 +135,49 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
         return materialize(project(led, doc_id="document.doc_id", n_shingles="size", component_id="leader.doc_id"))
 
 
+def similarity_links(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Links:
+    """All the links behind `similarity_classes`, which also says how odd rows fare.
+
+    Copies are counted and never paired up. Different texts are, so a family of n near copies may have
+    n²/2 pairs; they are found in tiles of bounded size. A text without words represents itself.
+    """
+    with working_tables(docs.sparkSession) as store:
+        profiles, nodes, sets = _collapse(docs, join, store, copies="count(*)")
+        links = store(linking.all_links(store(_index(sets, join, store)), sets, join.min_percent, store))
+        ends = nodes.select("node", "document", "copies")
+        named = store(links.join(ends, "node").join(ends.toDF("other", "other_document", "other_copies"), "other"))
+        pairs = project(
+            derive(named, ids="array_sort(array(document.doc_id, other_document.doc_id))"),
+            doc_id="ids[0]",
+            other_id="ids[1]",
+            n_shared="overlap",
+            n_union="sizes - overlap",
+        )
+
+        met = unnest(named, [], [{"node": "node", "met": "other_copies"}, {"node": "other", "met": "copies"}])
+        reach = nodes.join(summarize(met, ["node"], met="sum(met)"), "node", "left")
+        of_sets = store(project(reach, "digest", leader="document", n_links="copies - 1 + coalesce(met, 0)"))
+        members = project(
+            profiles.join(of_sets, "digest", "left"),
+            doc_id="document.doc_id",
+            n_shingles="size",
+            representative_id="coalesce(leader, document).doc_id",
+            n_links="coalesce(n_links, 0)",
+        )
+        return Links(materialize(pairs), materialize(members))
+
+
+def _collapse(docs: DataFrame, join: JaccardJoin, store: Store, **totals: Sql) -> tuple[DataFrame, ...]:
+    """The rows' profiles, a node per distinct set with any `totals` of its rows, and the sets that may have a link."""
+    texts = project(docs, "text", document=DOCUMENT_KEY)
+    profiles = store(_profiles(texts, join))
+    kept = {"document": linking.FIRST_DOCUMENT, "size": "first(size)", "witnesses": "first(witnesses)"}
+    distinct = summarize(profiles.where("size > 0"), ["digest"], **kept, **totals)
+    nodes = store(derive(distinct, node="monotonically_increasing_id()"))
+    sociable = store(nodes.select("node", "document").join(_loners(nodes, join), "node", "left_anti"))
+    return profiles, nodes, store(linking.full_sets(texts, sociable, join.shingle_sets))
+
+
 def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per row: document, the size and digest of its set, and as `witnesses` its tokens in a fixed range of hashes."""
     highest = np.uint64(min(int(2**64 * _WITNESS_FACTOR * (100 - join.min_percent) / 100), 2**64 - 1))

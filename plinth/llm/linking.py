@@ -13,6 +13,7 @@ so those are all that is looked for:
 """
 
 import itertools
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -69,12 +70,17 @@ def full_sets(texts: DataFrame, nodes: DataFrame, shingling: Shingling) -> DataF
     return chosen.select("node", "text").mapInArrow(shingle, "node bigint, shingles array<bigint>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The distinct pairs (node, other) whose full sets are similar enough."""
+def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct pairs (node, other), with the `overlap` of their full sets and the sum of their `sizes`."""
     distinct = pairs.select("node", "other").distinct()
     both = distinct.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
-    overlap = "size(array_intersect(shingles, other_shingles))"
-    return both.where(similar(overlap, "size(shingles) + size(other_shingles)", min_percent)).select("node", "other")
+    overlap = "bigint(size(array_intersect(shingles, other_shingles)))"
+    return project(both, "node", "other", overlap=overlap, sizes="size(shingles) + size(other_shingles)")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The distinct pairs (node, other) whose full sets are similar enough."""
+    return measured(pairs, sets).where(similar("overlap", "sizes", min_percent)).select("node", "other")
 
 
 def in_components(frame: DataFrame, components: DataFrame) -> DataFrame:
@@ -101,8 +107,7 @@ def complete_components(
     cells = store(_cells(store(in_components(entries, components)), store))
     if cells.isEmpty():
         return components
-    wanted = cells.select("node", "scale").distinct()
-    members = store(cells.join(_bitmaps(sets.join(per_document(wanted), "node")), ["node", "scale"]))
+    members = store(_with_bitmaps(cells, sets))
     for attempt in itertools.count():
         allowed = _FIRST_CANDIDATES * _GROWTH**attempt
         found = _candidates(in_components(members, components), min_percent, allowed + 1, store)
@@ -116,6 +121,15 @@ def complete_components(
             return components
 
 
+def all_links(entries: DataFrame, sets: DataFrame, min_percent: int, store: Store) -> DataFrame:
+    """Every two similar sets that share a bucket and a scale, once and `measured`. Here no link stands for another."""
+    cells = store(_cells(derive(entries, component="node"), store))
+    members = derive(store(_with_bitmaps(cells, sets)), component="node")
+    found = _candidates(members, min_percent, sys.maxsize, store)
+    pairs = project(found, node="least(node, other)", other="greatest(node, other)")
+    return measured(pairs, sets).where(similar("overlap", "sizes", min_percent))
+
+
 def _cells(placed: DataFrame, store: Store) -> DataFrame:
     """(cell, scale, node, size, remaining) for the buckets that span components.
 
@@ -135,6 +149,11 @@ def _cells(placed: DataFrame, store: Store) -> DataFrame:
     return summarize(celled, ["cell", "scale", "node", "size"], remaining="max(remaining)")
 
 
+def _with_bitmaps(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    wanted = cells.select("node", "scale").distinct()
+    return cells.join(_bitmaps(sets.join(per_document(wanted), "node")), ["node", "scale"])
+
+
 def _bitmaps(sets: DataFrame) -> DataFrame:
     """(node, scale, bitmap). Each bit is the parity of the shingles that fall on it; there are 2 to 4 per shingle."""
 

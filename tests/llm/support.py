@@ -95,10 +95,15 @@ def groups_of(count: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
     return groups
 
 
+def shingle_sets(rows: list[tuple], width: int) -> list[frozenset[bytes]]:
+    words = [(text or "").encode().lower().split() for _, text in rows]
+    starts = [range(max(len(each) - width + 1, bool(each))) for each in words]
+    return [frozenset(b" ".join(each[at : at + width]) for at in places) for each, places in zip(words, starts)]
+
+
 def classes_by_brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     """(doc_id, n_shingles, component_id) per row, from comparing all pairs of shingle sets."""
-    words = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{b" ".join(each[at : at + width]) for at in range(max(len(each) - width, 0) + 1) if each} for each in words]
+    sets = shingle_sets(rows, width)
     pairs = combinations([n for n, each in enumerate(sets) if each], 2)
     sizes = list(map(len, sets))
     links = [(a, b) for a, b in pairs if (100 + percent) * len(sets[a] & sets[b]) >= percent * (sizes[a] + sizes[b])]

@@ -9,7 +9,7 @@ import pytest
 from plinth.errors import SettingsError
 from plinth.llm import linking, queries
 from plinth.llm.arrays import bounds_of, scramble
-from plinth.llm.jaccard_join import JaccardJoin, similarity_classes
+from plinth.llm.jaccard_join import JaccardJoin, similarity_classes, similarity_links
 from plinth.sources.scratch import stash
 from tests.llm.support import (
     classes_by_brute_force,
@@ -18,6 +18,7 @@ from tests.llm.support import (
     in_any_order,
     odd_rows,
     prose,
+    shingle_sets,
     templated,
     with_clashing_columns,
 )
@@ -85,6 +86,30 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, join):
     assert in_any_order(similarity_classes(documents(spark, rows), join).collect()) == expected
 
 
+def test_every_link_and_every_count_equals_that_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_NODES", 50)
+    rows = [*borderline_rows(), *odd_rows(), (800, f"{prose(70, 907)} more")]
+    sets = shingle_sets(rows, 3)
+    ordered = sorted(zip(rows, sets), key=lambda entry: (entry[0][0] is None, entry[0][0] or 0))
+    leaders = {}
+    for (doc_id, _), each in ordered:
+        leaders.setdefault(each, doc_id)
+
+    def is_link(a: frozenset, b: frozenset) -> bool:
+        return bool(a) and 190 * len(a & b) >= 90 * (len(a) + len(b))
+
+    pairs = [(leaders[a], leaders[b], len(a & b), len(a | b)) for a, b in combinations(leaders, 2) if is_link(a, b)]
+    members = [
+        (doc_id, len(own), leaders[own] if own else doc_id, sum(is_link(own, each) for each in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    links = similarity_links(with_clashing_columns(documents(spark, rows)))
+    assert len(pairs) > 1_000
+    assert in_any_order(links.pairs.collect()) == in_any_order(pairs)
+    assert in_any_order(links.members.collect()) == in_any_order(members)
+    assert [table.collect() for table in similarity_links(documents(spark, []))] == [[], []]
+
+
 def test_no_link_is_lost_to_small_tiles_or_to_confirming_few_candidates_at_a_time(spark, monkeypatch, comparisons):
     monkeypatch.setattr(linking, "TILE_NODES", 100)
     monkeypatch.setattr(linking, "_FIRST_CANDIDATES", 1)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from plinth.errors import SettingsError
-from plinth.functions.sql import derive, project, summarize
+from plinth.functions.sql import Sql, derive, project, summarize
 from plinth.llm.arrays import bounds_of, list_array, place_in_run, small_batches, tally_per_row
 from plinth.llm.ball_tree import Ball, Vectors, search
 from plinth.llm.frames import materialize, sum_batches, working_tables
@@ -72,9 +72,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, ranking: Ranking = Ranki
         weight = f"floor(1000 * ln({2 * n_documents + 2}D / (2 * df + 1)))"
         weighted = store(derive(wanted.join(holders, "term"), weight=weight).where("weight > 0"))
 
-        relative_length = f"{ranking.b_percent * n_documents}L * length DIV {n_terms or 1}L"
-        damping = f"{ranking.k1_tenths} * ({100 - ranking.b_percent} + {relative_length})"
-        vectors = project(counted, "id", "terms", "counts", damping=damping)
+        vectors = project(counted, "id", "terms", "counts", damping=_damping(ranking, n_documents, n_terms))
         blocks = max(math.ceil(weighted.count() / ranking.block_terms), 1)
         found = (
             _search(vectors, weighted.where(f"pmod(xxhash64(item_id), {blocks}) = {block}").toArrow(), ranking)
@@ -84,6 +82,12 @@ def rank_documents(docs: DataFrame, queries: DataFrame, ranking: Ranking = Ranki
         return materialize(reduce(DataFrame.union, ranked))
 
 
+def _damping(ranking: Ranking, n_documents: int, n_terms: int) -> Sql:
+    """What stands beside 1000 tf for a `length`. With billions of documents, b_percent n N can exceed 64 bits."""
+    relative_length = f"{ranking.b_percent * n_documents}BD * length DIV {n_terms or 1}BD"
+    return f"{ranking.k1_tenths} * ({100 - ranking.b_percent} + {relative_length})"
+
+
 def _term_counts(texts: DataFrame, screen: np.ndarray) -> DataFrame:
     """Per row: id, its `length` in terms, and the hashes and `counts` of those `terms` that pass the screen."""
     packed = np.packbits(screen)

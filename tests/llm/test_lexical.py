@@ -122,6 +122,13 @@ def test_a_term_of_every_document_weighs_nothing(spark):
     assert found.select("item_id", "rank", "doc_id").collect() == [(2, 1, 0)]
 
 
+def test_the_damping_stays_exact_for_a_long_text_among_billions(spark):
+    n_documents, n_terms, lengths = 5 * 10**10 + 1, 17 * 10**12 + 3, [0, 1, 339, 340, 341, 10**7, 2**31]
+    rows = frame(spark, "length bigint", [(length,) for length in lengths])
+    found = rows.selectExpr("length", lexical._damping(Ranking(), n_documents, n_terms))
+    assert sorted(found.collect()) == [(n, 20 * (50 + 50 * n * n_documents // n_terms)) for n in lengths]
+
+
 def test_impossible_settings_are_refused():
     for settings in ({"top": 0}, {"b_percent": 101}, {"k1_tenths": -1}):
         with pytest.raises(SettingsError):

@@ -1,26 +1,56 @@
-"""Hourly figures of the prediction service, kept up to date as its log arrives."""
+"""Hourly figures of the prediction service, kept up to date as its log arrives.
+
+The figures lie in one table per UTC month. A batch gets from Spark's keyed state only the hours that it
+changed, and rewrites only their months, so its cost does not grow with the age of the service.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plinth.errors import MissingDataError
+from plinth.functions.sql import derive, lit, project
+from plinth.functions.times import utc_date
+from plinth.operators.ordering import first_per_key
 from plinth.operators.service import hourly_figures, log_lines
 from plinth.plans.workspace import Workspace
+from plinth.sources.files import Folder
+from plinth.sources.schemas import SCHEMAS
+from plinth.sources.scratch import cached, small_table
+from plinth.sources.tables import Table
 from plinth.streaming.landing import Landing
 
-_TABLE = "service_health"
+_FOLDER = "service_health_by_month"
+_KEY = ["hour_start", "model_version"]
+_MONTH = f"coalesce(string(trunc({utc_date('hour_start')}, 'month')), 'undated')"
 
 
 def service_health(workspace: Workspace) -> DataFrame:
     """Predictions served and their mean and greatest latency, per UTC hour and model version."""
-    return workspace.table(_TABLE).read()
+    folder = workspace.folder / _FOLDER
+    if not folder.exists():
+        raise MissingDataError(f"nothing has been written to {folder.path}")
+    no_hours = hourly_figures(log_lines(small_table(workspace.spark, [], SCHEMAS["prediction_log"])))
+    months = (Table(folder / name) for name in folder.names())
+    return reduce(DataFrame.unionByName, (month.read() for month in months if month.exists()), no_hours)
 
 
 def start_health_monitor(workspace: Workspace, log: Landing) -> StreamingQuery:
-    """Count each prediction once, however late it comes and however far apart its copies arrive.
-
-    The ids seen and the running figures are keyed state, so a batch reads nothing stored. The table that
-    it writes has a few rows per hour, whatever the traffic.
-    """
+    """Count each prediction once, however late it comes and however far apart its copies arrive."""
     figures = hourly_figures(log_lines(log.read(workspace, "prediction_log")).dropDuplicates(["log_id"]))
-    writer = log.writer(figures, workspace, "health").outputMode("complete")
-    return writer.foreachBatch(lambda rows, _: workspace.table(_TABLE).replace(rows.repartition(1))).start()
+    folder = workspace.folder / _FOLDER
+    folder.create()
+    writer = log.writer(figures, workspace, "health_by_month").outputMode("update")
+    return writer.foreachBatch(partial(_update_months, folder)).start()
+
+
+def _update_months(folder: Folder, changed: DataFrame, _: int) -> None:
+    """The changed rows are totals and replace the stored ones, so a batch may be replayed in whole or in part."""
+    with cached(changed):
+        for (name,) in project(changed, month=_MONTH).distinct().collect():
+            month, rows = Table(folder / name), changed.where(f"{_MONTH} = {lit(name)}")
+            if month.exists():
+                both = derive(rows, is_stored="false").unionByName(derive(month.read(), is_stored="true"))
+                rows = project(first_per_key(both, _KEY, ["is_stored"]), *changed.columns)
+            month.replace(rows.repartition(1))

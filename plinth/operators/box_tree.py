@@ -7,6 +7,7 @@ it opens, which makes its work grow with the height of the tree and not with the
 
 import math
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -17,24 +18,26 @@ FAN_OUT = 8
 
 
 class BoxTree:
-    """One tree per cell, over points that have a `position` of some `axes` and a numbered `block`.
+    """One tree per cell, as a table of boxes per level from the leaves up. Boxes also bound the `filtered` columns."""
 
-    A cell's blocks are at most `most_blocks` consecutive numbers. Boxes also bound the `filtered` columns.
-    """
+    def __init__(self, levels: Sequence[DataFrame], cell: Sequence[str], axes: int, filtered: Sequence[str]):
+        self.levels, self.cell, self._axes, self._filtered = list(levels), list(cell), range(axes), filtered
 
-    def __init__(self, points: DataFrame, cell: Sequence[str], axes: int, filtered: Sequence[str], most_blocks: int):
-        self.cell, self._axes, self._filtered = list(cell), range(axes), filtered
+    @classmethod
+    def over(cls, points: DataFrame, cell: Sequence[str], axes: int, filtered: Sequence[str], most_blocks: int) -> Self:
+        """From points with a `position` and a `block`. A cell has at most `most_blocks` consecutive block numbers."""
         extents = {
-            "low": array(f"min(low[{axis}])" for axis in self._axes),
-            "high": array(f"max(high[{axis}])" for axis in self._axes),
+            "low": array(f"min(low[{axis}])" for axis in range(axes)),
+            "high": array(f"max(high[{axis}])" for axis in range(axes)),
             **{f"{name}_{end}": f"{end}({name}_{end})" for name in filtered for end in ("min", "max")},
         }
         as_boxes = {f"{name}_{end}": name for name in filtered for end in ("min", "max")}
         boxes = project(points, *cell, "block", low="position", high="position", **as_boxes)
-        self.levels = [settle(summarize(boxes, [*cell, "block"], **extents))]
+        levels = [settle(summarize(boxes, [*cell, "block"], **extents))]
         while (most_blocks := math.ceil(most_blocks / FAN_OUT)) > 1:
-            boxes = derive(self.levels[-1], block=f"block DIV {FAN_OUT}")
-            self.levels.append(settle(summarize(boxes, [*cell, "block"], **extents)))
+            boxes = derive(levels[-1], block=f"block DIV {FAN_OUT}")
+            levels.append(settle(summarize(boxes, [*cell, "block"], **extents)))
+        return cls(levels, cell, axes, filtered)
 
     def measure(self, wanted: DataFrame, searches: DataFrame, level: int) -> DataFrame:
         """For each (search_id, cell, block) that names a box: its `squared_gap`, `off_centre` and `in_reach`."""

@@ -8,7 +8,7 @@ from plinth.domain import FEATURES
 from plinth.functions.sql import Sql, array, derive, ident, lit, project, summarize
 from plinth.operators.encoding import Encodings
 from plinth.operators.requests import MAX_TOP_N, describe_wishes
-from plinth.operators.similarity import most_similar
+from plinth.operators.similarity import ListingIndex
 from plinth.sources.rules import CityRules
 
 # The prices worth showing, as multiples of the budget.
@@ -18,15 +18,33 @@ MIN_SIMILARITY = 0.01
 # The fields that decide which listings a search gets, and in which order.
 _WISH = "struct(city, bhk, budget_cr, property_type, area_min, area_max, amenity_score)"
 
+# What a recommendation tells about its listing.
+_DETAILS = ("price", "area", "bhk", "city", "property_type", "amenity_score", "nearby_score")
+
+# A search never leaves its city and number of bedrooms.
+_MARKET = "concat_ws(':', int(bhk), city)"
+
+
+def index_listings(listings: DataFrame, features: Sequence[str] = FEATURES) -> ListingIndex:
+    """The rows of the feature table, made ready for `recommend`."""
+    shown = ("row_id", "property_id", *_DETAILS)
+    offers = derive(listings, market=_MARKET, vector=_vector(features), bhk="int(bhk)")
+    return ListingIndex.build(project(offers, *shown, "market", "vector"))
+
+
+def markets_of(accepted: DataFrame) -> list[str]:
+    """The markets that accepted searches ask for: at most the supported cities times the allowed bedrooms."""
+    return [row.market for row in project(accepted, market=_MARKET).distinct().collect()]
+
 
 def recommend(
     accepted: DataFrame,
-    listings: DataFrame,
+    index: ListingIndex,
     rules: CityRules,
     encodings: Encodings,
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """For each accepted search, the rows of the feature table most like the buyer's ideal home.
+    """For each accepted search, the listings most like the buyer's ideal home, from an index of the same features.
 
     A listing must be in the buyer's city, have the wanted bedrooms, and fit the budget and any area
     limits. Buyers give round numbers, so equal searches are common; each is answered once.
@@ -34,7 +52,6 @@ def recommend(
     requests = project(accepted, "request_id", "top_n", wish=_WISH)
     distinct = summarize(requests, ["wish"], search_id="min(request_id)", most_wanted="max(top_n)")
     wishes = describe_wishes(distinct.selectExpr("*", "wish.*"), rules, encodings, features, distinct.columns)
-    vector = array(f"coalesce(double({ident(name)}), 0D)" for name in features)
 
     def limit(name: str, otherwise: float) -> Sql:
         return f"if(wish.{name} != 0, wish.{name}, {lit(otherwise)})"
@@ -48,12 +65,14 @@ def recommend(
         area_from=limit("area_min", float("-inf")),
         area_to=limit("area_max", float("inf")),
         top_n="most_wanted",
-        vector=vector,
+        vector=_vector(features),
     )
-    offers = project(listings, "row_id", "price", "area", market="concat_ws(':', int(bhk), city)", vector=vector)
-    matches = most_similar(searches, offers, MAX_TOP_N, MIN_SIMILARITY).drop("top_n")
+    matches = index.search(searches, MAX_TOP_N, MIN_SIMILARITY).drop("top_n")
 
-    details = ("price", "area", "bhk", "city", "property_type", "amenity_score", "nearby_score")
-    answers = matches.join(derive(listings, bhk="int(bhk)").select("row_id", "property_id", *details), "row_id")
+    answers = matches.join(index.listings.select("row_id", "property_id", *_DETAILS), "row_id")
     answered = requests.join(distinct, "wish").join(answers, "search_id").where("rank <= top_n")
-    return project(answered, "request_id", "rank", "row_id", "property_id", "similarity", *details)
+    return project(answered, "request_id", "rank", "row_id", "property_id", "similarity", *_DETAILS)
+
+
+def _vector(features: Sequence[str]) -> Sql:
+    return array(f"coalesce(double({ident(name)}), 0D)" for name in features)

@@ -10,11 +10,17 @@ Where a price band needs several blocks, most of them are never visited. Listing
 Z-order curve through their principal axes, so each block fills a small box of its own, and those boxes
 are the leaves of a tree. A search first follows the nearest branches down. After each such wave it opens
 only the boxes that are closer than its worst match so far.
+
+Lining the listings up is the only step that sorts them all. An index can be stored, so that later searches
+skip that step and read only the markets that they ask for.
 """
 
 import math
 import sys
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +29,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.sql import Sql, derive, lit, project, summarize
+from plinth.functions.sql import Sql, derive, lit, one_of, project, summarize
 from plinth.operators.box_tree import BoxTree, Descent
 from plinth.operators.ordering import number_rows
+from plinth.sources.files import Folder
 from plinth.sources.scratch import settle, small_table, stash
+from plinth.sources.tables import Table
 
 LISTINGS_PER_BLOCK = 32_768
 SEARCHES_PER_SHARD = 8_192
 
 _CELL = ["market", "band"]
 _BLOCK = [*_CELL, "block"]
+_FILTERED = ("price", "area")
 _MATCHES = "search_id bigint, top_n int, row_id bigint, similarity double"
 
 # Boxes have this many axes, taken from about so many listings. Any axes give right results; good ones prune best.
@@ -49,6 +58,73 @@ _ROUNDING = 1e-14
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class ListingIndex:
+    """Listings with their `band` and `block`. Where every price band fits one block, there are no axes and no tree."""
+
+    listings: DataFrame
+    axes: np.ndarray | None = None
+    tree: BoxTree | None = None
+
+    @classmethod
+    def build(cls, listings: DataFrame, listings_per_block: int = LISTINGS_PER_BLOCK) -> Self:
+        """From rows with row_id, market, price, area and vector. Other columns are kept."""
+        banded = derive(listings, band=_band("price"))
+        cells = summarize(banded, _CELL, n="count(*)")
+        count, largest = summarize(cells, [], count="sum(n)", largest="coalesce(max(n), 0)").first()
+        if largest <= listings_per_block:
+            return cls(derive(banded, block="0L"))
+
+        axes = _principal_axes(listings, count)
+        lined_up = number_rows(_with_position(banded, axes), [*_CELL, "curve", "row_id"], into="place")
+        laid_out = derive(lined_up, block=f"place DIV {listings_per_block}")
+        tree = BoxTree.over(laid_out, _CELL, len(axes), _FILTERED, math.ceil(largest / listings_per_block) + 1)
+        return cls(project(laid_out, *banded.columns, "block"), axes, tree)
+
+    @classmethod
+    def read(cls, folder: Folder, source: object = None) -> Self | None:
+        """The index in a folder. None if there is none, or if it was written for another `source`."""
+        table = Table(folder)
+        if not table.exists() or (notes := table.notes())["source"] != source:
+            return None
+        if not notes["levels"]:
+            return cls(table.read())
+        axes, levels = np.array(notes["axes"]), [settle(table.read(name)) for name in notes["levels"]]
+        return cls(table.read(), axes, BoxTree(levels, _CELL, len(axes), _FILTERED))
+
+    def write(self, folder: Folder, source: object = None) -> None:
+        """Replace a folder's index as one change. `source` is any JSON value that names the state of the listings."""
+        levels = {f"boxes_{n}": boxes for n, boxes in enumerate(self.tree.levels if self.tree else ())}
+        notes = {"source": source, "levels": list(levels), "axes": self.axes.tolist() if levels else None}
+        rows = self.listings if levels else self.listings.hint("rebalance", "market")
+        Table(folder, partition_by=["market"]).replace(rows, notes, **levels)
+
+    def only(self, markets: Collection[str]) -> Self:
+        """The index of some markets. A stored one then opens no file of the others."""
+        return replace(self, listings=self.listings.where(one_of("market", markets)))
+
+    def search(
+        self, searches: DataFrame, max_top_n: int, min_similarity: float, per_shard: int = SEARCHES_PER_SHARD
+    ) -> DataFrame:
+        """The matches that `most_similar` describes."""
+        possible = stash(searches.where("price_from <= price_to AND area_from <= area_to"))
+        visits = derive(possible, band=f"explode(sequence({_band('price_from')}, {_band('price_to')}))")
+        best_of = partial(_best_of_blocks, max_top_n=max_top_n, min_similarity=min_similarity, per_shard=per_shard)
+        if self.tree is None:
+            return best_of(derive(visits, block="0L"), self.listings)
+
+        descent = Descent(self.tree, visits)
+        located = stash(_with_position(possible, self.axes).drop("vector", "curve"))
+        best = _rank(small_table(searches.sparkSession, [], _MATCHES), max_top_n)
+        for width in _WAVES:
+            worst = project(best.where("rank = top_n"), "search_id", worst="similarity")
+            reach = f"2 - 2 * coalesce(worst, {lit(min_similarity)}) + {lit(_ROUNDING)}"
+            chosen = descent.next_blocks(derive(located.join(worst, "search_id", "left"), squared_reach=reach), width)
+            found = best_of(stash(chosen.drop("market").join(possible, "search_id")), self.listings)
+            best = stash(_rank(best.unionByName(found), max_top_n))
+        return best
+
+
 def most_similar(
     searches: DataFrame,
     listings: DataFrame,
@@ -63,30 +139,8 @@ def most_similar(
     `listings` has row_id, market, price, area and vector. Prices are above zero. The result has
     search_id, top_n, row_id, similarity and a `rank` from 1, with ties going to the lower row_id.
     """
-    possible = stash(searches.where("price_from <= price_to AND area_from <= area_to"))
-    visits = derive(possible, band=f"explode(sequence({_band('price_from')}, {_band('price_to')}))")
-    banded = derive(listings, band=_band("price"))
-    best_of = partial(_best_of_blocks, max_top_n=max_top_n, min_similarity=min_similarity, per_shard=searches_per_shard)
-
-    cells = summarize(banded, _CELL, n="count(*)")
-    count, largest = summarize(cells, [], count="sum(n)", largest="coalesce(max(n), 0)").first()
-    if largest <= listings_per_block:
-        return best_of(derive(visits, block="0L"), derive(banded, block="0L"))
-
-    axes = _principal_axes(listings, count)
-    lined_up = number_rows(_with_position(banded, axes), [*_CELL, "curve", "row_id"], into="place")
-    laid_out = derive(lined_up, block=f"place DIV {listings_per_block}")
-    tree = BoxTree(laid_out, _CELL, len(axes), ("price", "area"), math.ceil(largest / listings_per_block) + 1)
-    descent, located = Descent(tree, visits), stash(_with_position(possible, axes).drop("vector", "curve"))
-
-    best = _rank(small_table(searches.sparkSession, [], _MATCHES), max_top_n)
-    for width in _WAVES:
-        worst = project(best.where("rank = top_n"), "search_id", worst="similarity")
-        reach = f"2 - 2 * coalesce(worst, {lit(min_similarity)}) + {lit(_ROUNDING)}"
-        chosen = descent.next_blocks(derive(located.join(worst, "search_id", "left"), squared_reach=reach), width)
-        found = best_of(stash(chosen.drop("market").join(possible, "search_id")), laid_out)
-        best = stash(_rank(best.unionByName(found), max_top_n))
-    return best
+    index = ListingIndex.build(listings, listings_per_block)
+    return index.search(searches, max_top_n, min_similarity, searches_per_shard)
 
 
 def _band(price: Sql) -> Sql:
@@ -160,7 +214,7 @@ def _best_matches(
     """Search index, listing index and similarity of each search's best matches."""
     wishes, top_n = _unit_rows(searches["vector"]), searches["top_n"].to_numpy()
     scores = wishes @ vectors.T
-    for name in ("price", "area"):
+    for name in _FILTERED:
         low, high = (searches[f"{name}_{end}"].to_numpy()[:, None] for end in ("from", "to"))
         values = listings[name].to_numpy()
         scores[(values < low) | (values > high)] = -np.inf

@@ -157,6 +157,7 @@ def test_an_answer_holds_the_price_and_the_drivers_of_the_separate_jobs(refreshe
         ("monitor-drift --drift-bins 4 --drifted-psi 0.3", "drifted"),
         ("assess-runs", "baseline_mape"),
         ("merge-history", ""),
+        ("index-listings", ""),
         ("query", "market_summary"),
         ("query price_skewness", "log_price"),
     ],

@@ -3,9 +3,11 @@ import pytest
 
 from plinth.operators import similarity
 from plinth.operators.box_tree import BoxTree
-from plinth.operators.similarity import most_similar
+from plinth.operators.similarity import ListingIndex, most_similar
+from plinth.plans import serve
+from plinth.queries.upstream import after_featurizing
 from plinth.sources.scratch import stash
-from tests.support import INF, frame
+from tests.support import INF, assert_same_rows, frame
 
 SEARCHES = """
     search_id bigint, market string, price_from double, price_to double, area_from double, area_to double,
@@ -54,6 +56,39 @@ def test_the_best_matches_are_those_that_scoring_all_would_find(spark, limits):
     assert sorted(map(tuple, found.select("search_id", "rank", "row_id", "similarity").collect())) == expected
 
 
+@pytest.mark.parametrize("listings_per_block", [1_000, 8], ids=["no tree", "a tree"])
+def test_a_stored_index_gives_the_best_matches_without_other_markets_files(spark, tmp_path, folder, listings_per_block):
+    random = np.random.default_rng(8)
+    vectors = random.normal([5, 1, 1], 1, (420, 3)).tolist()
+    listings = [(n, ["2:pune", "3:kota"][n % 2], random.uniform(1, 3), 900.0, vectors[n]) for n in range(400)]
+    searches = [(n, "2:pune", 1.2, 2.5, -INF, INF, 5, vectors[n]) for n in range(400, 420)]
+    assert ListingIndex.read(folder) is None
+    ListingIndex.build(frame(spark, LISTINGS, listings), listings_per_block).write(folder, source=7)
+    assert ListingIndex.read(folder, source=8) is None
+
+    # Spoilt on purpose, so that opening one fails.
+    spoilt = [file.write_bytes(b"no Parquet") for file in tmp_path.glob("*/rows/*kota/*.parquet")]
+    index = ListingIndex.read(folder, source=7).only(["2:pune"])
+    found = index.search(frame(spark, SEARCHES, searches), 20, MIN_SIMILARITY)
+    expected = [match for search in searches for match in by_scoring_all(search, listings)]
+    assert spoilt and (index.tree is None) == (listings_per_block == 1_000)
+    assert sorted(map(tuple, found.select("search_id", "rank", "row_id", "similarity").collect())) == expected
+
+
+def test_recommending_uses_the_stored_index_until_the_features_change(spark, data, monkeypatch):
+    workspace = after_featurizing(spark, data / "sf0.001")
+    without_index = stash(serve.run_recommending(workspace))
+    assert not without_index.isEmpty()
+    serve.run_indexing(workspace)
+    with monkeypatch.context() as patch:
+        patch.delattr(ListingIndex, "build")
+        assert_same_rows(serve.run_recommending(workspace), without_index)
+
+    stored = workspace.features.read()
+    workspace.features.write(stored.table.where("city != 'gurgaon'"), stored.names, stored.encodings)
+    assert_same_rows(serve.run_recommending(workspace), without_index.where("city != 'gurgaon'"))
+
+
 def test_ten_times_the_listings_cost_a_search_far_less_than_ten_times_the_blocks_and_boxes(spark, monkeypatch):
     random, visited, measured = np.random.default_rng(7), [], []
     search_blocks, measure = similarity._best_of_blocks, BoxTree.measure

@@ -82,6 +82,12 @@ def unseen(delivery: DataFrame, history: DataFrame, keys: Sequence[str]) -> Data
     return project(delivery.join(distinct.selectExpr("key.*"), list(keys), "left_anti"), *delivery.columns)
 
 
+def matching(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the history whose key a row of the stored frame `wanted` has. Hardly any others are shuffled."""
+    suspects = KeyFilter.of(wanted, keys).passing(history)
+    return project(suspects.join(project(wanted, *keys), list(keys), "left_semi"), *history.columns)
+
+
 def overlaid(history: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored `changes`, and the rows of the history whose key they lack. Most of those meet no shuffle."""
     changed = KeyFilter.of(changes, keys)

@@ -4,21 +4,26 @@ A snapshot holds only what was new on its day, so the newest one alone hides ear
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plinth.domain import LISTING_KEY
 from plinth.errors import MissingDataError
 from plinth.functions.sql import derive, lit, one_of, project, summarize
-from plinth.operators.membership import KeyFilter, overlaid
+from plinth.operators.membership import KeyFilter, matching, overlaid
 from plinth.operators.ordering import first_per_key
 from plinth.plans.workspace import Workspace
+from plinth.sources.partitions import Snapshot, in_snapshots
+from plinth.sources.schemas import SCHEMAS
 from plinth.sources.scratch import stash
-from plinth.sources.snapshots import as_listings
+from plinth.sources.snapshots import SnapshotStore, as_listings
 
 _DETAILS = ("row_id", "property_type", "locality", "price", "area")
 _COLUMNS = (*LISTING_KEY, "first_seen", "last_seen", *_DETAILS)
+_IS_LISTED = "last_seen IS NOT NULL"
 
 # The history is compacted once the rows written beside it add up to this share of its own.
 _COMPACT_FROM = 0.5
@@ -29,7 +34,8 @@ class History:
 
     Each has one row per listing, so reading takes no aggregate. A delivery rewrites only the small table,
     until that has cost about as much as rewriting the large one would. Either changes all at once, and the
-    small one counts only on top of the version of the large one that it was written for.
+    small one counts only on top of the version of the large one that it was written for. A row without dates
+    in the small one is a tombstone: its listing is in no snapshot any more.
     """
 
     def __init__(self, workspace: Workspace):
@@ -39,7 +45,7 @@ class History:
     def read(self) -> DataFrame:
         """One row per listing, with the dates of its first and last snapshot and its details in the last."""
         settled, *recent = self._layers()
-        return overlaid(settled, *recent, LISTING_KEY) if recent else settled
+        return overlaid(settled, *recent, LISTING_KEY).where(_IS_LISTED) if recent else settled
 
     def merge(self, snapshots: DataFrame) -> None:
         """Insert the snapshots' new listings and update known ones.
@@ -47,25 +53,60 @@ class History:
         A listing shows its newest snapshot. Merging takes the least and the greatest of dates, so deliveries
         may come in any order, twice or in part.
         """
-        listings = as_listings(snapshots).where("property_id IS NOT NULL")
-        delivered = project(derive(listings, first_seen="snapshot_date", last_seen="snapshot_date"), *_COLUMNS)
+        delivered = _sightings(snapshots)
         if not self.settled.exists():
             return self.settled.replace(_merged(delivered))
 
-        settled, *recent = self._layers()
         by_city = dict(summarize(delivered, ["city"], n="count(*)").collect())
-        written = sum(by_city.values()) + sum(self.recent.notes()["written"] + rows.count() for rows in recent)
-        if written >= _COMPACT_FROM * settled.count():
-            return self.settled.replace(_merged(_union(delivered, settled, *recent)))
+        written, followed = self._written_after(sum(by_city.values())), self._followed()
+        if self._should_compact(written):
+            return self.settled.replace(_merged(_union(delivered, self.read())), _as_notes(followed))
+        changes = history_changes(delivered, self.read().where(one_of("city", by_city)))
+        self._amend(stash(changes), written, followed)
+
+    def follow(self, store: SnapshotStore) -> set[Snapshot]:
+        """Catch up with the snapshots that a store has gained, rewritten or lost since the last call, and name them.
 
-        changes = history_changes(delivered, _union(settled.where(one_of("city", by_city)), *recent))
-        self.recent.replace(_merged(_union(changes, *recent)), {"on": self.settled.version(), "written": written})
+        Unlike `merge`, this takes back what a rerun or a late page has removed from a snapshot, so the history
+        equals one built anew. The snapshots' versions are stored together with the rows, so a stop loses nothing.
+        """
+        versions = store.versions()
+        changed = {snapshot for snapshot, _ in versions.items() ^ self._followed().items()}
+        if not self.settled.exists():
+            self.settled.replace(_merged(_sightings(store.read())), _as_notes(versions))
+        elif changed:
+            stored = self.read().where(one_of("city", {city for city, _ in changed}))
+            changes = stash(_corrections(stored, store, changed, versions.keys() - changed))
+            if self._should_compact(written := self._written_after(changes.count())):
+                self.settled.replace(overlaid(self.read(), changes, LISTING_KEY).where(_IS_LISTED), _as_notes(versions))
+            else:
+                self._amend(changes, written, versions)
+        return changed
+
+    def _amend(self, changes: DataFrame, written: int, followed: Mapping[Snapshot, str]) -> None:
+        _, *recent = self._layers()
+        notes = {"on": self.settled.version(), "written": written, **_as_notes(followed)}
+        self.recent.replace(overlaid(*recent, changes, LISTING_KEY).hint("rebalance") if recent else changes, notes)
+
+    def _written_after(self, n_rows: int) -> int:
+        """The rows written beside the settled table, once the small one has been rewritten with so many more."""
+        return n_rows + (self.recent.notes()["written"] + self.recent.read().count() if self._has_recent() else 0)
+
+    def _should_compact(self, written: int) -> bool:
+        return written >= _COMPACT_FROM * self.settled.read().count()
+
+    def _followed(self) -> dict[Snapshot, str]:
+        """The versions of the snapshots that the history has caught up with."""
+        notes = (self.recent if self._has_recent() else self.settled).notes() if self.settled.exists() else {}
+        return {(city, datetime.date.fromisoformat(day)): version for city, day, version in notes.get("followed", ())}
+
+    def _has_recent(self) -> bool:
+        return self.recent.exists() and self.recent.notes()["on"] == self.settled.version()
 
     def _layers(self) -> list[DataFrame]:
         # Spark reads the folder of a city without a name back as null.
         settled = project(derive(self.settled.read(), city="coalesce(city, '')"), *_COLUMNS)
-        is_current = self.recent.exists() and self.recent.notes()["on"] == self.settled.version()
-        return [settled, self.recent.read()] if is_current else [settled]
+        return [settled, self.recent.read()] if self._has_recent() else [settled]
 
 
 def scan_current(snapshots: DataFrame, cities: Sequence[str]) -> DataFrame:
@@ -80,9 +121,12 @@ def scan_current(snapshots: DataFrame, cities: Sequence[str]) -> DataFrame:
 
 
 def run_history_merge(workspace: Workspace, since: datetime.date | None = None) -> DataFrame:
-    """Merge the workspace's snapshots, or those from a date on, into its history."""
-    snapshots = workspace.snapshots.read()
-    return merge_into_history(workspace, snapshots.where(f"snapshot_date >= {lit(since)}") if since else snapshots)
+    """Bring the workspace's history up to date with its snapshots, or merely merge in those from a date on."""
+    if since:
+        return merge_into_history(workspace, workspace.snapshots.read().where(f"snapshot_date >= {lit(since)}"))
+    history = History(workspace)
+    history.follow(workspace.snapshots)
+    return history.read()
 
 
 def merge_into_history(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
@@ -100,6 +144,43 @@ def history_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return project(merged.where("is_news OR first_seen < known_since"), *_COLUMNS)
 
 
+def _corrections(
+    stored: DataFrame, store: SnapshotStore, changed: set[Snapshot], unchanged: set[Snapshot]
+) -> DataFrame:
+    """The new row, or a tombstone, of each listing that the changed snapshots have or once had.
+
+    A stored row still sums up the unchanged snapshots unless its listing has gone from its first or last one.
+    Only such orphans are looked up again, and only in the snapshots between those dates.
+    """
+    delivered = stash(first_per_key(_sightings(store.read(changed)), [*LISTING_KEY, "last_seen"], ["row_id"]))
+    ends = derive(stored, snapshot_date="explode(array(first_seen, last_seen))").where(in_snapshots(changed, "city"))
+    present = project(delivered, *LISTING_KEY, snapshot_date="last_seen")
+    gone = ends.join(present, present.columns, "left_anti")
+    orphans = stash(project(gone, *LISTING_KEY, "first_seen", "last_seen").distinct())
+
+    spans = summarize(orphans, ["city"], since="min(first_seen)", until="max(last_seen)").collect()
+    between = {(city, day) for city, since, until in spans for _, day in unchanged if since <= day <= until} & unchanged
+    recalled = [matching(_sightings(store.read(between)), orphans, LISTING_KEY)] if between else []
+
+    standing = matching(stored, delivered, LISTING_KEY).join(orphans, list(LISTING_KEY), "left_anti")
+    rows = derive(_union(delivered, *recalled), is_old="false").unionByName(derive(standing, is_old="true"))
+    rows = rows.unionByName(project(orphans, *LISTING_KEY), allowMissingColumns=True)
+    order = ["last_seen IS NULL", "-unix_date(last_seen)", "is_old", "row_id"]
+    return project(first_per_key(rows, LISTING_KEY, order, first_seen="min(first_seen)"), *_COLUMNS)
+
+
+def _sightings(snapshots: DataFrame) -> DataFrame:
+    """Each row that has an id, as the history of a listing seen only once. Details that its files lack are null."""
+    fields = StructType.fromDDL(SCHEMAS["raw_listings"])
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name not in snapshots.columns}
+    listings = as_listings(snapshots.withColumns(lacking)).where("property_id IS NOT NULL")
+    return project(derive(listings, first_seen="snapshot_date", last_seen="snapshot_date"), *_COLUMNS)
+
+
+def _as_notes(followed: Mapping[Snapshot, str]) -> dict:
+    return {"followed": [(city, day.isoformat(), version) for (city, day), version in sorted(followed.items())]}
+
+
 def _union(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first.unionByName(_union(*others)) if others else first
 

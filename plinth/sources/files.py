@@ -1,5 +1,6 @@
 """Folders and small metadata files on any file system that Spark can reach."""
 
+import hashlib
 import json
 import re
 import uuid
@@ -118,6 +119,11 @@ class Drafts:
             system.delete(path, True)
 
 
+def short_digest(*parts: object) -> str:
+    """A name for some values, by which stored metadata can tell whether they are still the same."""
+    return hashlib.blake2b(repr(parts).encode(), digest_size=12).hexdigest()
+
+
 def replace_partitions(frame: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions that the frame has rows for, once all its tasks have succeeded."""
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)

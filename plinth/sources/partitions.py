@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from plinth.functions.sql import Sql, any_of, derive, one_of, summarize
 from plinth.session import side_by_side
-from plinth.sources.files import Folder, replace_partitions
+from plinth.sources.files import Folder, replace_partitions, short_digest
 from plinth.sources.schemas import LISTING_COLUMNS
 
 SNAPSHOT_KEY = ("folder_city", "snapshot_date")
@@ -73,6 +73,10 @@ class SnapshotFolders:
         chosen = folders if wanted is None else folders.keys() & wanted
         return {snapshot: folders[snapshot] for snapshot in sorted(chosen) if _has_rows(folders[snapshot])}
 
+    def versions(self) -> dict[Snapshot, str]:
+        """Spark names the files of every write anew, so their names tell whether a snapshot was rewritten."""
+        return {snapshot: short_digest(*folder.names()) for snapshot, folder in self.held().items()}
+
     def read(self, wanted: Wanted = None, schema: str | None = None) -> DataFrame | None:
         """The rows under a known schema, or else with every column that their files have. None if there are none."""
         if not (held := self.held(wanted)):
@@ -124,6 +128,9 @@ class SnapshotTable:
     def newest(self, cities: Collection[str]) -> set[Snapshot]:
         return newest_of(self._newest, cities)
 
+    def versions(self) -> dict[Snapshot, str]:
+        return dict.fromkeys(snapshots_in(self._rows.dropna(subset=SNAPSHOT_KEY)), self.folder.fingerprint())
+
     def read(self, wanted: Wanted = None) -> DataFrame:
         return only(self._rows, wanted)
 

@@ -42,6 +42,14 @@ class SnapshotStore:
         """The newest snapshot of each of the cities that has one. Where snapshots have folders, names tell."""
         return newest_of((snapshot for layer in self._layers for snapshot in layer.newest(cities)), cities)
 
+    def versions(self) -> dict[Snapshot, str]:
+        """Every snapshot, with a text that changes whenever its rows may have."""
+        found = defaultdict(list)
+        for layer in self._layers:
+            for snapshot, version in layer.versions().items():
+                found[snapshot].append(version)
+        return {snapshot: "+".join(versions) for snapshot, versions in found.items()}
+
     def read(self, wanted: Wanted = None) -> DataFrame:
         """Some or all snapshots as one table, with every column that any of them has. No other folder is opened."""
         parts = [self.stored.read(wanted), self.streamed.read(wanted)]

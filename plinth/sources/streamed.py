@@ -116,6 +116,12 @@ class StreamedSnapshots:
         changed = self._changes().snapshots
         return newest_of(self.finished.newest(cities, ignoring=changed) | self.held(changed), cities)
 
+    def versions(self) -> dict[Snapshot, str]:
+        """A snapshot whose folder is out of date goes by the last batch that may have changed it."""
+        changed, last = self._changes().snapshots, max(self._pending(), default=self._notes()["through"])
+        settled = {each: version for each, version in self.finished.versions().items() if each not in changed}
+        return settled | dict.fromkeys(self.held(changed), f"batch {last}")
+
     def columns(self, wanted: Wanted = None) -> dict[Snapshot, set[str]]:
         return {snapshot: set(SNAPSHOT_COLUMNS) for snapshot in self.held(wanted)}
 

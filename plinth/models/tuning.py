@@ -10,19 +10,17 @@ a small share of each trial's trees, drops the weaker two thirds, and triples th
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from plinth.errors import SettingsError
 from plinth.models.boosting import BoostedModel, Boosting
-from plinth.models.validation import TrainingSet, fit_folds, predict_held_out
-from plinth.operators.metrics import compare_models
+from plinth.models.trials import Trials
+from plinth.models.validation import TrainingSet
+from plinth.sources.files import Folder
 from plinth.sources.scratch import small_table
 
-_TRIALS_AT_ONCE = 4
-
 # Each round of a race keeps one trial in this many, and gives it this many times the trees.
 _RACE_FACTOR = 3
 
@@ -81,55 +79,40 @@ class Tuning:
     trees_of_full_search: int
 
 
-def tune(data: TrainingSet, base: Boosting, search: Search) -> Tuning:
-    """Cross-validate variations of `base`, on all rows and folds. Only the best trial's models are kept."""
-    candidates = dict(enumerate(search.propose(base, data.splitting.seed), 1))
-    return (_race if search.race else _complete_all)(data, candidates)
+def tune(data: TrainingSet, base: Boosting, search: Search, log: Folder | None = None) -> Tuning:
+    """Cross-validate variations of `base`, on all rows and folds. Only the best trial's models are kept.
+
+    With a `log` folder the search can be stopped and run again. It then fits only the trials that it had not
+    finished, and the best one if that is not among them, and gives the same result.
+    """
+    candidates, trials = dict(enumerate(search.propose(base, data.splitting.seed), 1)), Trials(data, log)
+    table, best = (_race if search.race else _complete_all)(trials, candidates)
+    best_models = trials.models(best)
+    return Tuning(table, best, best_models, trials.trees_fitted, trials.trees_of(candidates))
 
 
-def _complete_all(data: TrainingSet, candidates: Mapping[int, Boosting]) -> Tuning:
-    errors, best_models = _cross_validate(data, candidates)
-    best, trees = next(iter(errors)), _trees(data, candidates)
+def _complete_all(trials: Trials, candidates: Mapping[int, Boosting]) -> tuple[DataFrame, Boosting]:
+    errors = trials.compare(candidates)
+    best = next(iter(errors))
     rows = [(trial, *_values(candidate), *errors[trial], trial == best) for trial, candidate in candidates.items()]
-    trials = small_table(data.rows.sparkSession, rows, f"{_TRIAL}, {_ERRORS}, is_best boolean")
-    return Tuning(trials, candidates[best], best_models, trees, trees)
+    return small_table(trials.data.rows.sparkSession, rows, f"{_TRIAL}, {_ERRORS}, is_best boolean"), candidates[best]
 
 
-def _race(data: TrainingSet, candidates: Mapping[int, Boosting]) -> Tuning:
+def _race(trials: Trials, candidates: Mapping[int, Boosting]) -> tuple[DataFrame, Boosting]:
     """A survivor is fitted anew, which adds at most half to its trees and makes finalists equal complete trials."""
     rounds = next(count for count in range(1, len(candidates) + 1) if _RACE_FACTOR**count >= len(candidates))
-    running, rows, fitted = list(candidates), [], 0
+    running, rows = list(candidates), []
     for round_no in range(1, rounds + 1):
         divisor = _RACE_FACTOR ** (rounds - round_no)
         entered = {n: replace(candidates[n], trees=math.ceil(candidates[n].trees / divisor)) for n in sorted(running)}
-        errors, best_models = _cross_validate(data, entered)
+        errors = trials.compare(entered)
         running = list(errors)[: math.ceil(len(entered) / _RACE_FACTOR)]
-        fitted += _trees(data, entered)
         for trial, cut in entered.items():
             outcome = *errors[trial], trial in running, running == [trial]
             rows.append((round_no, trial, *_values(candidates[trial]), cut.trees, *outcome))
     schema = f"round_no int, {_TRIAL}, trees_used int, {_ERRORS}, survives boolean, is_best boolean"
-    trials = small_table(data.rows.sparkSession, rows, schema)
-    return Tuning(trials, candidates[running[0]], best_models, fitted, _trees(data, candidates))
-
-
-def _cross_validate(
-    data: TrainingSet, candidates: Mapping[int, Boosting]
-) -> tuple[dict[int, tuple[float, float]], list[BoostedModel]]:
-    """Each trial's cv_mape and cv_r2, best first with ties to the earlier, and the models of the best."""
-    errors, best_models = {}, []
-    for wave in batched(candidates, _TRIALS_AT_ONCE):
-        models = fit_folds(data, {str(trial): candidates[trial] for trial in wave})
-        metrics = compare_models(predict_held_out(data, models), {name: f"pred_{name}" for name in models})
-        errors |= {int(row.model): (row.cv_mape, row.cv_r2) for row in metrics.collect()}
-        errors = dict(sorted(errors.items(), key=lambda entry: (entry[1][0], entry[0])))
-        best_models = models.get(str(next(iter(errors))), best_models)
-    return errors, best_models
+    return small_table(trials.data.rows.sparkSession, rows, schema), candidates[running[0]]
 
 
 def _values(candidate: Boosting) -> list[float]:
     return [getattr(candidate, name) for name in _SETTINGS]
-
-
-def _trees(data: TrainingSet, candidates: Mapping[int, Boosting]) -> int:
-    return data.splitting.folds * sum(candidate.trees for candidate in candidates.values())

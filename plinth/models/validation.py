@@ -15,6 +15,7 @@ from plinth.errors import MissingDataError, SettingsError
 from plinth.functions.sql import Sql, array, ident, project
 from plinth.operators.folds import TIER_WEIGHTS, stratify, with_weights
 from plinth.session import side_by_side
+from plinth.sources.files import short_digest
 from plinth.sources.scratch import enable_checkpoints
 
 # About 100 MB of feature vectors.
@@ -56,6 +57,11 @@ class TrainingSet:
     def held_out_rows(self, fold: int) -> DataFrame:
         return self._as_seen_in(fold).where(f"fold = {fold}")
 
+    def fingerprint(self) -> str:
+        """A text that changes with the rows, their folds or the seed, and so with the models that they give."""
+        (rows,) = self._as_seen_in(0).selectExpr(f"bit_xor(xxhash64(row_id, fold, weight, {TARGET}, features))").first()
+        return short_digest(rows, self.n_rows, self.splitting.seed, self.varies_by_fold, self.rows.sparkSession.version)
+
     def _as_seen_in(self, fold: int) -> DataFrame:
         """All rows, with the feature values that they have while `fold` is held out."""
         return self.rows

@@ -122,8 +122,8 @@ def describe_model(workspace: Workspace, bundle: Bundle) -> DataFrame:
 
 
 def run_tuning(workspace: Workspace, data: TrainingSet, settings: TrainingSettings) -> Tuning:
-    """Search the first family's settings and report the best, with the trees that finding it took."""
-    tuning = tune(data, settings.log_loss, settings.search)
+    """Search the first family's settings, going on from any stopped search, and report the best with its cost."""
+    tuning = tune(data, settings.log_loss, settings.search, workspace.folder / "trials")
     best = derive(
         tuning.trials.where("is_best"),
         trials=lit(settings.search.trials),

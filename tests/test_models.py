@@ -17,12 +17,13 @@ from plinth.models.bundles import BundleStore
 from plinth.models.ensemble import blend_families, prediction_gaps, rank_features
 from plinth.models.leak_free import prepare_leak_free
 from plinth.models.ridge import Ridge
+from plinth.models.trials import Errors, TrialLog
 from plinth.models.tuning import Search, tune
 from plinth.models.validation import Splitting, TrainingSet, fit_folds, predict_held_out, with_vector
 from plinth.operators.encoding import Encodings
 from plinth.settings import FULL_TRAINING, QUICK_TRAINING
 from plinth.sources.files import Folder
-from tests.support import frame, r2, rows_of
+from tests.support import assert_same_rows, frame, r2, rows_of
 
 FEATURES = ("area", "city_tier_num", "locality_encoded", "area_x_city_tier", "bhk", "dist_park_km")
 SPLITTING = Splitting(folds=3)
@@ -195,6 +196,46 @@ def test_tuning_keeps_the_models_of_the_best_trial(training):
     assert {model.trees.getNumTrees for model in tuning.best_models} == {tuning.best.trees} == {best.trees}
 
 
+@pytest.mark.parametrize("race", [False, True])
+def test_a_stopped_search_fits_only_what_it_had_not_finished(training, folder, fitted_trees, monkeypatch, race):
+    base, search = QUICK_TRAINING.log_loss, Search(trials=5, trees=(2, 2), depth=(1, 3), race=race)
+    unbroken = tune(training, base, search)
+    fitted_trees.clear()
+
+    def first_wave_only(*arguments):
+        if fitted_trees:
+            raise InterruptedError
+        return fit_folds(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("plinth.models.trials.fit_folds", first_wave_only)
+        tune(training, base, search, folder)
+    before_the_stop, of_the_best = sum(fitted_trees), SPLITTING.folds * unbroken.best.trees
+
+    resumed = tune(training, base, search, folder)
+    assert sum(fitted_trees) == before_the_stop + resumed.trees_fitted <= unbroken.trees_fitted + of_the_best
+    assert_same_rows(resumed.trials, unbroken.trials)
+    repeated = tune(training, base, search, folder)
+    assert (repeated.best, repeated.trees_fitted) == (unbroken.best, of_the_best)
+    both = by_row(predict_held_out(training, {"first": unbroken.best_models, "again": repeated.best_models}))
+    assert both.pred_first.equals(both.pred_again)
+
+
+def test_logged_errors_count_only_for_the_same_rows_and_settings(table, training, rules, folder):
+    settings, errors = QUICK_TRAINING.log_loss, Errors(12.5, 0.9)
+    for _ in range(2):
+        TrialLog(folder, training).record(settings, errors)
+    laid_out_anew = TrainingSet.prepare(table.repartition(5), FEATURES, SPLITTING)
+    assert TrialLog(folder, laid_out_anew).recall(settings) == errors
+    assert TrialLog(folder, training).recall(replace(settings, bins=64)) is None
+    for other in (
+        replace(training, rows=derive(training.rows, log_price="if(row_id = 7, 9D, log_price)")),
+        replace(training, splitting=replace(SPLITTING, seed=1)),
+        prepare_leak_free(table, FEATURES, rules, SPLITTING),
+    ):
+        assert TrialLog(folder, other).recall(settings) is None
+
+
 def test_a_race_comes_near_the_best_error_with_a_fraction_of_the_trees(training, fitted_trees):
     search = Search(trials=12, trees=(9, 18), depth=(1, 3), learning_rate=(0.1, 0.8))
     raced = tune(training, QUICK_TRAINING.log_loss, replace(search, race=True))

@@ -1,30 +1,42 @@
 """Cleaning: every city's newest snapshot becomes one table that is fit for training."""
 
+import datetime
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from plinth.functions.sql import lit
 from plinth.operators.checks import cleaned_output_violations
 from plinth.operators.cleaning import Cleaning, pool
 from plinth.operators.quantiles import approx_quantiles, exact_quantiles
 from plinth.plans.history import scan_current
+from plinth.plans.validate import trace_sound_snapshots
 from plinth.plans.workspace import Workspace
 from plinth.session import side_by_side
 from plinth.settings import CleaningSettings
 from plinth.sources.files import spread
+from plinth.sources.partitions import EVER, Snapshot
 from plinth.sources.rules import CityRules
 
 log = logging.getLogger(__name__)
 
 
 def plan_cleaning(
-    workspace: Workspace, cities: Iterable[str] | None = None, settings: CleaningSettings = CleaningSettings()
+    workspace: Workspace,
+    cities: Iterable[str] | None = None,
+    settings: CleaningSettings = CleaningSettings(),
+    as_of: datetime.date = EVER,
 ) -> Cleaning:
-    """Fit tiers and fences to the snapshots without writing anything."""
+    """Fit tiers and fences to the snapshots up to a day without writing anything."""
     store, rules = workspace.snapshots, workspace.inputs.city_rules
     cities = rules.choose(cities)
-    listings = scan_current(store.read(), cities) if settings.all_snapshots else store.scan_latest(cities)
+    if settings.all_snapshots:
+        listings = scan_current(store.read().where(f"snapshot_date <= {lit(as_of)}"), cities)
+    elif settings.skip_failed:
+        listings = store.scan(_sound_snapshots(workspace, cities, as_of), cities)
+    else:
+        listings = store.scan_latest(cities, as_of)
     return fit_cleaning(listings, rules, settings)
 
 
@@ -34,14 +46,17 @@ def fit_cleaning(listings: DataFrame, rules: CityRules, settings: CleaningSettin
 
 
 def run_cleaning(
-    workspace: Workspace, cities: Iterable[str] | None = None, settings: CleaningSettings = CleaningSettings()
+    workspace: Workspace,
+    cities: Iterable[str] | None = None,
+    settings: CleaningSettings = CleaningSettings(),
+    as_of: datetime.date = EVER,
 ) -> DataFrame:
     """Replace the cleaned table and return it.
 
     Two reports go with it: the rows that each stage removed, and the rules that the result breaks.
     Broken rules are logged but do not stop the job.
     """
-    cleaning = plan_cleaning(workspace, cities, settings)
+    cleaning = plan_cleaning(workspace, cities, settings, as_of)
     side_by_side(
         workspace.spark,
         lambda: workspace.cleaned.replace(cleaning.cleaned()),
@@ -52,3 +67,11 @@ def run_cleaning(
     for finding in findings.where("NOT passed").collect():
         log.warning("the cleaned table breaks the rule %s %d times", finding.rule_name, finding.violations)
     return cleaned
+
+
+def _sound_snapshots(workspace: Workspace, cities: Sequence[str], as_of: datetime.date) -> set[Snapshot]:
+    verdicts = trace_sound_snapshots(workspace.snapshots, workspace.inputs.city_rules, cities, as_of).collect()
+    for verdict in verdicts:
+        if not verdict.is_chosen:
+            log.warning("skipping the snapshot of %s of %s: %s", verdict.city, verdict.snapshot_date, verdict.problems)
+    return {(verdict.city, verdict.snapshot_date) for verdict in verdicts if verdict.is_chosen}

@@ -1,6 +1,7 @@
 """Validation: is each city's newest snapshot sound enough to be cleaned?"""
 
-from collections.abc import Iterable
+import datetime
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from plinth.functions.sql import derive, lit
 from plinth.operators.checks import FAIL, REQUIRED_COLUMNS, all_checks, run_checks, snapshot_verdicts
 from plinth.plans.workspace import Workspace
-from plinth.sources.partitions import Wanted
+from plinth.sources.partitions import EVER, Wanted
 from plinth.sources.rules import CityRules
 from plinth.sources.schemas import LISTING_COLUMNS
 from plinth.sources.scratch import settle
@@ -26,11 +27,13 @@ class Validation:
     failed_cities: list[str]
 
 
-def run_validation(workspace: Workspace, cities: Iterable[str] | None = None) -> Validation:
+def run_validation(
+    workspace: Workspace, cities: Iterable[str] | None = None, as_of: datetime.date = EVER
+) -> Validation:
     """Run every check that a snapshot's own columns allow, and write a report per city, failing or not."""
     rules = workspace.inputs.city_rules
     cities = rules.choose(cities)
-    newest = workspace.snapshots.newest(cities)
+    newest = workspace.snapshots.newest(cities, as_of)
     results = (run_checks(table, all_checks(table, rules)) for table in _tables(workspace.snapshots, newest))
     verdicts = settle(snapshot_verdicts(reduce(DataFrame.unionByName, results), cities))
     workspace.reports.publish("validation", verdicts, split_by="city")
@@ -39,8 +42,8 @@ def run_validation(workspace: Workspace, cities: Iterable[str] | None = None) ->
     return Validation(verdicts, sum(row.n_rows for row in per_city), failed)
 
 
-def judge_all_snapshots(store: SnapshotStore, rules: CityRules) -> DataFrame:
-    """The verdict on every snapshot, with how many listing columns it has and which required ones it lacks."""
+def judge_all_snapshots(store: SnapshotStore, rules: CityRules, wanted: Wanted = None) -> DataFrame:
+    """The verdict on every wanted snapshot, with how many listing columns it has and which required ones it lacks."""
 
     def judge(table: DataFrame) -> DataFrame:
         return derive(
@@ -49,9 +52,26 @@ def judge_all_snapshots(store: SnapshotStore, rules: CityRules) -> DataFrame:
             missing=lit(",".join(sorted(set(REQUIRED_COLUMNS) - set(table.columns)))),
         )
 
-    verdicts = reduce(DataFrame.unionByName, map(judge, _tables(store)))
+    verdicts = reduce(DataFrame.unionByName, map(judge, _tables(store, wanted)))
     return verdicts.select("city", "snapshot_date", "n_rows", "n_cols", "missing", *_COUNTS)
 
 
+def trace_sound_snapshots(
+    store: SnapshotStore, rules: CityRules, cities: Collection[str], as_of: datetime.date = EVER
+) -> DataFrame:
+    """The verdicts on each city's snapshots from its newest back to the first that does not fail, which `is_chosen`.
+
+    All cities step back together, and no snapshot older than a chosen one is opened. A city whose
+    snapshots all fail has none chosen, and one without snapshots has no row.
+    """
+    steps, trying = [], store.newest(cities, as_of)
+    while trying or not steps:
+        verdicts = settle(judge_all_snapshots(store, rules, trying))
+        steps.append(derive(verdicts, steps_back=lit(len(steps)), is_chosen=f"overall != {lit(FAIL)}"))
+        failed = steps[-1].where("NOT is_chosen").select("city", "snapshot_date").collect()
+        trying = {older for city, day in failed for older in store.newest([city], day - datetime.timedelta(1))}
+    return reduce(DataFrame.union, steps)
+
+
 def _tables(store: SnapshotStore, wanted: Wanted = None) -> list[DataFrame]:
     return store.read_by_columns(wanted) or [store.read().limit(0)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.operators import checks
-from plinth.plans.validate import run_validation
+from plinth.plans.validate import run_validation, trace_sound_snapshots
 from plinth.plans.workspace import Workspace
 from plinth.sources.inputs import Inputs
 from plinth.sources.snapshots import as_listings
@@ -16,6 +16,13 @@ def validate_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return run_validation(Workspace.scratch(spark, folder)).verdicts.drop("checks")
 
 
+def find_sound_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supported city, the newest snapshot that does not fail validation, and the failed ones after it."""
+    workspace = Workspace.scratch(spark, folder)
+    rules = workspace.inputs.city_rules
+    return trace_sound_snapshots(workspace.snapshots, rules, rules.cities).drop("n_cols", "missing")
+
+
 def check_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Size, required columns, usable numbers and null rates of every snapshot."""
     snapshots = Inputs(spark, folder).read_as_stored("raw_listings")

@@ -25,6 +25,12 @@ class CleaningSettings:
     """Take tier cut points and fences from sketches instead of exact quantiles."""
     all_snapshots: bool = False
     """Take every listing ever crawled, from its latest snapshot, instead of each city's newest snapshot."""
+    skip_failed: bool = False
+    """Where a city's newest snapshot fails validation, take the newest that does not."""
+
+    def __post_init__(self):
+        if self.all_snapshots and self.skip_failed:
+            raise SettingsError("all_snapshots and skip_failed are two ways to choose snapshots; set only one")
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,9 @@ _VOID = "_void.json"
 # The folder name that Spark gives to an empty partition value.
 _BLANK = "__HIVE_DEFAULT_PARTITION__"
 
+# As a last day, this leaves out no snapshot.
+EVER = datetime.date.max
+
 type Snapshot = tuple[str, datetime.date]
 
 # Some snapshots, or None for all.
@@ -50,9 +53,9 @@ def only(listings: DataFrame, wanted: Wanted) -> DataFrame:
     return listings if wanted is None else listings.where(in_snapshots(wanted))
 
 
-def newest_of(snapshots: Iterable[Snapshot], cities: Collection[str]) -> set[Snapshot]:
-    """The newest of the snapshots for each of the cities that has one."""
-    return set({city: day for city, day in sorted(snapshots) if city in cities}.items())
+def newest_of(snapshots: Iterable[Snapshot], cities: Collection[str], as_of: datetime.date = EVER) -> set[Snapshot]:
+    """The newest of the snapshots up to a day, for each of the cities that has one."""
+    return set({city: day for city, day in sorted(snapshots) if city in cities and day <= as_of}.items())
 
 
 class SnapshotFolders:
@@ -61,10 +64,12 @@ class SnapshotFolders:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def newest(self, cities: Collection[str], ignoring: Collection[Snapshot] = ()) -> set[Snapshot]:
+    def newest(
+        self, cities: Collection[str], as_of: datetime.date = EVER, ignoring: Collection[Snapshot] = ()
+    ) -> set[Snapshot]:
         found = {}
         for (city, day), folder in sorted(self._folders(cities).items(), reverse=True):
-            if city not in found and (city, day) not in ignoring and _has_rows(folder):
+            if city not in found and day <= as_of and (city, day) not in ignoring and _has_rows(folder):
                 found[city] = day
         return set(found.items())
 
@@ -125,11 +130,11 @@ class SnapshotTable:
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def newest(self, cities: Collection[str]) -> set[Snapshot]:
-        return newest_of(self._newest, cities)
+    def newest(self, cities: Collection[str], as_of: datetime.date = EVER) -> set[Snapshot]:
+        return newest_of(self._held, cities, as_of)
 
     def versions(self) -> dict[Snapshot, str]:
-        return dict.fromkeys(snapshots_in(self._rows.dropna(subset=SNAPSHOT_KEY)), self.folder.fingerprint())
+        return dict.fromkeys(self._held, self.folder.fingerprint())
 
     def read(self, wanted: Wanted = None) -> DataFrame:
         return only(self._rows, wanted)
@@ -154,8 +159,8 @@ class SnapshotTable:
         return _merged(self.folder)
 
     @cached_property
-    def _newest(self) -> set[Snapshot]:
-        return snapshots_in(summarize(self._rows, ["folder_city"], snapshot_date="max(snapshot_date)").dropna())
+    def _held(self) -> set[Snapshot]:
+        return snapshots_in(self._rows.dropna(subset=SNAPSHOT_KEY))
 
 
 def open_snapshots(folder: Folder) -> SnapshotFolders | SnapshotTable:

@@ -1,5 +1,6 @@
 """Crawled listings, kept as one snapshot per city and crawl date."""
 
+import datetime
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -11,7 +12,16 @@ from plinth.errors import MissingDataError
 from plinth.functions.numbers import finite
 from plinth.functions.sql import derive, ident, project, summarize
 from plinth.sources.files import Folder
-from plinth.sources.partitions import Snapshot, SnapshotFolders, Wanted, in_snapshots, newest_of, only, open_snapshots
+from plinth.sources.partitions import (
+    EVER,
+    Snapshot,
+    SnapshotFolders,
+    Wanted,
+    in_snapshots,
+    newest_of,
+    only,
+    open_snapshots,
+)
 from plinth.sources.streamed import StreamedSnapshots
 
 log = logging.getLogger(__name__)
@@ -38,9 +48,9 @@ class SnapshotStore:
         """Where the snapshots lie that were not streamed."""
         return [layer.folder for layer in self._layers if layer is not self.streamed]
 
-    def newest(self, cities: Collection[str]) -> set[Snapshot]:
-        """The newest snapshot of each of the cities that has one. Where snapshots have folders, names tell."""
-        return newest_of((snapshot for layer in self._layers for snapshot in layer.newest(cities)), cities)
+    def newest(self, cities: Collection[str], as_of: datetime.date = EVER) -> set[Snapshot]:
+        """Each city's newest snapshot up to a day, if it has one. Where snapshots have folders, names tell."""
+        return newest_of((snapshot for layer in self._layers for snapshot in layer.newest(cities, as_of)), cities)
 
     def versions(self) -> dict[Snapshot, str]:
         """Every snapshot, with a text that changes whenever its rows may have."""
@@ -61,16 +71,20 @@ class SnapshotStore:
             raise MissingDataError(f"there are no snapshots in {self.folder.path}")
         return self.read().limit(0)
 
-    def scan_latest(self, cities: Sequence[str]) -> DataFrame:
-        """The newest snapshots as one table of listings.
+    def scan_latest(self, cities: Sequence[str], as_of: datetime.date = EVER) -> DataFrame:
+        """The newest snapshots up to a day, as `scan` gives them."""
+        return self.scan(self.newest(cities, as_of), cities)
+
+    def scan(self, chosen: Collection[Snapshot], cities: Sequence[str]) -> DataFrame:
+        """The snapshots that were chosen for some cities, as one table of listings.
 
         Cities without a snapshot are logged and skipped. Having none at all is an error.
         """
-        if not (newest := dict(self.newest(cities))):
+        if not chosen:
             raise MissingDataError(f"there is no snapshot of any of {list(cities)}")
-        if absent := [city for city in cities if city not in newest]:
+        if absent := [city for city in cities if city not in dict(chosen)]:
             log.warning("no snapshot of %s", ", ".join(absent))
-        return as_listings(self.read(newest.items()))
+        return as_listings(self.read(chosen))
 
     def read_by_columns(self, wanted: Wanted = None) -> list[DataFrame]:
         """Some or all snapshots, in one table per set of columns that a snapshot's own files have."""

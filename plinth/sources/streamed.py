@@ -25,6 +25,7 @@ from plinth.errors import ConflictError
 from plinth.functions.sql import derive, project, summarize
 from plinth.sources.files import Drafts, Folder
 from plinth.sources.partitions import (
+    EVER,
     SNAPSHOT_COLUMNS,
     SNAPSHOT_KEY,
     Snapshot,
@@ -112,9 +113,9 @@ class StreamedSnapshots:
         changed, rows = self._changes()
         return self.finished.held(wanted).keys() - changed | (snapshots_in(only(rows, wanted)) if changed else set())
 
-    def newest(self, cities: Collection[str]) -> set[Snapshot]:
+    def newest(self, cities: Collection[str], as_of: datetime.date = EVER) -> set[Snapshot]:
         changed = self._changes().snapshots
-        return newest_of(self.finished.newest(cities, ignoring=changed) | self.held(changed), cities)
+        return newest_of(self.finished.newest(cities, as_of, ignoring=changed) | self.held(changed), cities, as_of)
 
     def versions(self) -> dict[Snapshot, str]:
         """A snapshot whose folder is out of date goes by the last batch that may have changed it."""

@@ -1,6 +1,7 @@
-"""The ready-made queries that write files or sequences, on the smallest sample corpus."""
+"""Ready-made queries on the sample corpora: those that write files or sequences, and some that SQL can state."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from plinth.llm import queries
 from plinth.llm.sharding import MAX_SHARD_BYTES
 from tests.llm.support import token_ids
+from tests.support import assert_same_rows, run_in_duckdb
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +38,14 @@ def test_hash_shards_hold_every_document_once(spark, data, corpus):
     assert stored.n_bytes.tolist() == [len(text.encode()) for text in corpus.text]
     assert stored.groupby("shard").n_bytes.transform("sum").equals(stored.shard_bytes)
     assert stored.shard_bytes.max() <= MAX_SHARD_BYTES
+
+
+@pytest.mark.parametrize(
+    ("query", "finding"),
+    [(queries.jaccard_classes, "component_id != doc_id"), (queries.spelling_variants, "root != word")],
+)
+def test_a_query_matches_its_statement(spark, data, query, finding):
+    statement = Path(queries.__file__).with_name(f"{query.__name__}.sql").read_text(encoding="utf-8")
+    result = query(spark, data / "sf0.01")
+    assert not result.where(finding).isEmpty()
+    assert_same_rows(result, run_in_duckdb(statement, data / "sf0.01"))

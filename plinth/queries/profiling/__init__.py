@@ -9,6 +9,7 @@ from plinth.operators import profiling
 from plinth.operators.encoding import with_plausible_target
 from plinth.operators.segments import with_price_tiers
 from plinth.plans.explore import explore_cleaned, publish_snapshot_reports, report_affordability
+from plinth.plans.trends import run_price_trends, store_revisions
 from plinth.plans.workspace import Workspace
 from plinth.queries.upstream import after_cleaning
 from plinth.sources.inputs import Inputs
@@ -57,6 +58,16 @@ def price_skewness(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.skewness(with_plausible_target(Inputs(spark, folder).listings()))
 
 
+def track_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every step of a listing's asking price between two snapshots: a cut, a rise, the same, or a likely slip."""
+    return store_revisions(Workspace.scratch(spark, folder))
+
+
+def repeat_listing_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each supported city's price level per crawl date, from comparing returning listings with themselves."""
+    return run_price_trends(Workspace.scratch(spark, folder))
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that have missing values, worst first."""
     return profiling.missing_values(Inputs(spark, folder).read("raw_listings"))

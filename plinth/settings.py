@@ -15,6 +15,7 @@ from plinth.operators.calibration import COVERAGE
 from plinth.operators.drift import Drift
 from plinth.operators.encoding import SMOOTHING
 from plinth.operators.metrics import Gate
+from plinth.operators.price_trends import Trends
 from plinth.operators.segments import IQR_MULTIPLIER
 
 
@@ -82,6 +83,7 @@ class Settings:
     features: FeatureSettings = FeatureSettings()
     training: TrainingSettings = field(default_factory=TrainingSettings)
     drift: Drift = Drift()
+    trends: Trends = Trends()
     financing: Financing = field(default_factory=Financing)
     coverage: float = COVERAGE
     """How often a calibrated price band should hold the true price."""

@@ -6,9 +6,10 @@ common subsequence in which words count by their IDF, and whether the item's ans
 A few words may stand in order by chance, so they must also be unlikely enough together. Word-for-word
 copies are looked up exactly as well, so that none of them depends on the approximation.
 
-One space serves the whole benchmark, and is fitted on one block of it. A task embeds its passages once, and
-takes the benchmark's blocks past them one by one, so it holds the vectors of only two. Beyond the `scan_bytes`
-that may be sent to every task, the benchmark takes further scans, of which only the hits are stored.
+One space serves the whole benchmark, and is fitted on one block of it and on every passage of the corpus. A task
+embeds its passages once, and takes the benchmark's blocks past them one by one, so it holds the vectors of only two.
+Beyond the `scan_bytes` that may be sent to every task, the benchmark takes further scans, of which only the hits
+are stored.
 """
 
 import math
@@ -37,7 +38,6 @@ from plinth.llm.latent import (
     fit_space,
     passages_of,
     plain_words,
-    sample_passages,
     terms_of,
     weigh_terms,
 )
@@ -69,8 +69,6 @@ class LeakSearch:
     # A rewording must be this unlikely to be chance, in nats: the surprisal of the words that it keeps in order,
     # less one for every other word between them.
     min_evidence: float = 30.0
-    # Besides the benchmark, one passage each of about this many documents shapes the latent space.
-    sample_documents: int = 4096
     # How much of the benchmark is turned into vectors at once. One such block, drawn by a hash, shapes the space.
     block_bytes: int = 2**19
     # About how much of the benchmark's text is sent to every task, and so sought in one scan of the corpus.
@@ -133,12 +131,11 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, search: LeakSe
         if not size:
             return docs.withColumn(name, nothing)
         weights = weigh_terms(docs)
-        background = store(sample_passages(docs, weights, search.sample_documents))
         scans, space, hits = math.ceil(size / search.scan_bytes), None, []
         for blocks in _blocks_per_scan(items, scans, search.block_bytes):
             if space is None:
-                sample = passages_of(plain_words(blocks[0]["text"].combine_chunks()))
-                space = fit_space(sample, background, weights, search.rank, store)
+                sought = passages_of(plain_words(blocks[0]["text"].combine_chunks()))
+                space = fit_space(sought, docs, weights, search.rank, store)
                 space = space if scans == len(blocks) == 1 else space.widened()
             leaks = _leaks(blocks, space, weights, search)
             if scans == 1:

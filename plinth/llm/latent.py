@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from plinth.functions.sql import lit, project
-from plinth.llm.arrays import bounds_of, flat_bytes, list_array, owners, ranges, slices, small_batches, tally_per_row
+from plinth.functions.sql import project
+from plinth.llm.arrays import bounds_of, flat_bytes, list_array, owners, ranges, slices, tally_per_row
 from plinth.llm.frames import READABLE_TEXT, Store, sum_batches
 from plinth.llm.words import ALPHANUMERIC, Words, fold, split_words
 
@@ -41,12 +41,16 @@ _COMMON_TERMS = 4096
 _OVERSAMPLING = 16
 _POWER_PASSES = 1
 
+# Directions of a sketch that have less than this share of the strongest one's energy are mere rounding.
+_ROUNDING = 1e-5
+
 # A widened space has at least this many dimensions, and this many random vectors for the terms outside the fit.
 _SKETCH_WIDTH = 256
 _SHARED_ROWS = 2**14
 
 _PASSAGES_PER_TASK = 2048
 _PASSAGES_PER_STEP = 512
+_PASSAGES_PER_SUM = 4096
 
 
 class Passages(NamedTuple):
@@ -63,7 +67,7 @@ class Passages(NamedTuple):
 
 
 class TermWeights(NamedTuple):
-    documents: int
+    passages: int
     idf: np.ndarray
     common: np.ndarray
     # How unlikely it is that a word of the corpus is this term, in nats.
@@ -145,19 +149,19 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
 def passages_of(words: Words) -> Passages:
     """A text of up to PASSAGE_WORDS words is one passage, and a text without words has none."""
     counts = np.diff(words.bounds)
-    block_counts = np.where(counts > 0, np.maximum(-(-counts // BLOCK_WORDS), 2), 0)
+    sizes = _passage_counts(words)
+    block_counts = sizes + (sizes > 0)
     block_bounds = bounds_of(block_counts)
     blocks = np.zeros((block_bounds[-1], BLOCK_WORDS), np.int32)
     blocks.ravel()[ranges(BLOCK_WORDS * block_bounds[:-1], counts)] = terms_of(words.hashes)
     blocks.sort()
     blocks[:, 1:] *= blocks[:, 1:] != blocks[:, :-1]
-    sizes = np.maximum(block_counts - 1, 0)
     text, number = owners(bounds_of(sizes)), ranges(0, sizes)
     return Passages(blocks, block_bounds[text] + number, text, words.bounds[text] + BLOCK_WORDS * number)
 
 
 def weigh_terms(docs: DataFrame) -> TermWeights:
-    """From the whole corpus: in how many documents each term lies, and how often it occurs."""
+    """From the whole corpus: its number of passages, in how many documents each term lies, and how often it occurs."""
 
     def frequencies(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros((2, TERMS), np.int64)
@@ -166,54 +170,74 @@ def weigh_terms(docs: DataFrame) -> TermWeights:
             terms, _, repeats = tally_per_row(terms_of(words.hashes), words.bounds)
             np.add.at(counts[0], terms, 1)
             np.add.at(counts[1], terms, repeats)
+            counts[1, 0] += _passage_counts(words).sum()
         counts[0, 0] = len(batch)
         return counts
 
     holders, uses = sum_batches(project(docs, text=READABLE_TEXT), frequencies, np.zeros((2, TERMS), np.int64))
     idf = 1 + np.log(np.minimum((holders[0] + 1) / (holders + 1), _RARE), dtype=np.float32)
-    surprisal = np.log((uses.sum() + 1) / (uses + 1), dtype=np.float32)
+    surprisal = np.log((uses[1:].sum() + 1) / (uses + 1), dtype=np.float32)
     idf[0] = surprisal[0] = 0
     used = np.flatnonzero(holders)
     common = used[np.argsort(-holders[used], kind="stable")[:_COMMON_TERMS]]
-    return TermWeights(int(holders[0]), idf, common, surprisal)
-
-
-def sample_passages(docs: DataFrame, weights: TermWeights, size: int) -> DataFrame:
-    """The `terms` of the middle passages of about `size` documents, chosen by a hash, and never of twice as many."""
-
-    def middles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            passages = passages_of(plain_words(batch["text"]))
-            _, first, counts = np.unique(passages.text, return_index=True, return_counts=True)
-            yield pa.record_batch({"terms": _as_lists(passages.terms(first + counts // 2))})
+    return TermWeights(int(uses[0]), idf, common, surprisal)
 
-    drawn = docs.where(f"pmod(xxhash64(doc_id, text), {max(weights.documents, 1)}) < {size}")
-    return project(drawn, text=READABLE_TEXT).mapInArrow(middles, "terms array<int>").distinct().limit(2 * size)
 
-
-def fit_space(sought: Passages, background: DataFrame, weights: TermWeights, rank: int, store: Store) -> LatentSpace:
-    """Fit the space on the sought passages and a `sample_passages` of the corpus, which weigh the same in all."""
+def fit_space(sought: Passages, docs: DataFrame, weights: TermWeights, rank: int, store: Store) -> LatentSpace:
+    """Fit the space on the sought passages and all passages of the corpus, which together weigh no more than those."""
     terms = sought.terms()
     vocabulary = np.union1d(np.append(weights.common, 0), terms)
-    row_of_term = np.zeros(TERMS, np.int32)
-    row_of_term[vocabulary] = np.arange(len(vocabulary))
+    own = project(docs.sparkSession.createDataFrame(pa.table({"terms": _as_lists(terms)})), "terms", mass="1D")
+    rows = store(own.repartition(math.ceil(len(terms) / _PASSAGES_PER_TASK)))
 
-    others = background.count()
-    own = background.sparkSession.createDataFrame(pa.table({"terms": _as_lists(terms)}))
-    rows = project(own, "terms", mass="1D").union(
-        project(background, "terms", mass=lit(min(len(terms) / max(others, 1), 1.0)))
-    )
-    rows = store(rows.repartition(math.ceil((len(terms) + others) / _PASSAGES_PER_TASK)))
+    mass = min(len(terms) / max(weights.passages, 1), 1.0)
+    corpus = math.sqrt(mass) * condense_passages(docs, weights.idf, vocabulary, rank)
+    vectors = right_singular_vectors(rows, weights.idf, vocabulary, rank, corpus)
+    return LatentSpace(weights.idf, _row_of_term(vocabulary), weights.idf[vocabulary, None] * vectors)
 
-    term_vectors = weights.idf[vocabulary, None] * right_singular_vectors(rows, weights.idf, vocabulary, rank)
-    return LatentSpace(weights.idf, row_of_term, term_vectors)
 
+def condense_passages(docs: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> np.ndarray:
+    """A few rows C that stand for the unit TF-IDF vectors A of all passages of all documents, from one scan.
 
-def right_singular_vectors(rows: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> np.ndarray:
+    CᵀC is the Nyström approximation of AᵀA (Tropp et al., 2017). The two agree exactly on the random subspace from
+    which `right_singular_vectors` starts, and everywhere if that is as wide as the vocabulary.
+    """
+    basis, row_of_term = _random_basis(vocabulary, rank), _row_of_term(vocabulary)
+    term_vectors = idf[vocabulary, None] * basis
+
+    def share(batch: pa.RecordBatch) -> np.ndarray:
+        product = np.zeros_like(term_vectors)
+        for texts in slices(batch["text"]):
+            passages = passages_of(plain_words(batch["text"][texts]))
+            for start in range(0, len(passages.text), _PASSAGES_PER_SUM):
+                step = slice(start, start + _PASSAGES_PER_SUM)
+                first = passages.first_block[step]
+                rows, place = row_of_term[passages.blocks[first[0] : first[-1] + 2]], first - first[0]
+                # Two neighbouring blocks that belong to different texts are no passage, and weigh nothing.
+                scales = np.zeros((len(rows) - 1, 1), np.float32)
+                scales[place, 0] = _norms(passages.terms(step), idf) ** -2
+                blocks = _sum_rows(term_vectors, rows)
+                images = (blocks[:-1] + blocks[1:]) * scales
+                blocks[:-1], blocks[-1] = images, 0
+                blocks[1:] += images
+                _add_to_rows(product, rows, blocks)
+        return product
+
+    sums = sum_batches(project(docs, text=READABLE_TEXT), share, np.zeros_like(term_vectors))
+    product = idf[vocabulary, None] * sums.astype(float)
+    energies, directions = np.linalg.eigh(basis.T @ product)
+    kept = energies > _ROUNDING * energies.max(initial=0)
+    return (product @ (directions[:, kept] / np.sqrt(energies[kept]))).T.astype(np.float32)
+
+
+def right_singular_vectors(
+    rows: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, condensed: np.ndarray | None = None
+) -> np.ndarray:
     """Randomised SVD (Halko, Martinsson and Tropp, 2011) of the matrix A whose rows are passages.
 
     A row is the unit TF-IDF vector of its `terms` times the root of its `mass`, in the columns of the sorted
-    `vocabulary`. A stays on the executors: each pass adds up their shares of AᵀA times a thin matrix.
+    `vocabulary`. These stay on the executors: each pass adds up their shares of AᵀA times a thin matrix.
+    Any `condensed` passages are further rows of A.
     """
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
@@ -231,15 +255,32 @@ def right_singular_vectors(rows: DataFrame, idf: np.ndarray, vocabulary: np.ndar
                     product[column[block]] += update[block]
             return product
 
-        return sum_batches(rows, share, np.zeros_like(thin))
+        total = sum_batches(rows, share, np.zeros_like(thin))
+        return total if condensed is None else total + condensed.T @ (condensed @ thin)
 
-    width = min(rank + _OVERSAMPLING, len(vocabulary))
-    basis = np.random.default_rng(0).standard_normal((len(vocabulary), width), np.float32)
+    basis = _random_basis(vocabulary, rank)
     for _ in range(_POWER_PASSES):
         basis = np.ascontiguousarray(np.linalg.qr(times_gram(basis)).Q)
     return basis @ np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors[:, ::-1][:, :rank].copy()
 
 
+def _passage_counts(words: Words) -> np.ndarray:
+    counts = np.diff(words.bounds)
+    return np.where(counts > 0, np.maximum((counts - 1) // BLOCK_WORDS, 1), 0)
+
+
+def _row_of_term(vocabulary: np.ndarray) -> np.ndarray:
+    rows = np.zeros(TERMS, np.int32)
+    rows[vocabulary] = np.arange(len(vocabulary))
+    return rows
+
+
+def _random_basis(vocabulary: np.ndarray, rank: int) -> np.ndarray:
+    """Orthonormal, so that a sketch on it loses no more to rounding than the passages themselves would."""
+    shape = len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))
+    return np.ascontiguousarray(np.linalg.qr(np.random.default_rng(0).standard_normal(shape, np.float32)).Q)
+
+
 def _as_lists(terms: np.ndarray) -> pa.Array:
     return list_array(terms.ravel(), PASSAGE_WORDS * np.arange(len(terms) + 1))
 
@@ -252,6 +293,18 @@ def _sum_rows(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total
 
 
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, addends: np.ndarray) -> None:
+    """Add each addend to the matrix rows, but for row 0, that its row of `rows` names. The reverse of `_sum_rows`."""
+    source, column = np.nonzero(rows)
+    named = rows[source, column]
+    source, counts = source[np.argsort(named, kind="stable")], np.bincount(named)
+    first = bounds_of(counts)
+    # Rows that are named equally often are summed at once.
+    for count in np.unique(counts[counts > 0]):
+        alike = np.flatnonzero(counts == count)
+        matrix[alike] += addends.take(source[first[alike, None] + np.arange(count)], 0).sum(1)
+
+
 def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The lengths of passages' TF-IDF vectors. A term in both blocks counts 2² = 1 + 3 times its squared IDF."""
     terms = np.sort(terms)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plinth.llm import decontamination, frames, queries
+from plinth.llm import decontamination, frames, latent, queries
 from plinth.llm.decontamination import LeakSearch, common_weight, drop_contaminated, find_leaks
 from plinth.llm.latent import TERMS, LatentSpace, passages_of, plain_words, right_singular_vectors, terms_of, weigh_terms
 from tests.llm.support import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
@@ -47,6 +47,27 @@ def test_the_randomised_svd_keeps_nearly_as_much_as_the_exact_one(spark):
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(np.linalg.svdvals(matrix)[:10], rel=0.02)
 
 
+def test_condensed_passages_stand_for_every_passage_of_every_document(spark):
+    draw = random.Random(9)
+    texts = [" ".join(f"word{draw.randrange(40)}" for _ in range(n % 90)) for n in range(9_000)]
+    docs = documents(spark, enumerate(texts + [None]))
+    weights, terms = weigh_terms(docs), passages_of(plain_words(pa.array(texts))).terms()
+    used = np.union1d(terms, [0])
+    matrix = (terms[:, :, None] == used).sum(1) * weights.idf[used]
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :30]
+    condensed = latent.condense_passages(docs, weights.idf, used[:30], 30)
+    assert weights.passages == len(terms)
+    assert condensed.T @ condensed == pytest.approx(matrix.T @ matrix, rel=1e-3, abs=1e-3)
+
+
+def test_a_passage_that_opens_every_document_shapes_the_space(spark, monkeypatch):
+    spaces, fit, opening = [], decontamination.fit_space, " ".join(f"opening{n}" for n in range(32))
+    monkeypatch.setattr(decontamination, "fit_space", lambda *given: spaces.append(fit(*given)) or spaces[-1])
+    texts = [f"{opening} {prose(100, n)}" for n in range(300)]
+    assert pairs_found(spark, texts, [prose(30, 7_000)], LeakSearch(rank=16)) == set()
+    assert np.linalg.norm(spaces[0].embed(passages_of(plain_words(pa.array([opening]))))) > 0.9
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(rank=128, block_bytes=50_000)])
 def test_retrieval_finds_what_checking_every_planted_pair_does(spark, search):
     draw = random.Random(3)

@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from plinth.llm import decontamination
+from plinth.llm.latent import passages_of, plain_words
 from tests.llm.support import DOCUMENTS, odd_rows, prose, token_ids, with_clashing_columns
 from tests.support import arrow_table
 
@@ -55,5 +58,15 @@ def test_one_whole_copy_of_a_near_copied_article_is_packed_and_finished_stages_a
     assert left and not any("text" in columns for columns in left)
 
 
+def test_leaks_are_sought_in_a_space_that_the_ends_of_documents_shape_too(spark, tmp_path, monkeypatch):
+    spaces, fit, ending = [], decontamination.fit_space, " ".join(f"ending{n}" for n in range(32))
+    monkeypatch.setattr(decontamination, "fit_space", lambda *given: spaces.append(fit(*given)) or spaces[-1])
+    item = prose(30, 7_000)
+    folder = write_inputs(tmp_path, enumerate([item, *(f"{prose(128, n)} {ending}" for n in range(200))]), [item])
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(1, 201))
+    assert np.linalg.norm(spaces[0].embed(passages_of(plain_words(pa.array([ending]))))) > 0.9
+
+
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [], [])).count() == 0

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -124,6 +125,29 @@ def test_a_model_knows_nothing_of_its_held_out_prices(training, models):
     assert both.where("before != after").isEmpty()
 
 
+class Overlap:
+    """A learner that fits nothing. It waits a little for `company`, and notes the most fits that ran at once."""
+
+    def __init__(self, company: int):
+        self.company, self.running, self.most, self.changed = company, 0, 0, threading.Condition()
+
+    def fit(self, data: TrainingSet, fold: int) -> int:
+        with self.changed:
+            self.running += 1
+            self.most = max(self.most, self.running)
+            self.changed.notify_all()
+            self.changed.wait_for(lambda: self.most >= self.company, timeout=1)
+            self.running -= 1
+        return fold
+
+
+def test_fits_overlap_even_if_each_has_more_tasks_than_there_are_cores(spark, training, monkeypatch):
+    monkeypatch.setattr("plinth.models.validation._ROWS_PER_PARTITION", 1)
+    large, learner = replace(training, n_rows=2 * spark.sparkContext.defaultParallelism), Overlap(3)
+    assert fit_folds(large, {"a": learner, "b": learner}) == {"a": [0, 1, 2], "b": [0, 1, 2]}
+    assert learner.most == 3
+
+
 @pytest.mark.parametrize(("losses", "count"), [([3, 2, 1], 3), ([3, 4, 2, 5, 6, 0], 3), ([1, 1, 1, 0], 1)])
 def test_patience_outlasts_a_short_setback_only(losses, count):
     assert best_tree_count(losses, patience=2) == count

@@ -22,6 +22,7 @@ from plinth.models.trials import Errors, TrialLog
 from plinth.models.tuning import Search, tune
 from plinth.models.validation import Splitting, TrainingSet, fit_folds, predict_held_out, with_vector
 from plinth.operators.encoding import Encodings
+from plinth.session import side_by_side
 from plinth.settings import FULL_TRAINING, QUICK_TRAINING
 from plinth.sources.files import Folder
 from tests.support import assert_same_rows, frame, r2, rows_of
@@ -148,6 +149,12 @@ def test_fits_overlap_even_if_each_has_more_tasks_than_there_are_cores(spark, tr
     assert learner.most == 3
 
 
+def test_fits_too_large_for_memory_take_turns_whoever_starts_them(spark, training):
+    huge, learner = replace(training, n_rows=10**10), Overlap(2)
+    assert side_by_side(spark, *[lambda: fit_folds(huge, {"a": learner})] * 2) == [{"a": [0, 1, 2]}] * 2
+    assert learner.most == 1
+
+
 @pytest.mark.parametrize(("losses", "count"), [([3, 2, 1], 3), ([3, 4, 2, 5, 6, 0], 3), ([1, 1, 1, 0], 1)])
 def test_patience_outlasts_a_short_setback_only(losses, count):
     assert best_tree_count(losses, patience=2) == count

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.sql import derive, project, summarize
@@ -137,7 +137,7 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, search: LeakSe
                 sought = passages_of(plain_words(blocks[0]["text"].combine_chunks()))
                 space = fit_space(sought, docs, weights, search.rank, store)
                 space = space if scans == len(blocks) == 1 else space.widened()
-            leaks = _leaks(blocks, space, weights, search)
+            leaks = _leaks(docs.sparkSession, blocks, space, weights, search)
             if scans == 1:
                 return docs.withColumn(name, F.sort_array(leaks))
             hits.append(store(docs.select(F.expr(DOCUMENT_KEY).alias("document"), F.posexplode(leaks)).distinct()))
@@ -213,12 +213,17 @@ class _Block:
         return candidates
 
 
-def _leaks(blocks: Sequence[pa.Table], space: LatentSpace, weights: TermWeights, search: LeakSearch) -> Column:
+def _leaks(
+    spark: SparkSession, blocks: Sequence[pa.Table], space: LatentSpace, weights: TermWeights, search: LeakSearch
+) -> Column:
     """What a text holds of the blocks' items. All but the first block travel as text, which is far smaller."""
     first, others = _Block(blocks[0], space, weights, search), blocks[1:]
     leak_type = pa.struct(zip(_Leak._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_())))
+    # A broadcast is written straight to a file, while all that a function refers to is first copied in memory.
+    sent = spark.sparkContext.broadcast((tuple(space), tuple(weights)))
 
     def of_texts(texts: pa.Array) -> pa.Array:
+        space, weights = LatentSpace(*sent.value[0]), TermWeights(*sent.value[1])
         words = plain_words(texts)
         passages = passages_of(words)
         images, found = space.embed(passages), [[] for _ in range(len(texts))]

@@ -52,6 +52,9 @@ _PASSAGES_PER_TASK = 2048
 _PASSAGES_PER_STEP = 512
 _PASSAGES_PER_SUM = 4096
 
+# Work in double precision takes several copies of a matrix, so it is done on this many terms at a time.
+_TERMS_PER_STEP = 1024
+
 
 class Passages(NamedTuple):
     """The passages of a batch of texts. Passage i is the blocks first_block[i] and first_block[i] + 1."""
@@ -175,8 +178,10 @@ def weigh_terms(docs: DataFrame) -> TermWeights:
         return counts
 
     holders, uses = sum_batches(project(docs, text=READABLE_TEXT), frequencies, np.zeros((2, TERMS), np.int64))
-    idf = 1 + np.log(np.minimum((holders[0] + 1) / (holders + 1), _RARE), dtype=np.float32)
-    surprisal = np.log((uses[1:].sum() + 1) / (uses + 1), dtype=np.float32)
+    idf, surprisal, n_words = np.empty(TERMS, np.float32), np.empty(TERMS, np.float32), uses[1:].sum()
+    for step in _steps(TERMS):
+        idf[step] = 1 + np.log(np.minimum((holders[0] + 1) / (holders[step] + 1), _RARE), dtype=np.float32)
+        surprisal[step] = np.log((n_words + 1) / (uses[step] + 1), dtype=np.float32)
     idf[0] = surprisal[0] = 0
     used = np.flatnonzero(holders)
     common = used[np.argsort(-holders[used], kind="stable")[:_COMMON_TERMS]]
@@ -191,9 +196,11 @@ def fit_space(sought: Passages, docs: DataFrame, weights: TermWeights, rank: int
     rows = store(own.repartition(math.ceil(len(terms) / _PASSAGES_PER_TASK)))
 
     mass = min(len(terms) / max(weights.passages, 1), 1.0)
-    corpus = math.sqrt(mass) * condense_passages(docs, weights.idf, vocabulary, rank)
+    corpus = condense_passages(docs, weights.idf, vocabulary, rank)
+    corpus *= math.sqrt(mass)
     vectors = right_singular_vectors(rows, weights.idf, vocabulary, rank, corpus)
-    return LatentSpace(weights.idf, _row_of_term(vocabulary), weights.idf[vocabulary, None] * vectors)
+    vectors *= weights.idf[vocabulary, None]
+    return LatentSpace(weights.idf, _row_of_term(vocabulary), vectors)
 
 
 def condense_passages(docs: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> np.ndarray:
@@ -202,10 +209,11 @@ def condense_passages(docs: DataFrame, idf: np.ndarray, vocabulary: np.ndarray,
     CᵀC is the Nyström approximation of AᵀA (Tropp et al., 2017). The two agree exactly on the random subspace from
     which `right_singular_vectors` starts, and everywhere if that is as wide as the vocabulary.
     """
-    basis, row_of_term = _random_basis(vocabulary, rank), _row_of_term(vocabulary)
-    term_vectors = idf[vocabulary, None] * basis
+    basis = _random_basis(vocabulary, rank)
+    sent = docs.sparkSession.sparkContext.broadcast((idf, _row_of_term(vocabulary), idf[vocabulary, None] * basis))
 
     def share(batch: pa.RecordBatch) -> np.ndarray:
+        idf, row_of_term, term_vectors = sent.value
         product = np.zeros_like(term_vectors)
         for texts in slices(batch["text"]):
             passages = passages_of(plain_words(batch["text"][texts]))
@@ -223,11 +231,18 @@ def condense_passages(docs: DataFrame, idf: np.ndarray, vocabulary: np.ndarray,
                 _add_to_rows(product, rows, blocks)
         return product
 
-    sums = sum_batches(project(docs, text=READABLE_TEXT), share, np.zeros_like(term_vectors))
-    product = idf[vocabulary, None] * sums.astype(float)
-    energies, directions = np.linalg.eigh(basis.T @ product)
+    sums = sum_batches(project(docs, text=READABLE_TEXT), share, np.zeros(basis.shape, np.float32))
+    sent.destroy()
+
+    def weighted(step: slice) -> np.ndarray:
+        return idf[vocabulary[step], None] * sums[step].astype(float)
+
+    energies, directions = np.linalg.eigh(sum(basis[step].T @ weighted(step) for step in _steps(len(basis))))
     kept = energies > _ROUNDING * energies.max(initial=0)
-    return (product @ (directions[:, kept] / np.sqrt(energies[kept]))).T.astype(np.float32)
+    whitening, condensed = directions[:, kept] / np.sqrt(energies[kept]), sums[:, : kept.sum()]
+    for step in _steps(len(basis)):
+        condensed[step] = weighted(step) @ whitening
+    return condensed.T
 
 
 def right_singular_vectors(
@@ -241,7 +256,10 @@ def right_singular_vectors(
     """
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
+        sent = rows.sparkSession.sparkContext.broadcast((idf, thin))
+
         def share(batch: pa.RecordBatch) -> np.ndarray:
+            idf, thin = sent.value
             terms = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
             columns = np.searchsorted(vocabulary, terms, "right") - 1
             scales = np.sqrt(batch["mass"].to_numpy()) / _norms(terms, idf)
@@ -255,12 +273,17 @@ def right_singular_vectors(
                     product[column[block]] += update[block]
             return product
 
-        total = sum_batches(rows, share, np.zeros_like(thin))
-        return total if condensed is None else total + condensed.T @ (condensed @ thin)
+        total = sum_batches(rows, share, np.zeros(thin.shape, thin.dtype))
+        sent.destroy()
+        if condensed is not None:
+            images = condensed @ thin
+            for step in _steps(len(total)):
+                total[step] += condensed.T[step] @ images
+        return total
 
     basis = _random_basis(vocabulary, rank)
     for _ in range(_POWER_PASSES):
-        basis = np.ascontiguousarray(np.linalg.qr(times_gram(basis)).Q)
+        basis = _orthonormalize(times_gram(basis))
     return basis @ np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors[:, ::-1][:, :rank].copy()
 
 
@@ -278,7 +301,29 @@ def _row_of_term(vocabulary: np.ndarray) -> np.ndarray:
 def _random_basis(vocabulary: np.ndarray, rank: int) -> np.ndarray:
     """Orthonormal, so that a sketch on it loses no more to rounding than the passages themselves would."""
     shape = len(vocabulary), min(rank + _OVERSAMPLING, len(vocabulary))
-    return np.ascontiguousarray(np.linalg.qr(np.random.default_rng(0).standard_normal(shape, np.float32)).Q)
+    return _orthonormalize(np.random.default_rng(0).standard_normal(shape, np.float32))
+
+
+def _orthonormalize(tall: np.ndarray) -> np.ndarray:
+    """Overwrite a matrix with the Q of its QR decomposition, a few rows at a time (Demmel et al., 2012).
+
+    Each step factors its rows below the R so far. Going back, the rows get the turns that later steps gave that R.
+    """
+    width = tall.shape[1]
+    steps, r, turns = _steps(len(tall), max(_TERMS_PER_STEP, width)), tall[:0], []
+    for step in steps:
+        above = len(r)
+        q, r = np.linalg.qr(np.vstack([r, tall[step]]))
+        turns.append(q[:above].copy())
+        tall[step] = q[above:]
+    later = np.eye(width)
+    for step, turn in zip(reversed(steps), reversed(turns)):
+        tall[step], later = tall[step] @ later, turn @ later
+    return tall
+
+
+def _steps(count: int, size: int = _TERMS_PER_STEP) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
 
 
 def _as_lists(terms: np.ndarray) -> pa.Array:

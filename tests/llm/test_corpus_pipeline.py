@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -68,5 +70,20 @@ def test_leaks_are_sought_in_a_space_that_the_ends_of_documents_shape_too(spark,
     assert np.linalg.norm(spaces[0].embed(passages_of(plain_words(pa.array([ending]))))) > 0.9
 
 
+def test_seeking_leaks_holds_few_copies_of_the_space_on_the_driver(spark, tmp_path):
+    # Made-up words, so many that the space has its full number of terms.
+    texts = [" ".join(f"word{(40 * n + place) % 7000}" for place in range(80)) for n in range(400)]
+    folder = write_inputs(tmp_path, enumerate(texts), texts[100:170])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    tracemalloc.start()
+    try:
+        kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 56 * 2**20
+    assert kept.where("doc_id BETWEEN 100 AND 169").isEmpty() and kept.where("doc_id < 90").count() == 90
+
+
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [], [])).count() == 0

@@ -6,7 +6,7 @@ from plinth.functions.sql import derive
 from plinth.operators import metrics
 from plinth.plans.gate import objections_to_release, publish_run_metrics
 from plinth.sources.reports import ReportStore
-from tests.support import NAN, frame, rows_of
+from tests.support import NAN, frame, rows_of, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,17 @@ def test_no_allowed_blend_beats_the_one_found(spark, scores):
     assert (best.n_rows, best.cv_mape) == (400, pytest.approx(error(best.weight_a, best.weight_b)))
 
 
+def test_the_blend_search_sums_up_rows_before_it_lists_the_blends(spark, scores):
+    unusable = scores.head(3).assign(log_price=[0.0, 1.0, 1.0], pred_a=[1.0, np.inf, 1.0], pred_b=[1.0, 1.0, NAN])
+    parts, gappy = 40, scores.assign(pred_c=scores.pred_c.where(scores.index % 4 > 0))
+    scored = spark.createDataFrame(pd.concat([gappy, unusable])).repartition(parts).localCheckpoint()
+    assert shuffled_rows(metrics.best_blend(scored)) < 30 * parts
+
+    best, third = metrics.best_blend(scored).first(), gappy.pred_c.fillna(gappy.pred_b)
+    blended = best.weight_a * gappy.pred_a + best.weight_b * gappy.pred_b + best.weight_c * third
+    assert (best.n_rows, best.cv_mape) == (400, pytest.approx(by_hand(gappy, blended)[0]))
+
+
 def test_the_gate_includes_its_limits(spark):
     cases = {(22.0, 0.82): True, (22.01, 0.9): False, (20.0, 0.819): False, (None, 0.9): False, (20.0, NAN): False}
     gate = metrics.Gate()

@@ -25,7 +25,7 @@ from plinth.operators.encoding import Encodings
 from plinth.session import side_by_side
 from plinth.settings import FULL_TRAINING, QUICK_TRAINING
 from plinth.sources.files import Folder
-from tests.support import assert_same_rows, frame, r2, rows_of
+from tests.support import assert_same_rows, frame, plan_of, r2, rows_of
 
 FEATURES = ("area", "city_tier_num", "locality_encoded", "area_x_city_tier", "bhk", "dist_park_km")
 SPLITTING = Splitting(folds=3)
@@ -106,6 +106,16 @@ def test_every_family_and_their_blend_predict_held_out_rows(blended, market):
     np.testing.assert_allclose(rows.prediction, sum(rows[f"weight_{x}"] * rows[f"pred_{x}"] for x in "abc"))
 
 
+@pytest.mark.parametrize("leak_free", [False, True])
+def test_one_scan_gives_every_row_the_prediction_of_its_own_fold(table, training, models, rules, leak_free):
+    data = prepare_leak_free(table, FEATURES, rules, SPLITTING) if leak_free else training
+    held_out = predict_held_out(data, {"a": models["a"]})
+    assert plan_of(held_out).count(") Scan ExistingRDD") == 1
+    for fold, model in enumerate(models["a"]):
+        alone = model.predict(data.held_out_rows(fold), "pred_a").drop("features")
+        assert rows_of(held_out.where(f"fold = {fold}")) == rows_of(alone)
+
+
 def test_a_missing_third_family_leaves_its_weight_to_the_second(training, models):
     ensemble, held_out = blend_families(training, {family: models[family] for family in "ab"})
     row = held_out.first()

@@ -20,7 +20,7 @@ from plinth.models.leak_free import prepare_leak_free
 from plinth.models.ridge import Ridge
 from plinth.models.trials import Errors, TrialLog
 from plinth.models.tuning import Search, tune
-from plinth.models.validation import Splitting, TrainingSet, fit_folds, predict_held_out, with_vector
+from plinth.models.validation import Splitting, TrainingSet, fit_folds, lay_out, predict_held_out, with_vector
 from plinth.operators.encoding import Encodings
 from plinth.session import side_by_side
 from plinth.settings import FULL_TRAINING, QUICK_TRAINING
@@ -129,6 +129,20 @@ def test_a_fit_repeats_however_the_table_is_laid_out(table, blended):
     assert held_out.pred_a.tolist() == by_row(blended[1]).pred_a.tolist()
 
 
+def test_training_rows_leave_out_their_zeros_and_give_the_same_trees(table):
+    flags = {f"flag_{n}": f"double(pmod(xxhash64(row_id, {n}), 5) = 0)" for n in range(12)}
+    flagged, features = derive(table, **flags), (*FEATURES, *flags)
+    compact = TrainingSet.prepare(flagged, features, SPLITTING)
+    in_full = compact.rows.drop("features").join(with_vector(flagged, features).select("row_id", "features"), "row_id")
+    dense = replace(compact, rows=lay_out(in_full, compact.n_rows))
+    stored, values = (by_row(data.rows).features.tolist() for data in (compact, dense))
+    assert sum(len(vector.values) for vector in stored) < 0.6 * compact.n_rows * len(features)
+    assert [vector.toArray().tolist() for vector in stored] == [vector.values.tolist() for vector in values]
+
+    first, second = (QUICK_TRAINING.log_loss.fit(data, 0) for data in (compact, dense))
+    assert second.predict(first.predict(dense.rows, "first"), "second").where("first != second").isEmpty()
+
+
 def test_a_model_knows_nothing_of_its_held_out_prices(training, models):
     changed = replace(training, rows=derive(training.rows, log_price="if(fold = 0, 9D, log_price)"))
     before, after = models["c"][0], QUICK_TRAINING.percentage_loss.fit(changed, 0)

@@ -25,7 +25,7 @@ from plinth.operators.encoding import Encodings
 from plinth.session import side_by_side
 from plinth.settings import FULL_TRAINING, QUICK_TRAINING
 from plinth.sources.files import Folder
-from tests.support import assert_same_rows, frame, plan_of, r2, rows_of
+from tests.support import assert_same_rows, frame, plan_of, r2, rows_of, shuffled_columns
 
 FEATURES = ("area", "city_tier_num", "locality_encoded", "area_x_city_tier", "bhk", "dist_park_km")
 SPLITTING = Splitting(folds=3)
@@ -143,6 +143,20 @@ def test_training_rows_leave_out_their_zeros_and_give_the_same_trees(table):
     assert second.predict(first.predict(dense.rows, "first"), "second").where("first != second").isEmpty()
 
 
+def test_training_rows_pass_one_shuffle_on_their_way_to_their_folds(table, training, any_table_size, monkeypatch):
+    shuffles, checkpoint = [], type(table).checkpoint
+
+    def noting_shuffles(rows):
+        shuffles.extend(shuffled_columns(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(table), "checkpoint", noting_shuffles)
+    monkeypatch.setattr("plinth.models.validation._ROWS_PER_PARTITION", 300)
+    prepared = TrainingSet.prepare(table, FEATURES, SPLITTING)
+    assert sum("log_price" in columns for columns in shuffles) == 1
+    assert prepared.rows.rdd.glom().collect() == lay_out(training.rows, training.n_rows).rdd.glom().collect()
+
+
 def test_a_model_knows_nothing_of_its_held_out_prices(training, models):
     changed = replace(training, rows=derive(training.rows, log_price="if(fold = 0, 9D, log_price)"))
     before, after = models["c"][0], QUICK_TRAINING.percentage_loss.fit(changed, 0)

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from plinth.errors import MissingDataError
 from plinth.functions.sql import derive
@@ -339,6 +340,25 @@ def test_leak_free_features_use_neither_the_held_out_fold_nor_the_own(table, mar
     np.testing.assert_allclose(vectors, [expected(row) for row in market.itertuples()])
 
 
+def test_a_leak_free_fit_makes_each_vector_once_and_keeps_none(spark, table, rules):
+    data, reads = prepare_leak_free(table, FEATURES, rules, SPLITTING), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(area):
+        reads.add(1)
+        return area
+
+    watched = replace(data, rows=data.rows.withColumn("area", counted("area")))
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    model = QUICK_TRAINING.squared_loss.fit(watched, 0)
+    assert reads.value == data.training_rows(0).count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+    stored = TrainingSet(data.training_rows(0), FEATURES, data.n_rows, SPLITTING)
+    both = QUICK_TRAINING.squared_loss.fit(stored, 0).predict(model.predict(data.held_out_rows(0), "once"), "plain")
+    assert both.where("once != plain").isEmpty()
+
+
 def test_a_bundle_predicts_the_same_in_a_new_session(spark, store, blended, training):
     bundle = BundleStore(Folder(spark.newSession(), store.folder.path)).load()
     assert (bundle.version, bundle.features, bundle.ensemble.weights) == ("1.0.0", FEATURES, blended[0].weights)
